@@ -40,11 +40,16 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(text.rlike(INSTANT_TEXT), F.concat(text, F.lit(":00")).try_cast("timestamp"))
 
 
-def lookup(key: Column | str, table: Mapping[str, int], default: int | None = None) -> Column:
+def lookup(
+    key: Column | str, table: Mapping[str, Column | int], default: Column | int | None = None
+) -> Column:
     """Translate a code by a small fixed table."""
     key = as_column(key)
-    matches = (F.when(key == code, entry) for code, entry in table.items())
-    return F.coalesce(*matches, F.lit(default))
+    (first_code, first_entry), *others = table.items()
+    found = F.when(key == first_code, first_entry)
+    for code, entry in others:
+        found = found.when(key == code, entry)
+    return found.otherwise(default)
 
 
 def month_number(day: Column | str) -> Column:

@@ -13,6 +13,9 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # compared or published are rounded to this many decimals first.
 NOISE_DECIMALS = 10
 
+# Differences of two figures are rounded to this many decimals, so that 4.1 - 3.6 equals 0.5.
+CHANGE_DECIMALS = 6
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name."""
@@ -42,6 +45,11 @@ def denoised(column: Column | str) -> Column:
     return F.round(column, NOISE_DECIMALS)
 
 
+def difference(value: Column | str, base: Column | str) -> Column:
+    """Return ``value - base``, rounded so that it can be ranked or held against a threshold."""
+    return F.round(as_column(value) - as_column(base), CHANGE_DECIMALS)
+
+
 def parse_decimal(text: Column | str) -> Column:
     """Read a finite decimal number. Placeholders such as ``.`` and all other junk give null.
 
@@ -73,6 +81,11 @@ def to_decimal(column: Column | str, scale: int) -> Column:
     return exact.try_cast(f"decimal(18,{scale})")
 
 
+def correlation(left: Column | str, right: Column | str) -> Column:
+    """Aggregate: the Pearson correlation of two columns without nulls; null if one is constant."""
+    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+
+
 def varies(column: Column | str) -> Column:
-    """Aggregate: whether a group holds two different values. Unlike a deviation, it is exact."""
-    return F.min(column) < F.max(column)
+    """Aggregate: whether computed values differ by more than the noise of computing them."""
+    return denoised(F.max(column) - F.min(column)) > 0

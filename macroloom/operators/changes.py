@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ DEFAULT_ROWS_PER_YEAR = 12
 
 MIN_ROLLING_VALUES = 3
 
+# Every length of a year appears here, and each length divides the next.
+_SUM_LENGTHS = (1, 4, 12, 36, 252)
+
 
 def add_changes(
     rows: DataFrame, keys: Sequence[str] = ("series_id",), min_values: int = MIN_ROLLING_VALUES
@@ -24,32 +27,21 @@ def add_changes(
     """Add ``value_mom_change``, ``value_yoy_change`` and ``value_rolling_12m``.
 
     The changes are fractions against one row and one year of rows earlier. The rolling mean
-    covers a year of rows and needs ``min_values`` values. Gap rows take up a place like any other.
+    covers a year of rows and needs ``min_values`` values. Gap rows take up a place like any
+    other, and the frequency of a series' earliest row decides how many rows make its year.
     """
     by_date = Window.partitionBy(*keys).orderBy("date")
-    lengths = sorted({*ROWS_PER_YEAR.values(), DEFAULT_ROWS_PER_YEAR})
-    lagged = rows.withColumns(
-        {
-            "_frequency": F.first("frequency").over(by_date),
-            "_row": F.row_number().over(by_date),
-            **{f"_lag{n}": F.lag("value", n).over(by_date) for n in {1, *lengths}},
-        }
-    )
-    per_year = lookup("_frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR)
-    year_ago = F.coalesce(*(F.when(per_year == n, F.col(f"_lag{n}")) for n in lengths))
-
-    # A frame must have a fixed size. Spacing the rows so that every year has the same width
-    # lets one frame serve all frequencies, and a monthly row never pays for 252 neighbours.
-    year_width = math.lcm(*lengths)
-    spaced = lagged.select(
+    lags = {f"_lag{n}": F.lag("value", n).over(by_date) for n in ROWS_PER_YEAR.values()}
+    lagged = rows.withColumns({"_frequency": F.first("frequency").over(by_date), **lags})
+    summed = _with_trailing_sums(lagged.withColumn("_year_ago", _for_a_year("_lag")), by_date)
+    n_values = F.count("value").over(by_date) - F.count("_year_ago").over(by_date)
+    mean = F.when(F.col("_n_values") >= min_values, F.try_divide(_for_a_year("_sum"), "_n_values"))
+    return summed.withColumn("_n_values", n_values).select(
         *rows.columns,
         growth_or_infinity("value", "_lag1").alias("value_mom_change"),
-        growth_or_infinity("value", year_ago).alias("value_yoy_change"),
-        (F.col("_row") * (year_width / per_year).cast("long")).alias("_place"),
+        growth_or_infinity("value", "_year_ago").alias("value_yoy_change"),
+        mean.alias("value_rolling_12m"),
     )
-    year = Window.partitionBy(*keys).orderBy("_place").rangeBetween(1 - year_width, 0)
-    rolling = F.when(F.count("value").over(year) >= min_values, F.avg("value").over(year))
-    return spaced.withColumn("value_rolling_12m", rolling).drop("_place")
 
 
 def moving_average(column: str, order: WindowSpec, length: int) -> Column:
@@ -65,3 +57,24 @@ def trend_label(column: str, order: WindowSpec, offset: int, falling: str, risin
         .when(F.col(column) > earlier, rising)
         .otherwise("Stable")
     )
+
+
+def _for_a_year(prefix: str) -> Column:
+    """Pick the column ``<prefix><n>``, where n is the number of rows in the series' year."""
+    columns = {code: F.col(f"{prefix}{n}") for code, n in ROWS_PER_YEAR.items()}
+    return lookup("_frequency", columns, F.col(f"{prefix}{DEFAULT_ROWS_PER_YEAR}"))
+
+
+def _with_trailing_sums(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``_sum<n>``, the sum of the last n values, for each of the ``_SUM_LENGTHS``.
+
+    Spark adds up a sliding frame anew for every row. Building each sum from a few shorter ones
+    takes 13 additions instead of 252. Nothing is ever subtracted, so a huge outlier leaves no
+    trace once it is out of reach.
+    """
+    rows = rows.withColumn("_sum1", F.coalesce("value", F.lit(0.0)))
+    for shorter, longer in pairwise(_SUM_LENGTHS):
+        part = F.col(f"_sum{shorter}")
+        earlier = (F.lag(part, back, 0.0).over(order) for back in range(shorter, longer, shorter))
+        rows = rows.withColumn(f"_sum{longer}", sum(earlier, part))
+    return rows

@@ -1,8 +1,10 @@
-"""The monthly view of the archive on which the economic analyses are built."""
+"""The monthly view of the archive on which the economic analyses are built.
 
-from __future__ import annotations
+A *monthly value* is the mean of a series' current values in a calendar month, after blanks and
+anomalies have been left out. Offsets here count calendar months, never rows.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,51 +12,44 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import month_number
 from macroloom.functions.numbers import positive
 from macroloom.operators.outliers import flag_anomalies
-from macroloom.operators.registry import only_series, with_indicators
+from macroloom.operators.registry import of_indicator, only_indicators, only_series
 from macroloom.operators.vintages import present_values
 
 
 def monthly_values(raw: DataFrame, series: DataFrame | None = None, *columns: str) -> DataFrame:
-    """Average the current values of each series by ``month``, leaving out its anomalies.
+    """Return ``series_id``, ``month``, ``month_number`` and the monthly ``value``.
 
     ``series`` restricts the result to those registry rows, and ``columns`` are taken from them.
     The result is partitioned by series, so windows over a series need no further shuffle.
     """
-    monthly = (
-        flag_anomalies(present_values(raw))
-        .where(~F.col("is_anomaly"))
-        .groupBy("series_id", F.trunc("date", "month").alias("month"))
+    values = present_values(raw)
+    if series is not None:
+        values = only_series(values, series, *columns)
+    return (
+        flag_anomalies(values)
+        .where("NOT is_anomaly")
+        .groupBy("series_id", *columns, F.trunc("date", "month").alias("month"))
         .agg(F.avg("value").alias("value"))
+        .withColumn("month_number", month_number("month"))
     )
-    return monthly if series is None else only_series(monthly, series, *columns)
-
-
-def indicator_columns(indicators: Sequence[str], column: str = "value") -> list[Column]:
-    """Aggregates that turn rows with an ``indicator`` into one column per indicator."""
-    return [
-        F.max(F.when(F.col("indicator") == name, F.col(column))).alias(name) for name in indicators
-    ]
 
 
 def indicator_panel(raw: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
-    """Return ``economy_id``, ``month`` and the monthly value of each of the ``indicators``.
+    """Return ``economy_id``, ``month``, ``month_number`` and a column for each indicator.
 
-    The result is partitioned by economy and has ``month_number`` for use by ``by_month``.
+    The result is partitioned by economy. That is safe for an economy of any size, because it
+    has at most one series for each of the few ``indicators``.
     """
-    wanted = with_indicators(registry, *indicators)
-    return numbered(
-        monthly_values(raw, wanted, "economy_id", "indicator")
-        .repartition("economy_id")
-        .groupBy("economy_id", "month")
-        .agg(*indicator_columns(indicators))
+    values = only_indicators(present_values(raw), registry, *indicators).repartition("economy_id")
+    return (
+        flag_anomalies(values, ["economy_id", "indicator"])
+        .where("NOT is_anomaly")
+        .groupBy("economy_id", F.trunc("date", "month").alias("month"))
+        .agg(*(F.avg(of_indicator(name)).alias(name) for name in indicators))
+        .withColumn("month_number", month_number("month"))
     )
 
 
-def numbered(monthly: DataFrame) -> DataFrame:
-    """Add the ``month_number`` of ``month``."""
-    return monthly.withColumn("month_number", month_number("month"))
-
-
 def by_month(key: str = "economy_id") -> WindowSpec:
     """The window over a key's months, in which range frames count calendar months."""
     return Window.partitionBy(key).orderBy("month_number")
@@ -73,3 +68,11 @@ def yearly_change(column: str) -> Column:
 def yearly_ratio(column: str) -> Column:
     """An economy's value over that of twelve months earlier; null unless both are positive."""
     return positive(column) / positive(months_earlier(column, 12))
+
+
+def monthly_history(*columns: Column | str) -> Column:
+    """Aggregate: a key's months in order, as an array of ``month_number`` and ``columns``.
+
+    With one row per key and month, the calendar bounds its length.
+    """
+    return F.sort_array(F.collect_list(F.struct("month_number", *columns)))

@@ -1,8 +1,8 @@
-"""Tag dated rows with the recession that contains them."""
+"""Relate dated rows to the recessions of their economy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,16 @@ def tag_recessions(rows: DataFrame, recessions: DataFrame, day: str) -> DataFram
     return rows.join(disjoint, inside, "left").select(
         *rows.columns, "recession_name", F.col("_from").isNotNull().alias("in_recession")
     )
+
+
+def with_next_recession(rows: DataFrame, recessions: DataFrame, after: Column) -> DataFrame:
+    """Add ``recession_start``: the first day after ``after`` on which the economy enters one."""
+    starts = (
+        sound_recessions(recessions)
+        .groupBy("economy_id")
+        .agg(F.collect_set("recession_start").alias("_starts"))
+    )
+    following = F.array_min(F.filter("_starts", lambda start: start > after))
+    return rows.join(starts, "economy_id", "left").select(
+        *rows.columns, following.alias("recession_start")
+    )

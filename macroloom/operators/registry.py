@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions.numbers import as_column
+
 
 def with_indicators(registry: DataFrame, *indicators: str) -> DataFrame:
     """The registry rows of the given indicators."""
@@ -26,3 +28,13 @@ def only_series(rows: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
     """
     kept = rows.join(series.select("series_id"), "series_id", "left_semi")
     return kept.join(series.select("series_id", *columns), "series_id") if columns else kept
+
+
+def only_indicators(rows: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
+    """Keep the ``rows`` of the given indicators, with their ``economy_id`` and ``indicator``."""
+    return only_series(rows, with_indicators(registry, *indicators), "economy_id", "indicator")
+
+
+def of_indicator(indicator: str, column: Column | str = "value") -> Column:
+    """``column`` on the rows of one indicator and null on all others, ready to be aggregated."""
+    return F.when(F.col("indicator") == indicator, as_column(column))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOOLEAN = T.BooleanType()
@@ -99,10 +98,13 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 def conform(frame: DataFrame, schema: T.StructType, what: str = "the input") -> DataFrame:
     """Select the columns of ``schema`` from ``frame``, in its order and with its types."""
     require_columns(frame, schema.names, what)
-    return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return frame.selectExpr(*(_typed(field.name, field) for field in schema))
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Return a frame without rows, which the optimizer drops from joins and unions."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).selectExpr(*(_typed("NULL", field) for field in schema)).limit(0)
+
+
+def _typed(expression: str, field: T.StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +56,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Return the folder that the caller chose, or else a new one inside the shared folder."""
+    if chosen is not None:
+        return str(chosen).rstrip("/")
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -66,6 +69,16 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` for the actions inside the block. Lost parts are simply computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def spread_over_cores(frame: DataFrame) -> DataFrame:
     """Give every core a share of a freshly read input that is small on disk but costly per row.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from macroloom import schemas
 from macroloom.session import spread_over_cores
@@ -33,15 +33,16 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return Files(self.spark, self.path(name)).exists(self.path(name))
-
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream of the files that land in it."""
-        return read_file_stream(self.spark, self.path(name), TABLES[name], files_per_batch)
+        path = self.path(name)
+        if Files(self.spark, path).is_file(path):
+            # The file source takes only folders and patterns; this pattern matches the one file.
+            path = self.path(f"{{{name}}}")
+        return file_stream_reader(self.spark, files_per_batch).schema(TABLES[name]).parquet(path)
 
     @property
     def raw(self) -> DataFrame:
@@ -75,16 +76,7 @@ class Inputs:
         return self.table("loans")
 
 
-def read_file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of a folder, or one single file."""
-    if Files(spark, path).is_file(path):
-        # The file source takes only folders and patterns; this pattern matches the one file.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
-    # By default, files that are a week older than the newest one would be skipped.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file, where Spark would skip those a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

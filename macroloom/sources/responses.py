@@ -17,7 +17,7 @@ from macroloom.functions.calendar import parse_day, parse_instant
 from macroloom.functions.documents import computed_once, parse_object
 from macroloom.functions.numbers import parse_decimal
 from macroloom.operators.vintages import latest_per_key
-from macroloom.schemas import INT, RAW_OBSERVATIONS, STRING, struct_of
+from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 
 DEFAULT_START = date(2000, 1, 1)
 
@@ -31,15 +31,18 @@ OBSERVATION_TEXT = struct_of(date=STRING, realtime_end=STRING, realtime_start=ST
 DAY_FIELDS = ("date", "realtime_start", "realtime_end")
 BODY = struct_of(observations=T.ArrayType(OBSERVATION_TEXT))
 
+VERDICT = struct_of(reason=STRING, missing_fields=T.ArrayType(STRING), n_bad=LONG)
+
 METADATA_BODY = struct_of(seriess=T.ArrayType(STRING))
-METADATA_ENTRY = struct_of(
+_DESCRIPTION = struct_of(
     title=STRING,
     frequency_short=STRING,
     seasonal_adjustment_short=STRING,
     notes=STRING,
     popularity=INT,
-    last_updated=STRING,
 )
+METADATA_ENTRY = struct_of(_DESCRIPTION, last_updated=STRING)
+METADATA = struct_of(_DESCRIPTION, last_updated=TIMESTAMP)
 
 
 def typed_observation(text: Column) -> Column:
@@ -106,9 +109,9 @@ def check_responses(
     """Return one row per response with its verdict (see ``with_verdict``) and its content.
 
     ``observations`` holds the typed observations dated from ``start`` on and ``n_rows`` counts
-    them; for a rejected response both are null. Earlier observations are validated too.
+    them. For a rejected response both are null, and it keeps its ``body`` instead. Observations
+    before ``start`` are validated too.
     """
-    carried = ["response_id", "series_id", "run_date", "fetched_at", "metadata_body"]
     answered = F.col("http_status").eqNullSafe(200)
     document = parse_object(F.when(answered, F.col("body")), BODY)
     texts = F.coalesce(F.col("document.observations"), F.array())
@@ -117,10 +120,8 @@ def check_responses(
     def is_present(name: str) -> Column:
         return (F.size(texts) == 0) | F.exists(texts, lambda text: text[name].isNotNull())
 
-    parsed = responses.select(
-        *carried, "http_status", computed_once(document).alias("document")
-    ).select(
-        *carried,
+    parsed = responses.withColumn("document", computed_once(document)).select(
+        *responses.columns,
         F.when(~answered, "http_error").when(malformed, "malformed").alias("fault"),
         missing_fields(is_present).alias("missing_fields"),
         F.size(F.filter(texts, has_bad_day)).alias("n_bad_days"),
@@ -132,6 +133,7 @@ def check_responses(
     return (
         with_verdict(parsed, registry)
         .withColumn("observations", F.when(F.col("reason").isNull(), F.col("observations")))
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
         .withColumn("n_rows", F.array_size("observations").cast("long"))
     )
 

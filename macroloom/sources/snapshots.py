@@ -1,14 +1,13 @@
 """Parquet tables that a stopped job can never leave half written.
 
 Spark's own overwrite deletes the old files before the new ones exist, and cannot read a folder
-while replacing it. Here every write goes to a new folder and is then published by one small
-commit file, which lists the folders that make up the table::
+while replacing it. So Spark always writes to a new folder, and a small manifest then names the
+folders that make up the table::
 
-    <table>/_commits/0000000007.json
+    <table>/_manifests/0000000007.json
     <table>/data/<write>/_part=<number>/*.parquet
 
-Nothing is deleted, so readers of an older commit are never disturbed. A table has one writer at
-a time.
+Nothing is deleted, so running readers are never disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ PARTITION = "_part"
 MAX_FOLDERS_PER_PARTITION = 32
 
 
-def hash_buckets(column: str, buckets: int) -> str | None:
-    """Partition by a hash of ``column``, so that replacing one key rewrites one bucket."""
-    return f"pmod(hash({column}), {buckets})" if buckets > 1 else None
+def series_buckets(spark: SparkSession, buckets: int | None = None) -> str:
+    """Partition by a hash of the series, by default into one bucket per core of the cluster."""
+    return f"pmod(hash(series_id), {buckets or spark.sparkContext.defaultParallelism})"
 
 
 def time_slices(column: str, seconds: int) -> str:
@@ -42,22 +41,21 @@ def time_slices(column: str, seconds: int) -> str:
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One state of a table. ``source`` is the writer's note of what it was built from."""
+class Manifest:
+    """One version of a table: its schema and the folders of each partition."""
 
     version: int = 0
     schema: dict | None = None
     partitioning: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    source: str | None = None
 
 
 class SnapshotTable:
-    """A table at ``path``. One that was never written reads as empty.
+    """A table at ``path``.
 
     ``partitioning`` is an SQL expression that gives each row a whole number out of a small
-    range, such as a bucket or a year. It is fixed by the first write. Without ``schema`` the
-    table takes that of the rows written to it.
+    range, such as a bucket or a year. It is fixed by the first write. With a ``schema``, a table
+    that was never written reads as empty; without one it takes that of the rows written to it.
     """
 
     def __init__(
@@ -71,29 +69,30 @@ class SnapshotTable:
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
         self._schema = schema
-        self._head = Commit(partitioning=partitioning)
-        commits = [name for name in self._files.names(self._log) if name.endswith(".json")]
-        if commits:
-            self._head = self._load(int(max(commits).removesuffix(".json")))
+        self._manifest = Manifest(partitioning=partitioning)
+        names = self._files.names(f"{self.path}/_manifests")
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if versions:
+            self._manifest = self._load(max(versions))
 
     @property
-    def head(self) -> Commit:
-        """The latest commit, including those made through other objects."""
-        while self._files.exists(self._commit_path(self._head.version + 1)):
-            self._head = self._load(self._head.version + 1)
-        return self._head
+    def manifest(self) -> Manifest:
+        """The latest version, even if another object wrote it."""
+        while self._files.exists(self._manifest_path(self._manifest.version + 1)):
+            self._manifest = self._load(self._manifest.version + 1)
+        return self._manifest
 
     @property
     def partition(self) -> Column:
         """The partition of a row."""
-        return F.expr(self.head.partitioning or "0").cast("long")
+        return F.expr(f"bigint(coalesce({self.manifest.partitioning or 0}, 0))")
 
     def exists(self) -> bool:
-        return self.head.version > 0
+        return self.manifest.version > 0
 
     def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(int(number) for number in self.head.folders)
+        """The partitions that have been written."""
+        return sorted(int(number) for number in self.manifest.folders)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which ``rows`` fall."""
@@ -101,68 +100,45 @@ class SnapshotTable:
 
     def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders that hold the table, or the given partitions of it."""
-        stored = self.head.folders
+        stored = self.manifest.folders
         wanted = stored if partitions is None else {str(number) for number in partitions}
         return [f"{self.path}/{name}" for key in sorted(wanted) for name in stored.get(key, [])]
 
     def superseded_writes(self) -> list[str]:
-        """Folders that the latest commit does not use, for a retention policy to expire."""
-        live = {name.split("/")[1] for names in self.head.folders.values() for name in names}
+        """Folders that the latest version does not use, for a retention policy to expire."""
+        live = {name.split("/")[1] for names in self.manifest.folders.values() for name in names}
         written = self._files.names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in sorted(written) if name not in live]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """Read the table, or only the given partitions, as of its latest commit."""
+        """Read the latest version of the table, or only the given partitions of it."""
         if self._schema is None and not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = self._schema or T.StructType.fromJson(self.head.schema)
+        schema = self._schema or T.StructType.fromJson(self.manifest.schema)
         folders = self.folders(partitions)
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def overwrite(self, rows: DataFrame, source: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace_partitions(rows, self.partitions(), source)
+        self.replace_partitions(rows, self.partitions())
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[int], source: str | None = None
-    ) -> None:
-        """In one commit, drop the given partitions and add ``rows``."""
-        base = self.head
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> None:
+        """In one step, drop the given partitions and add ``rows``."""
+        base = self.manifest
         rows = rows if self._schema is None else conform(rows, self._schema, self.path)
         dropped = {str(number) for number in partitions}
         folders = {key: names for key, names in base.folders.items() if key not in dropped}
         for key, name in self._write(rows).items():
             folders[key] = [*folders.get(key, []), name]
-        commit = Commit(
-            base.version + 1, rows.schema.jsonValue(), base.partitioning, folders, source
+        manifest = Manifest(base.version + 1, rows.schema.jsonValue(), base.partitioning, folders)
+        self._files.publish_text(
+            self._manifest_path(manifest.version), json.dumps(asdict(manifest))
         )
-        self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        self._head = commit
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, and compact the partitions that many appends have fragmented."""
-        crowded = [
-            int(key)
-            for key, names in self.head.folders.items()
-            if len(names) >= MAX_FOLDERS_PER_PARTITION
-        ]
-        if crowded:
-            kept = self.read(crowded)
-            rows = kept.unionByName(rows.select(*kept.columns))
-        self.replace_partitions(rows, crowded)
+        self._manifest = manifest
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the ``rows`` whose key is not stored yet, so that a rerun adds nothing twice.
-
-        Equal keys must fall into the same partition; only those partitions are read.
-        """
-        if self.exists():
-            rows = rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
-        self.append(rows)
-
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, source: str | None = None) -> None:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
 
         Only the partitions into which ``keys`` fall are rewritten.
@@ -171,37 +147,53 @@ class SnapshotTable:
         if touched:
             kept = self.read(touched).join(keys, keys.columns, "left_anti")
             rows = kept.unionByName(rows.select(*kept.columns))
-        self.replace_partitions(rows, touched, source)
+        self.replace_partitions(rows, touched)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Add the ``rows`` whose key is not stored yet, so that a rerun adds nothing twice.
+
+        Returns the partitions of all ``rows``, new or not, in ascending order. Only those are
+        read, so equal keys must fall into the same one. Partitions that many appends have
+        fragmented are compacted on the way.
+        """
+        if not self.exists():
+            self.overwrite(rows)
+            return self.partitions()
+        touched = self.partitions_of(rows)
+        known = self.read(touched).select(F.struct(*keys).alias("_key"))
+        rows = rows.join(known, F.struct(*keys) == F.col("_key"), "left_anti")
+        stored = self.manifest.folders
+        crowded = [int(key) for key in stored if len(stored[key]) >= MAX_FOLDERS_PER_PARTITION]
+        if crowded:
+            kept = self.read(crowded)
+            rows = kept.unionByName(rows.select(*kept.columns))
+        self.replace_partitions(rows, crowded)
+        return touched
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder and return the folder of each partition."""
         name = f"data/{uuid.uuid4().hex}"
-        if self.head.partitioning is None:
+        if self.manifest.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
         # Rebalancing merges small partitions into one task and splits large ones over many.
         labelled = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
         labelled.write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
-        written = self._files.names(f"{self.path}/{name}")
         prefix = f"{PARTITION}="
         return {
-            str(int(part.removeprefix(prefix))): f"{name}/{part}"
-            for part in written
+            part.removeprefix(prefix): f"{name}/{part}"
+            for part in self._files.names(f"{self.path}/{name}")
             if part.startswith(prefix)
         }
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self._log}/{version:010d}.json"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
 
-    def _load(self, version: int) -> Commit:
-        return Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+    def _load(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
 
 
-def stored(rows: DataFrame, path: str, partitioning: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partitioning: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and read it back."""
     table = SnapshotTable(rows.sparkSession, path, partitioning=partitioning)
     table.overwrite(rows)

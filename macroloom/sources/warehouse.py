@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.session import output_folder
 from macroloom.sources.files import Files
 from macroloom.sources.snapshots import SnapshotTable
 
@@ -26,13 +27,18 @@ class Warehouse:
         self.spark = spark
         self.root = Files(spark, root).qualified(root)
 
+    @classmethod
+    def in_output(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
+        """The warehouse inside a job's output folder."""
+        return cls(spark, f"{output_folder(spark, output_dir)}/warehouse")
+
     def storage(self, name: str) -> SnapshotTable:
         """The files behind a table."""
         return SnapshotTable(self.spark, "/".join([self.root, *_split(name)]))
 
-    def replace_table(self, name: str, rows: DataFrame, source: str | None = None) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, creating it and its schema if absent."""
-        self.storage(name).overwrite(rows, source)
+        self.storage(name).overwrite(rows)
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
