@@ -1,17 +1,20 @@
 """Load the plain SQL definitions that lie beside the jobs.
 
-They are written for DuckDB over the input tables, for clarity rather than speed. The tests hold
-every job against its definition. A file may use the result of another by its name, if a line
-such as ``-- uses: current_values`` says so.
+They are written for DuckDB over the input tables, for clarity rather than speed, and the tests
+hold every job against its definition. A file's first line names the others that it builds on::
+
+    -- uses: current_values, economic_dashboard with earlier_loads as raw_observations
+
+The second form runs a definition on another table than its usual one.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = "-- uses: "
 
 
 def defined_names() -> set[str]:
@@ -21,14 +24,25 @@ def defined_names() -> set[str]:
 
 def definition(name: str) -> str:
     """Return one self-contained query, with everything it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _select(name, _steps(name))
+
+
+def _steps(name: str) -> dict[str, str]:
+    text, earlier = _texts()[name], {}
+    header = text.partition("\n")[0]
+    for use in header.removeprefix(_USES).split(", ") if header.startswith(_USES) else ():
+        if " with " in use:
+            step, _, source, _, table = use.split()
+            earlier |= _steps(source)
+            text = _select(f"(\n{text})", {table: f"SELECT * FROM {source}\n"} | _steps(step))
+        else:
+            earlier |= _steps(use)
+    return earlier | {name: text}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [step for line in _USES.findall(_texts()[name]) for step in line.split(", ")]
-    earlier = [step for direct in used for step in _with_dependencies(direct)]
-    return list(dict.fromkeys([*earlier, name]))
+def _select(source: str, steps: Mapping[str, str]) -> str:
+    named = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
+    return f"WITH {named}\nSELECT * FROM {source}"
 
 
 @cache
