@@ -1,7 +1,8 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone.
 
-Frequencies are coded ``d`` (Monday to Friday), ``m``, ``q`` and ``a`` (starts of months,
-quarters and years). Any other code, such as ``w``, has no calendar of expected dates.
+Days, instants and frequencies are given as column names or SQL expressions. Frequencies are
+coded ``d`` (Monday to Friday), ``m``, ``q`` and ``a`` (starts of months, quarters and years).
+Any other code, such as ``w``, has no calendar of expected dates.
 """
 
 from __future__ import annotations
@@ -12,110 +13,107 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macroloom.functions.numbers import as_column
-
-DAY_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}\z"
 
 MONTHS_PER_PERIOD = {"m": 1, "q": 3, "a": 12}
 
-MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = date(1970, 1, 1)
-_FIRST_MONDAY = 4
-
-
-def parse_day(text: Column | str) -> Column:
-    """Read a real ``yyyy-MM-dd`` day; anything else gives null."""
-    text = as_column(text)
-    return F.when(text.rlike(DAY_TEXT), text.try_cast("date"))
+_FIRST_MONTH = "DATE '1970-01-01'"
+_FIRST_MONDAY = "DATE '1970-01-05'"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: str) -> Column:
     """Read a time with an hour offset, like ``2025-01-03 07:44:00-06``; else null."""
-    text = as_column(text)
-    return F.when(text.rlike(INSTANT_TEXT), F.concat(text, F.lit(":00")).try_cast("timestamp"))
+    instant = f"try_cast({text} || ':00' AS TIMESTAMP_LTZ)"
+    return F.expr(f"if({text} RLIKE r'{INSTANT_TEXT}', {instant}, NULL)")
 
 
-def lookup(
-    key: Column | str, table: Mapping[str, Column | int], default: Column | int | None = None
-) -> Column:
-    """Translate a code by a small fixed table."""
-    key = as_column(key)
-    (first_code, first_entry), *others = table.items()
-    found = F.when(key == first_code, first_entry)
-    for code, entry in others:
-        found = found.when(key == code, entry)
-    return found.otherwise(default)
+def lookup(key: str, table: Mapping[str, str | int], default: str | int = "NULL") -> Column:
+    """Translate a code by a small fixed table of numbers or SQL expressions."""
+    return F.expr(_case(key, table, default))
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """Count calendar months from January 1970, so that month offsets become subtraction."""
-    return (F.year(day) - _EPOCH.year) * 12 + F.month(day) - 1
+    return F.expr(_months(day))
 
 
-def month_start(number: Column | str) -> Column:
-    """Return the first day of the month with the given ``month_number``."""
-    return F.add_months(F.lit(_EPOCH), as_column(number).cast("int"))
+def month_number_of(day: date) -> int:
+    """The ``month_number`` of a fixed day."""
+    return (day.year - 1970) * 12 + day.month - 1
 
 
-def period_start(day: Column | str, frequency: Column | str) -> Column:
-    """Return the start of the quarter (``q``), year (``a``) or else month that holds ``day``."""
-    number = month_number(day)
-    return month_start(number - F.pmod(number, lookup(frequency, MONTHS_PER_PERIOD, 1)))
+def month_start(number: str) -> Column:
+    """Return the first day of the month with the given ``month_number``."""
+    return F.expr(f"add_months({_FIRST_MONTH}, int({number}))")
 
 
-def calendar_position(day: Column | str, frequency: Column | str) -> Column:
+def calendar_position(day: str, frequency: str) -> Column:
     """Number the last expected date on or before ``day``; null without a calendar.
 
     Consecutive expected dates, such as a Friday and the next Monday, get consecutive numbers.
     """
-    since_monday = F.unix_date(day) - _FIRST_MONDAY
-    weekdays = F.floor(since_monday / 7) * 5 + F.least(F.pmod(since_monday, 7), F.lit(4))
-    periods = F.floor(month_number(day) / lookup(frequency, MONTHS_PER_PERIOD))
-    return F.when(as_column(frequency) == "d", weekdays).otherwise(periods)
+    days = f"datediff({day}, {_FIRST_MONDAY})"
+    positions = {
+        "d": f"floor({days} / 7) * 5 + least(pmod({days}, 7), 4)",
+        **{code: f"floor({_months(day)} / {n})" for code, n in MONTHS_PER_PERIOD.items()},
+    }
+    return lookup(frequency, positions)
 
 
-def calendar_date(position: Column | str, frequency: Column | str) -> Column:
+def calendar_date(position: str, frequency: str) -> Column:
     """Return the expected date that has the given ``calendar_position``."""
-    position = as_column(position)
-    since_monday = F.floor(position / 5) * 7 + F.pmod(position, 5)
-    weekday = F.date_from_unix_date((since_monday + _FIRST_MONDAY).cast("int"))
-    period = month_start(position * lookup(frequency, MONTHS_PER_PERIOD))
-    return F.when(as_column(frequency) == "d", weekday).otherwise(period)
+    days = f"floor(({position}) / 5) * 7 + pmod({position}, 5)"
+    months = f"({position}) * {_case(frequency, MONTHS_PER_PERIOD)}"
+    weekday = f"date_add({_FIRST_MONDAY}, int({days}))"
+    return lookup(frequency, {"d": weekday}, f"add_months({_FIRST_MONTH}, int({months}))")
 
 
-def on_calendar(day: Column | str, frequency: Column | str) -> Column:
+def on_calendar(day: str, frequency: str) -> Column:
     """Tell whether ``day`` is an expected date; null without a calendar."""
-    code = as_column(frequency)
-    return F.when(code == "d", F.weekday(day) < 5).when(
-        code.isin(*MONTHS_PER_PERIOD), period_start(day, code) == as_column(day)
-    )
+    starts = {
+        code: f"day({day}) = 1 AND (month({day}) - 1) % {n} = 0"
+        for code, n in MONTHS_PER_PERIOD.items()
+    }
+    return lookup(frequency, {"d": f"weekday({day}) < 5", **starts})
 
 
 def utc_midnight(day: date) -> Column:
     """Return the instant at which ``day`` begins in UTC."""
-    return F.timestamp_seconds(F.lit((day - _EPOCH).days * DAY))
+    return F.expr(f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'")
 
 
-def time_block(instant: Column | str, seconds: int) -> Column:
+def time_block(instant: str, seconds: int) -> Column:
     """Number consecutive blocks of the given length, aligned to UTC midnight."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    return F.expr(_block(instant, seconds))
 
 
-def block_start(instant: Column | str, seconds: int) -> Column:
+def block_start(instant: str, seconds: int) -> Column:
     """Return the instant at which the ``time_block`` of ``instant`` begins."""
-    return F.timestamp_seconds(time_block(instant, seconds) * seconds)
+    return F.expr(f"timestamp_seconds({_block(instant, seconds)} * {seconds})")
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(instant: str) -> Column:
     """Return the UTC day of an instant."""
-    return F.date_from_unix_date(time_block(instant, DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int({_block(instant, DAY)}))")
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+def seconds_between(earlier: str, later: str) -> Column:
     """Return the seconds from one instant to another, with fractions."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+    return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) / 1000000")
+
+
+def _months(day: str) -> str:
+    return f"((year({day}) - 1970) * 12 + month({day}) - 1)"
+
+
+def _block(instant: str, seconds: int) -> str:
+    return f"floor(unix_seconds({instant}) / {seconds})"
+
+
+def _case(key: str, table: Mapping[str, str | int], default: str | int = "NULL") -> str:
+    branches = " ".join(f"WHEN '{code}' THEN {entry}" for code, entry in table.items())
+    return f"CASE {key} {branches} ELSE {default} END"

@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-
 # Sums of doubles differ in their last bits with the order of addition. Figures that are
 # compared or published are rounded to this many decimals first.
 NOISE_DECIMALS = 10
@@ -18,8 +16,8 @@ CHANGE_DECIMALS = 6
 
 
 def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
+    """Accept a column, its name or an SQL expression."""
+    return F.expr(column) if isinstance(column, str) else column
 
 
 def finite(column: Column | str) -> Column:
@@ -50,35 +48,18 @@ def difference(value: Column | str, base: Column | str) -> Column:
     return F.round(as_column(value) - as_column(base), CHANGE_DECIMALS)
 
 
-def parse_decimal(text: Column | str) -> Column:
-    """Read a finite decimal number. Placeholders such as ``.`` and all other junk give null.
-
-    The pattern comes first because a plain cast also accepts ``1d``, ``NaN`` and hex floats.
-    """
-    trimmed = F.trim(text)
-    return finite(F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double")))
-
-
 def growth(value: Column | str, base: Column | str) -> Column:
     """Return ``value / base - 1``, or null where the base is zero."""
     return F.try_divide(value, base) - 1
 
 
-def growth_or_infinity(value: Column | str, base: Column | str) -> Column:
-    """Like ``growth``, but a move away from zero is an infinity with the sign of ``value``."""
-    value, base = as_column(value), as_column(base)
-    return F.when((base == 0) & (value != 0), F.signum(value) * math.inf).otherwise(
-        growth(value, base)
-    )
-
-
-def to_decimal(column: Column | str, scale: int) -> Column:
+def to_decimal(number: str, scale: int) -> Column:
     """Round half away from zero to a ``decimal(18, scale)``; null if it does not fit.
 
     Binary noise is removed first, so that ``2.675`` becomes ``2.68`` as it would on paper.
     """
-    exact = as_column(column).try_cast(f"decimal(38,{NOISE_DECIMALS})")
-    return exact.try_cast(f"decimal(18,{scale})")
+    exact = f"try_cast({number} AS DECIMAL(38, {NOISE_DECIMALS}))"
+    return F.expr(f"try_cast({exact} AS DECIMAL(18, {scale}))")
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

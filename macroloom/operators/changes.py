@@ -1,15 +1,18 @@
-"""Changes, moving averages and trend labels, counted in rows of a series."""
+"""Growth rates and rolling means, counted in rows of a series.
+
+Gap rows take up a place like any other, and the frequency of a series' earliest row decides how
+many rows make its year.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup
-from macroloom.functions.numbers import growth_or_infinity
+from macroloom.functions.windows import SERIES, history_so_far, whole_history
 
 # The rows that make a year for each frequency code, and for any other code.
 ROWS_PER_YEAR = {"d": 252, "m": 12, "q": 4, "a": 1}
@@ -17,64 +20,68 @@ DEFAULT_ROWS_PER_YEAR = 12
 
 MIN_ROLLING_VALUES = 3
 
-# Every length of a year appears here, and each length divides the next.
-_SUM_LENGTHS = (1, 4, 12, 36, 252)
+# Values are summed in three parts. The first two are whole numbers, which add up without any
+# rounding, so a huge outlier leaves no trace in a rolling mean once it is out of reach.
+_COARSE = f"rint(value / {2**32}) * {2**32}"
+_TOTALS = {
+    "_count": "count(value)",
+    "_coarse": f"sum({_COARSE})",
+    "_units": f"sum(rint(value) - {_COARSE})",
+    "_fractions": "sum(value - rint(value))",
+}
 
 
 def add_changes(
-    rows: DataFrame, keys: Sequence[str] = ("series_id",), min_values: int = MIN_ROLLING_VALUES
+    rows: DataFrame, keys: Sequence[str] = SERIES, infinite_growth: bool = True
 ) -> DataFrame:
     """Add ``value_mom_change``, ``value_yoy_change`` and ``value_rolling_12m``.
 
-    The changes are fractions against one row and one year of rows earlier. The rolling mean
-    covers a year of rows and needs ``min_values`` values. Gap rows take up a place like any
-    other, and the frequency of a series' earliest row decides how many rows make its year.
+    The changes are fractions against one row and one year of rows earlier. Growth from zero is a
+    signed infinity, or null without ``infinite_growth``. The rolling mean covers a year of rows
+    and needs ``MIN_ROLLING_VALUES`` values.
     """
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    lags = {f"_lag{n}": F.lag("value", n).over(by_date) for n in ROWS_PER_YEAR.values()}
-    lagged = rows.withColumns({"_frequency": F.first("frequency").over(by_date), **lags})
-    summed = _with_trailing_sums(lagged.withColumn("_year_ago", _for_a_year("_lag")), by_date)
-    n_values = F.count("value").over(by_date) - F.count("_year_ago").over(by_date)
-    mean = F.when(F.col("_n_values") >= min_values, F.try_divide(_for_a_year("_sum"), "_n_values"))
-    return summed.withColumn("_n_values", n_values).select(
-        *rows.columns,
-        growth_or_infinity("value", "_lag1").alias("value_mom_change"),
-        growth_or_infinity("value", "_year_ago").alias("value_yoy_change"),
-        mean.alias("value_rolling_12m"),
-    )
-
+    return changes_from_totals(rows.withColumns(running_totals(keys)), keys, infinite_growth)
 
-def moving_average(column: str, order: WindowSpec, length: int) -> Column:
-    """Average the non-null values of this row and the ``length - 1`` before it."""
-    return F.avg(column).over(order.rowsBetween(1 - length, 0))
-
-
-def trend_label(column: str, order: WindowSpec, offset: int, falling: str, rising: str) -> Column:
-    """Name the direction against ``offset`` rows earlier; ``Stable`` if equal or unknown."""
-    earlier = F.lag(column, offset).over(order)
-    return (
-        F.when(F.col(column) < earlier, falling)
-        .when(F.col(column) > earlier, rising)
-        .otherwise("Stable")
-    )
 
+def running_totals(keys: Sequence[str] = SERIES) -> dict[str, Column]:
+    """The first window pass of ``add_changes``, for callers that have such a pass to share.
 
-def _for_a_year(prefix: str) -> Column:
-    """Pick the column ``<prefix><n>``, where n is the number of rows in the series' year."""
-    columns = {code: F.col(f"{prefix}{n}") for code, n in ROWS_PER_YEAR.items()}
-    return lookup("_frequency", columns, F.col(f"{prefix}{DEFAULT_ROWS_PER_YEAR}"))
-
+    Spark would add up a sliding frame anew for every row. The difference of two running totals
+    costs the same whatever the length of the year.
+    """
+    so_far = history_so_far(keys)
+    year = F.first(lookup("frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR))
+    totals = {name: F.expr(total).over(so_far) for name, total in _TOTALS.items()}
+    return {"_year": year.over(whole_history(keys)), **totals}
 
-def _with_trailing_sums(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``_sum<n>``, the sum of the last n values, for each of the ``_SUM_LENGTHS``.
 
-    Spark adds up a sliding frame anew for every row. Building each sum from a few shorter ones
-    takes 13 additions instead of 252. Nothing is ever subtracted, so a huge outlier leaves no
-    trace once it is out of reach.
-    """
-    rows = rows.withColumn("_sum1", F.coalesce("value", F.lit(0.0)))
-    for shorter, longer in pairwise(_SUM_LENGTHS):
-        part = F.col(f"_sum{shorter}")
-        earlier = (F.lag(part, back, 0.0).over(order) for back in range(shorter, longer, shorter))
-        rows = rows.withColumn(f"_sum{longer}", sum(earlier, part))
-    return rows
+def changes_from_totals(
+    totalled: DataFrame, keys: Sequence[str] = SERIES, infinite_growth: bool = True
+) -> DataFrame:
+    """The second pass of ``add_changes``, which replaces the ``running_totals``."""
+
+    def earlier(name: str, n: int) -> str:
+        return f"lag({name}, {n}) OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
+
+    def year_ago(name: str) -> str:
+        """An offset must be a constant, so there is one for each length of a year."""
+        cases = " ".join(f"WHEN {n} THEN {earlier(name, n)}" for n in ROWS_PER_YEAR.values())
+        return f"CASE _year {cases} END"
+
+    def growth(base: str) -> str:
+        from_zero = "nullif(sign(value), 0) * double('inf')" if infinite_growth else "NULL"
+        return f"if({base} = 0, {from_zero}, value / {base} - 1)"
+
+    kept = [name for name in totalled.columns if name not in ("_year", *_TOTALS)]
+    mean = "(_coarse + _units + _fractions) / _count"
+    return totalled.selectExpr(
+        *kept,
+        f"{earlier('value', 1)} AS _previous",
+        f"{year_ago('value')} AS _year_ago",
+        *(f"{name} - zeroifnull({year_ago(name)}) AS {name}" for name in _TOTALS),
+    ).selectExpr(
+        *kept,
+        f"{growth('_previous')} AS value_mom_change",
+        f"{growth('_year_ago')} AS value_yoy_change",
+        f"if(_count >= {MIN_ROLLING_VALUES}, {mean}, NULL) AS value_rolling_12m",
+    )

@@ -6,51 +6,72 @@ frequency of a series' earliest row decides its calendar.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import calendar_date, calendar_position, on_calendar
+from macroloom.functions.calendar import calendar_date, calendar_position
+from macroloom.functions.windows import SERIES, by_date, whole_history
+from macroloom.operators.runs import number_runs
 
-SERIES = ("series_id",)
 
+def with_missing_after(
+    rows: DataFrame, keys: Sequence[str] = SERIES, **alongside: Column
+) -> DataFrame:
+    """Add ``n_missing``, the number of expected dates between each row and the next.
 
-def with_missing_after(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add the series' ``calendar`` and ``n_missing``, the expected dates before the next row."""
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    ahead = rows.withColumns(
-        {"calendar": F.first("frequency").over(by_date), "_next": F.lead("date").over(by_date)}
+    The series' ``calendar`` and the row's ``position`` on it are added too, and so are the window
+    expressions ``alongside``, which then need no pass of their own.
+    """
+    ahead = {
+        "calendar": F.first("frequency").over(whole_history(keys)),
+        "_next": F.lead("date").over(by_date(keys)),
+    }
+    positions = {
+        "position": calendar_position("date", "calendar"),
+        "_last_missing": calendar_position("date_sub(_next, 1)", "calendar"),
+    }
+    return (
+        rows.withColumns(ahead | alongside)
+        .withColumns(positions)
+        .selectExpr(
+            "* EXCEPT (_next, _last_missing)", "zeroifnull(_last_missing - position) AS n_missing"
+        )
     )
-    last_missing = calendar_position(F.date_sub("_next", 1), "calendar")
-    n_missing = F.coalesce(last_missing - calendar_position("date", "calendar"), F.lit(0))
-    return ahead.withColumn("n_missing", n_missing).drop("_next")
 
 
 def fill_gaps(
-    rows: DataFrame, keys: Sequence[str] = SERIES, inherit: Sequence[str] = ("frequency",)
+    rows: DataFrame,
+    keys: Sequence[str] = SERIES,
+    inherit: Sequence[str] = ("frequency",),
+    holidays: Collection[date] = (),
+    carried: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add a row for each missing expected date and mark it with ``is_gap``.
 
     Added rows take the ``inherit`` columns from the series' earliest row and are otherwise null.
+    Daily series are not expected to report on ``holidays``. The window expressions ``carried``
+    are computed on the way, and a gap row gets those of the row before it.
     """
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    earliest = F.struct(*(F.first(name).over(by_date).alias(name) for name in inherit))
-    stepped = with_missing_after(rows.withColumn("_earliest", earliest), keys).withColumn(
-        "_step", F.explode(F.sequence(F.lit(0), F.col("n_missing").cast("int")))
-    )
-    is_gap = F.col("_step") > 0
-    gap_row = {
-        **{name: F.col("_earliest")[name] for name in inherit},
-        "date": calendar_date(calendar_position("date", "calendar") + F.col("_step"), "calendar"),
-    }
+    history, carried = whole_history(keys), carried or {}
+    earliest = {f"_first_{name}": F.first(name).over(history) for name in inherit}
+    steps = "explode_outer(if(n_missing > 0, sequence(0, int(n_missing)), NULL)) AS _step"
+    in_gap = {"date": "_gap_date", **{name: f"_first_{name}" for name in inherit}}
     columns = (
-        F.col(name)
-        if name in keys
-        else F.when(is_gap, gap_row.get(name)).otherwise(F.col(name)).alias(name)
+        name if name in keys else f"if(_step > 0, {in_gap.get(name, 'NULL')}, {name}) AS {name}"
         for name in rows.columns
     )
-    return stepped.select(*columns, is_gap.alias("is_gap"))
+    complete = (
+        with_missing_after(rows, keys, **earliest, **carried)
+        .selectExpr("*", steps)
+        .withColumn("_gap_date", calendar_date("position + _step", "calendar"))
+        .selectExpr(*columns, *carried, "(_step > 0) IS TRUE AS is_gap")
+    )
+    if not holidays:
+        return complete
+    return complete.where(~(F.expr("is_gap AND frequency = 'd'") & F.col("date").isin(*holidays)))
 
 
 def missing_runs(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -58,23 +79,18 @@ def missing_runs(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
     A row off the calendar can widen the range of a series, but does not split a run.
     """
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    is_edge = F.lag("date").over(by_date).isNull() | F.lead("date").over(by_date).isNull()
-    anchors = rows.select(
-        *keys,
-        "date",
-        F.first("frequency").over(by_date).alias("frequency"),
-        is_edge.alias("is_edge"),
-    ).where(F.col("is_edge") | on_calendar("date", "frequency"))
-    position = calendar_position("date", "frequency")
+    order = by_date(keys)
+    pieces = with_missing_after(rows, keys).where("n_missing > 0")
+    continues = F.expr("lag(position + n_missing)").over(order) == F.col("position")
     return (
-        with_missing_after(anchors, keys)
-        .where(F.col("n_missing") > 0)
+        number_runs(pieces, order, continues)
+        .groupBy(*keys, "calendar", "run")
+        .agg(F.min("position").alias("position"), F.sum("n_missing").alias("n_missing"))
         .select(
             *keys,
-            calendar_date(position + 1, "frequency").alias("gap_start"),
-            calendar_date(position + F.col("n_missing"), "frequency").alias("gap_end"),
+            calendar_date("position + 1", "calendar").alias("gap_start"),
+            calendar_date("position + n_missing", "calendar").alias("gap_end"),
             "n_missing",
-            "frequency",
+            F.col("calendar").alias("frequency"),
         )
     )

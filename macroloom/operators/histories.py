@@ -51,7 +51,7 @@ def transform_histories(
         .agg(monthly_history(*inputs).alias("history"), F.min("month_number").alias("first"))
         .where(F.size("history") >= min_months)
         .select(key, "first", F.posexplode(run("history")).alias("step", "result"))
-        .select(key, month_start(F.col("first") + F.col("step")).alias("month"), "result.*")
+        .select(key, month_start("first + step").alias("month"), "result.*")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import month_number
 from macroloom.functions.numbers import positive
 from macroloom.operators.outliers import flag_anomalies
-from macroloom.operators.registry import of_indicator, only_indicators, only_series
+from macroloom.operators.registry import for_series, indicator_values, of_indicator
 from macroloom.operators.vintages import present_values
 
 
@@ -22,11 +22,8 @@ def monthly_values(raw: DataFrame, series: DataFrame | None = None, *columns: st
     ``series`` restricts the result to those registry rows, and ``columns`` are taken from them.
     The result is partitioned by series, so windows over a series need no further shuffle.
     """
-    values = present_values(raw)
-    if series is not None:
-        values = only_series(values, series, *columns)
     return (
-        flag_anomalies(values)
+        flag_anomalies(for_series(present_values, raw, series, *columns))
         .where("NOT is_anomaly")
         .groupBy("series_id", *columns, F.trunc("date", "month").alias("month"))
         .agg(F.avg("value").alias("value"))
@@ -40,7 +37,7 @@ def indicator_panel(raw: DataFrame, registry: DataFrame, *indicators: str) -> Da
     The result is partitioned by economy. That is safe for an economy of any size, because it
     has at most one series for each of the few ``indicators``.
     """
-    values = only_indicators(present_values(raw), registry, *indicators).repartition("economy_id")
+    values = indicator_values(raw, registry, *indicators).repartition("economy_id")
     return (
         flag_anomalies(values, ["economy_id", "indicator"])
         .where("NOT is_anomaly")

@@ -6,29 +6,37 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macroloom.functions.windows import SERIES, by_date, whole_history
 from macroloom.schemas import DOUBLE, INT, struct_of
 
 # A value is an outlier beyond this many sample deviations, given at least this many values.
 THRESHOLD = 4.0
 MIN_VALUES = 10
 
-SERIES = ("series_id",)
-
 
 def zscore(column: str, window: WindowSpec, min_values: int = MIN_VALUES) -> Column:
     """Standardise ``column`` by the mean and sample deviation over ``window``, keeping its sign.
 
-    It is null if the window has too few values or only equal ones.
+    It is null if the window has too few values or only equal ones. Spark updates the deviation
+    value by value, so equal values give exactly zero.
     """
-    testable = (F.count(column).over(window) >= min_values) & (
-        F.min(column).over(window) < F.max(column).over(window)
-    )
     distance = F.col(column) - F.avg(column).over(window)
-    return F.when(testable, F.try_divide(distance, F.stddev_samp(column).over(window)))
+    score = F.nanvl(F.try_divide(distance, F.stddev_samp(column).over(window)), F.lit(None))
+    return F.when(F.count(column).over(window) >= min_values, score)
+
+
+def anomaly_zscore(keys: Sequence[str] = SERIES, min_values: int = MIN_VALUES) -> Column:
+    """The absolute ``zscore`` of ``value`` within its whole series."""
+    return F.abs(zscore("value", whole_history(keys), min_values))
+
+
+def is_anomaly(threshold: float = THRESHOLD) -> Column:
+    """Whether the column ``anomaly_zscore`` is above ``threshold``; false without a score."""
+    return F.expr(f"(anomaly_zscore > double('{threshold}')) IS TRUE")
 
 
 def flag_anomalies(
@@ -37,14 +45,12 @@ def flag_anomalies(
     threshold: float = THRESHOLD,
     min_values: int = MIN_VALUES,
 ) -> DataFrame:
-    """Add the absolute ``anomaly_zscore`` of ``value`` within its series, and ``is_anomaly``.
+    """Add ``anomaly_zscore`` and ``is_anomaly``.
 
     Outliers are flagged, not removed: a real shock looks the same as a typing error.
     """
-    score = F.abs(zscore("value", Window.partitionBy(*keys), min_values))
-    return rows.withColumn("anomaly_zscore", score).withColumn(
-        "is_anomaly", F.coalesce(F.col("anomaly_zscore") > threshold, F.lit(False))
-    )
+    scored = rows.withColumn("anomaly_zscore", anomaly_zscore(keys, min_values))
+    return scored.withColumn("is_anomaly", is_anomaly(threshold))
 
 
 def with_trailing_zscore(
@@ -54,7 +60,7 @@ def with_trailing_zscore(
 
     Adds ``n_baseline``, ``baseline_mean``, ``baseline_stddev`` and the signed ``zscore``.
     """
-    baseline = Window.partitionBy(*keys).orderBy("date").rowsBetween(-length, -1)
+    baseline = by_date(keys).rowsBetween(-length, -1)
     scored = values.withColumns(
         {
             "n_baseline": F.count("value").over(baseline).cast("int"),
@@ -62,7 +68,6 @@ def with_trailing_zscore(
             "baseline_stddev": F.stddev_samp("value").over(baseline),
         }
     )
-    # Spark updates the deviation value by value, so equal values give exactly zero.
     score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_stddev"))
     return scored.withColumn("zscore", F.when(F.col("n_baseline") >= min_values, score))
 
@@ -79,11 +84,14 @@ def clip_repeatedly(
     series needs its own number of passes, so the loop runs in NumPy on one series at a time,
     and only for the series in which the first pass finds something.
     """
-    points = F.sort_array(F.collect_list(F.struct("date", "value")))
+    points = F.collect_list(F.struct("date", "value"))
+    furthest = F.greatest(F.max("value") - F.avg("value"), F.avg("value") - F.min("value"))
+    # The margin leaves borderline cases to the loop, whose sums differ in their last bits.
+    is_suspect = furthest > 0.99 * threshold * F.stddev_samp("value")
     suspects = (
-        flag_anomalies(values, keys, threshold, min_values)
+        values.repartition(*keys)
         .groupBy(*keys)
-        .agg(points.alias("points"), F.bool_or("is_anomaly").alias("is_suspect"))
+        .agg(points.alias("points"), is_suspect.alias("is_suspect"))
         .where("is_suspect")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def sound_recessions(recessions: DataFrame) -> DataFrame:
     """Drop drafts that end before they start, and keep one name per economy, start and end."""
     return (
-        recessions.where(F.col("recession_start") <= F.col("recession_end"))
+        recessions.where("recession_start <= recession_end")
         .groupBy("economy_id", "recession_start", "recession_end")
         .agg(F.min("recession_name").alias("recession_name"))
     )
@@ -29,19 +29,13 @@ def tag_recessions(rows: DataFrame, recessions: DataFrame, day: str) -> DataFram
     first_free_day = F.date_add(F.max("recession_end").over(stronger), 1)
     disjoint = (
         sound_recessions(recessions)
-        .select(
-            F.col("economy_id").alias("_economy"),
-            F.greatest("recession_start", first_free_day).alias("_from"),
-            F.col("recession_end").alias("_to"),
-            "recession_name",
-        )
-        .where(F.col("_from") <= F.col("_to"))
+        .withColumn("_from", F.greatest("recession_start", first_free_day))
+        .selectExpr("economy_id AS _economy", "_from", "recession_end AS _to", "recession_name")
+        .where("_from <= _to")
     )
-    inside = (F.col("economy_id") == F.col("_economy")) & F.col(day).between(
-        F.col("_from"), F.col("_to")
-    )
-    return rows.join(disjoint, inside, "left").select(
-        *rows.columns, "recession_name", F.col("_from").isNotNull().alias("in_recession")
+    inside = F.expr(f"economy_id = _economy AND {day} >= _from AND {day} <= _to")
+    return rows.join(disjoint, inside, "left").selectExpr(
+        *rows.columns, "recession_name", "_from IS NOT NULL AS in_recession"
     )
 
 

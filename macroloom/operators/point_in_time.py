@@ -57,7 +57,7 @@ def with_headlines(
     month, so each event meets exactly one row in a plain equi-join, which spreads a large
     economy over its months and which Spark can split further where it is still skewed.
     """
-    dated = events.withColumn("_month", month_number(day))
+    dated = events.withColumn("_day", day).withColumn("_month", month_number("_day"))
     needed = dated.groupBy("economy_id").agg(
         F.min("_month").alias("_first"), F.max("_month").alias("_last")
     )

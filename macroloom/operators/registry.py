@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import as_column
+from macroloom.operators.vintages import present_values
+from macroloom.session import fits_in_broadcast
 
 
 def with_indicators(registry: DataFrame, *indicators: str) -> DataFrame:
@@ -18,21 +22,32 @@ def with_frequencies(registry: DataFrame, *frequencies: str) -> DataFrame:
     return registry.where(F.col("frequency").isin(*frequencies))
 
 
-def only_series(rows: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
-    """Keep the ``rows`` whose series is in ``series``, and attach its ``columns``.
+def for_series(
+    condense: Callable[[DataFrame], DataFrame],
+    raw: DataFrame,
+    series: DataFrame | None,
+    *columns: str,
+) -> DataFrame:
+    """Apply ``condense`` to just the listed ``series`` (if any), and attach their ``columns``.
 
-    Call this on rows that are already aggregated per date or vintage. If Spark's size check
-    finds ``series`` small enough to broadcast, it moves the semi join down to the scan, so other
-    series are never shuffled. If not, the join stays above the aggregate, where no series is
-    large. That is why the semi join is kept even when an inner join follows.
+    ``condense`` aggregates raw rows per series and date or vintage. A list that is small enough
+    to broadcast filters at the scan, so that other series are never shuffled. A larger one is
+    joined after the aggregate, because joining raw rows would send a hot series to one task.
     """
-    kept = rows.join(series.select("series_id"), "series_id", "left_semi")
-    return kept.join(series.select("series_id", *columns), "series_id") if columns else kept
-
-
-def only_indicators(rows: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
-    """Keep the ``rows`` of the given indicators, with their ``economy_id`` and ``indicator``."""
-    return only_series(rows, with_indicators(registry, *indicators), "economy_id", "indicator")
+    if series is None:
+        return condense(raw)
+    ids = series.select("series_id")
+    if fits_in_broadcast(ids):
+        raw = raw.join(ids, "series_id", "left_semi")
+        if not columns:
+            return condense(raw)
+    return condense(raw).join(series.select("series_id", *columns), "series_id")
+
+
+def indicator_values(raw: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
+    """The non-null current values of some indicators, with economy, indicator and frequency."""
+    series = with_indicators(registry, *indicators)
+    return for_series(present_values, raw, series, "economy_id", "indicator", "frequency")
 
 
 def of_indicator(indicator: str, column: Column | str = "value") -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.histories import transform_histories
-from macroloom.operators.monthly import monthly_history
 
 # The customary Hodrick-Prescott penalty for monthly data: the quarterly 1600 times 3 to the 4th.
 MONTHLY_SMOOTHNESS = 129_600.0
@@ -38,15 +37,15 @@ def with_smooth_trend(
     )
 
 
-def smoothed_state(
-    monthly: DataFrame,
+def with_smoothed_state(
+    histories: DataFrame,
     level_gain: float = LEVEL_GAIN,
     slope_gain: float = SLOPE_GAIN,
     min_months: int = MIN_MONTHS,
 ) -> DataFrame:
-    """Run Holt's linear smoothing through each series, coasting over missing months.
+    """Run Holt's linear smoothing through each row's ``history``, coasting over missing months.
 
-    Returns the last ``month_number``, the ``level`` and ``slope`` there, and the ``rmse`` of all
+    Adds the last ``month_number``, the ``level`` and ``slope`` there, and the ``rmse`` of all
     predictions along the way.
     """
 
@@ -72,10 +71,8 @@ def smoothed_state(
     start = state(first.month_number, first.value, F.lit(0.0), F.lit(0.0))
     final = F.aggregate(F.slice("history", 2, n_errors), start, step)
     return (
-        monthly.groupBy("series_id")
-        .agg(monthly_history("value").alias("history"))
-        .where(F.size("history") >= min_months)
-        .select("series_id", n_errors.alias("n_errors"), F.inline(F.array(final)))
+        histories.where(F.size("history") >= min_months)
+        .select("*", n_errors.alias("n_errors"), F.inline(F.array(final)))
         .withColumn("rmse", F.sqrt(F.try_divide("squares", "n_errors")))
         .drop("squares", "n_errors")
     )

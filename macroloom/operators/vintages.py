@@ -29,10 +29,10 @@ def latest_per_key(
     shuffle. ``totals`` are further aggregates over all rows of the key.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winner = F.max(F.struct(*order, *others)).alias("_winner")
+    winner = F.expr(f"max(struct({', '.join([*order, *others])})) AS _winner")
     extras = [total.alias(name) for name, total in totals.items()]
     grouped = rows.groupBy(*keys).agg(winner, *extras)
-    return grouped.select(*keys, "_winner.*", *totals).select(*rows.columns, *totals)
+    return grouped.selectExpr(*keys, "_winner.*", *totals).selectExpr(*rows.columns, *totals)
 
 
 def latest_observations(raw: DataFrame, *columns: str, **totals: Column) -> DataFrame:

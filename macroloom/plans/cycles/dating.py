@@ -11,7 +11,6 @@ from macroloom.functions.numbers import correlation, growth, positive, varies
 from macroloom.operators.monthly import (
     by_month,
     indicator_panel,
-    monthly_history,
     monthly_values,
     months_earlier,
     yearly_change,
@@ -56,6 +55,7 @@ def measure_job_losses(raw: DataFrame, registry: DataFrame, recessions: DataFram
         .join(jobs, "economy_id", "left")
         .withColumn("baseline", computed_once(F.get(before, 0).nonfarm_payrolls))
         .withColumn("low", computed_once(F.array_min(downturn)))
+        .withColumn("recovery", F.array_min(recovered.month_number))
         .select(
             "economy_id",
             "recession_start",
@@ -64,7 +64,7 @@ def measure_job_losses(raw: DataFrame, registry: DataFrame, recessions: DataFram
             F.col("low.nonfarm_payrolls").alias("trough"),
             month_start("low.month_number").alias("trough_month"),
             growth("low.nonfarm_payrolls", positive("baseline")).alias("job_change"),
-            month_start(F.array_min(recovered.month_number)).alias("recovery_month"),
+            month_start("recovery").alias("recovery_month"),
         )
     )
 
@@ -176,7 +176,7 @@ def regime_switching_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_leading_component(matrices: DataFrame) -> DataFrame:
-    """Add the largest ``eigenvalue`` of a 3 by 3 correlation matrix and its unit vector ``weights``.
+    """Add the largest ``eigenvalue`` of a 3 by 3 correlation matrix, and its unit ``weights``.
 
     The eigenvalue is one plus the largest root of the characteristic cubic. The vector is the
     first column of the adjugate, whose first entry is never negative.

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import month_number
+from macroloom.functions.calendar import month_number_of
 from macroloom.functions.numbers import CHANGE_DECIMALS
 from macroloom.operators.clustering import with_clusters
 from macroloom.operators.comovement import correlated_clusters
@@ -71,7 +71,7 @@ def group_within_districts(
 
 def movement_profiles(movements: DataFrame, first_year: int) -> DataFrame:
     """Turn ten years of movements into one ``vector`` per ``id``, with 0 for a missing month."""
-    place = F.col("month_number") - month_number(F.lit(date(first_year, 1, 1)))
+    place = F.col("month_number") - month_number_of(date(first_year, 1, 1))
     blank = F.map_from_arrays(
         F.sequence(F.lit(0), F.lit(PROFILE_MONTHS - 1)), F.array_repeat(F.lit(0.0), PROFILE_MONTHS)
     )

@@ -39,7 +39,7 @@ def score_inversions(raw: DataFrame, registry: DataFrame, recessions: DataFrame)
     return (
         with_next_recession(inversions, recessions, F.col("first_month"))
         .withColumn("recession_start", F.when(in_time, start))
-        .withColumn("lead_months", month_number(start) - month_number("first_month"))
+        .withColumn("lead_months", month_number("recession_start") - month_number("first_month"))
         .withColumn("followed", start.isNotNull())
     )
 

@@ -26,8 +26,9 @@ from macroloom.schemas import (
     TIMESTAMP,
     struct_of,
 )
-from macroloom.session import cached, checkpointed, output_folder
+from macroloom.session import cached, checkpointed, output_folder, side_by_side
 from macroloom.sources.inputs import Inputs
+from macroloom.sources.landing import read_landing_folder
 from macroloom.sources.responses import (
     DEFAULT_START,
     FETCH_ORDER,
@@ -42,6 +43,8 @@ from macroloom.sources.snapshots import SnapshotTable, series_buckets, time_slic
 
 logger = logging.getLogger(__name__)
 
+RESPONSE_KEY = ("series_id", "response_id")
+
 QUARANTINE = struct_of([*API_RESPONSES, *VERDICT])
 
 INGEST_LOG = struct_of(
@@ -75,23 +78,30 @@ class IngestStore:
     def ingest(
         self, responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
     ) -> None:
-        """Take a batch of responses through all steps, parsing each body once."""
+        """Take a batch of responses through all steps, parsing each body once.
+
+        The hashes are stored last, as the other steps compare the batch with the old ones.
+        """
         with cached(with_content_hash(check_responses(responses, registry, start))) as hashed:
-            self.set_aside(hashed)
-            self.log_accepted(hashed)
-            self.replace_series(hashed)
+            logger.info("Ingesting %d responses", hashed.count())
+            side_by_side(
+                hashed.sparkSession,
+                lambda: self.set_aside(hashed),
+                lambda: self.log_accepted(hashed),
+                lambda: self.replace_series(hashed),
+            )
             upsert_hashes(self.hashes, hashed)
 
     def set_aside(self, checked: DataFrame) -> None:
         """Quarantine the rejected responses, with their bodies and the reason for each."""
-        self.quarantine.append_new(checked.where("reason IS NOT NULL"), ["response_id"])
+        self.quarantine.append_new(checked.where("reason IS NOT NULL"), RESPONSE_KEY)
 
     def log_accepted(self, hashed: DataFrame) -> None:
         """Log the accepted responses. This must happen before their hashes are stored."""
         accepted = hashed.where("reason IS NULL").drop("observations")
         entries = flag_revisions(accepted, self.hashes.read())
         entries = with_metadata(entries).withColumnRenamed("content_hash", "current_hash")
-        self.log.append_new(entries, ["response_id"])
+        self.log.append_new(entries, RESPONSE_KEY)
 
     def replace_series(self, checked: DataFrame) -> None:
         """Replace each series by its newest response with rows, unless a newer one is stored."""
@@ -141,6 +151,17 @@ def summarize_runs(outcomes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def report_last_run(store: IngestStore, registry: DataFrame) -> None:
+    """Log how many of the registered series the latest run has brought in."""
+    last_run = summarize_runs(store.outcomes(), registry).orderBy(F.desc("run_date")).first()
+    if last_run:
+        logger.info(
+            "Run of %(run_date)s: fetched %(n_succeeded)d of %(n_registered)d series; "
+            "%(n_failed)d failed and %(n_revised)d were revised",
+            last_run.asDict(),
+        )
+
+
 def ingest_observations(
     spark: SparkSession,
     data_dir: str,
@@ -156,13 +177,22 @@ def ingest_observations(
     inputs = Inputs(spark, data_dir)
     store = IngestStore(spark, output_folder(spark, output_dir), buckets)
     store.ingest(inputs.responses, inputs.registry, start)
-    last_run = summarize_runs(store.outcomes(), inputs.registry).orderBy(F.desc("run_date")).first()
-    if last_run:
-        logger.info(
-            "Run of %(run_date)s: fetched %(n_succeeded)d of %(n_registered)d series; "
-            "%(n_failed)d failed and %(n_revised)d were revised",
-            last_run.asDict(),
-        )
+    report_last_run(store, inputs.registry)
+    return store.raw.read()
+
+
+def ingest_json_folder(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    output_dir: str,
+    start: date = DEFAULT_START,
+) -> DataFrame:
+    """Ingest answers that were saved as JSON files, one per series, like landed responses."""
+    registry = Inputs(spark, data_dir).registry
+    store = IngestStore(spark, output_dir)
+    store.ingest(read_landing_folder(spark, landing_dir), registry, start)
+    report_last_run(store, registry)
     return store.raw.read()
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -11,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_midnight
-from macroloom.operators.changes import add_changes
+from macroloom.operators.changes import changes_from_totals, running_totals
 from macroloom.operators.gaps import fill_gaps
-from macroloom.operators.outliers import THRESHOLD, flag_anomalies
-from macroloom.operators.registry import only_series
+from macroloom.operators.outliers import MIN_VALUES, THRESHOLD, anomaly_zscore, is_anomaly
+from macroloom.operators.registry import for_series
 from macroloom.operators.vintages import latest_observations
 from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS, conform
-from macroloom.session import checkpointed, output_folder
+from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.raw_folder import read_raw_folder, unreadable_files
 from macroloom.sources.snapshots import SnapshotTable, series_buckets, store
@@ -27,21 +29,46 @@ logger = logging.getLogger(__name__)
 HAS_KEY = "series_id IS NOT NULL AND date IS NOT NULL"
 
 
+@dataclass(frozen=True)
+class CleaningRules:
+    """The choices that cleaning leaves open.
+
+    A value is an anomaly beyond ``threshold`` deviations, in a series with at least
+    ``min_values``. Daily series get no gap rows on ``holidays``. Without ``infinite_growth``,
+    growth from zero is null.
+    """
+
+    threshold: float = THRESHOLD
+    min_values: int = MIN_VALUES
+    holidays: Sequence[date] = ()
+    infinite_growth: bool = True
+
+
+USUAL_RULES = CleaningRules()
+
+
 def clean(
-    raw: DataFrame, series: DataFrame | None = None, threshold: float = THRESHOLD
+    raw: DataFrame, series: DataFrame | None = None, rules: CleaningRules = USUAL_RULES
 ) -> DataFrame:
     """Clean all series of ``raw``, or only those listed in ``series``.
 
-    The latest vintage of each date is kept, expected dates without a row get a gap row, values
-    beyond ``threshold`` deviations are flagged, and changes and a rolling mean are added. It
-    takes two shuffles: one by series and date, which thins out hot series, and one by series.
+    The latest vintage of each date is kept, anomalies are flagged, expected dates without a row
+    get a gap row, and changes and a rolling mean are added. One shuffle by series and date thins
+    out hot series. One by series then serves two window passes, before and after the gap rows.
     """
-    current = latest_observations(conform(raw, RAW_OBSERVATIONS, "raw observations").where(HAS_KEY))
-    if series is not None:
-        current = only_series(current, series)
-    complete = fill_gaps(current, inherit=["category", "frequency", "fetched_at"])
-    flagged = flag_anomalies(add_changes(complete), threshold=threshold)
-    return flagged.select(*CLEANED_OBSERVATIONS.names)
+    keyed = conform(raw, RAW_OBSERVATIONS, "raw observations").where(HAS_KEY)
+    complete = fill_gaps(
+        for_series(latest_observations, keyed, series),
+        inherit=["category", "frequency", "fetched_at"],
+        holidays=rules.holidays,
+        carried={"score": anomaly_zscore(min_values=rules.min_values), **running_totals()},
+    )
+    return (
+        changes_from_totals(complete, infinite_growth=rules.infinite_growth)
+        .selectExpr("*", "if(is_gap, NULL, score) AS anomaly_zscore")
+        .withColumn("is_anomaly", is_anomaly(rules.threshold))
+        .selectExpr(*CLEANED_OBSERVATIONS.names)
+    )
 
 
 def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -59,16 +86,18 @@ def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def reclean(table: SnapshotTable, raw: DataFrame, series: DataFrame) -> None:
+def reclean(
+    table: SnapshotTable, raw: DataFrame, series: DataFrame, rules: CleaningRules = USUAL_RULES
+) -> None:
     """Clean the given ``series`` anew from all their raw rows, and leave the others as stored.
 
     One new value moves the mean of its series, so a series is always cleaned as a whole.
     """
-    table.replace_keys(clean(raw, series), series)
+    table.replace_keys(clean(raw, series, rules), series)
 
 
 def clean_raw_folder(
-    spark: SparkSession, raw_dir: str, output_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession, raw_dir: str, output_dir: str, rules: CleaningRules = USUAL_RULES
 ) -> DataFrame:
     """Clean a folder of raw Parquet files into ``cleaned``, replacing the last result.
 
@@ -78,25 +107,28 @@ def clean_raw_folder(
     raw = read_raw_folder(spark, raw_dir)
     table = SnapshotTable(spark, f"{output_dir}/cleaned", CLEANED_OBSERVATIONS)
     try:
-        table.overwrite(clean(raw, threshold=threshold))
+        table.overwrite(clean(raw, rules=rules))
     except (Py4JJavaError, PySparkException):
         broken = unreadable_files(spark, raw_dir)
         if not broken:
             raise
         logger.error("Left out %d unreadable files: %s", len(broken), ", ".join(broken))
         raw = read_raw_folder(spark, raw_dir, skip=broken)
-        table.overwrite(clean(raw, threshold=threshold))
+        table.overwrite(clean(raw, rules=rules))
     cleaned = table.read()
     store(cleaning_report(raw, cleaned), f"{output_dir}/cleaning_report")
     return cleaned
 
 
 def clean_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
     """Clean the whole archive: latest vintages, outlier flags, gap rows and changes."""
     raw_dir = Inputs(spark, data_dir).path("raw_observations")
-    return clean_raw_folder(spark, raw_dir, output_folder(spark, output_dir), threshold)
+    return clean_raw_folder(spark, raw_dir, output_folder(spark, output_dir), rules)
 
 
 def incremental_clean(
@@ -104,7 +136,7 @@ def incremental_clean(
     data_dir: str,
     output_dir: str | None = None,
     loaded_since: date = date(2024, 12, 20),
-    buckets: int | None = None,
+    rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
     """Update the cleaned table for just the series that have rows fetched since a given day.
 
@@ -112,12 +144,13 @@ def incremental_clean(
     with ``refreshed`` set on the series that were cleaned anew.
     """
     raw = Inputs(spark, data_dir).raw
-    path = f"{output_folder(spark, output_dir)}/cleaned"
-    table = SnapshotTable(spark, path, CLEANED_OBSERVATIONS, series_buckets(spark, buckets))
+    folder = output_folder(spark, output_dir)
+    path = f"{folder}/cleaned"
+    table = SnapshotTable(spark, path, CLEANED_OBSERVATIONS, series_buckets(spark), regroup=False)
     is_new = F.col("fetched_at") >= utc_midnight(loaded_since)
     if not table.exists():
-        table.overwrite(clean(raw.where(~is_new)))
-    touched = checkpointed(raw.where(is_new).select("series_id").distinct())
-    reclean(table, raw, touched)
+        table.overwrite(clean(raw.where(~is_new), rules=rules))
+    touched = store(raw.where(is_new).select("series_id").distinct(), f"{folder}/recleaned_series")
+    reclean(table, raw, touched, rules)
     marked = table.read().join(touched.withColumn("refreshed", F.lit(True)), "series_id", "left")
     return marked.fillna({"refreshed": False})

@@ -4,20 +4,55 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import utc_midnight
+from macroloom.functions.calendar import month_number, utc_midnight
 from macroloom.functions.numbers import to_decimal
-from macroloom.operators.changes import moving_average, trend_label
 from macroloom.operators.periods import tag_recessions
-from macroloom.plans.layers.indicators import indicators_from_archive
+from macroloom.plans.layers.cleaning import clean
+from macroloom.plans.layers.indicators import align_indicators, indicators_from_archive
+from macroloom.plans.layers.staging import stage
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.warehouse import Warehouse
 
 MART_TABLE = "marts.economic_dashboard"
 MART_KEY = ["economy_id", "observation_date"]
 
+MART_COLUMNS = (
+    *MART_KEY,
+    "observation_year",
+    "observation_month",
+    "year_month",
+    "in_recession",
+    "recession_name",
+    "business_cycle_phase",
+    "unemployment_rate",
+    "unemployment_3m_avg",
+    "labor_market_trend",
+    "unemployment_rate_1y_ago",
+    "unemployment_yoy_delta",
+    "nonfarm_payrolls",
+    "job_openings",
+    "fed_funds_rate",
+    "fed_funds_rate_1y_ago",
+    "fed_funds_yoy_delta",
+    "real_fed_funds_rate",
+    "m2_money_supply",
+    "m2_yoy_pct",
+    "cpi",
+    "core_cpi",
+    "pce",
+    "cpi_yoy_pct",
+    "pce_yoy_pct",
+    "inflation_3m_avg",
+    "inflation_trend",
+    "treasury_10y_avg",
+    "treasury_2y_avg",
+    "yield_spread_10y2y",
+    "yield_curve_inverted",
+)
+
 # The bounds between the phases of the cycle: unemployment in percent, inflation as a fraction.
 LOW_UNEMPLOYMENT = 4.5
 EXPANSION_INFLATION = 0.015
@@ -41,66 +76,75 @@ WATCHED_COLUMNS = (
 )
 
 
-def cycle_phase() -> Column:
-    """Name the phase of the business cycle. A test that lacks one of its figures fails."""
-    jobs_plentiful = F.col("unemployment_rate") < LOW_UNEMPLOYMENT
-    inflation = F.col("cpi_yoy")
-    curve_rises = F.col("yield_spread_10y2y_avg") > 0
-    return (
-        F.when(F.col("in_recession"), "Recession")
-        .when(jobs_plentiful & (inflation > EXPANSION_INFLATION) & curve_rises, "Expansion")
-        .when(~jobs_plentiful & (inflation < INFLATION_TARGET), "Slowdown")
-        .otherwise("Uncertain")
-    )
+def cycle_phase() -> str:
+    """SQL that names the phase of the business cycle. A test that lacks a figure fails."""
+    jobs_plentiful = f"unemployment_rate < {LOW_UNEMPLOYMENT}"
+    prices_rise, curve_rises = f"cpi_yoy > {EXPANSION_INFLATION}", "yield_spread_10y2y_avg > 0"
+    phases = {
+        "Recession": "in_recession",
+        "Expansion": f"{jobs_plentiful} AND {prices_rise} AND {curve_rises}",
+        "Slowdown": f"NOT {jobs_plentiful} AND cpi_yoy < {INFLATION_TARGET}",
+    }
+    return _first_match(phases, "Uncertain")
 
 
-def build_mart(indicators: DataFrame, recessions: DataFrame) -> DataFrame:
+def trend_label(column: str, falling: str, rising: str) -> str:
+    """SQL that names the direction from ``<column>_before``; ``Stable`` if equal or unknown."""
+    moves = {falling: f"{column} < {column}_before", rising: f"{column} > {column}_before"}
+    return _first_match(moves, "Stable")
+
+
+def earlier(column: str, steps: int, by_calendar: bool = False) -> Column:
+    """An economy's ``column`` so many rows earlier, or with ``by_calendar`` so many months.
+
+    Where a month is missing, counting rows reaches further back; counting months gives null.
+    """
+    if by_calendar:
+        return F.max(column).over(_months_back(steps, steps))
+    return F.lag(column, steps).over(_by_row())
+
+
+def recent_mean(column: str, steps: int, by_calendar: bool = False) -> Column:
+    """The mean of an economy's non-null ``column`` over its last rows or months, this one too."""
+    rows = _by_row().rowsBetween(1 - steps, 0)
+    return F.avg(column).over(_months_back(steps - 1, 0) if by_calendar else rows)
+
+
+def build_mart(
+    indicators: DataFrame, recessions: DataFrame, by_calendar: bool = False
+) -> DataFrame:
     """Add recession tags, the cycle phase, trends and year-ago changes to aligned indicators.
 
-    Trends and year-ago figures count an economy's rows, so they reach further back where a
-    month is missing. The ``_pct`` columns are percentages, but ``inflation_3m_avg`` is a fraction.
+    The ``_pct`` columns are percentages, but ``inflation_3m_avg`` is a fraction.
     """
-    order = Window.partitionBy("economy_id").orderBy("observation_date")
-
-    def with_year_ago(rate: str, delta: str) -> tuple[Column, Column]:
-        earlier = F.lag(rate, YEAR_ROWS).over(order)
-        return earlier.alias(f"{rate}_1y_ago"), to_decimal(F.col(rate) - earlier, 2).alias(delta)
-
-    def percent(fraction: str) -> Column:
-        return to_decimal(F.col(fraction) * 100, 2)
-
-    labor_trend = trend_label("unemployment_rate", order, TREND_ROWS, "Improving", "Deteriorating")
-    price_trend = trend_label("cpi_yoy", order, TREND_ROWS, "Decelerating", "Accelerating")
-    return tag_recessions(indicators, recessions, "observation_date").select(
-        *MART_KEY,
-        F.year("observation_date").alias("observation_year"),
-        F.month("observation_date").alias("observation_month"),
-        F.date_format("observation_date", "yyyy-MM").alias("year_month"),
-        "in_recession",
-        "recession_name",
-        cycle_phase().alias("business_cycle_phase"),
-        "unemployment_rate",
-        moving_average("unemployment_rate", order, TREND_ROWS).alias("unemployment_3m_avg"),
-        labor_trend.alias("labor_market_trend"),
-        *with_year_ago("unemployment_rate", "unemployment_yoy_delta"),
-        "nonfarm_payrolls",
-        "job_openings",
-        "fed_funds_rate",
-        *with_year_ago("fed_funds_rate", "fed_funds_yoy_delta"),
-        "real_fed_funds_rate",
-        "m2_money_supply",
-        percent("m2_yoy_growth").alias("m2_yoy_pct"),
-        "cpi",
-        "core_cpi",
-        "pce",
-        percent("cpi_yoy").alias("cpi_yoy_pct"),
-        percent("pce_yoy").alias("pce_yoy_pct"),
-        moving_average("cpi_yoy", order, TREND_ROWS).alias("inflation_3m_avg"),
-        price_trend.alias("inflation_trend"),
-        "treasury_10y_avg",
-        "treasury_2y_avg",
-        to_decimal("yield_spread_10y2y_avg", SPREAD_DECIMALS).alias("yield_spread_10y2y"),
-        "yield_curve_inverted",
+    past = {
+        "unemployment_3m_avg": recent_mean("unemployment_rate", TREND_ROWS, by_calendar),
+        "inflation_3m_avg": recent_mean("cpi_yoy", TREND_ROWS, by_calendar),
+        "unemployment_rate_before": earlier("unemployment_rate", TREND_ROWS, by_calendar),
+        "cpi_yoy_before": earlier("cpi_yoy", TREND_ROWS, by_calendar),
+        "unemployment_rate_1y_ago": earlier("unemployment_rate", YEAR_ROWS, by_calendar),
+        "fed_funds_rate_1y_ago": earlier("fed_funds_rate", YEAR_ROWS, by_calendar),
+    }
+    printed = {
+        "unemployment_yoy_delta": to_decimal("unemployment_rate - unemployment_rate_1y_ago", 2),
+        "fed_funds_yoy_delta": to_decimal("fed_funds_rate - fed_funds_rate_1y_ago", 2),
+        "m2_yoy_pct": to_decimal("100 * m2_yoy_growth", 2),
+        "cpi_yoy_pct": to_decimal("100 * cpi_yoy", 2),
+        "pce_yoy_pct": to_decimal("100 * pce_yoy", 2),
+        "yield_spread_10y2y": to_decimal("yield_spread_10y2y_avg", SPREAD_DECIMALS),
+    }
+    labels = {
+        "observation_year": "year(observation_date)",
+        "observation_month": "month(observation_date)",
+        "year_month": "date_format(observation_date, 'yyyy-MM')",
+        "business_cycle_phase": cycle_phase(),
+        "labor_market_trend": trend_label("unemployment_rate", "Improving", "Deteriorating"),
+        "inflation_trend": trend_label("cpi_yoy", "Decelerating", "Accelerating"),
+    }
+    return (
+        tag_recessions(indicators.withColumns(past), recessions, "observation_date")
+        .withColumns(printed | {name: F.expr(text) for name, text in labels.items()})
+        .selectExpr(*MART_COLUMNS)
     )
 
 
@@ -136,35 +180,41 @@ def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(mart: DataFrame, name: str) -> DataFrame:
         return mart.select(*MART_KEY, F.struct(*WATCHED_COLUMNS).alias(name))
 
-    change_type = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "deleted")
-        .otherwise("updated")
-    )
-    changed = (
-        F.when(F.expr(f"change_type = 'updated' AND NOT old.{name} <=> new.{name}"), name)
+    change_type = _first_match({"inserted": "old IS NULL", "deleted": "new IS NULL"}, "updated")
+    changed = ", ".join(
+        f"if(change_type = 'updated' AND NOT old.{name} <=> new.{name}, '{name}', NULL)"
         for name in WATCHED_COLUMNS
     )
     return (
         side(old, "old")
         .join(side(new, "new"), MART_KEY, "full")
         .where("NOT old <=> new")
-        .withColumn("change_type", change_type)
-        .select(
+        .withColumn("change_type", F.expr(change_type))
+        .selectExpr(
             *MART_KEY,
             "change_type",
-            F.array_compact(F.array(*changed)).alias("changed_columns"),
-            F.col("old.business_cycle_phase").alias("old_phase"),
-            F.col("new.business_cycle_phase").alias("new_phase"),
+            f"array_compact(array({changed})) AS changed_columns",
+            "old.business_cycle_phase AS old_phase",
+            "new.business_cycle_phase AS new_phase",
         )
     )
 
 
 def economic_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    by_calendar: bool = False,
+    keep_anomalies: bool = False,
 ) -> DataFrame:
-    """Build the dashboard mart from the archive and store it as a warehouse table."""
-    mart = mart_from_archive(Inputs(spark, data_dir))
+    """Build staging, indicators and the dashboard mart, and store the mart in the warehouse.
+
+    ``by_calendar`` makes trends and year-ago figures count months instead of rows, and
+    ``keep_anomalies`` lets flagged values in.
+    """
+    inputs = Inputs(spark, data_dir)
+    indicators = align_indicators(stage(clean(inputs.raw)), inputs.registry, keep_anomalies)
+    mart = build_mart(indicators, inputs.recessions, by_calendar)
     return publish_mart(Warehouse.in_output(spark, output_dir), mart).drop("loaded_at")
 
 
@@ -174,3 +224,19 @@ def dashboard_changes(
     """Show how the loads since a given day have changed the dashboard mart."""
     inputs = Inputs(spark, data_dir)
     return compare_marts(mart_from_archive(inputs, since), mart_from_archive(inputs))
+
+
+def _by_row() -> WindowSpec:
+    return Window.partitionBy("economy_id").orderBy("observation_date")
+
+
+def _months_back(furthest: int, nearest: int) -> WindowSpec:
+    """With 32 slots to a month, the same day of an earlier month is a fixed distance away."""
+    slot = month_number("observation_date") * 32 + F.dayofmonth("observation_date")
+    order = Window.partitionBy("economy_id").orderBy(slot)
+    return order.rangeBetween(-32 * furthest, -32 * nearest)
+
+
+def _first_match(conditions: dict[str, str], otherwise: str) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
+    return f"CASE {cases} ELSE '{otherwise}' END"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.numbers import denoised
+from macroloom.functions.numbers import NOISE_DECIMALS
 from macroloom.operators.registry import with_indicators
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.staging import stage
@@ -33,7 +33,7 @@ COLUMNS = {
     "treasury_2y_avg": (YIELD, "treasury_2y", LEVEL),
     "yield_spread_10y2y_avg": (YIELD, "yield_spread_10y2y", LEVEL),
 }
-CATEGORIES = sorted({category for category, _, _ in COLUMNS.values()})
+CATEGORIES = tuple(dict.fromkeys(category for category, _, _ in COLUMNS.values()))
 
 
 def align_indicators(
@@ -45,15 +45,14 @@ def align_indicators(
     so are anomalies, real shocks included, unless ``keep_anomalies`` is set. A single conditional
     aggregate serves all four categories, so nothing is joined on dates.
     """
-    usable = staged.where(~F.col("is_gap") & F.col("category").isin(CATEGORIES))
+    usable = staged.where(f"NOT is_gap AND category IN {CATEGORIES}")
     if not keep_anomalies:
         usable = usable.where("NOT is_anomaly")
-    day = F.col("observation_date")
-    row_date = F.when(F.col("category") == YIELD, F.trunc(day, "month")).otherwise(day)
+    row_date = f"if(category = '{YIELD}', trunc(observation_date, 'month'), observation_date)"
     return (
         usable.join(registry.select("series_id", "economy_id", "indicator"), "series_id")
-        .groupBy("economy_id", row_date.alias("observation_date"))
-        .agg(*(_figure(*source).alias(name) for name, source in COLUMNS.items()))
+        .groupBy("economy_id", F.expr(f"{row_date} AS observation_date"))
+        .agg(*(_figure(name, *source) for name, source in COLUMNS.items()))
         .selectExpr(
             "*",
             "(yield_spread_10y2y_avg < 0) IS TRUE AS yield_curve_inverted",
@@ -74,6 +73,7 @@ def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators_from_archive(inputs.raw, inputs.registry)
 
 
-def _figure(category: str, indicator: str, column: str) -> Column:
-    values = F.expr(f"if(category = '{category}' AND indicator = '{indicator}', {column}, NULL)")
-    return denoised(F.avg(values)) if category == YIELD else F.max(values)
+def _figure(name: str, category: str, indicator: str, column: str) -> Column:
+    values = f"if(indicator = '{indicator}' AND category = '{category}', {column}, NULL)"
+    total = f"round(avg({values}), {NOISE_DECIMALS})" if category == YIELD else f"max({values})"
+    return F.expr(f"{total} AS {name}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from macroloom.schemas import CLEANED_OBSERVATIONS
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.snapshots import SnapshotTable
-from macroloom.sources.warehouse import Warehouse
+from macroloom.sources.warehouse import Warehouse, export_to_database
 
 logger = logging.getLogger(__name__)
 
@@ -97,3 +99,21 @@ def stage_observations(
     warehouse = Warehouse.in_output(spark, output_dir)
     warehouse.replace_table(SOURCE_TABLE, clean(Inputs(spark, data_dir).raw))
     return publish_staging(warehouse).drop("loaded_at")
+
+
+def export_table(
+    spark: SparkSession,
+    output_dir: str,
+    jdbc_url: str,
+    table: str = SOURCE_TABLE,
+    options_file: str | None = None,
+) -> DataFrame:
+    """Replace the like-named table of an external database with a warehouse table.
+
+    ``options_file`` holds a JSON object of JDBC options, which keeps passwords off the command
+    line.
+    """
+    options = json.loads(Path(options_file).read_text("utf-8")) if options_file else None
+    rows = Warehouse.in_output(spark, output_dir).table(table)
+    export_to_database(rows, jdbc_url, table, options)
+    return rows

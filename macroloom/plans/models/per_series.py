@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import month_start
 from macroloom.functions.numbers import varies
 from macroloom.operators.monthly import (
     indicator_panel,
+    monthly_history,
     monthly_values,
     months_earlier,
     yearly_ratio,
 )
 from macroloom.operators.registry import with_frequencies, with_indicators
 from macroloom.operators.regression import least_squares
-from macroloom.operators.trends import smoothed_state
+from macroloom.operators.trends import with_smoothed_state
 from macroloom.sources.inputs import Inputs
 
 HORIZON = 12
@@ -27,20 +28,50 @@ LAGS = (1, 2, 3)
 
 def extrapolate(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Extend each series' smoothed level along its smoothed slope, one row per month ahead."""
-    ahead = F.col("horizon")
+    histories = monthly.groupBy("series_id").agg(monthly_history("value").alias("history"))
     return (
-        smoothed_state(monthly)
+        with_smoothed_state(histories)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             "series_id",
             "horizon",
-            month_start(F.col("month_number") + ahead).alias("month"),
-            (F.col("level") + ahead * F.col("slope")).alias("forecast"),
+            month_start("month_number + horizon").alias("month"),
+            F.expr("level + horizon * slope AS forecast"),
             "rmse",
         )
     )
 
 
+def backtest(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast the last ``horizon`` months of each series from the months before them.
+
+    ``skill`` is the share by which smoothing lowers the mean absolute error against simply
+    repeating the last known value; it is negative where smoothing does harm.
+    """
+    last_month = F.max("month_number").over(Window.partitionBy("series_id"))
+    marked = monthly.withColumn("held_out", F.col("month_number") > last_month - horizon)
+    point = F.struct("month_number", "value")
+    histories = marked.groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.when(~F.col("held_out"), point))).alias("history"),
+        F.collect_list(F.when(F.col("held_out"), point)).alias("actuals"),
+    )
+
+    def mean_error(forecast: str) -> str:
+        total = f"aggregate(actuals, 0D, (total, actual) -> total + abs({forecast} - actual.value))"
+        return f"{total} / size(actuals)"
+
+    return (
+        with_smoothed_state(histories)
+        .selectExpr(
+            "series_id",
+            "size(actuals) AS n_months",
+            f"{mean_error('level + (actual.month_number - month_number) * slope')} AS mean_error",
+            f"{mean_error('element_at(history, -1).value')} AS naive_error",
+        )
+        .withColumn("skill", 1 - F.try_divide("mean_error", "naive_error"))
+    )
+
+
 def fit_autoregressions(monthly: DataFrame) -> DataFrame:
     """Explain each series' monthly change by the three before it, and run that on for a year.
 
@@ -115,6 +146,12 @@ def smoothing_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZO
     return extrapolate(monthly_values(inputs.raw, with_frequencies(inputs.registry, "m")), horizon)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Show for which series the smoothing forecast would have beaten a forecast of no change."""
+    inputs = Inputs(spark, data_dir)
+    return backtest(monthly_values(inputs.raw, with_frequencies(inputs.registry, "m")), horizon)
+
+
 def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast unemployment, payrolls and prices a year ahead from their own recent changes."""
     inputs = Inputs(spark, data_dir)

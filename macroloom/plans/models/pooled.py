@@ -155,4 +155,5 @@ def loan_default_model(
     inputs = Inputs(spark, data_dir)
     rates = ["unemployment_rate", "fed_funds_rate"]
     loans = inputs.loans.where("originated_on IS NOT NULL")
-    return predict_defaults(with_loan_features(loans, inputs.raw, inputs.registry, rates), score_from)
+    described = with_loan_features(loans, inputs.raw, inputs.registry, rates)
+    return predict_defaults(described, score_from)

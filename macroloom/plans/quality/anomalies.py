@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import difference
-from macroloom.operators.outliers import THRESHOLD, clip_repeatedly, with_trailing_zscore
-from macroloom.operators.runs import number_equal_runs
+from macroloom.functions.windows import by_date, history_so_far, whole_history
+from macroloom.operators.outliers import THRESHOLD, clip_repeatedly, with_trailing_zscore, zscore
 from macroloom.operators.vintages import present_values
 from macroloom.sources.inputs import Inputs
 
 MIN_FLAT_VALUES = 6
 BASELINE_LENGTH = 36
 
+# A misplaced decimal point multiplies a figure by one of these. Undoing that must bring it
+# within this share of the nearest sound value.
+SLIP_FACTORS = (10, 100, 1000)
+SLIP_TOLERANCE = 0.25
+
 DRIFT_SPAN_YEARS = 5
 MIN_DRIFT_SAMPLE = 12
 
@@ -25,23 +30,68 @@ def flat_runs(values: DataFrame, min_values: int = MIN_FLAT_VALUES) -> DataFrame
     """List the runs of at least ``min_values`` equal values; missing dates do not break a run.
 
     ``whole_series`` tells a series that is constant by nature from a feed that got stuck, and
-    ``is_ongoing`` whether it still is.
+    ``is_ongoing`` whether it still is. Only the first and last row of a run outlive the first pass.
     """
-    last_run = F.max("run").over(Window.partitionBy("series_id"))
+    if min_values < 2:
+        raise ValueError("A run has at least two values")
+    order = by_date()
+    edges = values.withColumns(
+        {
+            "opens": ~F.lag("value").over(order).eqNullSafe(F.col("value")),
+            "closes": ~F.lead("value").over(order).eqNullSafe(F.col("value")),
+            "place": F.row_number().over(order),
+            "is_ongoing": F.lead("date").over(order).isNull(),
+        }
+    ).where("opens != closes")
     return (
-        number_equal_runs(values, ["series_id"], "date", "value")
-        .withColumn("last_run", last_run)
-        .groupBy("series_id", "run", "last_run")
-        .agg(
-            F.min("date").alias("run_start"),
-            F.max("date").alias("run_end"),
-            F.count("*").alias("n_values"),
-            F.max("value").alias("value"),
-            (F.col("run") == F.col("last_run")).alias("is_ongoing"),
-            (F.col("last_run") == 1).alias("whole_series"),
+        edges.withColumn("first", F.lag(F.struct("date", "place")).over(order))
+        .where("closes")
+        .selectExpr(
+            "series_id",
+            "first.date AS run_start",
+            "date AS run_end",
+            "place - first.place + 1L AS n_values",
+            "value",
+            "is_ongoing",
+            "is_ongoing AND first.place = 1 AS whole_series",
         )
         .where(F.col("n_values") >= min_values)
-        .drop("run", "last_run")
+    )
+
+
+def classify_anomalies(values: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Give each anomaly its likely ``kind``, judging by the values around it.
+
+    A ``decimal_slip`` fits the last ``sound_value`` once its point is moved, which gives the
+    ``suggested_value``. In a ``shock``, a neighbouring value is at least half way to being an
+    anomaly in the same direction. All others are a lone ``spike``.
+    """
+    order, score = by_date(), F.col("zscore")
+    scored = values.withColumn("zscore", zscore("value", whole_history()))
+    around = {
+        "sound_value": F.coalesce(
+            F.last("sound", ignorenulls=True).over(history_so_far()),
+            F.first("sound", ignorenulls=True).over(whole_history()),
+        ),
+        "echo": F.greatest(
+            F.sign(score) * F.lag(score).over(order), F.sign(score) * F.lead(score).over(order)
+        ),
+    }
+    repairs = (F.col("value") / factor for factor in SLIP_FACTORS)
+    reach = SLIP_TOLERANCE * F.abs("sound_value")
+    fitting = (F.when(F.abs(repair - F.col("sound_value")) <= reach, repair) for repair in repairs)
+    kind = (
+        F.when(F.col("suggested_value").isNotNull(), "decimal_slip")
+        .when(F.col("echo") > threshold / 2, "shock")
+        .otherwise("spike")
+    )
+    return (
+        scored.withColumn("sound", F.when(F.abs(score) <= threshold, F.col("value")))
+        .withColumns(around)
+        .where(F.abs(score) > threshold)
+        .withColumn("suggested_value", F.coalesce(*fitting))
+        .withColumn("kind", kind)
+        .drop("sound", "echo")
     )
 
 
@@ -75,6 +125,11 @@ def measure_drift(values: DataFrame, last_year: int, years: int = DRIFT_SPAN_YEA
     )
 
 
+def anomaly_triage(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Tell typing errors from real shocks among the anomalies that the mart leaves out."""
+    return classify_anomalies(present_values(Inputs(spark, data_dir).raw), threshold)
+
+
 def flatline_runs(
     spark: SparkSession, data_dir: str, min_values: int = MIN_FLAT_VALUES
 ) -> DataFrame:

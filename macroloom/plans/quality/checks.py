@@ -2,83 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import on_calendar
 from macroloom.functions.numbers import difference, finite
 from macroloom.operators.gaps import with_missing_after
-from macroloom.operators.outliers import flag_anomalies
-from macroloom.operators.registry import of_indicator, only_indicators
-from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations, present_values
+from macroloom.operators.outliers import anomaly_zscore, is_anomaly
+from macroloom.operators.registry import indicator_values, of_indicator
+from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
 from macroloom.sources.inputs import Inputs
 
 # Three figures that are each printed with two decimals can disagree by this much.
 SPREAD_TOLERANCE = 0.015
 
 
-def count_violations(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """Return ``check_name``, ``n_failed`` and ``passed`` for each of the eleven checks.
-
-    All checks share one scan. The counts are rolled up from distinct rows to dates and on to
-    series, and only then meet the registry.
-    """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")))
+def check_results(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Aggregate ``rows`` into ``check_name``, ``n_failed`` and ``passed``, a row per count."""
+    named = (
+        F.struct(F.lit(name).alias("check_name"), F.zeroifnull(count).alias("n_failed"))
+        for name, count in counts.items()
+    )
+    results = rows.agg(F.array(*named).alias("results")).select(F.inline("results"))
+    return results.withColumn("passed", F.col("n_failed") == 0)
 
-    def named(counts: dict[str, Column]) -> list[Column]:
-        return [count.alias(name) for name, count in counts.items()]
 
-    def summed(*names: str) -> dict[str, Column]:
-        return {name: F.sum(name) for name in names}
+def count_violations(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Return the ``check_results`` of the eleven checks on the archive.
 
+    Faults of single rows are counted per series before anything is shuffled, and only those
+    counts meet the registry. The two searches for repeats each read just what they compare.
+    """
     expected_date = on_calendar("date", "frequency")
-    row_checks = {
-        "repeated_row": F.sum(F.col("n_rows") - 1),
-        "null_value": rows_where(F.col("value").isNull()),
-        "non_finite_value": rows_where(F.col("value").isNotNull() & finite("value").isNull()),
-        "null_vintage": rows_where(F.col("realtime_start").isNull()),
-        "reversed_interval": rows_where(F.col("realtime_end") < F.col("realtime_start")),
-    }
-    date_checks = {
-        "repeated_date": F.sum("n_rows") - F.count_if("opens_date"),
-        "unknown_frequency": rows_where(expected_date.isNull()),
-        "off_calendar": rows_where(~expected_date),
+    row_faults = {
+        "null_value": F.expr("value IS NULL"),
+        "non_finite_value": F.col("value").isNotNull() & finite("value").isNull(),
+        "null_vintage": F.expr("realtime_start IS NULL"),
+        "reversed_interval": F.expr("realtime_end < realtime_start"),
+        "unknown_frequency": expected_date.isNull(),
+        "off_calendar": ~expected_date,
     }
-    registry_checks = {
-        "unregistered_series": rows_where(F.col("registered").isNull()),
-        "registry_mismatch": rows_where(F.col("registered") != F.struct("category", "frequency")),
-        "series_without_rows": F.count_if(F.col("n_rows").isNull()),
-    }
-
-    labels = ["category", "frequency"]
-    same_date = Window.partitionBy(*OBSERVATION_KEY).orderBy(*labels)
-    totals = (
-        raw.groupBy(*raw.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy(*OBSERVATION_KEY, *labels)
-        .agg(*named(summed("n_rows") | row_checks))
-        .withColumn("opens_date", F.row_number().over(same_date) == 1)
-        .groupBy("series_id", *labels)
-        .agg(*named(summed("n_rows", *row_checks) | date_checks))
-        .join(
-            registry.select("series_id", F.struct(*labels).alias("registered")), "series_id", "full"
+    labels = registry.selectExpr("series_id", "struct(category, frequency) AS registered")
+    per_series = (
+        raw.groupBy("series_id", "category", "frequency")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.count_if(fault).alias(name) for name, fault in row_faults.items()),
         )
-        .agg(*named(summed(*row_checks, *date_checks) | registry_checks))
-    )
-    counts = (
-        F.struct(F.lit(name).alias("check_name"), F.zeroifnull(name).alias("n_failed"))
-        for name in totals.columns
+        .join(labels, "series_id", "full")
     )
-    return totals.select(F.inline(F.array(*counts))).withColumn("passed", F.col("n_failed") == 0)
+    counts = {
+        **{name: F.sum(name) for name in row_faults},
+        "unregistered_series": F.expr("sum(if(registered IS NULL, n_rows, 0))"),
+        "registry_mismatch": F.expr("sum(if(registered != (category, frequency), n_rows, 0))"),
+        "series_without_rows": F.expr("count_if(n_rows IS NULL)"),
+    }
+    results = check_results(per_series, counts)
+    for name, keys in {"repeated_row": raw.columns, "repeated_date": OBSERVATION_KEY}.items():
+        repeats = check_results(raw.groupBy(*keys).count(), {name: F.expr("sum(count - 1)")})
+        results = results.unionByName(repeats)
+    return results
 
 
 def summarize_series(raw: DataFrame) -> DataFrame:
     """Count per series what cleaning drops, adds and flags, without building the gap rows."""
     current = latest_observations(raw, "frequency", n_loaded=F.count("*"))
     return (
-        flag_anomalies(with_missing_after(current))
+        with_missing_after(current, anomaly_zscore=anomaly_zscore())
         .groupBy("series_id")
         .agg(
             F.sum("n_loaded").alias("raw_rows"),
@@ -86,7 +78,7 @@ def summarize_series(raw: DataFrame) -> DataFrame:
             (F.count("*") + F.sum("n_missing")).alias("clean_rows"),
             F.sum("n_missing").alias("n_gaps"),
             F.count_if(F.col("value").isNull()).alias("n_null"),
-            F.count_if("is_anomaly").alias("n_anomalies"),
+            F.count_if(is_anomaly()).alias("n_anomalies"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.avg("value").alias("mean_value"),
@@ -109,7 +101,7 @@ def reconcile_spreads(
         F.abs("difference") > tolerance, "mismatch"
     )
     return (
-        only_indicators(present_values(raw), registry, *columns)
+        indicator_values(raw, registry, *columns)
         .groupBy("economy_id", "date")
         .agg(*(F.max(of_indicator(indicator)).alias(name) for indicator, name in columns.items()))
         .where(implied.isNotNull())

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup, utc_day
 from macroloom.operators.gaps import missing_runs
-from macroloom.operators.registry import only_series
+from macroloom.operators.registry import for_series
 from macroloom.operators.vintages import latest_observations, latest_per_key
+from macroloom.session import before_expanding
 from macroloom.sources.inputs import Inputs
 
 # The age in days beyond which the newest figure is overdue, by frequency code and for any other.
 MAX_AGE_DAYS = {"d": 7, "w": 21, "q": 280, "a": 1000}
 DEFAULT_MAX_AGE_DAYS = 125
 
+CHECK_DAY = date(2024, 12, 31)
+
 
 def due_releases(calendar: DataFrame, today: date) -> DataFrame:
     """Return the periods whose latest announcement promises their figures by ``today``."""
@@ -34,18 +37,20 @@ def owed_figures(
     A series owes all due periods of its release from its first date on, even after it has
     stopped reporting. A blank figure counts as published.
     """
+
+    def first_publications(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("series_id", F.col("date").alias("period_start")).agg(
+            F.min("realtime_start").alias("published_on")
+        )
+
     scheduled = registry.where("release_id IS NOT NULL").select("series_id", "release_id")
     first_dates = raw.groupBy("series_id").agg(F.min("date").alias("first_date"))
-    published = (
-        raw.where(F.col("realtime_start") <= today)
-        .groupBy("series_id", F.col("date").alias("period_start"))
-        .agg(F.min("realtime_start").alias("published_on"))
-    )
+    published = for_series(first_publications, raw.where(raw.realtime_start <= today), scheduled)
     return (
-        scheduled.join(first_dates, "series_id")
+        before_expanding(scheduled.join(first_dates, "series_id"), "series_id")
         .join(due_releases(calendar, today), "release_id")
         .where("period_start >= first_date")
-        .join(only_series(published, scheduled).hint("merge"), ["series_id", "period_start"], "left")
+        .join(published.hint("merge"), ["series_id", "period_start"], "left")
         .select("series_id", "period_start", "release_id", "scheduled_date", "published_on")
     )
 
@@ -60,6 +65,20 @@ def overdue_figures(owed: DataFrame, today: date) -> DataFrame:
     )
 
 
+def punctuality(owed: DataFrame) -> DataFrame:
+    """Sum up the ``owed_figures`` by release and by the year for which they were promised."""
+    delay = F.datediff("published_on", "scheduled_date")
+    days_late = F.when(delay > 0, delay)
+    return owed.groupBy("release_id", F.year("scheduled_date").alias("year")).agg(
+        F.count("*").alias("n_due"),
+        F.count(days_late).alias("n_late"),
+        F.count_if(delay.isNull()).alias("n_missing"),
+        (F.count_if(delay <= 0) / F.count("*")).alias("punctual_share"),
+        F.avg(days_late).alias("mean_days_late"),
+        F.max(days_late).alias("max_days_late"),
+    )
+
+
 def freshness(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Rate each registered series ``fresh``, ``stale`` or ``no_data`` by its newest value.
 
@@ -76,7 +95,7 @@ def freshness(raw: DataFrame, registry: DataFrame) -> DataFrame:
             F.max("last_fetch").alias("last_fetched_at"),
         )
     )
-    last_load = raw.agg(utc_day(F.max("fetched_at"))).scalar()
+    last_load = raw.agg(utc_day("max(fetched_at)")).scalar()
     max_age = lookup("frequency", MAX_AGE_DAYS, DEFAULT_MAX_AGE_DAYS)
     status = (
         F.when(F.col("last_date").isNull(), "no_data")
@@ -91,15 +110,19 @@ def freshness(raw: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def late_releases(
-    spark: SparkSession, data_dir: str, today: date = date(2024, 12, 31)
-) -> DataFrame:
+def late_releases(spark: SparkSession, data_dir: str, today: date = CHECK_DAY) -> DataFrame:
     """List the figures that missed the day which the release calendar promised for them."""
     inputs = Inputs(spark, data_dir)
     owed = owed_figures(inputs.raw, inputs.registry, inputs.release_calendar, today)
     return overdue_figures(owed, today)
 
 
+def release_punctuality(spark: SparkSession, data_dir: str, today: date = CHECK_DAY) -> DataFrame:
+    """Grade each release year by year on how well it kept to its announced days."""
+    inputs = Inputs(spark, data_dir)
+    return punctuality(owed_figures(inputs.raw, inputs.registry, inputs.release_calendar, today))
+
+
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the age of each registered series' newest value, and flag those that are overdue."""
     inputs = Inputs(spark, data_dir)

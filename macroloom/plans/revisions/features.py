@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import month_number, month_start
+from macroloom.functions.calendar import month_number, month_number_of, month_start
 from macroloom.functions.numbers import growth, positive
 from macroloom.operators.point_in_time import each_number, headline_spans, with_headlines
-from macroloom.operators.registry import of_indicator, only_series, with_indicators
+from macroloom.operators.registry import for_series, of_indicator, with_indicators
 from macroloom.operators.vintages import OBSERVATION_KEY, versions, vintages
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
@@ -50,8 +50,8 @@ def month_end_features(raw: DataFrame, registry: DataFrame, first: date, last: d
         .unionByName(registry.select("economy_id").distinct(), allowMissingColumns=True)
     )
     covered = each_number(
-        F.greatest(month_number("valid_from"), month_number(F.lit(first))),
-        F.least(month_number(F.date_add("valid_to", 1)) - 1, month_number(F.lit(last))),
+        F.greatest(month_number("valid_from"), F.lit(month_number_of(first))),
+        F.least(month_number("date_add(valid_to, 1)") - 1, F.lit(month_number_of(last))),
     )
     dates = {name: of_indicator(name, "date") for name in MONTH_END_FEATURES}
     headlines = (
@@ -134,4 +134,4 @@ def _owners(registry: DataFrame, *indicators: str) -> DataFrame:
 
 
 def _history(raw: DataFrame, series: DataFrame) -> DataFrame:
-    return versions(only_series(vintages(raw.dropna(subset=OBSERVATION_KEY)), series))
+    return versions(for_series(vintages, raw.dropna(subset=OBSERVATION_KEY), series))

@@ -31,8 +31,18 @@ MERGED_VALUES = struct_of(
 )
 
 
-def summarize_revisions(raw: DataFrame, in_prior: Column, n_details: int = N_DETAILS) -> DataFrame:
-    """Compare all of ``raw`` with the rows that satisfy ``in_prior``, series by series.
+def compare_loads(prior: DataFrame, current: DataFrame, n_details: int = N_DETAILS) -> DataFrame:
+    """Run ``summarize_revisions`` on two separate sets of raw observations."""
+    both = prior.withColumn("_is_prior", F.lit(True)).unionByName(
+        current.withColumn("_is_prior", F.lit(False))
+    )
+    return summarize_revisions(both, F.col("_is_prior"), ~F.col("_is_prior"), n_details)
+
+
+def summarize_revisions(
+    raw: DataFrame, in_prior: Column, in_current: Column, n_details: int = N_DETAILS
+) -> DataFrame:
+    """Compare two selections of ``raw`` in one pass, for each series of the current one.
 
     A date is revised if it has a value in both and the values differ. ``details`` shows the
     earliest such dates. ``max_absolute_change`` is null for a series that is new.
@@ -41,10 +51,14 @@ def summarize_revisions(raw: DataFrame, in_prior: Column, n_details: int = N_DET
     compared = (
         raw.withColumn("value", finite("value"))
         .groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.when(in_prior, row)).alias("prior"), F.max(row).alias("latest"))
+        .agg(
+            F.max(F.when(in_prior, row)).alias("prior"),
+            F.max(F.when(in_current, row)).alias("latest"),
+        )
         .selectExpr(
             *OBSERVATION_KEY,
             "prior IS NOT NULL AS was_loaded",
+            "latest IS NOT NULL AS is_loaded",
             "prior.value != latest.value AS is_revised",
             "prior.value AS value_prior",
             "latest.value AS value_current",
@@ -54,11 +68,13 @@ def summarize_revisions(raw: DataFrame, in_prior: Column, n_details: int = N_DET
     largest = F.coalesce(F.max("absolute_change"), F.lit(0.0))
     detail = F.struct("date", "value_prior", "value_current", "absolute_change")
     details = F.sort_array(F.collect_list(F.when(F.col("is_revised"), detail)))
-    return compared.groupBy("series_id").agg(
+    summaries = compared.groupBy("series_id").agg(
         F.count_if("is_revised").alias("revision_count"),
         F.when(F.bool_or("was_loaded"), largest).alias("max_absolute_change"),
         F.slice(details, 1, n_details).alias("details"),
+        F.bool_or("is_loaded").alias("is_loaded"),
     )
+    return summaries.where("is_loaded").drop("is_loaded")
 
 
 def revised_values(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -164,7 +180,7 @@ def revision_summary(
 ) -> DataFrame:
     """Summarise per series which values the loads since a given day have revised."""
     in_prior = F.col("fetched_at") < utc_midnight(since)
-    return summarize_revisions(Inputs(spark, data_dir).raw, in_prior)
+    return summarize_revisions(Inputs(spark, data_dir).raw, in_prior, F.lit(True))
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import denoised, growth, positive
-from macroloom.operators.registry import only_series, with_frequencies
+from macroloom.functions.windows import by_date
+from macroloom.operators.registry import for_series, with_frequencies
 from macroloom.operators.vintages import OBSERVATION_KEY, in_publication_order, vintages
 from macroloom.sources.inputs import Inputs
 
 MIN_BENCHMARK_DATES = 12
 
+# The months after its first release at which a figure is compared with its latest value.
+SETTLING_AGES = (0, 1, 3, 12, 36)
+
 
 def release_bias(raw: DataFrame) -> DataFrame:
     """Summarise per series the step from each date's first non-blank figure to its latest.
@@ -70,15 +76,13 @@ def first_and_latest_growth(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
     The first growth uses the previous month's figure as it stood on the day of the release.
     """
-    published = vintages(raw.where(F.dayofmonth("date") == 1))
     history = F.sort_array(F.collect_list(F.struct("realtime_start", "value")))
-    by_date = Window.partitionBy("series_id").orderBy("date")
-    follows = F.lag("date").over(by_date) == F.add_months("date", -1)
+    follows = F.lag("date").over(by_date()) == F.add_months("date", -1)
     months = (
-        only_series(published, with_frequencies(registry, "m"))
+        for_series(vintages, raw.where("day(date) = 1"), with_frequencies(registry, "m"))
         .groupBy(*OBSERVATION_KEY)
         .agg(history.alias("own"))
-        .withColumn("before", F.when(follows, F.lag("own").over(by_date)))
+        .withColumn("before", F.when(follows, F.lag("own").over(by_date())))
         .withColumn("release", F.get(F.filter("own", lambda row: row["value"].isNotNull()), 0))
         .where("release IS NOT NULL")
     )
@@ -98,6 +102,44 @@ def first_and_latest_growth(raw: DataFrame, registry: DataFrame) -> DataFrame:
     return compared.withColumn("sign_flipped", flipped)
 
 
+def settling_profile(
+    raw: DataFrame, registry: DataFrame, ages: Sequence[int] = SETTLING_AGES
+) -> DataFrame:
+    """Compare, per indicator, figures as they stood at each of the ``ages`` with their latest.
+
+    Only figures old enough for all ages count, so the ages can be compared with each other. The
+    remaining revision is relative to the mean size of the two values, which bounds it by 2.
+    """
+    order = in_publication_order()
+    all_vintages = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = {
+        "released_on": F.first("realtime_start").over(all_vintages),
+        "latest": F.last("value").over(all_vintages),
+        "replaced_on": F.lead("realtime_start").over(order),
+    }
+    remaining = "if(value = latest, 0, 2 * abs(latest - value) / (abs(latest) + abs(value)))"
+
+    def at_age(months: int) -> Column:
+        day = f"add_months(released_on, {months})"
+        in_force = f"realtime_start <= {day} AND (replaced_on IS NULL OR {day} < replaced_on)"
+        return F.expr(
+            f"""struct({months} AS age_months, count_if({in_force}) AS n_figures,
+                       avg(if({in_force}, int(value = latest), NULL)) AS settled_share,
+                       avg(if({in_force}, {remaining}, NULL)) AS mean_remaining_revision)"""
+        )
+
+    return (
+        vintages(raw)
+        .where("value IS NOT NULL")
+        .withColumns(context)
+        .where(F.add_months("released_on", max(ages)) <= raw.agg(F.max("realtime_start")).scalar())
+        .join(registry.select("series_id", "indicator"), "series_id")
+        .groupBy("indicator")
+        .agg(F.array(*map(at_age, ages)).alias("by_age"))
+        .select("indicator", F.inline("by_age"))
+    )
+
+
 def first_release_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per series how much, how often and in which direction first figures get revised."""
     return release_bias(Inputs(spark, data_dir).raw)
@@ -114,3 +156,11 @@ def realtime_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each month's growth as first reported beside its growth after all revisions."""
     inputs = Inputs(spark, data_dir)
     return first_and_latest_growth(inputs.raw, inputs.registry)
+
+
+def revision_settling(
+    spark: SparkSession, data_dir: str, ages: Sequence[int] = SETTLING_AGES
+) -> DataFrame:
+    """Show for each indicator how many months its figures take to stop being revised."""
+    inputs = Inputs(spark, data_dir)
+    return settling_profile(inputs.raw, inputs.registry, ages)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup
 from macroloom.functions.numbers import denoised, positive
+from macroloom.functions.windows import by_date, history_so_far
 from macroloom.operators.monthly import by_month, monthly_values
-from macroloom.operators.registry import of_indicator, only_indicators, with_frequencies
+from macroloom.operators.registry import indicator_values, of_indicator, with_frequencies
 from macroloom.operators.trends import MONTHLY_SMOOTHNESS, with_smooth_trend
-from macroloom.operators.vintages import OBSERVATION_KEY, present_values
+from macroloom.operators.vintages import OBSERVATION_KEY
 from macroloom.plans.layers.cleaning import clean
 from macroloom.sources.inputs import Inputs
 
@@ -31,12 +32,11 @@ def interpolate(cleaned: DataFrame) -> DataFrame:
     ``method`` says how each value came about: ``observed``, ``interpolated`` by calendar days,
     ``carried`` on after the last sound value, or ``none`` before the first.
     """
-    by_date = Window.partitionBy("series_id").orderBy("date")
     sound = F.when(F.expr("value IS NOT NULL AND NOT is_anomaly"), F.struct("date", "value"))
     framed = cleaned.withColumn("sound", sound).withColumns(
         {
-            "before": F.last("sound", ignorenulls=True).over(by_date),
-            "after": F.expr("lead(sound) IGNORE NULLS").over(by_date),
+            "before": F.last("sound", ignorenulls=True).over(history_so_far()),
+            "after": F.expr("lead(sound) IGNORE NULLS").over(by_date()),
         }
     )
     method = (
@@ -65,8 +65,7 @@ def deflate(raw: DataFrame, registry: DataFrame, base_year: int = BASE_YEAR) ->
     price = of_indicator("cpi", positive("value"))
     nesting = ["economy_id", "year", "quarter", "month"]
     levels = (
-        only_indicators(present_values(raw), registry, "cpi", *NOMINAL_INDICATORS)
-        .join(registry.select("series_id", "frequency"), "series_id")
+        indicator_values(raw, registry, "cpi", *NOMINAL_INDICATORS)
         .repartition("economy_id")
         .withColumns(
             {"year": F.year("date"), "quarter": F.quarter("date"), "month": F.month("date")}
@@ -77,8 +76,7 @@ def deflate(raw: DataFrame, registry: DataFrame, base_year: int = BASE_YEAR) ->
     )
     base_price = F.when(F.col("year") == base_year, price)
     base_level = F.avg(base_price).over(Window.partitionBy("economy_id"))
-    longer_periods = {"q": F.col("quarter_level"), "a": F.col("year_level")}
-    price_level = lookup("frequency", longer_periods, F.col("month_level"))
+    price_level = lookup("frequency", {"q": "quarter_level", "a": "year_level"}, "month_level")
     return (
         levels.withColumn("base_level", base_level)
         .where("indicator != 'cpi'")

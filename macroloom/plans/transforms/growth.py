@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import MONTHS_PER_PERIOD, lookup, month_number, on_calendar
 from macroloom.functions.numbers import finite, growth, positive
 from macroloom.operators.monthly import by_month, months_earlier
-from macroloom.operators.registry import only_series, with_frequencies
+from macroloom.operators.registry import for_series, with_frequencies
 from macroloom.operators.vintages import OBSERVATION_KEY, present_values
 from macroloom.sources.inputs import Inputs
 
@@ -27,7 +27,7 @@ def periodic_changes(raw: DataFrame, registry: DataFrame) -> DataFrame:
     length = lookup("frequency", MONTHS_PER_PERIOD)
     follows = F.lag("month_number").over(order) == F.col("month_number") - length
     values = (
-        only_series(present_values(raw.where(F.dayofmonth("date") == 1)), periodic, "frequency")
+        for_series(present_values, raw.where("day(date) = 1"), periodic, "frequency")
         .where(on_calendar("date", "frequency"))
         .withColumn("month_number", month_number("date"))
         .withColumns(
@@ -64,7 +64,7 @@ def daily_yearly_changes(raw: DataFrame, registry: DataFrame) -> DataFrame:
     nearest = F.when(F.datediff("date", target) == 365, last_row(365)).otherwise(last_row(366))
     close_enough = F.datediff(target, "nearest.date") <= MAX_STEP_BACK_DAYS
     return (
-        only_series(present_values(raw), with_frequencies(registry, "d", "w"))
+        for_series(present_values, raw, with_frequencies(registry, "d", "w"))
         .withColumn("day_number", F.unix_date("date"))
         .withColumn("nearest", nearest)
         .withColumn("base", F.when(close_enough, F.col("nearest")))

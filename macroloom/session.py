@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,12 +18,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# By default, Spark gives a task no less of a file than this many bytes.
+SMALLEST_SPLIT = 4 * 2**20
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +41,7 @@ def build_session(
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.buffer.pageSize": "4m",
             "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}
@@ -79,10 +88,39 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent actions at once, so that one's idle cores serve the others.
+
+    All steps are waited for; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
+def fits_in_broadcast(frame: DataFrame) -> bool:
+    """Tell whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_over_cores(frame: DataFrame) -> DataFrame:
     """Give every core a share of a freshly read input that is small on disk but costly per row.
 
-    An input that already has a partition per core is returned as it is, without a shuffle.
+    An input that is large enough for a split per core is returned as it is, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    return frame if _estimated_bytes(frame) >= cores * SMALLEST_SPLIT else frame.repartition(cores)
+
+
+def before_expanding(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few now but are about to be multiplied.
+
+    Left alone, Spark sizes partitions by their present bytes and merges them into few tasks.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,0 +1,111 @@
+"""Ask the data provider's web interface for series, from the executors.
+
+Nothing is judged here. Every attempt becomes a row of ``api_responses``, failures included, so
+that ingestion can be repeated and audited without asking the provider again.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from macroloom.schemas import API_RESPONSES, struct_of
+from macroloom.sources.responses import DEFAULT_START, HTTP_OK
+
+TOO_MANY_REQUESTS = 429
+
+# A status and a body; both are None if no answer came.
+Answer = tuple[int | None, str | None]
+
+_ATTEMPT = struct_of(
+    column for column in API_RESPONSES if column.name not in ("response_id", "run_date")
+)
+
+
+def http_get(url: str, timeout: float) -> Answer:
+    """Make one request. Failures are answers too, and never raise."""
+    try:
+        try:
+            response = urlopen(url, timeout=timeout)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return response.status, response.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass(frozen=True)
+class FetchLimits:
+    """How hard the provider may be pressed.
+
+    Each of the ``connections`` rests for ``pause_seconds`` between series. A request that is
+    throttled or unanswered is made up to ``attempts`` times, with a wait that starts at
+    ``backoff_seconds`` and doubles.
+    """
+
+    connections: int = 1
+    pause_seconds: float = 0.5
+    attempts: int = 3
+    backoff_seconds: float = 2.0
+    timeout_seconds: float = 30.0
+
+
+@dataclass(frozen=True)
+class Provider:
+    """A web interface that serves ``series/observations`` and ``series`` under ``base_url``."""
+
+    base_url: str
+    api_key: str = field(repr=False)
+    limits: FetchLimits = FetchLimits()
+    get: Callable[[str, float], Answer] = http_get
+
+    def attempts(self, endpoint: str, **parameters: object) -> Iterator[Answer]:
+        """Yield the answer to each attempt, until one is final or none is left."""
+        query = urlencode({**parameters, "api_key": self.api_key, "file_type": "json"})
+        url = f"{self.base_url.rstrip('/')}/{endpoint}?{query}"
+        waits = (self.limits.backoff_seconds * 2**n for n in range(self.limits.attempts - 1))
+        for wait in (0, *waits):
+            time.sleep(wait)
+            status, body = self.get(url, self.limits.timeout_seconds)
+            yield status, body
+            if status not in (None, TOO_MANY_REQUESTS):
+                return
+
+
+def request_series(
+    series: DataFrame, provider: Provider, run_date: date, start: date = DEFAULT_START
+) -> DataFrame:
+    """Fetch the given registry rows. Every action on the result asks again, so write it once."""
+
+    def responses_for(series_id: str, units: str, frequency: str) -> Iterator[tuple]:
+        wanted = {"observation_start": start, "units": units, "frequency": frequency}
+        for status, body in provider.attempts("series/observations", series_id=series_id, **wanted):
+            fetched_at = datetime.now(UTC)
+            details = provider.attempts("series", series_id=series_id) if status == HTTP_OK else ()
+            yield series_id, fetched_at, status, body, dict(details).get(HTTP_OK)
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for entry in batch.itertuples(index=False):
+                yield pd.DataFrame(responses_for(*entry), columns=_ATTEMPT.names)
+                time.sleep(provider.limits.pause_seconds)
+
+    return (
+        series.select("series_id", "units", "frequency")
+        .repartition(provider.limits.connections, "series_id")
+        .mapInPandas(fetch, _ATTEMPT)
+        .withColumn("response_id", F.xxhash64("series_id", "fetched_at"))
+        .withColumn("run_date", F.lit(run_date))
+        .select(*API_RESPONSES.names)
+    )

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macroloom.functions.calendar import parse_day, parse_instant
+from macroloom.functions.calendar import parse_instant
 from macroloom.functions.documents import computed_once, parse_object
-from macroloom.functions.numbers import parse_decimal
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 
@@ -24,11 +23,16 @@ DEFAULT_START = date(2000, 1, 1)
 # The provider marks a figure that is still in force with this last valid day.
 OPEN_END = date(9999, 12, 31)
 
+HTTP_OK = 200
+
 # Responses of one series follow each other in this order.
 FETCH_ORDER = ("fetched_at", "response_id")
 
+# A plain cast would also accept days like 2024-1 and numbers like 1d or NaN.
+DAY_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
+DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+
 OBSERVATION_TEXT = struct_of(date=STRING, realtime_end=STRING, realtime_start=STRING, value=STRING)
-DAY_FIELDS = ("date", "realtime_start", "realtime_end")
 BODY = struct_of(observations=T.ArrayType(OBSERVATION_TEXT))
 
 VERDICT = struct_of(reason=STRING, missing_fields=T.ArrayType(STRING), n_bad=LONG)
@@ -45,29 +49,35 @@ METADATA_ENTRY = struct_of(_DESCRIPTION, last_updated=STRING)
 METADATA = struct_of(_DESCRIPTION, last_updated=TIMESTAMP)
 
 
-def typed_observation(text: Column) -> Column:
-    """Type a struct of observation texts. Unreadable fields and an open end become null."""
-    end = parse_day(text["realtime_end"])
-    return F.struct(
-        parse_day(text["date"]).alias("date"),
-        parse_decimal(text["value"]).alias("value"),
-        parse_day(text["realtime_start"]).alias("realtime_start"),
-        F.when(text["realtime_end"] != OPEN_END.isoformat(), end).alias("realtime_end"),
+def typed_observation(text: str) -> str:
+    """SQL that types a struct of observation texts. Junk and an open end become null."""
+
+    def day(name: str, condition: str = "true") -> str:
+        readable = f"{condition} AND {text}.{name} RLIKE r'{DAY_TEXT}'"
+        return f"if({readable}, try_cast({text}.{name} AS DATE), NULL) AS {name}"
+
+    number = f"try_cast({text}.value AS DOUBLE)"
+    is_number = f"{text}.value RLIKE r'{DECIMAL_TEXT}' AND abs({number}) < double('inf')"
+    fields = (
+        day("date"),
+        f"if({is_number}, {number}, NULL) AS value",
+        day("realtime_start"),
+        day("realtime_end", f"{text}.realtime_end != '{OPEN_END}'"),
     )
+    return f"struct({', '.join(fields)})"
 
 
-def has_bad_day(text: Column) -> Column:
-    """Tell whether a struct of observation texts gives a day that does not exist."""
-    bad = F.lit(False)
-    for name in DAY_FIELDS:
-        bad |= text[name].isNotNull() & parse_day(text[name]).isNull()
-    return bad
+def has_bad_day(text: str, typed: str) -> str:
+    """SQL that tells whether an observation gives a day that typing it could not read."""
+    return f"""({typed}.date IS NULL AND {text}.date IS NOT NULL
+        OR {typed}.realtime_start IS NULL AND {text}.realtime_start IS NOT NULL
+        OR {typed}.realtime_end IS NULL AND {text}.realtime_end != '{OPEN_END}') IS TRUE"""
 
 
-def missing_fields(is_present: Callable[[str], Column]) -> Column:
-    """List, in ascending order, the observation fields for which ``is_present`` is false."""
-    absent = (F.when(~is_present(name), name) for name in OBSERVATION_TEXT.names)
-    return F.array_compact(F.array(*absent))
+def missing_fields(is_absent: Callable[[str], str]) -> Column:
+    """List, in ascending order, the observation fields for which the SQL ``is_absent`` holds."""
+    absent = (f"if({is_absent(name)}, '{name}', NULL)" for name in OBSERVATION_TEXT.names)
+    return F.expr(f"array_compact(array({', '.join(absent)}))")
 
 
 def with_verdict(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
@@ -77,28 +87,21 @@ def with_verdict(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     ``n_bad_days`` and ``n_null_dates``. The result has ``reason`` (null if accepted), the
     details ``missing_fields`` and ``n_bad``, and the registry's ``category`` and ``frequency``.
     """
-    known = registry.select("series_id", "category", "frequency", F.lit(True).alias("registered"))
-    reason = (
-        F.when(F.col("registered").isNull(), "unregistered")
-        .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.size("missing_fields") > 0, "missing_field")
-        .when(F.col("n_bad_days") > 0, "bad_date")
-        .when(F.col("n_null_dates") > 0, "null_date")
-    )
-    n_bad = F.when(F.col("reason") == "bad_date", F.col("n_bad_days")).when(
-        F.col("reason") == "null_date", F.col("n_null_dates")
-    )
+    known = registry.selectExpr("series_id", "category", "frequency", "true AS registered")
+    reason = """CASE WHEN registered IS NULL THEN 'unregistered'
+                     WHEN fault IS NOT NULL THEN fault
+                     WHEN size(missing_fields) > 0 THEN 'missing_field'
+                     WHEN n_bad_days > 0 THEN 'bad_date'
+                     WHEN n_null_dates > 0 THEN 'null_date' END"""
+    n_bad = "CASE reason WHEN 'bad_date' THEN n_bad_days WHEN 'null_date' THEN n_null_dates END"
+    details = {
+        "missing_fields": F.expr("if(reason = 'missing_field', missing_fields, NULL)"),
+        "n_bad": F.expr(f"bigint({n_bad})"),
+    }
     return (
         deliveries.join(known, "series_id", "left")
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "missing_fields": F.when(
-                    F.col("reason") == "missing_field", F.col("missing_fields")
-                ),
-                "n_bad": n_bad.cast("long"),
-            }
-        )
+        .withColumn("reason", F.expr(reason))
+        .withColumns(details)
         .drop("registered", "fault", "n_bad_days", "n_null_dates")
     )
 
@@ -112,35 +115,41 @@ def check_responses(
     them. For a rejected response both are null, and it keeps its ``body`` instead. Observations
     before ``start`` are validated too.
     """
-    answered = F.col("http_status").eqNullSafe(200)
-    document = parse_object(F.when(answered, F.col("body")), BODY)
-    texts = F.coalesce(F.col("document.observations"), F.array())
-    malformed = F.col("document").isNull() | F.exists(texts, lambda text: text.isNull())
-
-    def is_present(name: str) -> Column:
-        return (F.size(texts) == 0) | F.exists(texts, lambda text: text[name].isNotNull())
-
-    parsed = responses.withColumn("document", computed_once(document)).select(
-        *responses.columns,
-        F.when(~answered, "http_error").when(malformed, "malformed").alias("fault"),
-        missing_fields(is_present).alias("missing_fields"),
-        F.size(F.filter(texts, has_bad_day)).alias("n_bad_days"),
-        F.size(F.filter(texts, lambda text: text["date"].isNull())).alias("n_null_dates"),
-        F.filter(F.transform(texts, typed_observation), lambda row: row["date"] >= start).alias(
-            "observations"
+    document = parse_object(F.expr(f"if(http_status = {HTTP_OK}, body, NULL)"), BODY)
+    typed = F.expr(f"transform(texts, text -> {typed_observation('text')})")
+    fault = f"""CASE WHEN NOT http_status <=> {HTTP_OK} THEN 'http_error'
+        WHEN document IS NULL OR exists(texts, text -> text IS NULL) THEN 'malformed' END"""
+    findings = {
+        "fault": F.expr(fault),
+        "missing_fields": missing_fields(
+            lambda name: f"size(texts) > 0 AND forall(texts, text -> text.{name} IS NULL)"
+        ),
+        "n_bad_days": F.expr(f"size(filter(typed, (one, i) -> {has_bad_day('texts[i]', 'one')}))"),
+        "n_null_dates": F.expr("size(filter(texts, text -> text.date IS NULL))"),
+    }
+    kept = {
+        "observations": F.expr(
+            f"if(reason IS NULL, filter(typed, one -> one.date >= DATE '{start}'), NULL)"
         ),
+        "body": F.expr("if(reason IS NULL, NULL, body)"),
+    }
+    parsed = (
+        responses.withColumn("document", computed_once(document))
+        .withColumn("texts", F.expr("coalesce(document.observations, array())"))
+        .withColumn("typed", computed_once(typed))
+        .withColumns(findings)
     )
     return (
         with_verdict(parsed, registry)
-        .withColumn("observations", F.when(F.col("reason").isNull(), F.col("observations")))
-        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-        .withColumn("n_rows", F.array_size("observations").cast("long"))
+        .withColumns(kept)
+        .withColumn("n_rows", F.expr("bigint(array_size(observations))"))
+        .drop("document", "texts", "typed")
     )
 
 
 def newest_with_rows(checked: DataFrame, *columns: str) -> DataFrame:
     """Keep ``columns`` of each series' last accepted response that holds any observation."""
-    filled = checked.where(F.col("n_rows") > 0).select("series_id", *FETCH_ORDER, *columns)
+    filled = checked.where("n_rows > 0").select("series_id", *FETCH_ORDER, *columns)
     return latest_per_key(filled, ["series_id"], FETCH_ORDER)
 
 
@@ -160,7 +169,7 @@ def landed_observations(
 def with_metadata(responses: DataFrame) -> DataFrame:
     """Replace ``metadata_body`` by ``metadata``, its first entry; null if that is unreadable."""
     first_entry = F.get(parse_object("metadata_body", METADATA_BODY)["seriess"], 0)
-    entry = F.from_json(F.when(F.col("entry").startswith("{"), F.col("entry")), METADATA_ENTRY)
+    entry = F.from_json(F.expr("if(startswith(entry, '{'), entry, NULL)"), METADATA_ENTRY)
     typed = F.col("metadata").withField("last_updated", parse_instant("metadata.last_updated"))
     return (
         responses.withColumn("entry", computed_once(first_entry))

@@ -31,8 +31,8 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 
 def series_buckets(spark: SparkSession, buckets: int | None = None) -> str:
-    """Partition by a hash of the series, by default into one bucket per core of the cluster."""
-    return f"pmod(hash(series_id), {buckets or spark.sparkContext.defaultParallelism})"
+    """Partition by a hash of the series, by default just as a shuffle by series does."""
+    return f"pmod(hash(series_id), {buckets or spark.conf.get('spark.sql.shuffle.partitions')})"
 
 
 def time_slices(column: str, seconds: int) -> str:
@@ -56,6 +56,8 @@ class SnapshotTable:
     ``partitioning`` is an SQL expression that gives each row a whole number out of a small
     range, such as a bucket or a year. It is fixed by the first write. With a ``schema``, a table
     that was never written reads as empty; without one it takes that of the rows written to it.
+    ``regroup`` shuffles new rows by partition to avoid small files; it can be turned off if they
+    come grouped already.
     """
 
     def __init__(
@@ -64,11 +66,13 @@ class SnapshotTable:
         path: str,
         schema: T.StructType | None = None,
         partitioning: str | None = None,
+        regroup: bool = True,
     ):
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
         self._schema = schema
+        self._regroup = regroup
         self._manifest = Manifest(partitioning=partitioning)
         names = self._files.names(f"{self.path}/_manifests")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -176,8 +180,10 @@ class SnapshotTable:
         if self.manifest.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
-        # Rebalancing merges small partitions into one task and splits large ones over many.
-        labelled = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+        labelled = rows.withColumn(PARTITION, self.partition)
+        if self._regroup:
+            # Rebalancing merges small partitions into one task and splits large ones over many.
+            labelled = labelled.hint("rebalance", PARTITION)
         labelled.write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
         prefix = f"{PARTITION}="
         return {

@@ -50,11 +50,16 @@ class Warehouse:
         columns = storage.read().schema
         (folder,) = storage.folders()
         self._create_schema(name)
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == columns:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, folder, "parquet", columns)
+        elif self.spark.table(name).schema == columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        elif catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+            catalog.createTable(name, folder, "parquet", columns)
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, folder, "parquet", columns)
+            raise ValueError(f"{name} has other columns and owns its files; drop or rename it.")
         return self.spark.table(name)
 
     def publish_view(self, name: str, query: str) -> DataFrame:

@@ -90,9 +90,10 @@ def session_pieces(quotes: DataFrame) -> DataFrame:
 def join_pieces(pieces: DataFrame) -> DataFrame:
     """Chain ``session_pieces`` into sessions. A series has few pieces, however busy it is."""
     order = Window.partitionBy("series_id").orderBy("session_start")
-    silence = seconds_between(F.lag("session_end").over(order), "session_start")
+    chained = pieces.withColumn("previous_end", F.lag("session_end").over(order))
+    silence = seconds_between("previous_end", "session_start")
     return (
-        number_runs(pieces, order, silence <= MAX_SILENCE_SECONDS)
+        number_runs(chained, order, silence <= MAX_SILENCE_SECONDS)
         .groupBy("series_id", "run")
         .agg(
             F.min("session_start").alias("session_start"),

@@ -1,4 +1,4 @@
-"""Screen the live quote feed. All jobs on quotes, except the health monitor, start here."""
+"""Screen the live quote feed for broken, late and repeated quotes."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import HOUR, seconds_between
 from macroloom.functions.numbers import finite
 from macroloom.schemas import STRING, YIELD_QUOTES, struct_of
+from macroloom.session import side_by_side
 from macroloom.streaming.runner import StreamRun
 
 MAX_DELAY_SECONDS = HOUR
@@ -45,8 +46,12 @@ def follow_usable_quotes(run: StreamRun, apply: Callable[[DataFrame], None]) ->
     reason = F.when(is_broken(), "broken").when(is_late(), "late")
 
     def screen(batch: DataFrame, _: int) -> None:
-        set_aside.append_new(batch.where("reason IS NOT NULL").distinct(), ["event_id"])
-        apply(batch.where("reason IS NULL").drop("reason").distinct())
+        unusable = batch.where("reason IS NOT NULL").distinct()
+        side_by_side(
+            run.spark,
+            lambda: set_aside.append_new(unusable, ["event_id"]),
+            lambda: apply(batch.where("reason IS NULL").drop("reason").distinct()),
+        )
 
     run.follow(run.source("yield_quotes").withColumn("reason", reason), screen)
 

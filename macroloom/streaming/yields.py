@@ -12,7 +12,13 @@ from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
 from macroloom.session import cached
-from macroloom.streaming.quotes import QUOTE_ORDER, follow_usable_quotes, widened
+from macroloom.streaming.quotes import (
+    QUOTE_ORDER,
+    follow_usable_quotes,
+    is_broken,
+    is_late,
+    widened,
+)
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
 BAR_SECONDS = 15 * MINUTE
@@ -98,10 +104,40 @@ def describe_crossings(crossings: DataFrame) -> DataFrame:
     return chained.select(
         *crossings.columns,
         F.when(F.col("value") < 0, "inverted").otherwise("normalized").alias("alert"),
-        F.floor(seconds_between("before", time)).alias("seconds_since_last"),
+        F.floor(seconds_between("before", "event_time")).alias("seconds_since_last"),
     )
 
 
+def stream_quote_board(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Maintain a board with each series' latest usable quote and its lowest and highest so far.
+
+    Neither repeats nor the order of arrival can change a maximum, so Spark's own state holds it:
+    one row per series, however long the feed runs.
+    """
+    run = StreamRun(spark, data_dir, output_dir, "quote_board", options)
+    usable = run.source("yield_quotes").where(~is_broken() & ~is_late())
+    latest = latest_per_key(
+        usable.select("series_id", *QUOTE_ORDER, "value"),
+        ["series_id"],
+        QUOTE_ORDER,
+        low_value=F.min("value"),
+        high_value=F.max("value"),
+    )
+    board = run.table("board", latest.schema, None)
+
+    def apply(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            board.replace_keys(changed, changed.select("series_id"))
+
+    run.follow(latest, apply, mode="update")
+    return board.read()
+
+
 def stream_yield_bars(
     spark: SparkSession,
     data_dir: str,
