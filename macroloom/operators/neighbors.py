@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,8 +124,9 @@ def _best_in(tile: pa.Table, k: int) -> pa.Table:
 def _train_centres(vectors: DataFrame, n_vectors: int) -> np.ndarray:
     n_cells = min(MAX_CELLS, math.isqrt(n_vectors) + 1)
     share = min(1.0, TRAINING_ROWS_PER_CELL * n_cells / n_vectors)
-    k_means = KMeans(featuresCol="vector", k=n_cells, initMode="random", maxIter=8, seed=0)
-    return np.array(k_means.fit(vectors.sample(share, seed=0)).clusterCenters())
+    training = vectors.sample(share, seed=0).select(array_to_vector("vector").alias("features"))
+    k_means = KMeans(k=n_cells, initMode="random", maxIter=8, seed=0)
+    return np.array(k_means.fit(training).clusterCenters())
 
 
 def _cells_to_visit(centres: np.ndarray, sizes: np.ndarray, reach: float) -> Column:

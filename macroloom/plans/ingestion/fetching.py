@@ -12,7 +12,7 @@ from macroloom.operators.vintages import latest_per_key
 from macroloom.sources.defaults import us_recessions, us_registry
 from macroloom.sources.fetcher import TOO_MANY_REQUESTS, FetchLimits, Provider, request_series
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.responses import DEFAULT_START, FETCH_ORDER, check_responses
+from macroloom.sources.responses import DEFAULT_START, FETCH_ORDER, parse_responses
 
 # The causes that tend to pass by themselves. The others need a person to look at the series.
 PASSING_CAUSES = ("not_requested", "timeout", "throttled", "server_error", "malformed")
@@ -25,9 +25,7 @@ def series_to_refetch(responses: DataFrame, registry: DataFrame) -> DataFrame:
     is one of the ``PASSING_CAUSES``, and ``days_behind`` counts from its ``last_good_run``.
     """
     order = ["run_date", *FETCH_ORDER]
-    verdicts = check_responses(responses, registry).select(
-        "series_id", *order, "http_status", "reason"
-    )
+    verdicts = parse_responses(responses).select("series_id", *order, "http_status", "reason")
     good_run = F.expr("max(if(reason IS NULL, run_date, NULL))")
     attempts = latest_per_key(verdicts, ["series_id"], order, last_good_run=good_run)
     cause = f"""CASE WHEN NOT (run_date = latest_run) IS TRUE THEN 'not_requested'

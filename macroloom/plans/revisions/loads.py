@@ -106,7 +106,7 @@ def merge_observations(table: SnapshotTable, source: DataFrame) -> DataFrame:
                 WHEN new.value <=> old.value THEN 'confirmed'
                 ELSE 'revised' END"""
     )
-    version = table.manifest.version + 1
+    version = table.version + 1
     offered = latest_observations(source, "value").select(*OBSERVATION_KEY, figure.alias("new"))
     with cached(offered):
         touched = table.partitions_of(offered)

@@ -80,40 +80,41 @@ def missing_fields(is_absent: Callable[[str], str]) -> Column:
     return F.expr(f"array_compact(array({', '.join(absent)}))")
 
 
-def with_verdict(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Decide whether each delivery of one series is accepted, and if not, why.
+def with_verdict(deliveries: DataFrame) -> DataFrame:
+    """Decide whether each delivery of one series is sound, and if not, why.
 
     ``deliveries`` brings ``fault`` (why it could not be read, else null), ``missing_fields``,
-    ``n_bad_days`` and ``n_null_dates``. The result has ``reason`` (null if accepted), the
-    details ``missing_fields`` and ``n_bad``, and the registry's ``category`` and ``frequency``.
+    ``n_bad_days`` and ``n_null_dates``. The result has ``reason`` (null if sound) and the details
+    ``missing_fields`` and ``n_bad``.
     """
-    known = registry.selectExpr("series_id", "category", "frequency", "true AS registered")
-    reason = """CASE WHEN registered IS NULL THEN 'unregistered'
-                     WHEN fault IS NOT NULL THEN fault
+    reason = """CASE WHEN fault IS NOT NULL THEN fault
                      WHEN size(missing_fields) > 0 THEN 'missing_field'
                      WHEN n_bad_days > 0 THEN 'bad_date'
                      WHEN n_null_dates > 0 THEN 'null_date' END"""
     n_bad = "CASE reason WHEN 'bad_date' THEN n_bad_days WHEN 'null_date' THEN n_null_dates END"
-    details = {
-        "missing_fields": F.expr("if(reason = 'missing_field', missing_fields, NULL)"),
-        "n_bad": F.expr(f"bigint({n_bad})"),
-    }
-    return (
-        deliveries.join(known, "series_id", "left")
-        .withColumn("reason", F.expr(reason))
-        .withColumns(details)
-        .drop("registered", "fault", "n_bad_days", "n_null_dates")
+    return deliveries.withColumn("reason", F.expr(reason)).selectExpr(
+        "* EXCEPT (fault, missing_fields, n_bad_days, n_null_dates)",
+        "if(reason = 'missing_field', missing_fields, NULL) AS missing_fields",
+        f"bigint({n_bad}) AS n_bad",
     )
 
 
-def check_responses(
-    responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
-) -> DataFrame:
-    """Return one row per response with its verdict (see ``with_verdict``) and its content.
+def with_registration(judged: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``category`` and ``frequency``, and overrule the verdict on ``unregistered`` series."""
+    known = registry.selectExpr("series_id", "category", "frequency", "true AS registered")
+    verdict = {
+        "reason": F.expr("if(registered, reason, 'unregistered')"),
+        "missing_fields": F.expr("if(registered, missing_fields, NULL)"),
+        "n_bad": F.expr("if(registered, n_bad, NULL)"),
+    }
+    return judged.join(known, "series_id", "left").withColumns(verdict).drop("registered")
+
+
+def parse_responses(responses: DataFrame, start: date = DEFAULT_START) -> DataFrame:
+    """Give each response its verdict (see ``with_verdict``) and its content.
 
     ``observations`` holds the typed observations dated from ``start`` on and ``n_rows`` counts
-    them. For a rejected response both are null, and it keeps its ``body`` instead. Observations
-    before ``start`` are validated too.
+    them; for a rejected response both are null. Observations before ``start`` are validated too.
     """
     document = parse_object(F.expr(f"if(http_status = {HTTP_OK}, body, NULL)"), BODY)
     typed = F.expr(f"transform(texts, text -> {typed_observation('text')})")
@@ -126,12 +127,7 @@ def check_responses(
         ),
         "n_bad_days": F.expr(f"size(filter(typed, (one, i) -> {has_bad_day('texts[i]', 'one')}))"),
         "n_null_dates": F.expr("size(filter(texts, text -> text.date IS NULL))"),
-    }
-    kept = {
-        "observations": F.expr(
-            f"if(reason IS NULL, filter(typed, one -> one.date >= DATE '{start}'), NULL)"
-        ),
-        "body": F.expr("if(reason IS NULL, NULL, body)"),
+        "kept": F.expr(f"filter(typed, one -> one.date >= DATE '{start}')"),
     }
     parsed = (
         responses.withColumn("document", computed_once(document))
@@ -139,14 +135,25 @@ def check_responses(
         .withColumn("typed", computed_once(typed))
         .withColumns(findings)
     )
-    return (
-        with_verdict(parsed, registry)
-        .withColumns(kept)
-        .withColumn("n_rows", F.expr("bigint(array_size(observations))"))
-        .drop("document", "texts", "typed")
+    return with_verdict(parsed).selectExpr(
+        "* EXCEPT (document, texts, typed, kept)",
+        "if(reason IS NULL, kept, NULL) AS observations",
+        "if(reason IS NULL, bigint(size(kept)), NULL) AS n_rows",
     )
 
 
+def check_responses(
+    responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
+) -> DataFrame:
+    """Run ``parse_responses`` and ``with_registration``. Only the rejected keep their ``body``."""
+    content = {
+        "body": F.expr("if(reason IS NULL, NULL, body)"),
+        "observations": F.expr("if(reason IS NULL, observations, NULL)"),
+        "n_rows": F.expr("if(reason IS NULL, n_rows, NULL)"),
+    }
+    return with_registration(parse_responses(responses, start), registry).withColumns(content)
+
+
 def newest_with_rows(checked: DataFrame, *columns: str) -> DataFrame:
     """Keep ``columns`` of each series' last accepted response that holds any observation."""
     filled = checked.where("n_rows > 0").select("series_id", *FETCH_ORDER, *columns)
@@ -162,18 +169,18 @@ def landed_observations(
     responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
 ) -> DataFrame:
     """Return the raw observations that ingesting ``responses`` would store."""
-    checked = check_responses(responses, registry, start)
-    return observation_rows(newest_with_rows(checked, "category", "frequency", "observations"))
+    newest = newest_with_rows(parse_responses(responses, start), "observations")
+    return observation_rows(newest.join(registry, "series_id"))
 
 
 def with_metadata(responses: DataFrame) -> DataFrame:
     """Replace ``metadata_body`` by ``metadata``, its first entry; null if that is unreadable."""
     first_entry = F.get(parse_object("metadata_body", METADATA_BODY)["seriess"], 0)
-    entry = F.from_json(F.expr("if(startswith(entry, '{'), entry, NULL)"), METADATA_ENTRY)
+    is_object = F.get_json_object("metadata_body", "$.seriess").startswith("[{")
+    entry = F.from_json(F.when(is_object, first_entry), METADATA_ENTRY)
     typed = F.col("metadata").withField("last_updated", parse_instant("metadata.last_updated"))
     return (
-        responses.withColumn("entry", computed_once(first_entry))
-        .withColumn("metadata", computed_once(entry))
+        responses.withColumn("metadata", computed_once(entry))
         .withColumn("metadata", typed)
-        .drop("metadata_body", "entry")
+        .drop("metadata_body")
     )

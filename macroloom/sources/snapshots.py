@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,10 @@ class Manifest:
     partitioning: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def partition(self) -> Column:
+        return F.expr(f"bigint(coalesce({self.partitioning or 0}, 0))")
+
 
 class SnapshotTable:
     """A table at ``path``.
@@ -75,24 +79,30 @@ class SnapshotTable:
         self._regroup = regroup
         self._manifest = Manifest(partitioning=partitioning)
         names = self._files.names(f"{self.path}/_manifests")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if versions:
-            self._manifest = self._load(max(versions))
+        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        self._version = max(versions, default=0)
+
+    @property
+    def version(self) -> int:
+        """The number of the latest version, even if another object wrote it; 0 if there is none."""
+        while self._files.exists(self._manifest_path(self._version + 1)):
+            self._version += 1
+        return self._version
 
     @property
     def manifest(self) -> Manifest:
-        """The latest version, even if another object wrote it."""
-        while self._files.exists(self._manifest_path(self._manifest.version + 1)):
-            self._manifest = self._load(self._manifest.version + 1)
+        """What the latest version consists of."""
+        if self._manifest.version != self.version:
+            self._manifest = self._load(self._version)
         return self._manifest
 
     @property
     def partition(self) -> Column:
         """The partition of a row."""
-        return F.expr(f"bigint(coalesce({self.manifest.partitioning or 0}, 0))")
+        return self.manifest.partition
 
     def exists(self) -> bool:
-        return self.manifest.version > 0
+        return self.version > 0
 
     def partitions(self) -> list[int]:
         """The partitions that have been written."""
@@ -128,19 +138,15 @@ class SnapshotTable:
         """Replace the whole table."""
         self.replace_partitions(rows, self.partitions())
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the whole table without looking at its last version, which may be damaged."""
+        self._commit(rows, Manifest(self.version, partitioning=self._manifest.partitioning))
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> None:
         """In one step, drop the given partitions and add ``rows``."""
-        base = self.manifest
-        rows = rows if self._schema is None else conform(rows, self._schema, self.path)
-        dropped = {str(number) for number in partitions}
-        folders = {key: names for key, names in base.folders.items() if key not in dropped}
-        for key, name in self._write(rows).items():
-            folders[key] = [*folders.get(key, []), name]
-        manifest = Manifest(base.version + 1, rows.schema.jsonValue(), base.partitioning, folders)
-        self._files.publish_text(
-            self._manifest_path(manifest.version), json.dumps(asdict(manifest))
-        )
-        self._manifest = manifest
+        last, dropped = self.manifest, {str(number) for number in partitions}
+        kept = {key: names for key, names in last.folders.items() if key not in dropped}
+        self._commit(rows, replace(last, folders=kept))
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
@@ -174,13 +180,23 @@ class SnapshotTable:
         self.replace_partitions(rows, crowded)
         return touched
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _commit(self, rows: DataFrame, base: Manifest) -> None:
+        """Write ``rows``, and publish them with the folders of ``base`` as the version after it."""
+        rows = rows if self._schema is None else conform(rows, self._schema, self.path)
+        folders = dict(base.folders)
+        for key, name in self._write(rows, base).items():
+            folders[key] = [*folders.get(key, []), name]
+        new = Manifest(base.version + 1, rows.schema.jsonValue(), base.partitioning, folders)
+        self._files.publish_text(self._manifest_path(new.version), json.dumps(asdict(new)))
+        self._manifest = new
+
+    def _write(self, rows: DataFrame, base: Manifest) -> dict[str, str]:
         """Write ``rows`` to a new folder and return the folder of each partition."""
         name = f"data/{uuid.uuid4().hex}"
-        if self.manifest.partitioning is None:
+        if base.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
-        labelled = rows.withColumn(PARTITION, self.partition)
+        labelled = rows.withColumn(PARTITION, base.partition)
         if self._regroup:
             # Rebalancing merges small partitions into one task and splits large ones over many.
             labelled = labelled.hint("rebalance", PARTITION)
@@ -196,7 +212,11 @@ class SnapshotTable:
         return f"{self.path}/_manifests/{version:010d}.json"
 
     def _load(self, version: int) -> Manifest:
-        return Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+        path = self._manifest_path(version)
+        try:
+            return Manifest(**json.loads(self._files.read_text(path)))
+        except json.JSONDecodeError as error:
+            raise ValueError(f"{path} is damaged; rebuild the table.") from error
 
 
 def store(rows: DataFrame, path: str, partitioning: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from macroloom.operators.outliers import MIN_VALUES, THRESHOLD
 from macroloom.operators.runs import number_runs
 from macroloom.operators.vintages import present_values
 from macroloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
-from macroloom.session import cached
+from macroloom.session import cached, side_by_side
 from macroloom.streaming.quotes import (
     delay_seconds,
     follow_usable_quotes,
@@ -152,8 +152,11 @@ def stream_quote_anomalies(
 
     def apply(batch: DataFrame) -> None:
         with cached(score_quotes(batch, baselines.read())) as scored:
-            passed.append_new(scored.where("reason IS NULL"), ["event_id"])
-            held.append_new(scored.where("reason IS NOT NULL"), ["event_id"])
+            side_by_side(
+                spark,
+                lambda: passed.append_new(scored.where("reason IS NULL"), ["event_id"]),
+                lambda: held.append_new(scored.where("reason IS NOT NULL"), ["event_id"]),
+            )
 
     follow_usable_quotes(run, apply)
     return held.read()

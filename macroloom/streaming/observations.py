@@ -6,24 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import denoised
-from macroloom.operators.registry import of_indicator, with_indicators
+from macroloom.operators.registry import for_series, of_indicator, with_indicators
 from macroloom.operators.vintages import latest_observations
 from macroloom.plans.ingestion.provider import IngestStore
-from macroloom.schemas import RAW_OBSERVATIONS
-from macroloom.session import spread_over_cores
+from macroloom.schemas import DATE, DOUBLE, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
+from macroloom.session import cached, spread_over_cores
 from macroloom.sources.snapshots import SnapshotTable
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
 YIELD_INDICATORS = ("treasury_10y", "treasury_2y", "yield_spread_10y2y")
 
+LATEST_YIELDS = struct_of(
+    series_id=STRING,
+    date=DATE,
+    value=DOUBLE,
+    realtime_start=DATE,
+    fetched_at=TIMESTAMP,
+    economy_id=LONG,
+    indicator=STRING,
+)
 
-def upsert_latest(table: SnapshotTable, batch: DataFrame) -> list[int]:
-    """Merge raw rows into a table of latest vintages, and return the partitions rewritten.
+
+def upsert_latest(table: SnapshotTable, offered: DataFrame) -> list[int]:
+    """Merge one row per series and date into a table, and return the partitions rewritten.
 
     Stored and new rows compete under the same rule, so an old vintage that arrives late loses.
     """
-    touched = table.partitions_of(batch)
-    table.replace_partitions(latest_observations(table.read(touched).unionByName(batch)), touched)
+    if not table.exists():
+        table.overwrite(offered)
+        return table.partitions()
+    with cached(offered):
+        touched = table.partitions_of(offered)
+        winners = latest_observations(table.read(touched).unionByName(offered))
+        table.replace_partitions(winners, touched)
     return touched
 
 
@@ -84,7 +99,8 @@ def stream_current_values(
     """
     run = StreamRun(spark, data_dir, output_dir, "current_values", options)
     table = run.table("observations", RAW_OBSERVATIONS, "year(date)")
-    run.follow(run.source("raw_observations"), lambda batch, _: upsert_latest(table, batch))
+    releases = run.source("raw_observations")
+    run.follow(releases, lambda batch, _: upsert_latest(table, latest_observations(batch)))
     return table.read()
 
 
@@ -96,18 +112,17 @@ def stream_monthly_yields(
 ) -> DataFrame:
     """Maintain each economy's monthly mean yields, letting a revision replace the old figure."""
     run = StreamRun(spark, data_dir, output_dir, "monthly_yields", options)
-    owners = with_indicators(run.inputs.registry, *YIELD_INDICATORS)
-    yields = (
-        run.source("raw_observations")
-        .drop("realtime_end", "category", "frequency")
-        .join(owners.select("series_id", "economy_id", "indicator"), "series_id")
-    )
-    latest = run.table("latest", yields.schema, "year(date)")
+    latest = run.table("latest", LATEST_YIELDS, "year(date)")
     months = run.table("months", monthly_yields(latest.read()).schema, "year(month)")
 
+    def latest_values(rows: DataFrame) -> DataFrame:
+        return latest_observations(rows, "value")
+
     def apply(batch: DataFrame, _: int) -> None:
-        years = upsert_latest(latest, batch)
+        owners = with_indicators(run.inputs.registry, *YIELD_INDICATORS)
+        yields = for_series(latest_values, batch, owners, "economy_id", "indicator")
+        years = upsert_latest(latest, yields)
         months.replace_partitions(monthly_yields(latest.read(years)), years)
 
-    run.follow(yields, apply)
+    run.follow(run.source("raw_observations").drop("realtime_end", "category", "frequency"), apply)
     return months.read()

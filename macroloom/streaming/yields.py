@@ -129,12 +129,7 @@ def stream_quote_board(
         high_value=F.max("value"),
     )
     board = run.table("board", latest.schema, None)
-
-    def apply(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            board.replace_keys(changed, changed.select("series_id"))
-
-    run.follow(latest, apply, mode="update")
+    run.follow(latest, lambda rows, _: board.overwrite(rows), mode="complete")
     return board.read()
 
 
