@@ -39,8 +39,13 @@ def clamp(column: Column | str, low: float, high: float) -> Column:
 
 
 def denoised(column: Column | str) -> Column:
-    """Round away the last bits of a sum or mean, which depend on the order of its terms."""
-    return F.round(column, NOISE_DECIMALS)
+    """Round away the last bits of a sum or mean, which depend on the order of its terms.
+
+    Spark's own ``round`` goes through the number's text, which is slow on every row of a table.
+    """
+    column, scale = as_column(column), 10.0**NOISE_DECIMALS
+    has_such_decimals = F.abs(column) < 2**53 / scale
+    return F.when(has_such_decimals, F.rint(column * scale).cast("long") / scale).otherwise(column)
 
 
 def difference(value: Column | str, base: Column | str) -> Column:

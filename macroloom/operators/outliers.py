@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from macroloom.functions.windows import SERIES, by_date, whole_history
+from macroloom.functions.windows import SERIES, whole_history
 from macroloom.schemas import DOUBLE, INT, struct_of
 
 # A value is an outlier beyond this many sample deviations, given at least this many values.
 THRESHOLD = 4.0
 MIN_VALUES = 10
 
+# Short baselines of round figures often give a score of exactly 4, which noise must not tip over.
+SCORE_DECIMALS = 8
+
 
 def zscore(column: str, window: WindowSpec, min_values: int = MIN_VALUES) -> Column:
     """Standardise ``column`` by the mean and sample deviation over ``window``, keeping its sign.
@@ -53,23 +59,38 @@ def flag_anomalies(
     return scored.withColumn("is_anomaly", is_anomaly(threshold))
 
 
-def with_trailing_zscore(
-    values: DataFrame, length: int, keys: Sequence[str] = SERIES, min_values: int = MIN_VALUES
+def trailing_outliers(
+    values: DataFrame,
+    length: int,
+    keys: Sequence[str] = SERIES,
+    threshold: float = THRESHOLD,
+    min_values: int = MIN_VALUES,
 ) -> DataFrame:
-    """Score each non-null ``value`` against the ``length`` values before it, never later ones.
+    """Keep the non-null values that stand out from the ``length`` values before them.
 
-    Adds ``n_baseline``, ``baseline_mean``, ``baseline_stddev`` and the signed ``zscore``.
+    Adds ``n_baseline``, ``baseline_mean``, ``baseline_stddev`` and the signed ``zscore``. Running
+    sums of squares would never forget a huge value, and a sliding frame in Spark takes several
+    times as long, so each baseline is summed afresh in NumPy.
     """
-    baseline = by_date(keys).rowsBetween(-length, -1)
-    scored = values.withColumns(
-        {
-            "n_baseline": F.count("value").over(baseline).cast("int"),
-            "baseline_mean": F.avg("value").over(baseline),
-            "baseline_stddev": F.stddev_samp("value").over(baseline),
-        }
-    )
-    score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_stddev"))
-    return scored.withColumn("zscore", F.when(F.col("n_baseline") >= min_values, score))
+
+    def find(series: np.ndarray) -> list[tuple]:
+        padded = np.concatenate([np.full(length, np.nan), series[:-1]])
+        baselines = sliding_window_view(padded, length)[min_values:]
+        positions = np.arange(min_values, len(series))
+        sizes = np.minimum(positions, length)
+        # Measured from one of its own values, a constant baseline has a deviation of exactly 0.
+        offsets = baselines - baselines[:, -1:]
+        shifts = np.nansum(offsets, axis=1) / sizes
+        deviations = np.sqrt(np.nansum((offsets - shifts[:, None]) ** 2, axis=1) / (sizes - 1))
+        means = baselines[:, -1] + shifts
+        scores = (series[positions] - means) / np.where(deviations > 0, deviations, np.nan)
+        out = np.abs(scores).round(SCORE_DECIMALS) > threshold
+        return _rows(*(column[out] for column in (positions, sizes, means, deviations, scores)))
+
+    if not 2 <= min_values <= length:
+        raise ValueError(f"A baseline of {length} values cannot test with {min_values} of them")
+    found = struct_of(n_baseline=INT, baseline_mean=DOUBLE, baseline_stddev=DOUBLE, zscore=DOUBLE)
+    return _search_series(values, keys, find, found)
 
 
 def clip_repeatedly(
@@ -78,46 +99,55 @@ def clip_repeatedly(
     threshold: float = THRESHOLD,
     min_values: int = MIN_VALUES,
 ) -> DataFrame:
-    """Remove outliers and test the remainder again, until a pass removes nothing.
+    """Remove outliers from non-null values and test the rest again, until a pass removes nothing.
 
     Returns the removed values with the pass ``removed_in`` and their ``zscore`` in it. Each
-    series needs its own number of passes, so the loop runs in NumPy on one series at a time,
-    and only for the series in which the first pass finds something.
+    series needs its own number of passes, so the loop runs inside the tasks.
     """
-    points = F.collect_list(F.struct("date", "value"))
-    furthest = F.greatest(F.max("value") - F.avg("value"), F.avg("value") - F.min("value"))
-    # The margin leaves borderline cases to the loop, whose sums differ in their last bits.
-    is_suspect = furthest > 0.99 * threshold * F.stddev_samp("value")
-    suspects = (
-        values.repartition(*keys)
-        .groupBy(*keys)
-        .agg(points.alias("points"), is_suspect.alias("is_suspect"))
-        .where("is_suspect")
-    )
 
-    @F.arrow_udf(T.ArrayType(struct_of(position=INT, removed_in=INT, zscore=DOUBLE)))
-    def removals(series: pa.Array) -> pa.Array:
-        found = [_clip(one.values.to_numpy(), threshold, min_values) for one in series]
-        fields = [("position", pa.int32()), ("removed_in", pa.int32()), ("zscore", pa.float64())]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+    def find(series: np.ndarray) -> list[tuple]:
+        removed, positions = [], np.arange(len(series))
+        for current_pass in count(1):
+            if len(series) < min_values or series.min() == series.max():
+                break
+            scores = np.abs(series - series.mean()) / series.std(ddof=1)
+            out = scores > threshold
+            if not out.any():
+                break
+            removed += _rows(positions[out], np.full(out.sum(), current_pass), scores[out])
+            series, positions = series[~out], positions[~out]
+        return removed
+
+    return _search_series(values, keys, find, struct_of(removed_in=INT, zscore=DOUBLE))
 
-    point = F.get("points", F.col("position"))
-    return suspects.select(*keys, "points", F.inline(removals("points.value"))).select(
-        *keys, point["date"].alias("date"), point["value"].alias("value"), "removed_in", "zscore"
+
+def _search_series(
+    values: DataFrame,
+    keys: Sequence[str],
+    find: Callable[[np.ndarray], list[tuple]],
+    details: T.StructType,
+) -> DataFrame:
+    """Return the rows that ``find`` picks, by position and with ``details``, from each series.
+
+    It gets a series' values in date order, an array whose length the calendar bounds.
+    """
+    findings = T.ArrayType(struct_of([*struct_of(position=INT), *details]))
+    arrow_type = to_arrow_type(findings)
+
+    @F.arrow_udf(findings)
+    def search(batch: pa.Array) -> pa.Array:
+        return pa.array([find(series.values.to_numpy()) for series in batch], arrow_type)
+
+    located = "transform(found, one -> struct(points[one.position] AS point, one AS details))"
+    return (
+        values.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("points"))
+        .withColumn("found", search("points.value"))
+        .selectExpr(*keys, f"inline({located})")
+        .select(*keys, "point.*", "details.*")
+        .drop("position")
     )
 
 
-def _clip(values: np.ndarray, threshold: float, min_values: int) -> list[tuple[int, int, float]]:
-    """Return the position, pass and score of every value that is removed."""
-    removed = []
-    positions = np.arange(len(values))
-    current_pass = 0
-    while len(values) >= min_values and values.min() < values.max():
-        current_pass += 1
-        scores = np.abs(values - values.mean()) / values.std(ddof=1)
-        out = scores > threshold
-        if not out.any():
-            break
-        removed += [(int(p), current_pass, float(z)) for p, z in zip(positions[out], scores[out])]
-        values, positions = values[~out], positions[~out]
-    return removed
+def _rows(*columns: np.ndarray) -> list[tuple]:
+    return list(zip(*(column.tolist() for column in columns), strict=True))

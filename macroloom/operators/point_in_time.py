@@ -2,7 +2,7 @@
 
 The *headline* of a series on a day is the value, as published by then, of its latest date that
 had one. It usually moves forward with each release, but falls back when a figure is withdrawn.
-Joining days with all earlier vintages would be quadratic, so each version is first cut down to
+Joining days with all earlier vintages would be quadratic, so each vintage is first cut down to
 the short span of days on which it can be the headline at all.
 """
 
@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import month_number
 from macroloom.operators.registry import of_indicator
-from macroloom.operators.vintages import OBSERVATION_KEY
+from macroloom.operators.vintages import in_publication_order, last_valid_day
 
 
-def headline_spans(history: DataFrame) -> DataFrame:
-    """Trim ``versions`` to the days before a later date got a value that was never withdrawn.
+def headline_spans(published: DataFrame) -> DataFrame:
+    """Give non-blank ``vintages`` the days, ``valid_from`` to ``valid_to``, on which they matter.
 
+    A span ends at the next vintage, or when a later date gets a value that is never withdrawn.
     On any day, the headline is the span with the latest date among those that cover the day.
     """
-    withdrawal = F.when(F.col("value").isNull(), F.col("valid_from"))
-    last_withdrawal = F.max(withdrawal).over(Window.partitionBy(*OBSERVATION_KEY))
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    last_withdrawal = F.expr("max(if(value IS NULL, realtime_start, NULL))")
+    validity = {
+        "valid_from": F.col("realtime_start"),
+        "valid_to": last_valid_day(),
+        "_withdrawn": last_withdrawal.over(in_publication_order().rowsBetween(*everything)),
+    }
     lasting_from = F.when(
         F.expr("_withdrawn IS NULL OR valid_from > _withdrawn"), F.col("valid_from")
     )
@@ -35,11 +41,12 @@ def headline_spans(history: DataFrame) -> DataFrame:
     )
     superseded_on = F.min(lasting_from).over(later_dates)
     return (
-        history.withColumn("_withdrawn", last_withdrawal)
+        published.repartition("series_id")
+        .withColumns(validity)
         .where("value IS NOT NULL")
         .withColumn("valid_to", F.least("valid_to", F.date_sub(superseded_on, 1)))
         .where("valid_to IS NULL OR valid_from <= valid_to")
-        .drop("_withdrawn")
+        .drop("realtime_start", "_withdrawn")
     )
 
 

@@ -71,6 +71,11 @@ def in_publication_order() -> WindowSpec:
     return Window.partitionBy(*OBSERVATION_KEY).orderBy("realtime_start")
 
 
+def last_valid_day() -> Column:
+    """The day before the observation's next vintage; null for its last one."""
+    return F.date_sub(F.lead("realtime_start").over(in_publication_order()), 1)
+
+
 def versions(published: DataFrame) -> DataFrame:
     """Collapse ``vintages`` into the values each observation has had, numbered from 1.
 
@@ -89,6 +94,6 @@ def versions(published: DataFrame) -> DataFrame:
             F.row_number().over(order).alias("version"),
             "value",
             F.col("realtime_start").alias("valid_from"),
-            F.date_sub(F.lead("realtime_start").over(order), 1).alias("valid_to"),
+            last_valid_day().alias("valid_to"),
         )
     )

@@ -67,10 +67,11 @@ class IngestStore:
     stopped run is resumed by running it again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         by_day = time_slices("fetched_at", DAY)
-        by_series = series_buckets(spark, buckets)
-        self.raw = SnapshotTable(spark, f"{folder}/raw", RAW_OBSERVATIONS, by_series)
+        self.raw = SnapshotTable(
+            spark, f"{folder}/raw", RAW_OBSERVATIONS, series_buckets(spark), ["series_id"]
+        )
         self.hashes = hash_store(spark, folder)
         self.log = SnapshotTable(spark, f"{folder}/ingest_log", INGEST_LOG, by_day)
         self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", QUARANTINE, by_day)
@@ -163,11 +164,7 @@ def report_last_run(store: IngestStore, registry: DataFrame) -> None:
 
 
 def ingest_observations(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    start: date = DEFAULT_START,
-    buckets: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
 ) -> DataFrame:
     """Validate landed responses and store the newest good one of each series as raw rows.
 
@@ -175,7 +172,7 @@ def ingest_observations(
     ones to the ingest log and the hash store. Returns all stored raw rows.
     """
     inputs = Inputs(spark, data_dir)
-    store = IngestStore(spark, output_folder(spark, output_dir), buckets)
+    store = IngestStore(spark, output_folder(spark, output_dir))
     store.ingest(inputs.responses, inputs.registry, start)
     report_last_run(store, inputs.registry)
     return store.raw.read()

@@ -146,7 +146,7 @@ def incremental_clean(
     raw = Inputs(spark, data_dir).raw
     folder = output_folder(spark, output_dir)
     path = f"{folder}/cleaned"
-    table = SnapshotTable(spark, path, CLEANED_OBSERVATIONS, series_buckets(spark), regroup=False)
+    table = SnapshotTable(spark, path, CLEANED_OBSERVATIONS, series_buckets(spark), cluster_by=())
     is_new = F.col("fetched_at") >= utc_midnight(loaded_since)
     if not table.exists():
         table.overwrite(clean(raw.where(~is_new), rules=rules))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.numbers import NOISE_DECIMALS
+from macroloom.functions.numbers import denoised
 from macroloom.operators.registry import with_indicators
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.staging import stage
@@ -75,5 +75,5 @@ def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _figure(name: str, category: str, indicator: str, column: str) -> Column:
     values = f"if(indicator = '{indicator}' AND category = '{category}', {column}, NULL)"
-    total = f"round(avg({values}), {NOISE_DECIMALS})" if category == YIELD else f"max({values})"
-    return F.expr(f"{total} AS {name}")
+    total = denoised(f"avg({values})") if category == YIELD else F.expr(f"max({values})")
+    return total.alias(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import difference
 from macroloom.functions.windows import by_date, history_so_far, whole_history
-from macroloom.operators.outliers import THRESHOLD, clip_repeatedly, with_trailing_zscore, zscore
+from macroloom.operators.outliers import THRESHOLD, clip_repeatedly, trailing_outliers, zscore
 from macroloom.operators.vintages import present_values
 from macroloom.sources.inputs import Inputs
 
@@ -141,8 +141,8 @@ def trailing_anomalies(
     spark: SparkSession, data_dir: str, length: int = BASELINE_LENGTH, threshold: float = THRESHOLD
 ) -> DataFrame:
     """List the values that stood out from the values just before them when they appeared."""
-    scored = with_trailing_zscore(present_values(Inputs(spark, data_dir).raw), length)
-    return scored.where(F.round(F.abs("zscore"), 8) > threshold)
+    values = present_values(Inputs(spark, data_dir).raw)
+    return trailing_outliers(values, length, threshold=threshold)
 
 
 def distribution_drift(

@@ -47,7 +47,7 @@ def owed_figures(
     first_dates = raw.groupBy("series_id").agg(F.min("date").alias("first_date"))
     published = for_series(first_publications, raw.where(raw.realtime_start <= today), scheduled)
     return (
-        before_expanding(scheduled.join(first_dates, "series_id"), "series_id")
+        before_expanding(scheduled.join(first_dates, "series_id"))
         .join(due_releases(calendar, today), "release_id")
         .where("period_start >= first_date")
         .join(published.hint("merge"), ["series_id", "period_start"], "left")

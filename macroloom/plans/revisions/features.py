@@ -12,7 +12,7 @@ from macroloom.functions.calendar import month_number, month_number_of, month_st
 from macroloom.functions.numbers import growth, positive
 from macroloom.operators.point_in_time import each_number, headline_spans, with_headlines
 from macroloom.operators.registry import for_series, of_indicator, with_indicators
-from macroloom.operators.vintages import OBSERVATION_KEY, versions, vintages
+from macroloom.operators.vintages import last_valid_day, vintages
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.snapshots import SnapshotTable, store
@@ -42,10 +42,9 @@ def month_end_features(raw: DataFrame, registry: DataFrame, first: date, last: d
     ``cpi_yoy`` compares the headline price index with the figure then known for a year before it.
     """
     owners = _owners(registry, *MONTH_END_FEATURES)
-    history = _history(raw, owners)
     # A span without bounds covers all months, so every economy is sure to get its rows.
     spans = (
-        headline_spans(history)
+        headline_spans(for_series(vintages, raw, owners))
         .join(owners, "series_id")
         .unionByName(registry.select("economy_id").distinct(), allowMissingColumns=True)
     )
@@ -64,14 +63,14 @@ def month_end_features(raw: DataFrame, registry: DataFrame, first: date, last: d
         )
         .withColumn("as_of", F.last_day(month_start("month_number")))
     )
-    prices = history.join(_owners(registry, "cpi"), "series_id").alias("base")
+    prices = for_series(vintages, raw, _owners(registry, "cpi"), "economy_id")
     known_base = F.expr(
         """base.economy_id = headline.economy_id AND base.date = base_date
-           AND as_of BETWEEN valid_from AND coalesce(valid_to, as_of)"""
+           AND as_of BETWEEN realtime_start AND coalesce(valid_to, as_of)"""
     )
     return (
         headlines.alias("headline")
-        .join(prices, known_base, "left")
+        .join(prices.withColumn("valid_to", last_valid_day()).alias("base"), known_base, "left")
         .select(
             "headline.economy_id",
             "as_of",
@@ -94,7 +93,7 @@ def with_loan_features(
 ) -> DataFrame:
     """Add to each loan its economy's headline figures, and their dates, as of the day before."""
     owners = _owners(registry, *indicators)
-    spans = headline_spans(_history(raw, owners)).join(owners, "series_id")
+    spans = headline_spans(for_series(vintages, raw, owners)).join(owners, "series_id")
     known = with_headlines(loans, spans, F.date_sub("originated_on", 1), indicators)
     figures = []
     for name in indicators:
@@ -131,7 +130,3 @@ def loan_macro_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _owners(registry: DataFrame, *indicators: str) -> DataFrame:
     return with_indicators(registry, *indicators).select("series_id", "economy_id", "indicator")
-
-
-def _history(raw: DataFrame, series: DataFrame) -> DataFrame:
-    return versions(for_series(vintages, raw.dropna(subset=OBSERVATION_KEY), series))

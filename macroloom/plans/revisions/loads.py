@@ -96,27 +96,43 @@ def merge_observations(table: SnapshotTable, source: DataFrame) -> DataFrame:
     """Merge raw observations into a table of ``MERGED_VALUES`` and return the whole table.
 
     A source row wins unless its vintage is older than the stored one, and nothing is deleted.
-    Only the buckets that the source touches are rewritten.
+    Only the buckets that the source touches are rewritten. Both sides meet in one shuffle by
+    series, which also groups the result into those buckets.
     """
-    figure = F.struct("value", "realtime_start")
     action = F.expr(
-        """CASE WHEN old IS NULL THEN 'inserted'
-                WHEN new IS NULL THEN 'untouched'
-                WHEN struct(new.realtime_start) < struct(old.realtime_start) THEN 'outdated'
-                WHEN new.value <=> old.value THEN 'confirmed'
+        """CASE WHEN NOT is_stored THEN 'inserted'
+                WHEN NOT is_offered THEN 'untouched'
+                WHEN struct(new_start) < struct(old_start) THEN 'outdated'
+                WHEN new_value <=> old_value THEN 'confirmed'
                 ELSE 'revised' END"""
     )
+    sides = (
+        "bool_or(NOT is_new) AS is_stored",
+        "bool_or(is_new) AS is_offered",
+        "max(if(is_new, NULL, value)) AS old_value",
+        "max(if(is_new, value, NULL)) AS new_value",
+        "max(if(is_new, NULL, realtime_start)) AS old_start",
+        "max(if(is_new, realtime_start, NULL)) AS new_start",
+    )
+    columns, stays = (*OBSERVATION_KEY, "value", "realtime_start"), "('untouched', 'outdated')"
     version = table.version + 1
-    offered = latest_observations(source, "value").select(*OBSERVATION_KEY, figure.alias("new"))
-    with cached(offered):
+    with cached(latest_observations(source, "value")) as offered:
         touched = table.partitions_of(offered)
         merged = (
             table.read(touched)
-            .select(*OBSERVATION_KEY, figure.alias("old"))
-            .join(offered, list(OBSERVATION_KEY), "full")
+            .selectExpr(*columns, "false AS is_new")
+            .unionByName(offered.selectExpr(*columns, "true AS is_new"))
+            .repartition("series_id")
+            .groupBy(*OBSERVATION_KEY)
+            .agg(*map(F.expr, sides))
             .withColumn("action", action)
-            .withColumn("kept", F.expr("if(action IN ('untouched', 'outdated'), old, new)"))
-            .select(*OBSERVATION_KEY, "kept.*", "action", F.lit(version).alias("merged_in"))
+            .selectExpr(
+                *OBSERVATION_KEY,
+                f"if(action IN {stays}, old_value, new_value) AS value",
+                f"if(action IN {stays}, old_start, new_start) AS realtime_start",
+                "action",
+                f"{version} AS merged_in",
+            )
         )
         table.replace_partitions(merged, touched)
     this_time = F.when(F.col("merged_in") == version, F.col("action")).otherwise("untouched")
@@ -190,7 +206,7 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed responses into a table of current values, ignoring outdated vintages.
 
@@ -198,10 +214,11 @@ def merge_new_observations(
     """
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/merged_values"
-    table = SnapshotTable(spark, path, MERGED_VALUES, series_buckets(spark, buckets))
+    table = SnapshotTable(spark, path, MERGED_VALUES, series_buckets(spark), cluster_by=())
     if not table.exists():
         never_merged = {"action": F.lit(None), "merged_in": F.lit(None)}
-        table.overwrite(latest_observations(inputs.raw, "value").withColumns(never_merged))
+        archived = latest_observations(inputs.raw, "value").withColumns(never_merged)
+        table.overwrite(archived.repartition("series_id"))
     return merge_observations(table, landed_observations(inputs.responses, inputs.registry))
 
 

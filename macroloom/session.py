@@ -113,13 +113,12 @@ def spread_over_cores(frame: DataFrame) -> DataFrame:
     return frame if _estimated_bytes(frame) >= cores * SMALLEST_SPLIT else frame.repartition(cores)
 
 
-def before_expanding(frame: DataFrame, *keys: str) -> DataFrame:
+def before_expanding(frame: DataFrame) -> DataFrame:
     """Spread rows that are few now but are about to be multiplied.
 
     Left alone, Spark sizes partitions by their present bytes and merges them into few tasks.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

@@ -30,9 +30,9 @@ PARTITION = "_part"
 MAX_FOLDERS_PER_PARTITION = 32
 
 
-def series_buckets(spark: SparkSession, buckets: int | None = None) -> str:
-    """Partition by a hash of the series, by default just as a shuffle by series does."""
-    return f"pmod(hash(series_id), {buckets or spark.conf.get('spark.sql.shuffle.partitions')})"
+def series_buckets(spark: SparkSession) -> str:
+    """Partition by a hash of the series, into the same buckets as a shuffle by series does."""
+    return f"pmod(hash(series_id), {spark.conf.get('spark.sql.shuffle.partitions')})"
 
 
 def time_slices(column: str, seconds: int) -> str:
@@ -60,8 +60,8 @@ class SnapshotTable:
     ``partitioning`` is an SQL expression that gives each row a whole number out of a small
     range, such as a bucket or a year. It is fixed by the first write. With a ``schema``, a table
     that was never written reads as empty; without one it takes that of the rows written to it.
-    ``regroup`` shuffles new rows by partition to avoid small files; it can be turned off if they
-    come grouped already.
+    To avoid small files, new rows are shuffled by their partition, or by the columns
+    ``cluster_by`` that decide it. If they come grouped already, name none.
     """
 
     def __init__(
@@ -70,13 +70,13 @@ class SnapshotTable:
         path: str,
         schema: T.StructType | None = None,
         partitioning: str | None = None,
-        regroup: bool = True,
+        cluster_by: Sequence[str] = (PARTITION,),
     ):
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
         self._schema = schema
-        self._regroup = regroup
+        self._cluster_by = cluster_by
         self._manifest = Manifest(partitioning=partitioning)
         names = self._files.names(f"{self.path}/_manifests")
         versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
@@ -197,9 +197,9 @@ class SnapshotTable:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
         labelled = rows.withColumn(PARTITION, base.partition)
-        if self._regroup:
+        if self._cluster_by:
             # Rebalancing merges small partitions into one task and splits large ones over many.
-            labelled = labelled.hint("rebalance", PARTITION)
+            labelled = labelled.hint("rebalance", *self._cluster_by)
         labelled.write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
         prefix = f"{PARTITION}="
         return {
