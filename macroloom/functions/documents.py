@@ -1,4 +1,4 @@
-"""Strict reading of JSON documents."""
+"""Strict reading of JSON documents, and ways to keep Spark from repeating that work."""
 
 from __future__ import annotations
 
@@ -32,6 +32,16 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), only_document)[0]
 
 
+def let(body: str, **values: str) -> Column:
+    """Evaluate the SQL ``body`` with names for ``values``, each of which is computed only once.
+
+    A value may use the names before it. Unlike columns, they are never copied into a row.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return F.expr(body)
+
+
 def computed_once(column: Column) -> Column:
     """Select a costly expression so that later filters use its result instead of repeating it.
 

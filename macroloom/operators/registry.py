@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from macroloom.functions.numbers import as_column
 from macroloom.operators.vintages import present_values
 from macroloom.session import fits_in_broadcast
 
+# A hot series is joined in this many parts. Spark splits them further if they are still large.
+N_SALTS = 64
+
 
 def with_indicators(registry: DataFrame, *indicators: str) -> DataFrame:
     """The registry rows of the given indicators."""
@@ -44,6 +47,26 @@ def for_series(
     return condense(raw).join(series.select("series_id", *columns), "series_id")
 
 
+def join_by_series(
+    events: DataFrame, per_series: DataFrame, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that cannot be aggregated first, ``inner`` or ``left``, with one row per series.
+
+    If that side is too large to broadcast, the events are salted by the columns ``spread_by``,
+    and a series' row is copied once for each salt that it meets. ``events`` is then read twice.
+    """
+    if fits_in_broadcast(per_series):
+        return events.join(per_series, "series_id", how)
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), N_SALTS))
+    copies = salted.select("series_id", "_salt").distinct().join(per_series, "series_id")
+    return salted.join(copies, ["series_id", "_salt"], how).drop("_salt")
+
+
+def owners(registry: DataFrame, *indicators: str) -> DataFrame:
+    """The ``series_id``, ``economy_id`` and ``indicator`` of all series of some indicators."""
+    return with_indicators(registry, *indicators).select("series_id", "economy_id", "indicator")
+
+
 def indicator_values(raw: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
     """The non-null current values of some indicators, with economy, indicator and frequency."""
     series = with_indicators(registry, *indicators)

@@ -52,7 +52,7 @@ def with_previous(
         .select(*keys, "_block", _last_before(earlier_blocks).alias("_inherited"))
     )
     within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return blocked.join(inherited, [*keys, "_block"]).select(
+    return blocked.join(inherited, [*keys, "_block"], "left").select(
         *rows.columns, F.coalesce(_last_before(within_block), F.col("_inherited")).alias(name)
     )
 

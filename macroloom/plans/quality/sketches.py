@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_day
 from macroloom.functions.numbers import finite
+from macroloom.operators.registry import join_by_series
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.snapshots import store
@@ -26,9 +27,9 @@ def loaded_quantiles(raw: DataFrame, registry: DataFrame) -> DataFrame:
     The count and the extremes are exact; the ``QUANTILES`` are approximate.
     """
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    values = raw.where(finite("value").isNotNull())
     return (
-        raw.where(finite("value").isNotNull())
-        .join(registry.select("series_id", "indicator"), "series_id")
+        join_by_series(values, registry.select("series_id", "indicator"), ["fetched_at", "value"])
         .groupBy("indicator", F.year(utc_day("fetched_at")).alias("fetch_year"))
         .agg(
             F.count("*").alias("n_values"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import month_number, month_number_of, month_start
 from macroloom.functions.numbers import growth, positive
 from macroloom.operators.point_in_time import each_number, headline_spans, with_headlines
-from macroloom.operators.registry import for_series, of_indicator, with_indicators
+from macroloom.operators.registry import for_series, of_indicator, owners
 from macroloom.operators.vintages import last_valid_day, vintages
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
@@ -41,11 +41,11 @@ def month_end_features(raw: DataFrame, registry: DataFrame, first: date, last: d
     Every registered economy gets every month, with nulls where nothing was known yet.
     ``cpi_yoy`` compares the headline price index with the figure then known for a year before it.
     """
-    owners = _owners(registry, *MONTH_END_FEATURES)
+    series = owners(registry, *MONTH_END_FEATURES)
     # A span without bounds covers all months, so every economy is sure to get its rows.
     spans = (
-        headline_spans(for_series(vintages, raw, owners))
-        .join(owners, "series_id")
+        headline_spans(for_series(vintages, raw, series))
+        .join(series, "series_id")
         .unionByName(registry.select("economy_id").distinct(), allowMissingColumns=True)
     )
     covered = each_number(
@@ -63,7 +63,7 @@ def month_end_features(raw: DataFrame, registry: DataFrame, first: date, last: d
         )
         .withColumn("as_of", F.last_day(month_start("month_number")))
     )
-    prices = for_series(vintages, raw, _owners(registry, "cpi"), "economy_id")
+    prices = for_series(vintages, raw, owners(registry, "cpi"), "economy_id")
     known_base = F.expr(
         """base.economy_id = headline.economy_id AND base.date = base_date
            AND as_of BETWEEN realtime_start AND coalesce(valid_to, as_of)"""
@@ -92,8 +92,8 @@ def with_loan_features(
     indicators: Sequence[str] = tuple(LOAN_FEATURES),
 ) -> DataFrame:
     """Add to each loan its economy's headline figures, and their dates, as of the day before."""
-    owners = _owners(registry, *indicators)
-    spans = headline_spans(for_series(vintages, raw, owners)).join(owners, "series_id")
+    series = owners(registry, *indicators)
+    spans = headline_spans(for_series(vintages, raw, series)).join(series, "series_id")
     known = with_headlines(loans, spans, F.date_sub("originated_on", 1), indicators)
     figures = []
     for name in indicators:
@@ -126,7 +126,3 @@ def loan_macro_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     loans = inputs.loans.select("loan_id", "economy_id", "originated_on")
     return with_loan_features(loans, inputs.raw, inputs.registry)
-
-
-def _owners(registry: DataFrame, *indicators: str) -> DataFrame:
-    return with_indicators(registry, *indicators).select("series_id", "economy_id", "indicator")

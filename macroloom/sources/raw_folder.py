@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,25 @@ def read_raw_folder(spark: SparkSession, path: str, skip: Collection[str] = ())
         return rows
     wanted = sorted(set(rows.inputFiles()) - set(skip))
     if not wanted:
-        return empty_frame(spark, RAW_OBSERVATIONS)
+        raise FileNotFoundError(f"No readable file is left in {path}")
     return spark.read.schema(RAW_OBSERVATIONS).parquet(*wanted)
 
 
 def unreadable_files(spark: SparkSession, path: str) -> list[str]:
-    """List the files of a raw folder from which no row can be read. This takes a full scan."""
+    """List the files of a raw folder that give no rows, or fewer than they claim to hold.
+
+    This takes a full scan, so it is meant for finding the culprit after a failure.
+    """
     rows = _scan(spark, path, {"ignoreCorruptFiles": "true"})
     files = rows.inputFiles()
     if not files:
         return []
-    every_column = F.count_if(F.hash(*RAW_OBSERVATIONS.names) != 0).alias("n_rows")
-    read = rows.groupBy(F.input_file_name().alias("file")).agg(every_column)
-    return sorted(set(files) - {row.file for row in read.collect()})
+    per_file = rows.groupBy(F.col("_metadata.file_path").alias("file"))
+    # A bare count is answered from the footers; this one must decode every column.
+    decoded = F.count_if(F.hash(*RAW_OBSERVATIONS.names) % 2 < 2).alias("count")
+    whole = per_file.count().intersect(per_file.agg(decoded))
+    sound = {urlparse(row.file).path for row in whole.collect()}
+    return sorted(name for name in files if urlparse(name).path not in sound)
 
 
 def _scan(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:

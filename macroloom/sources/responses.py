@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macroloom.functions.calendar import parse_instant
-from macroloom.functions.documents import computed_once, parse_object
+from macroloom.functions.documents import computed_once, let, parse_object
+from macroloom.operators.registry import join_by_series
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 
@@ -74,10 +75,10 @@ def has_bad_day(text: str, typed: str) -> str:
         OR {typed}.realtime_end IS NULL AND {text}.realtime_end != '{OPEN_END}') IS TRUE"""
 
 
-def missing_fields(is_absent: Callable[[str], str]) -> Column:
-    """List, in ascending order, the observation fields for which the SQL ``is_absent`` holds."""
+def missing_fields(is_absent: Callable[[str], str]) -> str:
+    """SQL that lists, in ascending order, the observation fields for which ``is_absent`` holds."""
     absent = (f"if({is_absent(name)}, '{name}', NULL)" for name in OBSERVATION_TEXT.names)
-    return F.expr(f"array_compact(array({', '.join(absent)}))")
+    return f"array_compact(array({', '.join(absent)}))"
 
 
 def with_verdict(deliveries: DataFrame) -> DataFrame:
@@ -99,15 +100,19 @@ def with_verdict(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_registration(judged: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``category`` and ``frequency``, and overrule the verdict on ``unregistered`` series."""
-    known = registry.selectExpr("series_id", "category", "frequency", "true AS registered")
+def registrations(registry: DataFrame) -> DataFrame:
+    """What a delivery takes from the registry, by a left join."""
+    return registry.selectExpr("series_id", "category", "frequency", "true AS registered")
+
+
+def reject_unregistered(judged: DataFrame) -> DataFrame:
+    """Overrule the verdict on deliveries that found none of the ``registrations``."""
     verdict = {
         "reason": F.expr("if(registered, reason, 'unregistered')"),
         "missing_fields": F.expr("if(registered, missing_fields, NULL)"),
         "n_bad": F.expr("if(registered, n_bad, NULL)"),
     }
-    return judged.join(known, "series_id", "left").withColumns(verdict).drop("registered")
+    return judged.withColumns(verdict).drop("registered")
 
 
 def parse_responses(responses: DataFrame, start: date = DEFAULT_START) -> DataFrame:
@@ -117,26 +122,27 @@ def parse_responses(responses: DataFrame, start: date = DEFAULT_START) -> DataFr
     them; for a rejected response both are null. Observations before ``start`` are validated too.
     """
     document = parse_object(F.expr(f"if(http_status = {HTTP_OK}, body, NULL)"), BODY)
-    typed = F.expr(f"transform(texts, text -> {typed_observation('text')})")
-    fault = f"""CASE WHEN NOT http_status <=> {HTTP_OK} THEN 'http_error'
-        WHEN document IS NULL OR exists(texts, text -> text IS NULL) THEN 'malformed' END"""
-    findings = {
-        "fault": F.expr(fault),
-        "missing_fields": missing_fields(
-            lambda name: f"size(texts) > 0 AND forall(texts, text -> text.{name} IS NULL)"
-        ),
-        "n_bad_days": F.expr(f"size(filter(typed, (one, i) -> {has_bad_day('texts[i]', 'one')}))"),
-        "n_null_dates": F.expr("size(filter(texts, text -> text.date IS NULL))"),
-        "kept": F.expr(f"filter(typed, one -> one.date >= DATE '{start}')"),
-    }
-    parsed = (
-        responses.withColumn("document", computed_once(document))
-        .withColumn("texts", F.expr("coalesce(document.observations, array())"))
-        .withColumn("typed", computed_once(typed))
-        .withColumns(findings)
+    absent = missing_fields(
+        lambda name: f"size(texts) > 0 AND forall(texts, text -> text.{name} IS NULL)"
+    )
+    findings = let(
+        f"""struct(
+            CASE WHEN NOT http_status <=> {HTTP_OK} THEN 'http_error'
+                 WHEN parsed IS NULL OR exists(texts, text -> text IS NULL) THEN 'malformed'
+            END AS fault,
+            {absent} AS missing_fields,
+            size(filter(typed, (one, i) -> {has_bad_day("texts[i]", "one")})) AS n_bad_days,
+            size(filter(texts, text -> text.date IS NULL)) AS n_null_dates,
+            filter(typed, one -> one.date >= DATE '{start}') AS kept)""",
+        parsed="document",
+        texts="coalesce(parsed.observations, array())",
+        typed=f"transform(texts, text -> {typed_observation('text')})",
+    )
+    examined = responses.withColumn("document", document).select(
+        *responses.columns, F.inline(F.array(findings))
     )
-    return with_verdict(parsed).selectExpr(
-        "* EXCEPT (document, texts, typed, kept)",
+    return with_verdict(examined).selectExpr(
+        "* EXCEPT (kept)",
         "if(reason IS NULL, kept, NULL) AS observations",
         "if(reason IS NULL, bigint(size(kept)), NULL) AS n_rows",
     )
@@ -145,13 +151,14 @@ def parse_responses(responses: DataFrame, start: date = DEFAULT_START) -> DataFr
 def check_responses(
     responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
 ) -> DataFrame:
-    """Run ``parse_responses`` and ``with_registration``. Only the rejected keep their ``body``."""
+    """Parse responses and hold them against the registry. Only the rejected keep their body."""
     content = {
         "body": F.expr("if(reason IS NULL, NULL, body)"),
         "observations": F.expr("if(reason IS NULL, observations, NULL)"),
         "n_rows": F.expr("if(reason IS NULL, n_rows, NULL)"),
     }
-    return with_registration(parse_responses(responses, start), registry).withColumns(content)
+    labelled = join_by_series(responses, registrations(registry), ["response_id"], "left")
+    return reject_unregistered(parse_responses(labelled, start)).withColumns(content)
 
 
 def newest_with_rows(checked: DataFrame, *columns: str) -> DataFrame:

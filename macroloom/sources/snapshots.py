@@ -26,6 +26,10 @@ from macroloom.sources.files import Files
 
 PARTITION = "_part"
 
+# The new rows of a partition are shared among this many writers, and among more if they are many.
+WRITER = "_writer"
+MIN_WRITERS = 4
+
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -70,7 +74,7 @@ class SnapshotTable:
         path: str,
         schema: T.StructType | None = None,
         partitioning: str | None = None,
-        cluster_by: Sequence[str] = (PARTITION,),
+        cluster_by: Sequence[str] = (PARTITION, WRITER),
     ):
         self.spark = spark
         self._files = Files(spark, path)
@@ -196,11 +200,12 @@ class SnapshotTable:
         if base.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
-        labelled = rows.withColumn(PARTITION, base.partition)
+        writer = F.spark_partition_id() % MIN_WRITERS
+        labelled = rows.withColumns({PARTITION: base.partition, WRITER: writer})
         if self._cluster_by:
             # Rebalancing merges small partitions into one task and splits large ones over many.
             labelled = labelled.hint("rebalance", *self._cluster_by)
-        labelled.write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
+        labelled.drop(WRITER).write.partitionBy(PARTITION).parquet(f"{self.path}/{name}")
         prefix = f"{PARTITION}="
         return {
             part.removeprefix(prefix): f"{name}/{part}"

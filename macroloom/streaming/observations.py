@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import denoised
-from macroloom.operators.registry import for_series, of_indicator, with_indicators
+from macroloom.operators.registry import for_series, of_indicator, owners
 from macroloom.operators.vintages import latest_observations
 from macroloom.plans.ingestion.provider import IngestStore
 from macroloom.schemas import DATE, DOUBLE, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
@@ -119,8 +119,8 @@ def stream_monthly_yields(
         return latest_observations(rows, "value")
 
     def apply(batch: DataFrame, _: int) -> None:
-        owners = with_indicators(run.inputs.registry, *YIELD_INDICATORS)
-        yields = for_series(latest_values, batch, owners, "economy_id", "indicator")
+        series = owners(run.inputs.registry, *YIELD_INDICATORS)
+        yields = for_series(latest_values, batch, series, "economy_id", "indicator")
         years = upsert_latest(latest, yields)
         months.replace_partitions(monthly_yields(latest.read(years)), years)
 

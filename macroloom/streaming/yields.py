@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import MINUTE, block_start, seconds_between, time_block
 from macroloom.functions.numbers import denoised
-from macroloom.operators.registry import of_indicator, with_indicators
+from macroloom.operators.registry import join_by_series, of_indicator, owners
 from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
@@ -46,6 +46,11 @@ ALERTS = struct_of(
 )
 
 
+def quotes_of(quotes: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
+    """Keep the quotes of some indicators, with their ``economy_id`` and ``indicator``."""
+    return join_by_series(quotes, owners(registry, *indicators), ["event_id"])
+
+
 def build_bars(quotes: DataFrame) -> DataFrame:
     """Summarise each series' quotes per quarter of an hour."""
     order = F.struct(*QUOTE_ORDER)
@@ -164,8 +169,8 @@ def stream_live_spread(
     spreads = run.sliced_table("spreads", SPREADS, "event_time")
 
     def apply(batch: DataFrame) -> None:
-        owners = with_indicators(run.inputs.registry, "treasury_10y", "treasury_2y")
-        affected = widened(quotes.append_new(batch.join(owners, "series_id"), ["event_id"]), 1)
+        yields = quotes_of(batch, run.inputs.registry, "treasury_10y", "treasury_2y")
+        affected = widened(quotes.append_new(yields, ["event_id"]), 1)
         paired = pair_yields(quotes.read(widened(affected, -1)))
         spreads.replace_partitions(paired.where(spreads.partition.isin(affected)), affected)
 
@@ -190,8 +195,8 @@ def stream_inversion_alerts(
     columns = ["economy_id", *QUOTE_ORDER, "value"]
 
     def apply(batch: DataFrame) -> None:
-        owners = with_indicators(run.inputs.registry, "yield_spread_10y2y")
-        touched = quotes.append_new(batch.join(owners, "series_id"), ["event_id"])
+        quoted = quotes_of(batch, run.inputs.registry, "yield_spread_10y2y")
+        touched = quotes.append_new(quoted, ["event_id"])
         if not touched:
             return
         replayed = [number for number in quotes.partitions() if number >= touched[0]]

@@ -154,11 +154,13 @@ def test_bad_files_and_rows_are_reported_and_stop_nothing(spark, tmp_path, caplo
     write_table(tmp_path, "raw_observations", CASES["no march"])
     write_table(tmp_path, "raw_observations", series([1], [None], series_id="UNDATED"))
     raw_dir = tmp_path / "raw_observations.parquet"
-    # Both files are corrupted on purpose.
+    # These files are corrupted on purpose; the last one keeps a sound footer.
+    content = next(raw_dir.iterdir()).read_bytes()
     (raw_dir / "_ignored.parquet").write_text("no Parquet")
     (raw_dir / "broken.parquet").write_text("no Parquet")
+    (raw_dir / "bad pages.parquet").write_bytes(content[:4] + bytes(60) + content[64:])
     assert clean_raw_folder(spark, str(raw_dir), str(tmp_path / "out")).count() == 5
-    assert "Left out 1 unreadable files" in caplog.text
+    assert "Left out 2 unreadable files" in caplog.text
     assert "broken.parquet" in caplog.text
     report = SnapshotTable(spark, str(tmp_path / "out/cleaning_report")).read()
     assert columns_of(report, "series_id") == {
@@ -170,6 +172,15 @@ def test_bad_files_and_rows_are_reported_and_stop_nothing(spark, tmp_path, caplo
     }
 
 
+def test_a_folder_of_only_broken_files_replaces_nothing(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    # The file is corrupted on purpose.
+    (tmp_path / "raw/broken.parquet").write_text("no Parquet")
+    with pytest.raises(FileNotFoundError, match="No readable file"):
+        clean_raw_folder(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert not SnapshotTable(spark, str(tmp_path / "out/cleaned")).exists()
+
+
 def test_a_new_load_recleans_only_its_series(spark, tmp_path):
     def update():
         return incremental_clean(spark, str(tmp_path), str(tmp_path / "out"))

@@ -13,7 +13,9 @@ from macroloom.functions.calendar import calendar_date, calendar_position, on_ca
 from macroloom.operators.clustering import with_clusters
 from macroloom.operators.comovement import correlated_clusters
 from macroloom.operators.components import component_roots
+from macroloom.operators.learning import linear_prediction, logistic_probability
 from macroloom.operators.neighbors import SearchSettings, nearest_neighbors
+from macroloom.operators.outliers import trailing_outliers
 from macroloom.operators.periods import tag_recessions
 from macroloom.operators.regimes import contraction_probabilities
 from macroloom.operators.regression import least_squares
@@ -112,6 +114,28 @@ def test_a_regression_without_a_unique_fit_is_left_out(spark):
     assert [fit["intercept"], fit["a_coef"], fit["b_coef"]] == pytest.approx([1, 2, -3])
 
 
+@pytest.mark.parametrize("rows", [[(1, 2, 3)], [(1, 2, 0), (2, 2, 0)], [(1, 2, 1), (2, 4, 5)]])
+def test_a_pooled_model_copes_with_too_little_to_learn_from(spark, rows):
+    table = frame(spark, "a double, b double, y double", rows)
+    fitted = columns_of(table.withColumn("fit", linear_prediction(table, "y", ["a", "b"])))
+    assert fitted["fit"] == pytest.approx(fitted["y"], abs=1e-4)
+
+
+def test_probabilities_need_both_labels_and_are_never_certain(spark):
+    table = frame(spark, "a double, y int", [(-9, 0), (-1, 0), (1, 1), (9, 1)])
+    assert logistic_probability(table.where("y = 1"), "y", ["a"]) is None
+    scored = table.withColumn("probability", logistic_probability(table, "y", ["a"]))
+    assert all(0 < value < 1 for value in columns_of(scored)["probability"])
+
+
+def test_a_huge_value_is_forgotten_once_it_has_left_the_baseline(spark):
+    values = [1e18, *[0.1, 0.3] * 6, 5.0, *[0.7] * 12, 9.0]
+    table = frame(spark, RAW_OBSERVATIONS, series(values) + series([1], series_id="SHORT"))
+    (found,) = rows_of(trailing_outliers(table, 12))
+    assert (found["value"], found["n_baseline"]) == (5.0, 12)
+    assert found["baseline_stddev"] == pytest.approx(np.std([0.1, 0.3] * 6, ddof=1), abs=1e-15)
+
+
 def test_a_straight_line_with_holes_is_its_own_trend(spark):
     rows = [("LINE", n, 1e8 + 1e5 * n) for n in range(300) if n % 7 != 3]
     monthly = frame(spark, "series_id string, month_number int, value double", rows)

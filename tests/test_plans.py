@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from macroloom.operators.monthly import indicator_panel
+from macroloom.operators.registry import join_by_series
 from macroloom.operators.vintages import present_values
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.dashboard import mart_from_archive
@@ -14,7 +16,7 @@ from macroloom.plans.reports.regions import economy_rankings
 from macroloom.plans.revisions.history import snapshot_as_of
 from macroloom.sources.inputs import Inputs
 from tests.comparison import assert_same_rows
-from tests.helpers import plan_of
+from tests.helpers import columns_of, plan_of
 
 
 @pytest.fixture
@@ -22,6 +24,16 @@ def inputs(spark, folders):
     return Inputs(spark, folders["small"])
 
 
+@pytest.fixture
+def at_scale(spark):
+    """A session that treats every table as large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    return session
+
+
 def below_first_shuffle(plan):
     """The operators between the scan of the archive and the first shuffle above it."""
     return plan.split("FileScan parquet [series_id")[0].rpartition("Exchange hashpartitioning")[2]
@@ -58,12 +70,20 @@ def test_a_ranking_is_cut_before_the_shuffle(spark, inputs):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(economy_rankings(spark, inputs.folder)))
 
 
-def test_a_registry_is_joined_to_raw_rows_only_if_it_can_be_broadcast(spark, inputs):
-    strict = Inputs(spark.newSession(), inputs.folder)
-    strict.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_registry_is_joined_to_raw_rows_only_if_it_can_be_broadcast(at_scale, inputs):
+    strict = Inputs(at_scale, inputs.folder)
     small, large = (indicator_panel(one.raw, one.registry, "cpi") for one in (inputs, strict))
     assert "LeftSemi" in below_first_shuffle(plan_of(small))
     assert "Join" not in below_first_shuffle(plan_of(large))
     assert "partial_max" in below_first_shuffle(plan_of(large))
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(small, large)
+
+
+def test_the_events_of_a_hot_series_are_joined_in_many_tasks(at_scale):
+    events = at_scale.range(1000).selectExpr("id", "greatest(id, 990) AS series_id")
+    per_series = at_scale.range(995).selectExpr("id AS series_id", "true AS is_known")
+    joined = join_by_series(events, per_series, ["id"], "left")
+    tasks = columns_of(joined.withColumn("task", F.spark_partition_id()))
+    assert (len(tasks["id"]), tasks["is_known"].count(True)) == (1000, 995)
+    assert max(map(tasks["task"].count, range(8))) < 300
