@@ -19,7 +19,7 @@ from macroloom.session import build_session
 
 def summary(job: Job) -> str:
     """The first line of a job's documentation."""
-    return inspect.getdoc(job).partition("\n")[0].replace("``", "")
+    return _documentation(job).partition("\n")[0]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
     for name, job in JOBS.items():
         command = commands.add_parser(
-            name, description=inspect.getdoc(job), formatter_class=as_written
+            name, description=_documentation(job), formatter_class=as_written
         )
         _add_options(command, job)
         common = command.add_argument_group("common options")
@@ -69,26 +69,38 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.annotation is not SparkSession]
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Add an option per parameter. A dataclass of settings adds one for each of its fields."""
-    for parameter in _parameters(function):
-        kind, settings = parameter.annotation, {}
-        if is_dataclass(kind):
-            _add_options(command, kind)
-            continue
-        if isinstance(kind, UnionType):
-            (kind,) = set(get_args(kind)) - {NoneType}
-        if get_origin(kind) is Sequence:
-            (kind,), settings["nargs"] = get_args(kind), "+"
-        if kind is bool:
-            settings["action"] = argparse.BooleanOptionalAction
+    for parameter in _parameters(job):
+        if is_dataclass(parameter.annotation):
+            group = command.add_argument_group("settings", _documentation(parameter.annotation))
+            for field in _parameters(parameter.annotation):
+                group.add_argument(_flag(field), **_option(field))
         else:
-            settings["type"] = date.fromisoformat if kind is date else kind
-        if parameter.default is parameter.empty:
-            settings["required"] = True
-        else:
-            settings |= {"default": parameter.default, "help": _describe(parameter.default)}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+            command.add_argument(_flag(parameter), **_option(parameter))
+
+
+def _flag(parameter: inspect.Parameter) -> str:
+    return f"--{parameter.name.replace('_', '-')}"
+
+
+def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    kind, option = parameter.annotation, {}
+    if isinstance(kind, UnionType):
+        (kind,) = set(get_args(kind)) - {NoneType}
+    if get_origin(kind) is Sequence:
+        (kind,), option["nargs"] = get_args(kind), "+"
+    if kind is bool:
+        option["action"] = argparse.BooleanOptionalAction
+    else:
+        option["type"] = date.fromisoformat if kind is date else kind
+    if parameter.default is parameter.empty:
+        return option | {"required": True}
+    return option | {"default": parameter.default, "help": _describe(parameter.default)}
+
+
+def _documentation(described: Callable) -> str:
+    return inspect.getdoc(described).replace("``", "")
 
 
 def _describe(default: object) -> str:

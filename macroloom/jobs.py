@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from macroloom.plans.cycles import dating, peers, signals
-from macroloom.plans.ingestion import catalogue, fetching, hashes, provider
+from macroloom.plans.ingestion import archive, catalogue, fetching, hashes, provider
 from macroloom.plans.layers import audiences, cleaning, dashboard, indicators, refresh, staging
 from macroloom.plans.models import per_series, pooled
 from macroloom.plans.quality import anomalies, checks, mart, sketches, timeliness
@@ -28,6 +28,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         provider.ingest_revision_log,
         provider.ingest_quarantine,
         provider.ingest_run_summary,
+        archive.archive_responses,
         catalogue.series_metadata,
         hashes.revision_state_upsert,
         hashes.rebuild_hash_store,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.operators.components import component_roots
+from macroloom.operators.joins import skew_safe_join
 from macroloom.schemas import LONG, struct_of
 from macroloom.session import checkpointed
 
@@ -36,7 +37,7 @@ def correlated_clusters(
     members = checkpointed(members)
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     tiles = checkpointed(
-        members.join(blocks, "group")
+        skew_safe_join(members, blocks, "group", ["id"])
         .withColumn("block", F.expr("pmod(xxhash64(id), n_blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
         .withColumn("tile", F.sort_array(F.array("block", "other")))

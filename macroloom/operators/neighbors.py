@@ -93,8 +93,10 @@ def _search(
         F.ceil(F.count_if(is_query) / settings.block_size).alias("query_blocks"),
         F.ceil(F.count_if(~is_query) / settings.block_size).alias("candidate_blocks"),
     )
+    # There is a row per cell, so at most MAX_CELLS.
+    visited = F.broadcast(blocks.where("query_blocks > 0 AND candidate_blocks > 0"))
     tiled = (
-        rows.join(blocks.where("query_blocks > 0 AND candidate_blocks > 0"), "cell")
+        rows.join(visited, "cell")
         .selectExpr(
             *rows.columns,
             "pmod(xxhash64(id), if(is_query, query_blocks, candidate_blocks)) AS own",

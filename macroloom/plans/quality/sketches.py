@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_day
 from macroloom.functions.numbers import finite
-from macroloom.operators.registry import join_by_series
+from macroloom.operators.joins import skew_safe_join
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.snapshots import store
@@ -28,8 +28,9 @@ def loaded_quantiles(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     values = raw.where(finite("value").isNotNull())
+    indicators = registry.select("series_id", "indicator")
     return (
-        join_by_series(values, registry.select("series_id", "indicator"), ["fetched_at", "value"])
+        skew_safe_join(values, indicators, "series_id", ["fetched_at", "value"])
         .groupBy("indicator", F.year(utc_day("fetched_at")).alias("fetch_year"))
         .agg(
             F.count("*").alias("n_values"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from macroloom.functions.calendar import parse_instant
 from macroloom.functions.documents import computed_once, let, parse_object
-from macroloom.operators.registry import join_by_series
+from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 
@@ -157,7 +157,8 @@ def check_responses(
         "observations": F.expr("if(reason IS NULL, observations, NULL)"),
         "n_rows": F.expr("if(reason IS NULL, n_rows, NULL)"),
     }
-    labelled = join_by_series(responses, registrations(registry), ["response_id"], "left")
+    known = registrations(registry)
+    labelled = skew_safe_join(responses, known, "series_id", ["response_id"], "left")
     return reject_unregistered(parse_responses(labelled, start)).withColumns(content)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macroloom.operators.joins import without_keys_of
 from macroloom.schemas import conform, empty_frame
 from macroloom.sources.files import Files
 
@@ -174,8 +175,7 @@ class SnapshotTable:
             self.overwrite(rows)
             return self.partitions()
         touched = self.partitions_of(rows)
-        known = self.read(touched).select(F.struct(*keys).alias("_key"))
-        rows = rows.join(known, F.struct(*keys) == F.col("_key"), "left_anti")
+        rows = without_keys_of(rows, self.read(touched), keys)
         stored = self.manifest.folders
         crowded = [int(key) for key in stored if len(stored[key]) >= MAX_FOLDERS_PER_PARTITION]
         if crowded:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import MINUTE, block_start, seconds_between, time_block
+from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD
-from macroloom.operators.registry import join_by_series
 from macroloom.operators.runs import number_runs
 from macroloom.operators.vintages import present_values
 from macroloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
@@ -68,7 +68,7 @@ def score_quotes(quotes: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add ``zscore`` and the ``reason`` to hold a quote back, which is null if there is none."""
     zscore = F.try_divide(F.abs(F.col("value") - F.col("mean")), "deviation")
     reason = F.when(zscore.isNull(), "no_baseline").when(zscore > THRESHOLD, "outlier")
-    return join_by_series(quotes, baselines, ["event_id"], "left").select(
+    return skew_safe_join(quotes, baselines, "series_id", ["event_id"], "left").select(
         *quotes.columns, zscore.alias("zscore"), reason.alias("reason")
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import MINUTE, block_start, seconds_between, time_block
 from macroloom.functions.numbers import denoised
-from macroloom.operators.registry import join_by_series, of_indicator, owners
+from macroloom.operators.joins import skew_safe_join
+from macroloom.operators.registry import of_indicator, owners
 from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
@@ -48,7 +49,7 @@ ALERTS = struct_of(
 
 def quotes_of(quotes: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
     """Keep the quotes of some indicators, with their ``economy_id`` and ``indicator``."""
-    return join_by_series(quotes, owners(registry, *indicators), ["event_id"])
+    return skew_safe_join(quotes, owners(registry, *indicators), "series_id", ["event_id"])
 
 
 def build_bars(quotes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 
 import pytest
 
+from macroloom.plans.ingestion.archive import archive_responses
 from macroloom.plans.ingestion.hashes import hash_store, rebuild_hash_store
 from macroloom.plans.ingestion.provider import IngestStore, ingest_json_folder
 from macroloom.plans.layers.refresh import Refresh, refresh_layer
@@ -85,6 +86,17 @@ def test_an_older_response_never_replaces_a_newer_one(spark, tmp_path):
     assert columns_of(store.raw.read(), "series_id")["value"] == [2, 1, 1]
 
 
+def test_the_archive_keeps_every_load_once(spark, tmp_path):
+    undated = body(entry(value="7", realtime_start=None), entry(value="8"), entry(value="9"))
+    write_table(tmp_path, "series_registry", REGISTRY)
+    write_table(tmp_path, "api_responses", [response(0, undated, series_id="C"), *FIRST_RUN])
+    archive_responses(spark, str(tmp_path))
+    write_table(tmp_path, "api_responses", SECOND_RUN)
+    archive = columns_of(archive_responses(spark, str(tmp_path)), "fetched_at", "value")
+    assert archive["series_id"] == list("CCABCA")
+    assert archive["value"] == [7, 9, 1, 1, 1, 2]
+
+
 def test_a_rebuilt_hash_store_recognises_unchanged_content(spark, tmp_path, caplog):
     archive = series([3.7], series_id="A") + series([3.8], series_id="B")
     write_table(tmp_path, "raw_observations", archive)

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.monthly import indicator_panel
-from macroloom.operators.registry import join_by_series
 from macroloom.operators.vintages import present_values
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.dashboard import mart_from_archive
@@ -83,7 +83,7 @@ def test_a_registry_is_joined_to_raw_rows_only_if_it_can_be_broadcast(at_scale,
 def test_the_events_of_a_hot_series_are_joined_in_many_tasks(at_scale):
     events = at_scale.range(1000).selectExpr("id", "greatest(id, 990) AS series_id")
     per_series = at_scale.range(995).selectExpr("id AS series_id", "true AS is_known")
-    joined = join_by_series(events, per_series, ["id"], "left")
+    joined = skew_safe_join(events, per_series, "series_id", ["id"], "left")
     tasks = columns_of(joined.withColumn("task", F.spark_partition_id()))
     assert (len(tasks["id"]), tasks["is_known"].count(True)) == (1000, 995)
     assert max(map(tasks["task"].count, range(8))) < 300
