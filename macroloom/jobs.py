@@ -29,6 +29,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         provider.ingest_quarantine,
         provider.ingest_run_summary,
         archive.archive_responses,
+        archive.condense_archive,
         catalogue.series_metadata,
         hashes.revision_state_upsert,
         hashes.rebuild_hash_store,

@@ -153,26 +153,26 @@ def labor_regimes(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def recession_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each dated recession the share of jobs lost and when they had come back."""
     inputs = Inputs(spark, data_dir)
-    return measure_job_losses(inputs.raw, inputs.registry, inputs.recessions)
+    return measure_job_losses(inputs.current, inputs.registry, inputs.recessions)
 
 
 def cycle_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the peaks and troughs of payrolls, real output and house prices."""
     inputs = Inputs(spark, data_dir)
     cyclical = with_indicators(inputs.registry, *CYCLICAL_INDICATORS)
-    return turning_points(monthly_values(inputs.raw, cyclical))
+    return turning_points(monthly_values(inputs.current, cyclical))
 
 
 def common_cycle_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distil each economy's three labor indicators into one monthly index of its cycle."""
     inputs = Inputs(spark, data_dir)
-    return labor_factor(inputs.raw, inputs.registry)
+    return labor_factor(inputs.current, inputs.registry)
 
 
 def regime_switching_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each economy's monthly probability of contraction, learned without dated recessions."""
     inputs = Inputs(spark, data_dir)
-    return labor_regimes(inputs.raw, inputs.registry)
+    return labor_regimes(inputs.current, inputs.registry)
 
 
 def _with_leading_component(matrices: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def comovement_groups(
 ) -> DataFrame:
     """Divide each district into groups of economies whose unemployment rises and falls together."""
     inputs = Inputs(spark, data_dir)
-    movements = unemployment_movements(inputs.raw, inputs.registry)
+    movements = unemployment_movements(inputs.current, inputs.registry)
     return group_within_districts(movements, inputs.economies, min_correlation)
 
 
@@ -116,12 +116,13 @@ def similar_economies(
 ) -> DataFrame:
     """Name each economy's closest matches anywhere, by ten years of moves in unemployment."""
     inputs = Inputs(spark, data_dir)
-    profiles = movement_profiles(unemployment_movements(inputs.raw, inputs.registry), first_year)
+    movements = unemployment_movements(inputs.current, inputs.registry)
+    profiles = movement_profiles(movements, first_year)
     return nearest_neighbors(profiles, n_neighbors).withColumnRenamed("id", "economy_id")
 
 
 def economy_clusters(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Form peer groups of economies with similar unemployment, inflation and job growth."""
     inputs = Inputs(spark, data_dir)
-    traits = checkpointed(long_run_traits(inputs.raw, inputs.registry))
+    traits = checkpointed(long_run_traits(inputs.current, inputs.registry))
     return with_clusters(traits, traits.drop("economy_id").columns, n_clusters)

@@ -100,7 +100,7 @@ def correlate_leads(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def inversion_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each inversion of the yield curve whether a recession followed, and how soon."""
     inputs = Inputs(spark, data_dir)
-    return score_inversions(inputs.raw, inputs.registry, inputs.recessions)
+    return score_inversions(inputs.current, inputs.registry, inputs.recessions)
 
 
 def unemployment_rise_alerts(
@@ -108,11 +108,11 @@ def unemployment_rise_alerts(
 ) -> DataFrame:
     """Flag the months in which unemployment has risen as it does when a recession begins."""
     inputs = Inputs(spark, data_dir)
-    panel = indicator_panel(inputs.raw, inputs.registry, "unemployment_rate")
+    panel = indicator_panel(inputs.current, inputs.registry, "unemployment_rate")
     return rise_alerts(panel, alert_rise)
 
 
 def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how many months the yield spread runs ahead of job growth in each economy."""
     inputs = Inputs(spark, data_dir)
-    return correlate_leads(inputs.raw, inputs.registry)
+    return correlate_leads(inputs.current, inputs.registry)

@@ -42,7 +42,8 @@ def publish_audiences(
 def audience_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a view each for public, research and internal readers, and list what each shows."""
     inputs = Inputs(spark, data_dir)
-    views = publish_audiences(Warehouse.in_output(spark, output_dir), inputs.raw, inputs.registry)
+    warehouse = Warehouse.in_output(spark, output_dir)
+    views = publish_audiences(warehouse, inputs.current, inputs.registry)
     shown = (view.withColumn("audience", F.lit(audience)) for audience, view in views.items())
     return (
         reduce(DataFrame.unionByName, shown)

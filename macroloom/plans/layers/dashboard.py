@@ -150,9 +150,10 @@ def build_mart(
 
 def mart_from_archive(inputs: Inputs, fetched_before: date | None = None) -> DataFrame:
     """Plan staging, indicators and mart in order, optionally from earlier loads alone."""
-    raw = inputs.raw
-    if fetched_before is not None:
-        raw = raw.where(F.col("fetched_at") < utc_midnight(fetched_before))
+    if fetched_before is None:
+        raw = inputs.current
+    else:
+        raw = inputs.raw.where(F.col("fetched_at") < utc_midnight(fetched_before))
     return build_mart(indicators_from_archive(raw, inputs.registry), inputs.recessions)
 
 
@@ -213,7 +214,7 @@ def economic_dashboard(
     ``keep_anomalies`` lets flagged values in.
     """
     inputs = Inputs(spark, data_dir)
-    indicators = align_indicators(stage(clean(inputs.raw)), inputs.registry, keep_anomalies)
+    indicators = align_indicators(stage(clean(inputs.current)), inputs.registry, keep_anomalies)
     mart = build_mart(indicators, inputs.recessions, by_calendar)
     return publish_mart(Warehouse.in_output(spark, output_dir), mart).drop("loaded_at")
 

@@ -70,7 +70,7 @@ def indicators_from_archive(raw: DataFrame, registry: DataFrame, *only: str) ->
 def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put labor, inflation, monetary and yield figures side by side per economy and month."""
     inputs = Inputs(spark, data_dir)
-    return indicators_from_archive(inputs.raw, inputs.registry)
+    return indicators_from_archive(inputs.current, inputs.registry)
 
 
 def _figure(name: str, category: str, indicator: str, column: str) -> Column:

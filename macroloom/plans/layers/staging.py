@@ -97,7 +97,7 @@ def stage_observations(
 ) -> DataFrame:
     """Clean the archive straight into the warehouse and publish the staging view over it."""
     warehouse = Warehouse.in_output(spark, output_dir)
-    warehouse.replace_table(SOURCE_TABLE, clean(Inputs(spark, data_dir).raw))
+    warehouse.replace_table(SOURCE_TABLE, clean(Inputs(spark, data_dir).current))
     return publish_staging(warehouse).drop("loaded_at")
 
 

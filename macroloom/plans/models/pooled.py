@@ -124,7 +124,7 @@ def recession_probability(
 ) -> DataFrame:
     """Give each economy and month the probability that a recession begins within a year."""
     inputs = Inputs(spark, data_dir)
-    examples = checkpointed(recession_examples(inputs.raw, inputs.registry, inputs.recessions))
+    examples = checkpointed(recession_examples(inputs.current, inputs.registry, inputs.recessions))
     year = F.year("month")
     training = examples.where(year < first_year - 1)
     probability = logistic_probability(training, "label", RECESSION_FEATURES)
@@ -135,7 +135,7 @@ def recession_probability(
 def gdp_nowcast(spark: SparkSession, data_dir: str, first_year: int = 2019) -> DataFrame:
     """Estimate a quarter's real growth from its labor figures, before output is published."""
     inputs = Inputs(spark, data_dir)
-    examples = output_examples(inputs.raw, inputs.registry)
+    examples = output_examples(inputs.current, inputs.registry)
     year = F.year("quarter_start")
     return predict_growth(examples, OUTPUT_FEATURES, year < first_year, year >= first_year)
 
@@ -143,7 +143,7 @@ def gdp_nowcast(spark: SparkSession, data_dir: str, first_year: int = 2019) -> D
 def house_price_forecast(spark: SparkSession, data_dir: str, first_year: int = 2019) -> DataFrame:
     """Forecast house price growth a year ahead from its momentum, interest rates and jobs."""
     inputs = Inputs(spark, data_dir)
-    examples = house_price_examples(inputs.raw, inputs.registry)
+    examples = house_price_examples(inputs.current, inputs.registry)
     year = F.year("month")
     return predict_growth(examples, HOUSE_PRICE_FEATURES, year < first_year - 1, year >= first_year)
 

@@ -127,21 +127,21 @@ def measure_drift(values: DataFrame, last_year: int, years: int = DRIFT_SPAN_YEA
 
 def anomaly_triage(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Tell typing errors from real shocks among the anomalies that the mart leaves out."""
-    return classify_anomalies(present_values(Inputs(spark, data_dir).raw), threshold)
+    return classify_anomalies(present_values(Inputs(spark, data_dir).current), threshold)
 
 
 def flatline_runs(
     spark: SparkSession, data_dir: str, min_values: int = MIN_FLAT_VALUES
 ) -> DataFrame:
     """Find stuck feeds: stretches in which a series keeps repeating the same value."""
-    return flat_runs(present_values(Inputs(spark, data_dir).raw), min_values)
+    return flat_runs(present_values(Inputs(spark, data_dir).current), min_values)
 
 
 def trailing_anomalies(
     spark: SparkSession, data_dir: str, length: int = BASELINE_LENGTH, threshold: float = THRESHOLD
 ) -> DataFrame:
     """List the values that stood out from the values just before them when they appeared."""
-    values = present_values(Inputs(spark, data_dir).raw)
+    values = present_values(Inputs(spark, data_dir).current)
     return trailing_outliers(values, length, threshold=threshold)
 
 
@@ -149,11 +149,11 @@ def distribution_drift(
     spark: SparkSession, data_dir: str, last_year: int = 2024, years: int = DRIFT_SPAN_YEARS
 ) -> DataFrame:
     """Test whether each series now moves differently than it did in the years before."""
-    return measure_drift(present_values(Inputs(spark, data_dir).raw), last_year, years)
+    return measure_drift(present_values(Inputs(spark, data_dir).current), last_year, years)
 
 
 def repeated_outlier_clipping(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Peel off outliers pass by pass, to reveal those that a larger one had masked."""
-    return clip_repeatedly(present_values(Inputs(spark, data_dir).raw), threshold=threshold)
+    return clip_repeatedly(present_values(Inputs(spark, data_dir).current), threshold=threshold)

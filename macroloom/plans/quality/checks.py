@@ -127,4 +127,4 @@ def spread_reconciliation(
 ) -> DataFrame:
     """Find the days on which the published spread is not the ten-year minus the two-year yield."""
     inputs = Inputs(spark, data_dir)
-    return reconcile_spreads(inputs.raw, inputs.registry, tolerance)
+    return reconcile_spreads(inputs.current, inputs.registry, tolerance)

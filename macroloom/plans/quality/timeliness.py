@@ -131,4 +131,4 @@ def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of expected dates that each series lacks, ready to be fetched again."""
-    return missing_runs(latest_observations(Inputs(spark, data_dir).raw, "frequency"))
+    return missing_runs(latest_observations(Inputs(spark, data_dir).current, "frequency"))

@@ -112,5 +112,5 @@ def recession_bands(spark: SparkSession, data_dir: str, output_dir: str | None =
 def inversion_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each economy's stretches of an inverted yield curve, with length and lowest point."""
     inputs = Inputs(spark, data_dir)
-    spreads = indicators_from_archive(inputs.raw, inputs.registry, "yield_spread_10y2y")
+    spreads = indicators_from_archive(inputs.current, inputs.registry, "yield_spread_10y2y")
     return bands_inverted(spreads)

@@ -129,17 +129,17 @@ def policy_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each economy's monetary policy year by year by its real interest rate."""
     inputs = Inputs(spark, data_dir)
     needed = ("fed_funds_rate", "cpi")
-    return yearly_stance(indicators_from_archive(inputs.raw, inputs.registry, *needed))
+    return yearly_stance(indicators_from_archive(inputs.current, inputs.registry, *needed))
 
 
 def economic_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up jobs, inflation and the yield curve in one figure per economy and month."""
     inputs = Inputs(spark, data_dir)
     needed = ("unemployment_rate", "cpi", "yield_spread_10y2y")
-    return health_scores(indicators_from_archive(inputs.raw, inputs.registry, *needed))
+    return health_scores(indicators_from_archive(inputs.current, inputs.registry, *needed))
 
 
 def labor_market_tightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the open jobs per job seeker each month, and rank that within the economy's past."""
     inputs = Inputs(spark, data_dir)
-    return openings_per_unemployed(inputs.raw, inputs.registry)
+    return openings_per_unemployed(inputs.current, inputs.registry)

@@ -96,13 +96,13 @@ def measure_diffusion(
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each district's monthly unemployment and payrolls, and the range of its members."""
     inputs = Inputs(spark, data_dir)
-    return roll_up_districts(inputs.raw, inputs.registry, inputs.economies)
+    return roll_up_districts(inputs.current, inputs.registry, inputs.economies)
 
 
 def economy_rankings(spark: SparkSession, data_dir: str, top: int = RANKING_LENGTH) -> DataFrame:
     """Name for each month the economies in which unemployment has risen most within a year."""
     inputs = Inputs(spark, data_dir)
-    return rank_rises(inputs.raw, inputs.registry, inputs.economies, top)
+    return rank_rises(inputs.current, inputs.registry, inputs.economies, top)
 
 
 def diffusion_index(
@@ -110,4 +110,4 @@ def diffusion_index(
 ) -> DataFrame:
     """Show for each indicator and month how many economies share in its rise."""
     inputs = Inputs(spark, data_dir)
-    return measure_diffusion(inputs.raw, inputs.registry, months)
+    return measure_diffusion(inputs.current, inputs.registry, months)

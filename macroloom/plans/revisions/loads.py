@@ -202,7 +202,7 @@ def revision_summary(
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which archived values the landed responses would change, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return revised_values(inputs.raw, landed_observations(inputs.responses, inputs.registry))
+    return revised_values(inputs.current, landed_observations(inputs.responses, inputs.registry))
 
 
 def merge_new_observations(
@@ -217,7 +217,7 @@ def merge_new_observations(
     table = SnapshotTable(spark, path, MERGED_VALUES, series_buckets(spark), cluster_by=())
     if not table.exists():
         never_merged = {"action": F.lit(None), "merged_in": F.lit(None)}
-        archived = latest_observations(inputs.raw, "value").withColumns(never_merged)
+        archived = latest_observations(inputs.current, "value").withColumns(never_merged)
         table.overwrite(archived.repartition("series_id"))
     return merge_observations(table, landed_observations(inputs.responses, inputs.registry))
 

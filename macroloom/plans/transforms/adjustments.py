@@ -137,7 +137,7 @@ def remove_seasons(monthly: DataFrame) -> DataFrame:
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the holes and outliers of every series with estimates that are marked as such."""
-    return interpolate(clean(Inputs(spark, data_dir).raw))
+    return interpolate(clean(Inputs(spark, data_dir).current))
 
 
 def inflation_adjusted_series(
@@ -145,18 +145,18 @@ def inflation_adjusted_series(
 ) -> DataFrame:
     """Convert money, sales, output, house prices and incomes into the prices of one year."""
     inputs = Inputs(spark, data_dir)
-    return deflate(inputs.raw, inputs.registry, base_year)
+    return deflate(inputs.current, inputs.registry, base_year)
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the pattern that returns every year out of each positive monthly series."""
     inputs = Inputs(spark, data_dir)
-    return remove_seasons(monthly_values(inputs.raw, with_frequencies(inputs.registry, "m")))
+    return remove_seasons(monthly_values(inputs.current, with_frequencies(inputs.registry, "m")))
 
 
 def trend_cycle_filter(
     spark: SparkSession, data_dir: str, smoothness: float = MONTHLY_SMOOTHNESS
 ) -> DataFrame:
     """Separate each series into trend and cycle with the Hodrick-Prescott filter."""
-    trended = with_smooth_trend(monthly_values(Inputs(spark, data_dir).raw), smoothness)
+    trended = with_smooth_trend(monthly_values(Inputs(spark, data_dir).current), smoothness)
     return trended.withColumn("cycle", F.col("value") - F.col("trend"))

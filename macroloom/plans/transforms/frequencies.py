@@ -114,16 +114,16 @@ def spread_output_over_months(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def monthly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all registered series, whatever their frequency, on one monthly calendar."""
     inputs = Inputs(spark, data_dir)
-    panel = on_monthly_calendar(inputs.raw, inputs.registry)
+    panel = on_monthly_calendar(inputs.current, inputs.registry)
     return Warehouse.in_output(spark, output_dir).replace_table(PANEL_TABLE, panel)
 
 
 def frequency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series' mean, sum, extremes and closing value per month, quarter and year."""
-    return roll_up_periods(present_values(Inputs(spark, data_dir).raw))
+    return roll_up_periods(present_values(Inputs(spark, data_dir).current))
 
 
 def monthly_output_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate monthly real output from the quarterly figure and the path of payrolls."""
     inputs = Inputs(spark, data_dir)
-    return spread_output_over_months(inputs.raw, inputs.registry)
+    return spread_output_over_months(inputs.current, inputs.registry)

@@ -82,10 +82,10 @@ def daily_yearly_changes(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def unit_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate periodic series as differences, growth rates, annualised rates and log changes."""
     inputs = Inputs(spark, data_dir)
-    return periodic_changes(inputs.raw, inputs.registry)
+    return periodic_changes(inputs.current, inputs.registry)
 
 
 def daily_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give daily and weekly values their change over a true calendar year."""
     inputs = Inputs(spark, data_dir)
-    return daily_yearly_changes(inputs.raw, inputs.registry)
+    return daily_yearly_changes(inputs.current, inputs.registry)

@@ -113,12 +113,16 @@ def spread_over_cores(frame: DataFrame) -> DataFrame:
     return frame if _estimated_bytes(frame) >= cores * SMALLEST_SPLIT else frame.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def before_expanding(frame: DataFrame) -> DataFrame:
     """Spread rows that are few now but are about to be multiplied.
 
     Left alone, Spark sizes partitions by their present bytes and merges them into few tasks.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(shuffle_partitions(frame.sparkSession))
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

@@ -1,0 +1,69 @@
+"""An optional copy of the archive with just the row in force for each series and date.
+
+Most jobs begin by working out those rows and gathering them by series, which takes two shuffles
+of the whole archive. The copy is bucketed by series, so on it the same plans need neither.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
+from macroloom.schemas import RAW_OBSERVATIONS
+from macroloom.session import shuffle_partitions
+from macroloom.sources.files import Files
+from macroloom.sources.warehouse import sql_literal
+
+
+class CondensedArchive:
+    """The copies in ``folder`` of the archive at ``archive_path``.
+
+    A copy is filed under the names and size of the archive's files, and ignored once they change.
+    """
+
+    def __init__(self, spark: SparkSession, archive_path: str, folder: str):
+        self.spark = spark
+        self.archive_path = archive_path
+        self._files = Files(spark, folder)
+        self.folder = self._files.qualified(folder)
+
+    def read(self) -> DataFrame | None:
+        """The copy of the archive as it is now, if there is one."""
+        if not self._files.exists(self.folder):
+            return None
+        note = self._note_path(self._archive())
+        if not self._files.exists(note):
+            return None
+        copy = json.loads(self._files.read_text(note))
+        return self._table(copy["name"], copy["buckets"])
+
+    def write(self, buckets: int | None = None) -> DataFrame:
+        """Make a copy, by default with a bucket per shuffle partition, and return it."""
+        archive, buckets = self._archive(), buckets or shuffle_partitions(self.spark)
+        note, name = self._note_path(archive), f"condensed_{uuid.uuid4().hex}"
+        rows = latest_observations(archive).repartition(buckets, "series_id")
+        writer = rows.write.bucketBy(buckets, "series_id").sortBy(*OBSERVATION_KEY)
+        writer.saveAsTable(name, "parquet", path=f"{self.folder}/{name}")
+        self._files.publish_text(note, json.dumps({"name": name, "buckets": buckets}))
+        return self._table(name, buckets)
+
+    def _archive(self) -> DataFrame:
+        return self.spark.read.schema(RAW_OBSERVATIONS).parquet(self.archive_path)
+
+    def _note_path(self, archive: DataFrame) -> str:
+        state = [sorted(archive.inputFiles()), self._files.size_and_time(self.archive_path)]
+        return f"{self.folder}/{hashlib.sha256(json.dumps(state).encode()).hexdigest()}.json"
+
+    def _table(self, name: str, buckets: int) -> DataFrame:
+        """Spark learns of buckets only through its catalog."""
+        location = sql_literal(f"{self.folder}/{name}")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({RAW_OBSERVATIONS.toDDL()}) USING parquet
+                CLUSTERED BY (series_id) SORTED BY ({", ".join(OBSERVATION_KEY)})
+                INTO {buckets} BUCKETS LOCATION {location}"""
+        )
+        return self.spark.table(name)

@@ -25,6 +25,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size_and_time(self, path: str) -> tuple[int, int]:
+        """The total bytes at ``path``, and its time if it is a file. Folders may have none."""
+        target = self._path(path)
+        status = self._system.getFileStatus(target)
+        modified = status.getModificationTime() if status.isFile() else 0
+        return self._system.getContentSummary(target).getLength(), modified
+
     def names(self, folder: str) -> list[str]:
         """List what lies directly in ``folder``; nothing if the folder is absent."""
         if not self.exists(folder):

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from macroloom.operators.joins import without_keys_of
 from macroloom.schemas import conform, empty_frame
+from macroloom.session import shuffle_partitions
 from macroloom.sources.files import Files
 
 PARTITION = "_part"
@@ -37,7 +38,7 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 def series_buckets(spark: SparkSession) -> str:
     """Partition by a hash of the series, into the same buckets as a shuffle by series does."""
-    return f"pmod(hash(series_id), {spark.conf.get('spark.sql.shuffle.partitions')})"
+    return f"pmod(hash(series_id), {shuffle_partitions(spark)})"
 
 
 def time_slices(column: str, seconds: int) -> str:

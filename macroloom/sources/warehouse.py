@@ -54,7 +54,7 @@ class Warehouse:
         if not catalog.tableExists(name):
             catalog.createTable(name, folder, "parquet", columns)
         elif self.spark.table(name).schema == columns:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
         elif catalog.getTable(name).tableType == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {name}")
             catalog.createTable(name, folder, "parquet", columns)
@@ -70,7 +70,7 @@ class Warehouse:
 
     def _create_schema(self, name: str) -> None:
         schema, _ = _split(name)
-        location = _literal(f"{self.root}/{schema}")
+        location = sql_literal(f"{self.root}/{schema}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
 
@@ -86,13 +86,14 @@ def export_to_database(
     rows.write.jdbc(url, table, mode="overwrite", properties=properties)
 
 
+def sql_literal(text: str) -> str:
+    """Quote a text for the places in SQL, such as a location, that take no parameter."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _split(name: str) -> tuple[str, str]:
     match = _QUALIFIED_NAME.fullmatch(name)
     if match is None:
         raise ValueError(f"Expected a name of the form schema.table, not {name!r}")
     return match[1], match[2]
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

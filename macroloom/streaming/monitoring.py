@@ -149,7 +149,7 @@ def stream_quote_anomalies(
     passed = run.sliced_table("passed", PASSED_QUOTES, "event_time")
     held = run.sliced_table("held", HELD_QUOTES, "event_time")
     if not baselines.exists():
-        baselines.overwrite(archive_baselines(run.inputs.raw))
+        baselines.overwrite(archive_baselines(run.inputs.current))
 
     def apply(batch: DataFrame) -> None:
         with cached(score_quotes(batch, baselines.read())) as scored:

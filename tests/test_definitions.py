@@ -22,11 +22,8 @@ def n_required(job):
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 # The other jobs that need nothing but a session and a data folder, and do not write to it.
-UNDEFINED = [
-    name
-    for name, job in JOBS.items()
-    if name not in (*DEFINED, "start_data_folder", "archive_responses") and n_required(job) == 2
-]
+WRITERS = ["start_data_folder", "archive_responses", "condense_archive"]
+UNDEFINED = [name for name in JOBS if name not in DEFINED + WRITERS and n_required(JOBS[name]) == 2]
 
 # These publish under fixed names in the session's catalog, so they must take turns.
 PUBLISHERS = {

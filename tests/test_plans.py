@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.monthly import indicator_panel
 from macroloom.operators.vintages import present_values
+from macroloom.plans.ingestion.archive import condense_archive
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.dashboard import mart_from_archive
 from macroloom.plans.reports.regions import economy_rankings
 from macroloom.plans.revisions.history import snapshot_as_of
 from macroloom.sources.inputs import Inputs
 from tests.comparison import assert_same_rows
-from tests.helpers import columns_of, plan_of
+from tests.helpers import columns_of, month, plan_of, series, write_table
 
 
 @pytest.fixture
@@ -44,6 +45,20 @@ def test_cleaning_takes_one_scan_two_shuffles_and_two_window_passes(inputs):
     assert [plan.count(step) for step in ("FileScan", "Exchange", "Window [")] == [1, 2, 2]
 
 
+def test_a_condensed_archive_is_cleaned_without_a_shuffle_until_it_is_outdated(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    revised = series([1, 2, 3]) + series([9], realtime_start=month(5))
+    write_table(tmp_path, "raw_observations", revised + series([4, 5], series_id="OTHER"))
+    condense_archive(spark, inputs.folder, buckets=3)
+    # A later session does not know the table.
+    spark.sql(f"DROP TABLE {next(tmp_path.glob('condensed/condensed_*')).name}")
+    assert "Exchange" not in plan_of(clean(inputs.current))
+    assert_same_rows(clean(inputs.current), clean(inputs.raw))
+
+    write_table(tmp_path, "raw_observations", series([7], series_id="NEW"))
+    assert present_values(inputs.current).count() == 6
+
+
 def test_raw_rows_are_combined_per_date_before_they_are_shuffled(inputs):
     first_stage = below_first_shuffle(plan_of(clean(inputs.raw)))
     assert re.match(r"\(series_id#\d+, date#\d+,", first_stage)
