@@ -40,7 +40,7 @@ class SearchSettings:
 
     exact_limit: int = 16_384
     recall: float = 0.97
-    block_size: int = 1024
+    block_size: int = 2048
 
 
 def nearest_neighbors(
@@ -117,10 +117,14 @@ def _best_in(tile: pa.Table, k: int) -> pa.Table:
     asks = tile["is_query"].to_numpy()
     cosines = (vectors[asks] @ vectors[~asks].T).round(SIMILARITY_DECIMALS)
     cosines[ids[asks, None] == ids[~asks]] = -np.inf
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-    similarity = np.take_along_axis(cosines, best, axis=1).ravel()
-    columns = [np.repeat(ids[asks], best.shape[1]), ids[~asks][best].ravel(), similarity]
-    return pa.table(columns, MATCHES.names).filter(np.isfinite(similarity))
+    queries, shape = np.arange(len(cosines)), (min(k, cosines.shape[1]), len(cosines))
+    best, similarity = np.empty(shape, int), np.empty(shape)
+    for rank in range(len(best)):
+        best[rank] = cosines.argmax(1)
+        similarity[rank] = cosines[queries, best[rank]]
+        cosines[queries, best[rank]] = -np.inf
+    columns = [np.tile(ids[asks], len(best)), ids[~asks][best].ravel(), similarity.ravel()]
+    return pa.table(columns, MATCHES.names).filter(np.isfinite(similarity.ravel()))
 
 
 def _train_centres(vectors: DataFrame, n_vectors: int) -> np.ndarray:
