@@ -1 +1 @@
-"""Column expressions for numbers, calendars and JSON. None of them starts a job."""
+"""Column expressions for numbers, calendars, windows and JSON. None of them starts a job."""

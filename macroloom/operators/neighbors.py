@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macroloom.functions.documents import computed_once
+from macroloom.functions.evaluation import computed_once
 from macroloom.schemas import DOUBLE, INT, LONG, struct_of
 from macroloom.session import checkpointed
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import month_number, month_start
-from macroloom.functions.documents import computed_once
+from macroloom.functions.evaluation import computed_once
 from macroloom.functions.numbers import correlation, growth, positive, varies
 from macroloom.operators.monthly import (
     by_month,

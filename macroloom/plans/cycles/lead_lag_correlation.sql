@@ -5,8 +5,9 @@ WITH spreads AS (
     WHERE indicator = 'yield_spread_10y2y'
 )
 SELECT s.economy_id, lead_months, count(*) AS n_pairs, corr(spread, ratio - 1) AS correlation,
-       row_number() OVER (PARTITION BY s.economy_id ORDER BY round(correlation, 9) DESC, lead_months)
-           = 1 AS is_best
+       row_number() OVER (
+           PARTITION BY s.economy_id ORDER BY round(correlation, 9) DESC, lead_months
+       ) = 1 AS is_best
 FROM spreads s
 JOIN yearly_changes y ON y.economy_id = s.economy_id AND y.month = s.month + to_months(lead_months)
 WHERE indicator = 'nonfarm_payrolls' AND ratio IS NOT NULL

@@ -3,7 +3,8 @@ WITH entries AS (
            json_extract(if(json_valid(metadata_body), metadata_body, NULL), '$.seriess[0]') AS entry
     FROM api_responses
     WHERE json_type(entry) = 'OBJECT'
-    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY series_id ORDER BY fetched_at DESC, response_id DESC) = 1
 )
 SELECT series_id, description, category, frequency, entry IS NOT NULL AS has_metadata,
        entry ->> 'title' AS title, entry ->> 'frequency_short' AS frequency_short,

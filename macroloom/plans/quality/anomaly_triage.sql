@@ -16,7 +16,8 @@ WITH scored AS (
     WHERE abs(s.zscore) > 4
 )
 SELECT series_id, date, value, zscore, sound_value,
-       [x FOR x IN repairs IF abs(x - sound_value) <= 0.25 * abs(sound_value)][1] AS suggested_value,
+       [x FOR x IN repairs IF abs(x - sound_value) <= 0.25 * abs(sound_value)][1]
+           AS suggested_value,
        CASE WHEN suggested_value IS NOT NULL THEN 'decimal_slip' WHEN echo > 2 THEN 'shock'
             ELSE 'spike' END AS kind
 FROM judged

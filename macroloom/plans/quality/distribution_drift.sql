@@ -5,7 +5,8 @@ WITH changes AS (
     FROM present_values
     QUALIFY change IS NOT NULL AND year(date) BETWEEN 2015 AND 2024
 ), sizes AS (
-    SELECT series_id, count(*) FILTER (NOT recent) AS n_baseline, count(*) FILTER (recent) AS n_recent
+    SELECT series_id, count(*) FILTER (NOT recent) AS n_baseline,
+           count(*) FILTER (recent) AS n_recent
     FROM changes
     GROUP BY series_id
     HAVING n_baseline >= 12 AND n_recent >= 12

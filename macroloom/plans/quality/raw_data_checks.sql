@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_observations)) AS repeated_row,
+    SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_observations))
+               AS repeated_row,
            count(*) - count(DISTINCT (series_id, date)) AS repeated_date,
            count(*) FILTER (value IS NULL) AS null_value,
            count(*) FILTER (NOT isfinite(value)) AS non_finite_value,

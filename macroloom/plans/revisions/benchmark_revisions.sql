@@ -1,6 +1,7 @@
 -- uses: vintages
 WITH changes AS (
-    SELECT *, value - lag(value) OVER (PARTITION BY series_id, date ORDER BY realtime_start) AS change
+    SELECT *,
+           value - lag(value) OVER (PARTITION BY series_id, date ORDER BY realtime_start) AS change
     FROM vintages
 )
 SELECT series_id, realtime_start, count(*) AS n_revised, count(*) FILTER (change > 0) AS n_upward,

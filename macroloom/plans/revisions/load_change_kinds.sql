@@ -2,7 +2,8 @@
 WITH figures AS (
     SELECT * FROM accepted_observations
     QUALIFY row_number() OVER (
-        PARTITION BY response_id, date ORDER BY realtime_start DESC NULLS LAST, value DESC NULLS LAST
+        PARTITION BY response_id, date
+        ORDER BY realtime_start DESC NULLS LAST, value DESC NULLS LAST
     ) = 1
 ), loads AS (
     SELECT response_id, series_id, count(*) AS n_dates,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import MINUTE, time_block, utc_midnight
-from macroloom.functions.documents import computed_once
+from macroloom.functions.evaluation import computed_once
 from macroloom.functions.numbers import finite
 from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import (

@@ -1,6 +1,7 @@
 -- uses: vintages
 SELECT series_id, date, realtime_start, realtime_end,
-       lead(realtime_start) OVER (PARTITION BY series_id, date ORDER BY realtime_start) AS next_start,
+       lead(realtime_start) OVER (PARTITION BY series_id, date ORDER BY realtime_start)
+           AS next_start,
        CASE WHEN realtime_end < realtime_start THEN 'reversed'
             WHEN coalesce(realtime_end, next_start) >= next_start THEN 'overlap'
             WHEN next_start - realtime_end > 1 THEN 'hole'

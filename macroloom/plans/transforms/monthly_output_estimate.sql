@@ -10,7 +10,8 @@ WITH quarters AS (
     SELECT * FROM monthly_values WHERE indicator = 'nonfarm_payrolls' AND value > 0
 )
 SELECT economy_id, month, quarter_value,
-       quarter_value * if(count(value) OVER own = 3, value / avg(value) OVER own, 1) AS monthly_output,
+       quarter_value * if(count(value) OVER own = 3, value / avg(value) OVER own, 1)
+           AS monthly_output,
        if(count(value) OVER own = 3, 'payrolls', 'flat') AS method
 FROM months LEFT JOIN payrolls USING (economy_id, month)
 WINDOW own AS (PARTITION BY economy_id, quarter)

@@ -91,7 +91,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent actions at once, so that one's idle cores serve the others.
 
-    All steps are waited for; then the first failure, if any, is raised.
+    All steps are waited for; then the first failure, if any, is raised. A cache that they share
+    should be filled beforehand, or they take up cores waiting for each other.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macroloom.functions.calendar import parse_instant
-from macroloom.functions.documents import computed_once, let, parse_object
+from macroloom.functions.documents import parse_object
+from macroloom.functions.evaluation import computed_once, let
 from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of

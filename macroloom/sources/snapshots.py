@@ -91,15 +91,18 @@ class SnapshotTable:
     @property
     def version(self) -> int:
         """The number of the latest version, even if another object wrote it; 0 if there is none."""
-        while self._files.exists(self._manifest_path(self._version + 1)):
-            self._version += 1
-        return self._version
+        version = self._version
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
+        self._version = version
+        return version
 
     @property
     def manifest(self) -> Manifest:
         """What the latest version consists of."""
-        if self._manifest.version != self.version:
-            self._manifest = self._load(self._version)
+        version = self.version
+        if self._manifest.version != version:
+            self._manifest = self._load(version)
         return self._manifest
 
     @property
@@ -125,7 +128,10 @@ class SnapshotTable:
         return [f"{self.path}/{name}" for key in sorted(wanted) for name in stored.get(key, [])]
 
     def superseded_writes(self) -> list[str]:
-        """Folders that the latest version does not use, for a retention policy to expire."""
+        """Folders that the latest version does not use, for a retention policy to expire.
+
+        A write in progress is among them, so expire only those that are older than any job.
+        """
         live = {name.split("/")[1] for names in self.manifest.folders.values() for name in names}
         written = self._files.names(f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in sorted(written) if name not in live]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from macroloom.streaming.quotes import (
 )
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
+logger = logging.getLogger(__name__)
+
 MAX_SILENCE_SECONDS = 30 * MINUTE
 
 HEALTH_WINDOW_SECONDS = 60 * MINUTE
@@ -153,6 +157,7 @@ def stream_quote_anomalies(
 
     def apply(batch: DataFrame) -> None:
         with cached(score_quotes(batch, baselines.read())) as scored:
+            logger.info("Scored %d quotes", scored.count())
             side_by_side(
                 spark,
                 lambda: passed.append_new(scored.where("reason IS NULL"), ["event_id"]),

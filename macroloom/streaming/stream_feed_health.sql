@@ -6,7 +6,8 @@ WITH windows AS (
 )
 SELECT window_start, count(*) AS n_deliveries, count(*) - count(DISTINCT event_id) AS n_duplicates,
        count(DISTINCT event_id)
-           FILTER (series_id IS NULL OR event_time IS NULL OR isfinite(value) IS NOT TRUE) AS n_broken,
+           FILTER (series_id IS NULL OR event_time IS NULL OR isfinite(value) IS NOT TRUE)
+           AS n_broken,
        count(DISTINCT event_id) FILTER (delay > 3600) AS n_late, max(delay) AS max_delay_seconds
 FROM windows
 GROUP BY window_start

@@ -1,6 +1,7 @@
 -- uses: usable_quotes
 WITH steps AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY series_id ORDER BY event_time) AS silence
+    SELECT *,
+           event_time - lag(event_time) OVER (PARTITION BY series_id ORDER BY event_time) AS silence
     FROM usable_quotes
 ), numbered AS (
     SELECT *, count(*) FILTER (silence > INTERVAL 30 MINUTE)

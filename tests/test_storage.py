@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -66,6 +67,18 @@ def test_appending_skips_known_keys_and_compacts(spark, table, monkeypatch):
     assert len(table.folders()) == 2
 
 
+def test_threads_that_notice_a_new_version_together_agree_on_it(spark, table, monkeypatch):
+    SnapshotTable(spark, table.path).overwrite(spark.range(1))
+    both_have_seen_it, exists, seen = Barrier(2, timeout=60), Files.exists, []
+
+    def exists_for_both(files, path):
+        return exists(files, path) and both_have_seen_it.wait() >= 0
+
+    monkeypatch.setattr(Files, "exists", exists_for_both)
+    side_by_side(spark, *[lambda: seen.append(table.manifest.version)] * 2)
+    assert seen == [1, 1]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "note")
     files.publish_text(path, "first")
