@@ -38,19 +38,24 @@ def clamp(column: Column | str, low: float, high: float) -> Column:
     return F.when(column < low, low).when(column > high, high).otherwise(column)
 
 
-def denoised(column: Column | str) -> Column:
-    """Round away the last bits of a sum or mean, which depend on the order of its terms.
+def rounded(column: Column | str, decimals: int) -> Column:
+    """Round a double half away from zero.
 
     Spark's own ``round`` goes through the number's text, which is slow on every row of a table.
     """
-    column, scale = as_column(column), 10.0**NOISE_DECIMALS
-    has_such_decimals = F.abs(column) < 2**53 / scale
-    return F.when(has_such_decimals, F.rint(column * scale).cast("long") / scale).otherwise(column)
+    column, scale = as_column(column), 10.0**decimals
+    units = (column * scale + F.signum(column) / 2).cast("long")
+    return F.when(F.abs(column) < 2**52 / scale, units / scale).otherwise(column)
+
+
+def denoised(column: Column | str) -> Column:
+    """Round away the last bits of a sum or mean, which depend on the order of its terms."""
+    return rounded(column, NOISE_DECIMALS)
 
 
 def difference(value: Column | str, base: Column | str) -> Column:
     """Return ``value - base``, rounded so that it can be ranked or held against a threshold."""
-    return F.round(as_column(value) - as_column(base), CHANGE_DECIMALS)
+    return rounded(as_column(value) - as_column(base), CHANGE_DECIMALS)
 
 
 def growth(value: Column | str, base: Column | str) -> Column:

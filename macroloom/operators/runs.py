@@ -32,31 +32,33 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Sequence[Column],
     value: Column,
     name: str,
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the earlier rows of the same key.
 
-    This is a lag for event data, where one key can be too large for one task. ``block`` must
-    never decrease along ``order``, as the minute of a timestamp does. Rows are ordered only
-    within their block, and each block inherits one value from the blocks before it. ``rows`` is
-    read twice, so it should be stored or checkpointed.
+    This is a lag for event data, where one key can be too large for one task. The ``blocks``, from
+    coarse to fine, must never decrease along ``order``, as the minute of a timestamp does. Rows are
+    ordered only within their finest block, which inherits one value from the blocks before it.
+    ``rows`` is read twice, so it should be stored or checkpointed.
     """
-    blocked = rows.withColumns({"_block": block, "_value": value})
-    last_in_block = F.max(F.when(F.col("_value").isNotNull(), F.struct(*order, "_value")))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block")
-    inherited = (
-        blocked.groupBy(*keys, "_block")
-        .agg(last_in_block["_value"].alias("_value"))
-        .select(*keys, "_block", _last_before(earlier_blocks).alias("_inherited"))
-    )
-    within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return blocked.join(inherited, [*keys, "_block"], "left").select(
-        *rows.columns, F.coalesce(_last_before(within_block), F.col("_inherited")).alias(name)
-    )
-
-
-def _last_before(order: WindowSpec) -> Column:
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    return F.last("_value", ignorenulls=True).over(earlier)
+    levels = {f"_block{depth}": block for depth, block in enumerate(blocks)}
+    chained = _look_back(rows.withColumns({**levels, "_value": value}), keys, order, list(levels))
+    return chained.select(*rows.columns, F.col("_previous").alias(name))
+
+
+def _look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], levels: Sequence[str]
+) -> DataFrame:
+    block = [*keys, *levels]
+    earlier = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("_value", ignorenulls=True).over(earlier)
+    if not levels:
+        return rows.withColumn("_previous", previous)
+    last = F.max(F.when(F.col("_value").isNotNull(), F.struct(*order, "_value")))
+    summaries = rows.groupBy(*block).agg(last["_value"].alias("_value"))
+    inherited = _look_back(summaries, keys, levels, levels[:-1])
+    return rows.join(
+        inherited.selectExpr(*block, "_previous AS _inherited"), block, "left"
+    ).withColumn("_previous", F.coalesce(previous, "_inherited"))

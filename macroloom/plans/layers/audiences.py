@@ -21,8 +21,8 @@ RESTRICTED_TABLE = "restricted.current_observations"
 def with_access_level(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``level`` of each row's series. Whatever is unknown or unclear counts as internal."""
     level = lookup("lower(trim(access_level))", LEVELS, LEVELS["internal"])
-    labelled = rows.join(registry.select("series_id", "access_level"), "series_id", "left")
-    return labelled.select(*rows.columns, level.alias("level"))
+    levels = registry.select("series_id", level.alias("level"))
+    return rows.join(levels, "series_id", "left").fillna({"level": LEVELS["internal"]})
 
 
 def publish_audiences(

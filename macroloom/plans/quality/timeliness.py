@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup, utc_day
 from macroloom.operators.gaps import missing_runs
+from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.registry import for_series
 from macroloom.operators.vintages import latest_observations, latest_per_key
 from macroloom.session import before_expanding
@@ -46,9 +47,12 @@ def owed_figures(
     scheduled = registry.where("release_id IS NOT NULL").select("series_id", "release_id")
     first_dates = raw.groupBy("series_id").agg(F.min("date").alias("first_date"))
     published = for_series(first_publications, raw.where(raw.realtime_start <= today), scheduled)
+    periods = F.collect_list(F.struct("period_start", "scheduled_date")).alias("periods")
+    schedules = due_releases(calendar, today).groupBy("release_id").agg(periods)
+    started = scheduled.join(first_dates, "series_id")
     return (
-        before_expanding(scheduled.join(first_dates, "series_id"))
-        .join(due_releases(calendar, today), "release_id")
+        before_expanding(skew_safe_join(started, schedules, "release_id", ["series_id"]))
+        .select("series_id", "release_id", "first_date", F.inline("periods"))
         .where("period_start >= first_date")
         .join(published.hint("merge"), ["series_id", "period_start"], "left")
         .select("series_id", "period_start", "release_id", "scheduled_date", "published_on")

@@ -47,9 +47,10 @@ def rank_rises(
     The rank is filtered on its own and the count is taken separately, which lets Spark cut each
     task's rows down to the leaders before the shuffle. A month never gathers all economies.
     """
-    rise = difference("unemployment_rate", months_earlier("unemployment_rate", 12))
+    rise = difference("unemployment_rate", "year_ago")
     rises = checkpointed(
         indicator_panel(raw, registry, "unemployment_rate")
+        .withColumn("year_ago", months_earlier("unemployment_rate", 12))
         .select("month", "economy_id", "unemployment_rate", rise.alias("rise"))
         .where("rise IS NOT NULL")
     )
@@ -79,8 +80,9 @@ def measure_diffusion(
     change = F.col("change")
     return (
         monthly_values(raw, registry, "indicator")
-        .withColumn("change", difference("value", months_earlier("value", months, "series_id")))
-        .where(change.isNotNull())
+        .withColumn("earlier", months_earlier("value", months, "series_id"))
+        .where("earlier IS NOT NULL")
+        .withColumn("change", difference("value", "earlier"))
         .groupBy("indicator", "month")
         .agg(
             F.count_if(change > 0).alias("n_rising"),

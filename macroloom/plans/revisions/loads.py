@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import MINUTE, time_block, utc_midnight
+from macroloom.functions.calendar import utc_midnight
 from macroloom.functions.evaluation import computed_once
 from macroloom.functions.numbers import finite
-from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import (
     OBSERVATION_KEY,
     VINTAGE_ORDER,
@@ -20,7 +19,12 @@ from macroloom.operators.vintages import (
 from macroloom.schemas import DATE, DOUBLE, LONG, STRING, struct_of
 from macroloom.session import cached, checkpointed, output_folder
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.responses import FETCH_ORDER, check_responses, landed_observations
+from macroloom.sources.responses import (
+    FETCH_ORDER,
+    check_responses,
+    landed_observations,
+    with_earlier_response,
+)
 from macroloom.sources.snapshots import SnapshotTable, series_buckets
 
 N_DETAILS = 10
@@ -48,6 +52,8 @@ def summarize_revisions(
     earliest such dates. ``max_absolute_change`` is null for a series that is new.
     """
     row = F.struct(*VINTAGE_ORDER)
+    detail = """struct(date, prior.value AS value_prior, latest.value AS value_current,
+                       abs(latest.value - prior.value) AS absolute_change)"""
     compared = (
         raw.withColumn("value", finite("value"))
         .groupBy(*OBSERVATION_KEY)
@@ -59,19 +65,16 @@ def summarize_revisions(
             *OBSERVATION_KEY,
             "prior IS NOT NULL AS was_loaded",
             "latest IS NOT NULL AS is_loaded",
-            "prior.value != latest.value AS is_revised",
-            "prior.value AS value_prior",
-            "latest.value AS value_current",
-            "abs(latest.value - prior.value) AS absolute_change",
+            f"if(prior.value != latest.value, {detail}, NULL) AS detail",
         )
     )
-    largest = F.coalesce(F.max("absolute_change"), F.lit(0.0))
-    detail = F.struct("date", "value_prior", "value_current", "absolute_change")
-    details = F.sort_array(F.collect_list(F.when(F.col("is_revised"), detail)))
-    summaries = compared.groupBy("series_id").agg(
-        F.count_if("is_revised").alias("revision_count"),
+    # The many unrevised dates of a series collapse into a few rows before anything is collected.
+    findings = compared.drop("date").distinct()
+    largest = F.zeroifnull(F.max("detail.absolute_change"))
+    summaries = findings.groupBy("series_id").agg(
+        F.count("detail").alias("revision_count"),
         F.when(F.bool_or("was_loaded"), largest).alias("max_absolute_change"),
-        F.slice(details, 1, n_details).alias("details"),
+        F.slice(F.sort_array(F.collect_list("detail")), 1, n_details).alias("details"),
         F.bool_or("is_loaded").alias("is_loaded"),
     )
     return summaries.where("is_loaded").drop("is_loaded")
@@ -156,14 +159,7 @@ def classify_changes(checked: DataFrame) -> DataFrame:
         .where("size(ranked) > 0")
         .select("series_id", *FETCH_ORDER, last_of_date.alias("new"))
     )
-    chained = with_previous(
-        loads,
-        ["series_id"],
-        FETCH_ORDER,
-        time_block("fetched_at", MINUTE),
-        F.col("response_id"),
-        "previous_response_id",
-    )
+    chained = with_earlier_response(loads, F.col("response_id"), "previous_response_id")
     # A first response is paired with itself: null keys would all be sent to one task.
     pairs = chained.withColumn("_partner", F.coalesce("previous_response_id", "response_id")).join(
         loads.selectExpr("response_id AS _partner", "new AS old").hint("merge"), "_partner"

@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from macroloom.functions.calendar import parse_instant
+from macroloom.functions.calendar import MINUTE, parse_instant, time_block
 from macroloom.functions.documents import parse_object
 from macroloom.functions.evaluation import computed_once, let
 from macroloom.operators.joins import skew_safe_join
+from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import latest_per_key
 from macroloom.schemas import INT, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 
@@ -169,6 +170,16 @@ def newest_with_rows(checked: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(filled, ["series_id"], FETCH_ORDER)
 
 
+def with_earlier_response(responses: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the series' earlier responses.
+
+    A busy series is split by the minute, and a flood of copies at one instant by ranges of ids.
+    """
+    id_range = F.struct("fetched_at", F.shiftright("response_id", 8))
+    blocks = [time_block("fetched_at", MINUTE), id_range]
+    return with_previous(responses, ["series_id"], FETCH_ORDER, blocks, value, name)
+
+
 def observation_rows(checked: DataFrame) -> DataFrame:
     """Unpack checked responses into one raw observation per row."""
     return checked.select("*", F.inline("observations")).select(*RAW_OBSERVATIONS.names)

@@ -76,7 +76,7 @@ def pair_yields(quotes: DataFrame) -> DataFrame:
         quotes.withColumn("is_long", F.col("indicator") == "treasury_10y"),
         ["economy_id"],
         ["event_time", "is_long", "event_id"],
-        time_block("event_time", MINUTE),
+        [time_block("event_time", MINUTE)],
         of_indicator("treasury_2y", F.struct(*QUOTE_ORDER, "value")),
         "partner",
     )
@@ -98,14 +98,14 @@ def pair_yields(quotes: DataFrame) -> DataFrame:
 
 def zero_crossings(spreads: DataFrame) -> DataFrame:
     """Keep the quotes at which an economy's spread turns negative or stops being so."""
-    minute = time_block("event_time", MINUTE)
+    minute = [time_block("event_time", MINUTE)]
     chained = with_previous(spreads, ["economy_id"], QUOTE_ORDER, minute, F.col("value"), "before")
     return chained.where("(value < 0) != ((before < 0) IS TRUE)").drop("before")
 
 
 def describe_crossings(crossings: DataFrame) -> DataFrame:
     """Name the direction of each crossing and give the whole seconds since the one before."""
-    minute, time = time_block("event_time", MINUTE), F.col("event_time")
+    minute, time = [time_block("event_time", MINUTE)], F.col("event_time")
     chained = with_previous(crossings, ["economy_id"], QUOTE_ORDER, minute, time, "before")
     return chained.select(
         *crossings.columns,

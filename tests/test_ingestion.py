@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 
 from macroloom.plans.ingestion.archive import archive_responses
-from macroloom.plans.ingestion.hashes import hash_store, rebuild_hash_store
-from macroloom.plans.ingestion.provider import IngestStore, ingest_json_folder
+from macroloom.plans.ingestion.hashes import hash_store, rebuild_hash_store, revision_state_upsert
+from macroloom.plans.ingestion.provider import IngestStore, ingest_json_folder, ingest_revision_log
 from macroloom.plans.layers.refresh import Refresh, refresh_layer
 from macroloom.schemas import API_RESPONSES, SERIES_REGISTRY
 from macroloom.sources.inputs import Inputs
@@ -86,6 +87,19 @@ def test_an_older_response_never_replaces_a_newer_one(spark, tmp_path):
     assert columns_of(store.raw.read(), "series_id")["value"] == [2, 1, 1]
 
 
+def test_an_upsert_can_be_repeated_and_is_no_predecessor_of_itself(spark, tmp_path):
+    next_week = [row | {"run_date": date(2025, 1, 13)} for row in SECOND_RUN]
+    write_table(tmp_path, "api_responses", FIRST_RUN + next_week)
+    write_table(tmp_path, "series_registry", REGISTRY)
+    folders = str(tmp_path), str(tmp_path / "out")
+    first, again = (columns_of(revision_state_upsert(spark, *folders), "series_id") for _ in "12")
+    assert first["action"] == ["updated", "kept", "kept"]
+    assert again["action"] == ["unchanged", "kept", "kept"]
+    assert again["content_hash"] == first["content_hash"]
+    log = columns_of(ingest_revision_log(spark, *folders), "response_id")
+    assert log["prior_hash"] == [None, None, None, *log["current_hash"][:2]]
+
+
 def test_the_archive_keeps_every_load_once(spark, tmp_path):
     undated = body(entry(value="7", realtime_start=None), entry(value="8"), entry(value="9"))
     write_table(tmp_path, "series_registry", REGISTRY)

@@ -45,11 +45,13 @@ def test_calendars_agree_with_pandas_on_both_sides_of_1970(spark, code, rule):
     assert len(set(found["position"] - places)) == 1
 
 
-def test_the_previous_value_is_carried_across_blocks(spark):
+@pytest.mark.parametrize("sizes", [[], [2], [4, 2]])
+def test_the_previous_value_is_carried_across_blocks(spark, sizes):
     values = [None, 1, None, None, None, None, None, 2, 3, None]
     rows = [(key, n, value) for key in "ab" for n, value in enumerate(values)]
     events = frame(spark, "key string, n int, value int", rows)
-    chained = with_previous(events, ["key"], ["n"], F.expr("n DIV 2"), F.col("value"), "before")
+    blocks = [F.expr(f"n DIV {size}") for size in sizes]
+    chained = with_previous(events, ["key"], ["n"], blocks, F.col("value"), "before")
     assert columns_of(chained, "key", "n")["before"] == [None, None, 1, 1, 1, 1, 1, 1, 2, 3] * 2
 
 
