@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.plans.ingestion.provider import ingest_observations
-from macroloom.plans.layers.cleaning import clean_raw_folder
+from macroloom.plans.layers.cleaning import USUAL_RULES, CleaningRules, clean_raw_folder
 from macroloom.plans.layers.dashboard import MART_TABLE, build_mart, publish_mart
 from macroloom.plans.layers.indicators import align_indicators
 from macroloom.plans.layers.staging import load_cleaned_folder, publish_staging
@@ -31,11 +31,18 @@ class Refresh:
     lacks some of its notes has been stopped, and is taken up again at the first missing one.
     """
 
-    def __init__(self, inputs: Inputs, folder: str, start: date = DEFAULT_START):
+    def __init__(
+        self,
+        inputs: Inputs,
+        folder: str,
+        start: date = DEFAULT_START,
+        rules: CleaningRules = USUAL_RULES,
+    ):
         self.inputs = inputs
         self.spark = inputs.spark
         self.folder = folder
         self.start = start
+        self.rules = rules
         self.warehouse = Warehouse.in_output(self.spark, folder)
         self._files = Files(self.spark, folder)
 
@@ -43,7 +50,7 @@ class Refresh:
         return ingest_observations(self.spark, self.inputs.folder, self.folder, self.start)
 
     def clean(self) -> DataFrame:
-        return clean_raw_folder(self.spark, f"{self.folder}/raw", self.folder)
+        return clean_raw_folder(self.spark, f"{self.folder}/raw", self.folder, self.rules)
 
     def load(self) -> DataFrame:
         return load_cleaned_folder(self.spark, f"{self.folder}/cleaned", self.warehouse.root)
@@ -82,16 +89,25 @@ class Refresh:
 
 
 def refresh_layer(
-    spark: SparkSession, data_dir: str, output_dir: str, layer: str, start: date = DEFAULT_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    layer: str,
+    start: date = DEFAULT_START,
+    rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
     """Run a single layer of the refresh: ingest, clean, load, stage or mart."""
-    return Refresh(Inputs(spark, data_dir), output_dir, start).run_layer(layer)
+    return Refresh(Inputs(spark, data_dir), output_dir, start, rules).run_layer(layer)
 
 
 def refresh_all_layers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = DEFAULT_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = DEFAULT_START,
+    rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
     """Go from landed responses to the dashboard mart in one command, resuming after a stop."""
-    refresh = Refresh(Inputs(spark, data_dir), output_folder(spark, output_dir), start)
+    refresh = Refresh(Inputs(spark, data_dir), output_folder(spark, output_dir), start, rules)
     refresh.run()
     return refresh.warehouse.table(MART_TABLE).drop("loaded_at")

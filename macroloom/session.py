@@ -27,6 +27,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Batch jobs want throughput rather than short pauses. Huge pages exist only on Linux.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 # By default, Spark gives a task no less of a file than this many bytes.
 SMALLEST_SPLIT = 4 * 2**20
 
@@ -42,6 +47,8 @@ def build_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.buffer.pageSize": "4m",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}
