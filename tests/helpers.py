@@ -81,11 +81,13 @@ def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable) -> Da
 
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add a file with ``rows`` to a table of a data folder."""
+    """Add a file with ``rows`` to a table of a data folder. It appears whole, as streams need."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+    draft = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(table, draft)
+    draft.rename(target / draft.name)
 
 
 def rows_of(result: DataFrame, *order: str) -> list[dict]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -15,9 +17,10 @@ from macroloom.sources.raw_folder import read_raw_folder
 from macroloom.sources.snapshots import SnapshotTable
 from macroloom.streaming.agencies import AgencyStore, ingest_agency_files
 from macroloom.streaming.runner import StreamOptions, StreamRun
+from macroloom.streaming.yields import stream_quote_board
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_rows, defined, run_sql
-from tests.helpers import columns_of, for_all_cases, registered, rows_of, write_table
+from tests.helpers import NOON, columns_of, for_all_cases, registered, rows_of, write_table
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -93,6 +96,30 @@ def test_every_quote_ends_in_exactly_one_table(spark, restarted, folders, job):
     assert_same_rows(held.union(passed).union(set_aside), events)
 
 
+def test_a_polling_stream_picks_up_files_that_land_later(spark, tmp_path):
+    def land(number):
+        quote = {"event_id": number, "series_id": "A", "value": number}
+        write_table(tmp_path, "yield_quotes", [quote | {"event_time": NOON, "received_at": NOON}])
+
+    def wait_for_batch(number):
+        commit = tmp_path / f"out/quote_board/_checkpoint/commits/{number}"
+        deadline = time.monotonic() + 180
+        while not (commit.exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.1)
+
+    land(1)
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(tmp_path), str(tmp_path / "out")
+        running = pool.submit(stream_quote_board, spark, *folders, StreamOptions(poll_seconds=1))
+        wait_for_batch(0)
+        land(2)
+        wait_for_batch(1)
+        for query in spark.streams.active:
+            query.stop()
+    (row,) = rows_of(running.result())
+    assert (row["value"], row["low_value"]) == (2, 1)
+
+
 def test_agency_files_are_validated_archived_and_tracked(spark, tmp_path):
     drop, out = tmp_path / "drop", str(tmp_path / "out")
     drop.mkdir()
