@@ -1,29 +1,28 @@
-"""K-means for a few dimensions, with many restarts for the price of one pass.
+"""K-means for a few dimensions, with many restarts for the price of one run.
 
 One run of k-means often ends in a poor local optimum, above all when there are outliers, and
-each further run costs Spark dozens of passes. So Spark first aggregates the points on a grid,
-which unlike a sample keeps every outlier. The restarts are tried on that small summary, and the
-best of them is then refined over all points.
+each further run would cost Spark dozens of passes. So all restarts advance together: a pass over
+the rows is one aggregate by restart and cluster, and only the centres are collected.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.session import cached
+
 N_RESTARTS = 60
-MAX_PASSES = 100
 
-# Cells start this wide near the mean and widen outwards. They shrink until the scatter inside
-# them is a negligible share of the clustering's cost, or until there would be too many.
-FIRST_CELL_WIDTH = 0.2
-NEGLIGIBLE_SHARE = 0.02
-MAX_CELLS = 100_000
+# A restart ends with the first pass that lowers its cost by less than this share.
+MIN_IMPROVEMENT = 0.002
 
-MIN_IMPROVEMENT = 0.001
+# The centres of each restart that is still running.
+Restarts = dict[int, list[list[float]]]
 
 
 def standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -41,89 +40,61 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0
     With fewer than ``k`` distinct points, each gets its own cluster. ``rows`` is read several
     times, so it should be stored or checkpointed.
     """
-    point = standardized(rows, columns)
-    centres = _centres_from_grid(rows, point, k, np.random.default_rng(seed))
-    if len(centres) == 0:
+    point = F.array(*standardized(rows, columns))
+    with cached(rows.select(point.alias("point"), F.xxhash64("*").alias("draw"))) as points:
+        centres = _best_centres(points, _seeded(points, k, seed))
+    if not centres:
         return rows.withColumn("cluster_id", F.lit(0))
-    centres = _refined(rows, point, centres)
-    in_order = centres[np.lexsort(centres.T[::-1])]
+    in_order = F.from_json(F.lit(json.dumps(sorted(centres))), "array<array<double>>")
     return rows.withColumn("cluster_id", _nearest(point, in_order)["cluster"])
 
 
-def _centres_from_grid(
-    rows: DataFrame, point: list[Column], k: int, random: np.random.Generator
-) -> np.ndarray:
-    centres, width = None, FIRST_CELL_WIDTH
-    while True:
-        cell = F.array(*(F.rint(F.asinh(axis) / width) for axis in point))
-        weights, scatter, means = _summary(rows, cell, point)
-        if len(weights) == 0:
-            return means
-        if len(weights) > MAX_CELLS:
-            if centres is not None:
-                return centres
-            width *= 2
-            continue
-        attempts = (_one_attempt(means, weights, k, random) for _ in range(N_RESTARTS))
-        cost, centres = min(attempts, key=lambda attempt: attempt[0])
-        if scatter <= NEGLIGIBLE_SHARE * cost:
-            return centres
-        width /= 4
-
-
-def _refined(rows: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
-    """Run Lloyd's algorithm over all rows until a pass hardly lowers the cost."""
-    cost = np.inf
-    for _ in range(MAX_PASSES):
-        _, new_cost, moved = _summary(rows, _nearest(point, centres)["cluster"], point)
-        if new_cost >= (1 - MIN_IMPROVEMENT) * cost:
-            break
-        cost, centres = new_cost, moved
-    return centres
-
-
-def _summary(
-    rows: DataFrame, group: Column, point: list[Column]
-) -> tuple[np.ndarray, float, np.ndarray]:
-    """Return the groups' sizes, their summed squared distances to their means, and the means.
-
-    No more than one group beyond ``MAX_CELLS`` is ever collected.
-    """
-    scatter = F.count("*") * sum(F.var_pop(axis) for axis in point)
-    groups = rows.groupBy(group.alias("_group")).agg(*map(F.avg, point), F.count("*"), scatter)
-    table = np.array(sorted(groups.drop("_group").take(MAX_CELLS + 1))).reshape(-1, len(point) + 2)
-    return table[:, -2], table[:, -1].sum(), table[:, :-2]
-
-
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> Column:
-        return sum((axis - place) ** 2 for axis, place in zip(point, centre, strict=True))
-
-    options = (
-        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
-        for number, centre in enumerate(centres.tolist())
-    )
-    return F.array_min(F.array(*options))
-
-
-def _one_attempt(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means with k-means++ seeding. Returns its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(1)
-    cost = np.inf
-    for _ in range(MAX_PASSES):
-        to_centres = distances(centres)
-        previous_cost, cost = cost, weights @ to_centres.min(1)
-        members = np.eye(len(centres))[to_centres.argmin(1)].T * weights
-        if cost >= (1 - MIN_IMPROVEMENT) * previous_cost or not members.any(1).all():
-            break
-        centres = members @ points / members.sum(1, keepdims=True)
-    return cost, centres
+def _seeded(points: DataFrame, k: int, seed: int) -> Restarts:
+    """Draw each restart's centres by k-means++: with odds in proportion to squared distance."""
+    restarts: Restarts = {number: [] for number in range(N_RESTARTS)}
+    for step in range(k):
+        bits = F.shiftrightunsigned(F.xxhash64("draw", "restart", F.lit(f"{seed}/{step}")), 11)
+        waiting_time = -F.log((bits + 1) / 2.0**53) / F.coalesce("distance", F.lit(1.0))
+        eligible = _assigned(points, restarts).where("distance IS NULL OR distance > 0")
+        winners = eligible.groupBy("restart").agg(F.min_by("point", waiting_time))
+        for number, drawn in winners.collect():
+            restarts[number].append(drawn)
+    return {number: centres for number, centres in restarts.items() if centres}
+
+
+def _best_centres(points: DataFrame, restarts: Restarts) -> list[list[float]]:
+    """Run Lloyd's algorithm, and return the cheapest centres met that all have members."""
+    costs, best = dict.fromkeys(restarts, np.inf), (np.inf, [])
+    while restarts:
+        n_axes = len(next(iter(restarts.values()))[0])
+        mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(n_axes)))
+        by_cluster = _assigned(points, restarts).groupBy("restart", "cluster")
+        summary = by_cluster.agg(mean.alias("mean"), F.sum("distance").alias("cost"))
+        clusters = sorted(summary.collect())
+        running: Restarts = {}
+        for number, centres in restarts.items():
+            own = [cluster for cluster in clusters if cluster.restart == number]
+            cost = sum(cluster.cost for cluster in own)
+            if len(own) == len(centres):
+                best = min(best, (cost, centres))
+                if cost < (1 - MIN_IMPROVEMENT) * costs[number]:
+                    running[number], costs[number] = [cluster.mean for cluster in own], cost
+        restarts = running
+    return best[1]
+
+
+def _assigned(points: DataFrame, restarts: Restarts) -> DataFrame:
+    """Give each point, for each ``restart``, its nearest ``cluster`` and squared ``distance``."""
+    listed = json.dumps([{"restart": number, "centres": own} for number, own in restarts.items()])
+    each = F.from_json(F.lit(listed), "array<struct<restart: int, centres: array<array<double>>>>")
+    nearest = _nearest(F.col("point"), F.col("centres"))
+    return points.select("*", F.inline(each)).select("*", F.inline(F.array(nearest)))
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda axis, place: (axis - place) * (axis - place))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
+
+    return F.array_min(F.transform(centres, option))

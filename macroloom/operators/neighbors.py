@@ -1,9 +1,8 @@
 """Find each vector's nearest neighbours by cosine, without a self join.
 
-Vectors are compared in tiles of bounded size, by one matrix product each, and only a tile's
-best matches leave its task. A small collection is searched in full. A large one is divided
-into k-means cells, and each vector visits only its nearest cells. How many it needs depends on
-the data, so that is measured first, against an exact search for a few hundred of the vectors.
+The vectors are divided into about as many k-means cells as each cell has members, and each vector
+visits its nearest cells. There it is compared in tiles of bounded size, by one matrix product
+each, and only a tile's best matches leave its task.
 """
 
 from __future__ import annotations
@@ -25,10 +24,11 @@ from macroloom.session import checkpointed
 
 MATCHES = struct_of(id=LONG, neighbor_id=LONG, similarity=DOUBLE)
 
-# The centres go to every task, so their number is bounded.
-MAX_CELLS = 32_768
-TRAINING_ROWS_PER_CELL = 64
-N_CALIBRATION_ROWS = 400
+# The centres go to every task, so a collection whose centres would need more than this is refused.
+MAX_CENTRE_BYTES = 512 * 2**20
+
+# K-means runs until no centre moves farther than this. The vectors have length 1.
+CENTRE_TOLERANCE = 0.02
 
 # Similarities are rounded to this many decimals, so that equal vectors tie exactly.
 SIMILARITY_DECIMALS = 13
@@ -36,10 +36,9 @@ SIMILARITY_DECIMALS = 13
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Up to ``exact_limit`` vectors the search is exact; beyond, it aims at ``recall``."""
+    """Each vector visits its ``n_probes`` nearest cells; more of them miss fewer neighbours."""
 
-    exact_limit: int = 16_384
-    recall: float = 0.97
+    n_probes: int = 32
     block_size: int = 2048
 
 
@@ -62,23 +61,12 @@ def nearest_neighbors(
     candidates = checkpointed(
         units.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy")
     )
-    n_candidates = candidates.count()
-    if n_candidates <= settings.exact_limit:
-        return _search(_in_one_cell(units), _in_one_cell(candidates), k, settings)
-
-    centres = _train_centres(candidates, n_candidates)
-    own_cell = _cells_to_visit(centres, np.ones(len(centres)), 1)[0]
-    filed = checkpointed(candidates.withColumn("cell", own_cell))
-    sizes = np.zeros(len(centres))
-    for cell, size in filed.groupBy("cell").count().collect():
-        sizes[cell] = size
-    reach = max(k + 1, _needed_reach(units, filed, centres, sizes, k, settings))
-    visits = units.withColumn("cell", F.explode(_cells_to_visit(centres, sizes, reach)))
-    return _search(visits, filed, k, settings)
-
-
-def _in_one_cell(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("cell", F.lit(0))
+    centres = _train_centres(candidates)
+    filed = checkpointed(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
+    occupied = {cell: centres[cell] for (cell,) in filed.select("cell").distinct().collect()}
+    # Every occupied cell has a candidate, so k + 1 of them are sure to hold k others.
+    visited = _nearest_cells(occupied, max(settings.n_probes, k + 1))
+    return _search(units.withColumn("cell", F.explode(visited)), filed, k, settings)
 
 
 def _search(
@@ -93,7 +81,7 @@ def _search(
         F.ceil(F.count_if(is_query) / settings.block_size).alias("query_blocks"),
         F.ceil(F.count_if(~is_query) / settings.block_size).alias("candidate_blocks"),
     )
-    # There is a row per cell, so at most MAX_CELLS.
+    # There is a row per cell, so this is smaller than the centres, whose size has been checked.
     visited = F.broadcast(blocks.where("query_blocks > 0 AND candidate_blocks > 0"))
     tiled = (
         rows.join(visited, "cell")
@@ -127,57 +115,33 @@ def _best_in(tile: pa.Table, k: int) -> pa.Table:
     return pa.table(columns, MATCHES.names).filter(np.isfinite(similarity.ravel()))
 
 
-def _train_centres(vectors: DataFrame, n_vectors: int) -> np.ndarray:
-    n_cells = min(MAX_CELLS, math.isqrt(n_vectors) + 1)
-    share = min(1.0, TRAINING_ROWS_PER_CELL * n_cells / n_vectors)
-    training = vectors.sample(share, seed=0).select(array_to_vector("vector").alias("features"))
-    k_means = KMeans(k=n_cells, initMode="random", maxIter=8, seed=0)
-    return np.array(k_means.fit(training).clusterCenters())
+def _train_centres(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Fit the centre of each cell on all ``vectors``."""
+    n_vectors, n_dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_vectors:
+        return {}
+    n_cells = math.isqrt(n_vectors) + 1
+    if 8 * n_cells * n_dimensions > MAX_CENTRE_BYTES:
+        raise ValueError(f"The centres of {n_cells} cells would be too large to send to each task")
+    k_means = KMeans(k=n_cells, initMode="random", tol=CENTRE_TOLERANCE, maxIter=2**31 - 1, seed=0)
+    model = k_means.fit(vectors.select(array_to_vector("vector").alias("features")))
+    return dict(enumerate(model.clusterCenters()))
 
 
-def _cells_to_visit(centres: np.ndarray, sizes: np.ndarray, reach: float) -> Column:
-    """List a vector's nearest cells, as many as it takes to hold ``reach`` candidates."""
+def _nearest_cells(centres: dict[int, np.ndarray], n: int) -> Column:
+    """List the ``n`` cells whose centres are nearest to a vector, the nearest first."""
+    cells = np.array(sorted(centres), np.int32)
+    places = np.array([centres[cell] for cell in cells])
 
     @F.arrow_udf(T.ArrayType(INT))
-    def visited(vectors: pa.Array) -> pa.Array:
+    def nearest(vectors: pa.Array) -> pa.Array:
         lists = []
         for chunk in np.array_split(_matrix(vectors), len(vectors) // 256 + 1):
-            order, ahead = _cells_by_distance(chunk, centres, sizes)
-            lists += [cells[before < reach] for cells, before in zip(order, ahead, strict=True)]
+            distances = (places**2).sum(1) - 2 * chunk @ places.T
+            lists += list(cells[np.argsort(distances, axis=1)[:, :n]])
         return pa.array(lists, pa.list_(pa.int32()))
 
-    return visited("vector")
-
-
-def _needed_reach(
-    units: DataFrame,
-    filed: DataFrame,
-    centres: np.ndarray,
-    sizes: np.ndarray,
-    k: int,
-    settings: SearchSettings,
-) -> float:
-    """Measure how many candidates a vector must visit to meet enough of its true neighbours."""
-    probes = checkpointed(units.orderBy(F.xxhash64("id")).limit(N_CALIBRATION_ROWS))
-    true_matches = (
-        _search(_in_one_cell(probes), _in_one_cell(filed), k, settings)
-        .join(filed.selectExpr("id AS neighbor_id", "cell"), "neighbor_id")
-        .join(probes, "id")
-        .select("vector", "cell")
-    )
-    needs = []
-    for vector, cell in true_matches.collect():
-        order, ahead = _cells_by_distance(np.array([vector]), centres, sizes)
-        needs.append(ahead[order == cell].item() + 1)
-    return float(np.quantile(needs, settings.recall, method="higher"))
-
-
-def _cells_by_distance(
-    vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Order the cells for each vector, and count the candidates in the cells before each."""
-    order = np.argsort((centres**2).sum(1) - 2 * vectors @ centres.T, axis=1).astype(np.int32)
-    return order, sizes[order].cumsum(1) - sizes[order]
+    return nearest("vector")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -17,7 +17,9 @@ from macroloom.functions.numbers import clamp
 from macroloom.operators.histories import transform_histories
 
 MIN_MONTHS = 60
-N_PASSES = 20
+
+# An economy's fit ends with the first pass that moves none of its probabilities by this much.
+TOLERANCE = 1e-5
 
 # Signals are limited to this many typical deviations, so that no single month makes a regime.
 MAX_DEVIATIONS = 4.0
@@ -56,9 +58,13 @@ def _fit(signals: np.ndarray, inside: np.ndarray) -> list[np.ndarray]:
     seen = ~np.isnan(signals)
     values = np.nan_to_num(signals)
     high, low, variance, entry, stay = 0.0, PRIOR_CONTRACTION_MEAN, 1.0, PRIOR_ENTRY, PRIOR_STAY
-    for _ in range(N_PASSES):
+    results, running = np.full((2, *inside.shape), np.inf), np.ones(inside.shape[1], bool)
+    while running.any():
         log_odds = (seen * ((values - high) ** 2 - (values - low) ** 2) / (2 * variance)).sum(2)
         smoothed, filtered, stayed = _smooth(np.exp(log_odds.clip(-30, 30)), entry, stay)
+        moved = (inside & (np.abs(smoothed - results[0]) >= TOLERANCE)).any(0)
+        results[:, :, running] = smoothed[:, running], filtered[:, running]
+        running &= moved
         in_low, in_high = seen * smoothed[..., None], seen * (1 - smoothed[..., None])
         high = _shrunk_mean(in_high * values, in_high, 0.0)
         low = _shrunk_mean(in_low * values, in_low, PRIOR_CONTRACTION_MEAN)
@@ -68,7 +74,7 @@ def _fit(signals: np.ndarray, inside: np.ndarray) -> list[np.ndarray]:
         stay = _shrunk_mean(moves * stayed, moves * smoothed[:-1], PRIOR_STAY)
         entered = smoothed[1:] - stayed
         entry = _shrunk_mean(moves * entered, moves * (1 - smoothed[:-1]), PRIOR_ENTRY)
-    return [smoothed.clip(0, 1), filtered]
+    return list(results.clip(0, 1))
 
 
 def _shrunk_mean(terms: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:

@@ -80,8 +80,8 @@ def test_a_group_cut_into_tiles_gives_the_links_of_all_pairs(spark):
     assert found["root"] == reachable.argmax(1).tolist()
 
 
-@pytest.mark.parametrize(("exact_limit", "min_recall"), [(2000, 1.0), (100, 0.93)])
-def test_neighbours_among_many_vectors_a_third_of_them_copies(spark, exact_limit, min_recall):
+@pytest.mark.parametrize(("n_probes", "min_recall"), [(32, 1.0), (10, 0.93)])
+def test_neighbours_among_many_vectors_a_third_of_them_copies(spark, n_probes, min_recall):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(1500, 12))
     vectors[:500] = vectors[0]
@@ -89,7 +89,7 @@ def test_neighbours_among_many_vectors_a_third_of_them_copies(spark, exact_limit
     cosines = units @ units.T - 9 * np.eye(len(units))
     with_a_zero = enumerate([*vectors.tolist(), [0.0] * 12])
     table = frame(spark, "id long, vector array<double>", with_a_zero)
-    found = nearest_neighbors(table, 5, SearchSettings(exact_limit, block_size=400)).toPandas()
+    found = nearest_neighbors(table, 5, SearchSettings(n_probes, block_size=400)).toPandas()
     assert len(found.drop_duplicates(["id", "neighbor_id"])) == len(found) == 5 * len(vectors)
     np.testing.assert_allclose(found.similarity, cosines[found.id, found.neighbor_id], atol=1e-12)
     assert np.mean(found.similarity >= np.sort(cosines)[found.id, -5] - 1e-12) >= min_recall
