@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,19 +16,24 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No text can know this name, so none can close the envelope early and forge its end.
+_MARKER = f"marker_{uuid.uuid4().hex}"
+
 
 def parse_object(text: Column | str, schema: T.StructType) -> Column:
     """Read exactly one JSON object that fits ``schema``; any other text gives null.
 
     ``from_json`` stops reading at the first closing brace and keeps what it could read of a
-    broken document. Wrapping the text in an envelope that ends with a marker exposes both
-    trailing junk and cut-off documents.
+    broken document. So the text goes into an envelope, as the first item of an array, and is
+    sound only if a marker is then found as the second and last item.
     """
-    envelope = struct_of(documents=T.ArrayType(schema), complete=BOOLEAN, corrupt=STRING)
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    items = T.ArrayType(struct_of(schema, **{_MARKER: BOOLEAN}))
+    envelope = struct_of(**{_MARKER: items}, corrupt=STRING)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
 
     def only_document(parsed: Column) -> Column:
-        sound = parsed.corrupt.isNull() & parsed.complete & (F.size(parsed.documents) == 1)
-        return F.when(sound, F.get(parsed.documents, 0))
+        found = parsed[_MARKER]
+        sound = parsed.corrupt.isNull() & (F.size(found) == 2) & F.get(found, 1)[_MARKER]
+        return F.when(sound, F.get(found, 0).dropFields(_MARKER))
 
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), only_document)[0]

@@ -8,20 +8,27 @@ from pyspark.sql import DataFrame
 
 from macroloom.plans.cycles import dating, peers, signals
 from macroloom.plans.ingestion import archive, catalogue, fetching, hashes, provider
-from macroloom.plans.layers import audiences, cleaning, dashboard, indicators, refresh, staging
-from macroloom.plans.models import per_series, pooled
+from macroloom.plans.layers import (
+    audiences,
+    cleaning,
+    dashboard,
+    export,
+    indicators,
+    refresh,
+    staging,
+)
+from macroloom.plans.models import dynamics, per_series, pooled
 from macroloom.plans.quality import anomalies, checks, mart, sketches, timeliness
 from macroloom.plans.reports import charts, conditions, regions
 from macroloom.plans.revisions import features, history, loads, releases
 from macroloom.plans.transforms import adjustments, frequencies, growth
-from macroloom.streaming import agencies, monitoring, observations, yields
+from macroloom.streaming import agencies, alerts, monitoring, observations, yields
 
 Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Ingestion": (
         fetching.start_data_folder,
-        fetching.fetch_responses,
         fetching.refetch_plan,
         provider.ingest_observations,
         provider.ingest_json_folder,
@@ -29,7 +36,6 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         provider.ingest_quarantine,
         provider.ingest_run_summary,
         archive.archive_responses,
-        archive.condense_archive,
         catalogue.series_metadata,
         hashes.revision_state_upsert,
         hashes.rebuild_hash_store,
@@ -39,6 +45,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         refresh.refresh_layer,
         cleaning.clean_observations,
         cleaning.clean_raw_folder,
+        cleaning.import_raw_files,
         cleaning.incremental_clean,
         staging.load_warehouse_table,
         staging.load_cleaned_folder,
@@ -48,6 +55,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         dashboard.dashboard_changes,
         audiences.audience_views,
         staging.export_table,
+        export.export_plain_dataset,
     ),
     "Reports": (
         charts.report_extract,
@@ -127,6 +135,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         pooled.gdp_nowcast,
         pooled.house_price_forecast,
         pooled.loan_default_model,
+        dynamics.policy_shock_responses,
+        dynamics.growth_unemployment_panel,
+        dynamics.structural_breaks,
     ),
     "Streams": (
         observations.stream_ingest_responses,
@@ -136,7 +147,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         yields.stream_quote_board,
         yields.stream_yield_bars,
         yields.stream_live_spread,
-        yields.stream_inversion_alerts,
+        alerts.stream_inversion_alerts,
         monitoring.stream_quote_anomalies,
         monitoring.stream_feed_sessions,
         monitoring.stream_feed_health,

@@ -6,13 +6,14 @@ many rows make its year.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup
-from macroloom.functions.windows import SERIES, history_so_far, whole_history
+from macroloom.functions.windows import SERIES, history_so_far
 
 # The rows that make a year for each frequency code, and for any other code.
 ROWS_PER_YEAR = {"d": 252, "m": 12, "q": 4, "a": 1}
@@ -20,15 +21,9 @@ DEFAULT_ROWS_PER_YEAR = 12
 
 MIN_ROLLING_VALUES = 3
 
-# Values are summed in three parts. The first two are whole numbers, which add up without any
-# rounding, so a huge outlier leaves no trace in a rolling mean once it is out of reach.
-_COARSE = f"rint(value / {2**32}) * {2**32}"
-_TOTALS = {
-    "_count": "count(value)",
-    "_coarse": f"sum({_COARSE})",
-    "_units": f"sum(rint(value) - {_COARSE})",
-    "_fractions": "sum(value - rint(value))",
-}
+# Spark adds up a sliding frame anew for every row. A daily year is therefore the sum of seven
+# sums of this many rows. Nothing is ever subtracted, so a value outside the year leaves no trace.
+BLOCK_ROWS = 36
 
 
 def add_changes(
@@ -40,48 +35,46 @@ def add_changes(
     signed infinity, or null without ``infinite_growth``. The rolling mean covers a year of rows
     and needs ``MIN_ROLLING_VALUES`` values.
     """
-    return changes_from_totals(rows.withColumns(running_totals(keys)), keys, infinite_growth)
-
-
-def running_totals(keys: Sequence[str] = SERIES) -> dict[str, Column]:
-    """The first window pass of ``add_changes``, for callers that have such a pass to share.
-
-    Spark would add up a sliding frame anew for every row. The difference of two running totals
-    costs the same whatever the length of the year.
-    """
-    so_far = history_so_far(keys)
-    year = F.first(lookup("frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR))
-    totals = {name: F.expr(total).over(so_far) for name, total in _TOTALS.items()}
-    return {"_year": year.over(whole_history(keys)), **totals}
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY date"
+    lengths = ROWS_PER_YEAR.values()
 
+    def earlier(name: str, n: int) -> str:
+        return f"lag({name}, {n}) OVER ({order})" if n else name
 
-def changes_from_totals(
-    totalled: DataFrame, keys: Sequence[str] = SERIES, infinite_growth: bool = True
-) -> DataFrame:
-    """The second pass of ``add_changes``, which replaces the ``running_totals``."""
+    def by_year(choice: Callable[[int], str]) -> str:
+        """Offsets and frames must be constants, so there is one for each length of a year."""
+        return f"CASE _year {' '.join(f'WHEN {n} THEN {choice(n)}' for n in lengths)} END"
 
-    def earlier(name: str, n: int) -> str:
-        return f"lag({name}, {n}) OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
+    def block_sum(n: int) -> str:
+        return f"sum(value) OVER ({order} ROWS {min(n, BLOCK_ROWS) - 1} PRECEDING)"
 
-    def year_ago(name: str) -> str:
-        """An offset must be a constant, so there is one for each length of a year."""
-        cases = " ".join(f"WHEN {n} THEN {earlier(name, n)}" for n in ROWS_PER_YEAR.values())
-        return f"CASE _year {cases} END"
+    def year_sum(n: int) -> str:
+        return " + ".join(f"zeroifnull({earlier('_block', at)})" for at in range(0, n, BLOCK_ROWS))
 
     def growth(base: str) -> str:
         from_zero = "nullif(sign(value), 0) * double('inf')" if infinite_growth else "NULL"
         return f"if({base} = 0, {from_zero}, value / {base} - 1)"
 
-    kept = [name for name in totalled.columns if name not in ("_year", *_TOTALS)]
-    mean = "(_coarse + _units + _fractions) / _count"
-    return totalled.selectExpr(
-        *kept,
-        f"{earlier('value', 1)} AS _previous",
-        f"{year_ago('value')} AS _year_ago",
-        *(f"{name} - zeroifnull({year_ago(name)}) AS {name}" for name in _TOTALS),
-    ).selectExpr(
-        *kept,
-        f"{growth('_previous')} AS value_mom_change",
-        f"{growth('_year_ago')} AS value_yoy_change",
-        f"if(_count >= {MIN_ROLLING_VALUES}, {mean}, NULL) AS value_rolling_12m",
+    year = F.first(lookup("frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR))
+    return (
+        rows.select(
+            "*",
+            year.over(history_so_far(keys)).alias("_year"),
+            F.count("value").over(history_so_far(keys)).alias("_count"),
+            *(F.expr(f"{block_sum(n)} AS _block_{n}") for n in lengths),
+        )
+        .selectExpr(*rows.columns, "_year", "_count", by_year("_block_{}".format) + " AS _block")
+        .selectExpr(
+            *rows.columns,
+            f"{earlier('value', 1)} AS _previous",
+            f"{by_year(partial(earlier, 'value'))} AS _year_ago",
+            f"_count - zeroifnull({by_year(partial(earlier, '_count'))}) AS _count",
+            f"{by_year(year_sum)} AS _sum",
+        )
+        .selectExpr(
+            *rows.columns,
+            f"{growth('_previous')} AS value_mom_change",
+            f"{growth('_year_ago')} AS value_yoy_change",
+            f"if(_count >= {MIN_ROLLING_VALUES}, _sum / _count, NULL) AS value_rolling_12m",
+        )
     )

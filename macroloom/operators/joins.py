@@ -12,20 +12,50 @@ from macroloom.session import fits_in_broadcast
 # A hot key is joined in this many parts. Spark splits them further if they are still large.
 N_SALTS = 64
 
+# A Bloom filter has 2**20 words, 8 MB. With five million keys, one other key in a hundred passes.
+BLOOM_WORD_BITS = 20
+
 
 def skew_safe_join(
-    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that cannot be aggregated first, ``inner`` or ``left``, with one row per ``key``.
 
     If that side is too large to broadcast, the rows are salted by the columns ``spread_by``, and
-    a key's row is copied once for each salt that it meets. ``rows`` is then read twice.
+    a key's row is copied once for each salt that it meets. To find those salts, ``rows`` is read
+    a second time, unless a cheaper ``outline`` of them has the same key and columns.
     """
     if fits_in_broadcast(per_key):
         return rows.join(per_key, key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), N_SALTS))
-    copies = salted.select(key, "_salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(*spread_by), N_SALTS).alias("_salt")
+    copies = (rows if outline is None else outline).select(key, salt).distinct().join(per_key, key)
+    return rows.select("*", salt).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def possibly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose ``key`` is not ``listed``, and no others.
+
+    A list that is too large to broadcast is replaced by a Bloom filter of fixed size.
+    """
+    keys = listed.select(key)
+    if fits_in_broadcast(keys):
+        return rows.join(keys, key, "left_semi")
+    digest = f"xxhash64({key})"
+    word = F.expr(f"int(shiftrightunsigned({digest}, {64 - BLOOM_WORD_BITS}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (0, 6, 12)))
+    gap = "array_repeat(0L, one.word - coalesce(get(words, i - 1).word, -1) - 1)"
+    bloom = (
+        keys.groupBy(word.alias("word"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .selectExpr(f"flatten(transform(words, (one, i) -> {gap} || array(one.bits)))")
+    )
+    return rows.where(F.get(bloom.scalar(), word).bitwiseAND(bits) == bits)
 
 
 def without_keys_of(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import month_number
+from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.registry import of_indicator
 from macroloom.operators.vintages import in_publication_order, last_valid_day
 
@@ -61,8 +62,8 @@ def with_headlines(
     """Add per indicator a struct with the ``date`` and ``value`` of its headline on ``day``.
 
     ``events`` and ``spans`` both have an ``economy_id``. The spans are gathered per economy and
-    month, so each event meets exactly one row in a plain equi-join, which spreads a large
-    economy over its months and which Spark can split further where it is still skewed.
+    month, so each event meets exactly one row in an equi-join. It is salted by the events'
+    columns, so neither a large economy nor the events without a day gather in one task.
     """
     dated = events.withColumn("_day", day).withColumn("_month", month_number("_day"))
     needed = dated.groupBy("economy_id").agg(
@@ -84,6 +85,7 @@ def with_headlines(
         return day.between(one["valid_from"], F.coalesce(one["valid_to"], day))
 
     headlines = (F.array_max(F.filter(name, covers)).alias(name) for name in indicators)
-    return dated.join(candidates, ["economy_id", "_month"], "left").select(
-        *events.columns, *headlines
-    )
+    slot = F.struct("economy_id", "_month").alias("_slot")
+    per_slot = candidates.select(slot, *indicators)
+    joined = skew_safe_join(dated.select("*", slot), per_slot, "_slot", events.columns, "left")
+    return joined.select(*events.columns, *headlines)

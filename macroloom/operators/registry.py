@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import as_column
+from macroloom.operators.joins import possibly_listed
 from macroloom.operators.vintages import present_values
-from macroloom.session import fits_in_broadcast
 
 
 def with_indicators(registry: DataFrame, *indicators: str) -> DataFrame:
@@ -30,18 +30,14 @@ def for_series(
 ) -> DataFrame:
     """Apply ``condense`` to just the listed ``series`` (if any), and attach their ``columns``.
 
-    ``condense`` aggregates raw rows per series and date or vintage. A list that is small enough
-    to broadcast filters at the scan, so that other series are never shuffled. A larger one is
-    joined after the aggregate, because joining raw rows would send a hot series to one task.
+    ``condense`` aggregates raw rows per series and date or vintage. Other series are filtered at
+    the scan, so that they are not shuffled. The exact join follows the aggregate, because joining
+    raw rows would send a hot series to one task.
     """
     if series is None:
         return condense(raw)
-    ids = series.select("series_id")
-    if fits_in_broadcast(ids):
-        raw = raw.join(ids, "series_id", "left_semi")
-        if not columns:
-            return condense(raw)
-    return condense(raw).join(series.select("series_id", *columns), "series_id")
+    condensed = condense(possibly_listed(raw, series, "series_id"))
+    return condensed.join(series.select("series_id", *columns), "series_id")
 
 
 def owners(registry: DataFrame, *indicators: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Fill a data folder: register series, fetch them, and work out what must be fetched again."""
+"""What a fetcher needs to know: which series to ask for, and which to ask for again."""
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.operators.vintages import latest_per_key
 from macroloom.sources.defaults import us_recessions, us_registry
-from macroloom.sources.fetcher import TOO_MANY_REQUESTS, FetchLimits, Provider, request_series
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.responses import DEFAULT_START, FETCH_ORDER, parse_responses
+from macroloom.sources.responses import FETCH_ORDER, parse_responses
+
+TOO_MANY_REQUESTS = 429
 
 # The causes that tend to pass by themselves. The others need a person to look at the series.
 PASSING_CAUSES = ("not_requested", "timeout", "throttled", "server_error", "malformed")
@@ -57,33 +55,6 @@ def start_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.registry
 
 
-def fetch_responses(
-    spark: SparkSession,
-    data_dir: str,
-    base_url: str,
-    api_key_file: str,
-    start: date = DEFAULT_START,
-    only_failed: bool = False,
-    limits: FetchLimits = FetchLimits(),
-) -> DataFrame:
-    """Fetch the registered series, add the answers to the landed ones and count them by status.
-
-    With ``only_failed``, just the series that are worth another try are asked for, as part of
-    the latest run.
-    """
-    inputs = Inputs(spark, data_dir)
-    provider = Provider(base_url, Path(api_key_file).read_text("utf-8").strip(), limits)
-    series, run_date = inputs.registry, datetime.now(UTC).date()
-    if only_failed:
-        failed = series_to_refetch(inputs.responses, series).where("worth_retrying")
-        series = series.join(failed, "series_id", "left_semi")
-        run_date = inputs.table("api_responses").agg(F.max("run_date")).first()[0] or run_date
-    answers = request_series(series, provider, run_date, start)
-    answers.write.parquet(inputs.path("api_responses"), mode="append")
-    landed = inputs.table("api_responses").where(F.col("run_date") == run_date)
-    return landed.groupBy("http_status").agg(F.count("*").alias("n_responses"))
-
-
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the series that the latest run left behind, why, and whether asking again may help."""
     inputs = Inputs(spark, data_dir)

@@ -8,30 +8,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.functions.calendar import DAY
+from macroloom.operators.joins import possibly_listed
 from macroloom.plans.ingestion.hashes import (
     HASHES,
     flag_revisions,
     hash_store,
+    log_revisions,
+    newest_hashes,
+    not_older_than,
+    store_hashes,
     upsert_hashes,
     with_content_hash,
 )
-from macroloom.schemas import (
-    API_RESPONSES,
-    BOOLEAN,
-    DATE,
-    LONG,
-    RAW_OBSERVATIONS,
-    STRING,
-    TIMESTAMP,
-    struct_of,
-)
+from macroloom.schemas import API_RESPONSES, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, struct_of
 from macroloom.session import cached, checkpointed, output_folder, side_by_side
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.landing import read_landing_folder
+from macroloom.sources.raw_folder import raw_table
 from macroloom.sources.responses import (
     DEFAULT_START,
-    FETCH_ORDER,
     METADATA,
     VERDICT,
     check_responses,
@@ -39,11 +34,11 @@ from macroloom.sources.responses import (
     observation_rows,
     with_metadata,
 )
-from macroloom.sources.snapshots import SnapshotTable, series_buckets, time_slices
+from macroloom.sources.tables import AppendedTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-RESPONSE_KEY = ("series_id", "response_id")
+RESPONSE_KEY = ["series_id", "response_id"]
 
 QUARANTINE = struct_of([*API_RESPONSES, *VERDICT])
 
@@ -59,61 +54,67 @@ INGEST_LOG = struct_of(
     metadata=METADATA,
 )
 
+INGESTED = struct_of(
+    series_id=STRING, response_id=LONG, fetched_at=TIMESTAMP, n_rows=LONG, start=DATE
+)
+
 
 class IngestStore:
     """The tables that ingestion keeps in ``folder``.
 
-    Every step can be repeated with the same responses without changing what is stored, so a
-    stopped run is resumed by running it again.
+    Every step can be repeated with the same responses without changing what is stored. Responses
+    are entered in ``ingested`` last, so a stopped run is resumed by running it again, and a
+    finished one is not repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_day = time_slices("fetched_at", DAY)
-        self.raw = SnapshotTable(
-            spark, f"{folder}/raw", RAW_OBSERVATIONS, series_buckets(spark), ["series_id"]
-        )
+        self.raw = raw_table(spark, f"{folder}/raw")
         self.hashes = hash_store(spark, folder)
-        self.log = SnapshotTable(spark, f"{folder}/ingest_log", INGEST_LOG, by_day)
-        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", QUARANTINE, by_day)
+        self.log = VersionedTable(spark, f"{folder}/ingest_log", INGEST_LOG, RESPONSE_KEY)
+        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", QUARANTINE, "fetched_at")
+        self.ingested = VersionedTable(spark, f"{folder}/ingested", INGESTED, RESPONSE_KEY)
 
     def ingest(
         self, responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
     ) -> None:
-        """Take a batch of responses through all steps, parsing each body once.
-
-        The hashes are stored last, as the other steps compare the batch with the old ones.
-        """
-        with cached(with_content_hash(check_responses(responses, registry, start))) as hashed:
+        """Take the responses not yet ingested with this ``start`` through all steps."""
+        done = self.ingested.read().where(F.col("start") == start)
+        if self.ingested.exists():
+            waiting = responses.join(done, RESPONSE_KEY, "left_anti")
+            earliest = F.min(F.unix_micros("fetched_at"))
+            runs, first = waiting.agg(F.collect_set("run_date"), earliest).first()
+            if not runs:
+                return
+            since = F.col("fetched_at") >= F.timestamp_micros(F.lit(first))
+            responses = responses.where(F.col("run_date").isin(runs) & since)
+        checked = check_responses(responses, registry, start).join(done, RESPONSE_KEY, "left_anti")
+        with cached(with_content_hash(checked)) as hashed:
             logger.info("Ingesting %d responses", hashed.count())
+            winners = not_older_than(newest_hashes(hashed), newest_with_rows(done))
+            replacing = hashed.join(winners, RESPONSE_KEY, "left_semi")
+
+            def track_revisions() -> None:
+                self.log_accepted(hashed)
+                store_hashes(self.hashes, winners)
+
             side_by_side(
                 hashed.sparkSession,
-                lambda: self.set_aside(hashed),
-                lambda: self.log_accepted(hashed),
-                lambda: self.replace_series(hashed),
+                track_revisions,
+                lambda: self.set_aside(hashed, responses),
+                lambda: self.raw.upsert(observation_rows(replacing)),
             )
-            upsert_hashes(self.hashes, hashed)
+            self.ingested.upsert(hashed.withColumn("start", F.lit(start)))
 
-    def set_aside(self, checked: DataFrame) -> None:
-        """Quarantine the rejected responses, with their bodies and the reason for each."""
-        self.quarantine.append_new(checked.where("reason IS NOT NULL"), RESPONSE_KEY)
+    def set_aside(self, checked: DataFrame, responses: DataFrame) -> None:
+        """Quarantine the rejected ``responses``, with their bodies and the reason for each."""
+        verdicts = checked.where("reason IS NOT NULL").select(*RESPONSE_KEY, *VERDICT.names)
+        rejected = possibly_listed(responses, verdicts, "response_id").join(verdicts, RESPONSE_KEY)
+        self.quarantine.append_new(rejected, RESPONSE_KEY)
 
     def log_accepted(self, hashed: DataFrame) -> None:
         """Log the accepted responses. This must happen before their hashes are stored."""
-        accepted = hashed.where("reason IS NULL").drop("observations")
-        entries = flag_revisions(accepted, self.hashes.read())
-        entries = with_metadata(entries).withColumnRenamed("content_hash", "current_hash")
-        self.log.append_new(entries, RESPONSE_KEY)
-
-    def replace_series(self, checked: DataFrame) -> None:
-        """Replace each series by its newest response with rows, unless a newer one is stored."""
-        position = F.struct(*FETCH_ORDER)
-        stored = self.hashes.read().select("series_id", position.alias("_stored"))
-        newest = (
-            newest_with_rows(checked, "category", "frequency", "observations")
-            .join(stored, "series_id", "left")
-            .where(F.col("_stored").isNull() | (position >= F.col("_stored")))
-        )
-        self.raw.replace_keys(observation_rows(newest), newest.select("series_id"))
+        accepted = hashed.where("reason IS NULL").withColumnRenamed("content_hash", "current_hash")
+        log_revisions(self.log, self.hashes, with_metadata(accepted))
 
     def outcomes(self) -> DataFrame:
         """One row per response seen so far, with ``reason`` null if it was accepted."""
@@ -169,7 +170,8 @@ def ingest_observations(
     """Validate landed responses and store the newest good one of each series as raw rows.
 
     Observations before ``start`` are left out. Rejected responses go to the quarantine, accepted
-    ones to the ingest log and the hash store. Returns all stored raw rows.
+    ones to the ingest log and the hash store. A response is judged once, unless ``start`` changes.
+    Returns all stored raw rows.
     """
     inputs = Inputs(spark, data_dir)
     store = IngestStore(spark, output_folder(spark, output_dir))
@@ -215,7 +217,10 @@ def ingest_quarantine(
     """Set aside the responses that fail validation, and list them with their reasons."""
     inputs = Inputs(spark, data_dir)
     store = IngestStore(spark, output_folder(spark, output_dir))
-    store.set_aside(check_responses(inputs.responses, inputs.registry))
+    checked = check_responses(inputs.responses, inputs.registry)
+    with cached(checked.select(*RESPONSE_KEY, *VERDICT.names)) as verdicts:
+        logger.info("Checked %d responses", verdicts.count())
+        store.set_aside(verdicts, inputs.table("api_responses"))
     return store.quarantine.read().select("response_id", "series_id", "run_date", *VERDICT.names)
 
 

@@ -30,10 +30,11 @@ def publish_audiences(
 ) -> dict[str, DataFrame]:
     """Store the current values once and publish ``audience_<name>.observations`` over them."""
     warehouse.replace_table(RESTRICTED_TABLE, with_access_level(current_values(raw), registry))
+    source = warehouse.catalog_name(RESTRICTED_TABLE)
     return {
         audience: warehouse.publish_view(
             f"audience_{audience}.observations",
-            f"SELECT series_id, date, value FROM {RESTRICTED_TABLE} WHERE level <= {level}",
+            f"SELECT series_id, date, value FROM {source} WHERE level <= {level}",
         )
         for audience, level in LEVELS.items()
     }
@@ -43,7 +44,7 @@ def audience_views(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish a view each for public, research and internal readers, and list what each shows."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.in_output(spark, output_dir)
-    views = publish_audiences(warehouse, inputs.current, inputs.registry)
+    views = publish_audiences(warehouse, inputs.raw, inputs.registry)
     shown = (view.withColumn("audience", F.lit(audience)) for audience, view in views.items())
     return (
         reduce(DataFrame.unionByName, shown)

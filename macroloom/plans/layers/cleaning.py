@@ -13,21 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_midnight
-from macroloom.operators.changes import changes_from_totals, running_totals
+from macroloom.operators.changes import add_changes
 from macroloom.operators.gaps import fill_gaps
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD, anomaly_zscore, is_anomaly
 from macroloom.operators.registry import for_series
-from macroloom.operators.vintages import latest_observations
-from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS, conform
-from macroloom.session import output_folder
+from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
+from macroloom.schemas import (
+    CLEANED_OBSERVATIONS,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    conform,
+    empty_frame,
+    struct_of,
+)
+from macroloom.session import cached, checkpointed, output_folder
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.raw_folder import read_raw_folder, unreadable_files
-from macroloom.sources.snapshots import SnapshotTable, series_buckets, store
+from macroloom.sources.raw_folder import as_raw_observations, read_leniently, read_raw_folder
+from macroloom.sources.tables import LOAD, VersionedTable, store
 
 logger = logging.getLogger(__name__)
 
 HAS_KEY = "series_id IS NOT NULL AND date IS NOT NULL"
 
+# Spark's error condition for a file that is damaged or does not fit the declared types.
+UNREADABLE_FILE = "FAILED_READ_FILE"
+
+FAILURES = struct_of(series_id=STRING, status=STRING, n_bad=LONG, file=STRING, error=STRING)
+APPLIED_FILES = struct_of(file_path=STRING, file_size=LONG, file_modification_time=TIMESTAMP)
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -53,73 +67,128 @@ def clean(
     """Clean all series of ``raw``, or only those listed in ``series``.
 
     The latest vintage of each date is kept, anomalies are flagged, expected dates without a row
-    get a gap row, and changes and a rolling mean are added. One shuffle by series and date thins
-    out hot series. One by series then serves two window passes, before and after the gap rows.
+    get a gap row, and changes and a rolling mean are added. Dates and values may come as text. One
+    shuffle by series and date thins out hot series, and one by series serves all windows.
     """
-    keyed = conform(raw, RAW_OBSERVATIONS, "raw observations").where(HAS_KEY)
     complete = fill_gaps(
-        for_series(latest_observations, keyed, series),
+        for_series(latest_observations, as_raw_observations(raw).where(HAS_KEY), series),
         inherit=["category", "frequency", "fetched_at"],
         holidays=rules.holidays,
-        carried={"score": anomaly_zscore(min_values=rules.min_values), **running_totals()},
+        carried={"score": anomaly_zscore(min_values=rules.min_values)},
     )
     return (
-        changes_from_totals(complete, infinite_growth=rules.infinite_growth)
+        add_changes(complete, infinite_growth=rules.infinite_growth)
         .selectExpr("*", "if(is_gap, NULL, score) AS anomaly_zscore")
         .withColumn("is_anomaly", is_anomaly(rules.threshold))
         .selectExpr(*CLEANED_OBSERVATIONS.names)
     )
 
 
-def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Count per series its cleaned rows, anomalies and gaps, and the raw rows without a key."""
-    unusable = raw.where(f"NOT ({HAS_KEY})").select("series_id")
-    return (
+def cleaned_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A cleaned data set, in which a load replaces just its own series."""
+    return VersionedTable(spark, path, CLEANED_OBSERVATIONS, ["series_id"])
+
+
+def cleaning_report(raw: DataFrame, cleaned: DataFrame, failures: DataFrame) -> DataFrame:
+    """Give per series its ``status``, its stored counts and its raw rows without a key.
+
+    Each unreadable ``file`` gets a row of its own, with its ``error`` and without a series.
+    """
+    unusable = raw.where(f"NOT ({HAS_KEY})").selectExpr("series_id", "true AS is_unusable")
+    per_series = (
         cleaned.unionByName(unusable, allowMissingColumns=True)
+        .unionByName(failures.where("series_id IS NOT NULL"), allowMissingColumns=True)
         .groupBy("series_id")
         .agg(
+            F.coalesce(F.min("status"), F.lit("cleaned")).alias("status"),
+            F.zeroifnull(F.sum("n_bad")).alias("n_bad"),
             F.count("is_gap").alias("n_rows"),
-            F.count_if("is_anomaly").alias("n_anomalies"),
+            F.count("value").alias("n_values"),
             F.count_if("is_gap").alias("n_gaps"),
-            F.count_if(F.col("is_gap").isNull()).alias("n_unusable"),
+            F.count_if("is_anomaly").alias("n_anomalies"),
+            F.count("is_unusable").alias("n_unusable"),
         )
     )
+    files = failures.where("file IS NOT NULL").selectExpr("'unreadable' AS status", "file", "error")
+    return per_series.unionByName(files.distinct(), allowMissingColumns=True)
 
 
-def reclean(
-    table: SnapshotTable, raw: DataFrame, series: DataFrame, rules: CleaningRules = USUAL_RULES
-) -> None:
-    """Clean the given ``series`` anew from all their raw rows, and leave the others as stored.
+def find_failures(rows: DataFrame, last_good: DataFrame) -> DataFrame:
+    """List as ``FAILURES`` the series that leniently read ``rows`` must not replace.
 
-    One new value moves the mean of its series, so a series is always cleaned as a whole.
+    A series has ``failed`` if it has a bad day or lies in an unreadable file. If a file does not
+    even reveal its series, those that have lost a stored vintage have failed, and since any other
+    might be incomplete too, all stored series are ``held`` until the file is mended or taken away.
     """
-    table.replace_keys(clean(raw, series, rules), series)
+    bad_days = rows.where("is_bad").groupBy("series_id").agg(F.count("*").alias("n_bad"))
+    unreadable = rows.where("error IS NOT NULL").select("series_id", "file", "error")
+    failures = bad_days.unionByName(unreadable, allowMissingColumns=True)
+    failures = conform(failures.withColumn("status", F.lit("failed")), FAILURES)
+    if unreadable.where("series_id IS NULL").isEmpty():
+        return failures
+    vintage = F.struct("realtime_start", "fetched_at")
+    newest = rows.groupBy(*OBSERVATION_KEY).agg(F.max(vintage).alias("newest"))
+    has_lost = F.bool_or(F.col("newest").isNull() | (F.col("newest") < vintage))
+    stored = last_good.where("NOT is_gap").join(newest, list(OBSERVATION_KEY), "left")
+    status = F.when(has_lost, "failed").otherwise("held").alias("status")
+    return failures.unionByName(stored.groupBy("series_id").agg(status), allowMissingColumns=True)
 
 
 def clean_raw_folder(
-    spark: SparkSession, raw_dir: str, output_dir: str, rules: CleaningRules = USUAL_RULES
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    rules: CleaningRules = USUAL_RULES,
+    lenient: bool = False,
 ) -> DataFrame:
     """Clean a folder of raw Parquet files into ``cleaned``, replacing the last result.
 
-    The counts per series go to ``cleaning_report`` beside it. A file that cannot be read is
-    logged and left out, so that one broken series does not hold up the others.
+    If a file is damaged or has other column types, the folder is read again file by file, which
+    ``lenient`` does from the start. A series that then fails keeps its last good rows and holds up
+    no other; see ``find_failures``. ``cleaning_report`` says what became of each.
     """
-    raw = read_raw_folder(spark, raw_dir)
-    table = SnapshotTable(spark, f"{output_dir}/cleaned", CLEANED_OBSERVATIONS)
-    try:
-        table.overwrite(clean(raw, rules=rules))
-    except (Py4JJavaError, PySparkException):
-        broken = unreadable_files(spark, raw_dir)
-        if not broken:
-            raise
-        logger.error("Left out %d unreadable files: %s", len(broken), ", ".join(broken))
-        raw = read_raw_folder(spark, raw_dir, skip=broken)
-        table.overwrite(clean(raw, rules=rules))
+    table = cleaned_table(spark, f"{output_dir}/cleaned")
+    if lenient:
+        raw, failures = _clean_leniently(table, raw_dir, rules)
+    else:
+        raw, failures = read_raw_folder(spark, raw_dir), empty_frame(spark, FAILURES)
+        try:
+            table.replace(clean(raw, rules=rules))
+        except (Py4JJavaError, PySparkException) as error:
+            if UNREADABLE_FILE not in str(error):
+                raise
+            return clean_raw_folder(spark, raw_dir, output_dir, rules, lenient=True)
     cleaned = table.read()
-    store(cleaning_report(raw, cleaned), f"{output_dir}/cleaning_report")
+    store(cleaning_report(raw, cleaned, failures), f"{output_dir}/cleaning_report")
     return cleaned
 
 
+def import_raw_files(
+    spark: SparkSession, raw_dir: str, output_dir: str, rules: CleaningRules = USUAL_RULES
+) -> DataFrame:
+    """Clean loosely typed files that other tools wrote, and report how each series fared."""
+    clean_raw_folder(spark, raw_dir, output_dir, rules, lenient=True)
+    return VersionedTable(spark, f"{output_dir}/cleaning_report").read()
+
+
+def _clean_leniently(
+    table: VersionedTable, raw_dir: str, rules: CleaningRules
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the sound series of ``table``, and return the usable raw rows and the failures."""
+    rows, last_good = checkpointed(read_leniently(table.spark, raw_dir)), table.read()
+    if not table.exists() and rows.agg(F.bool_and(F.col("error").isNotNull())).first()[0]:
+        raise FileNotFoundError(f"No readable file is left in {raw_dir}")
+    failures = checkpointed(find_failures(rows, last_good))
+    counts = failures.agg(F.count_distinct("series_id"), F.count_distinct("file")).first()
+    if any(counts):
+        logger.error("%d series were not cleaned and %d files are unreadable", *counts)
+
+    raw, failed = rows.where("error IS NULL AND NOT is_bad"), failures.select("series_id")
+    sound = clean(raw, rules=rules).join(failed, "series_id", "left_anti")
+    table.replace(sound.unionByName(last_good.join(failed, "series_id", "left_semi")))
+    return raw, failures
+
+
 def clean_observations(
     spark: SparkSession,
     data_dir: str,
@@ -138,19 +207,35 @@ def incremental_clean(
     loaded_since: date = date(2024, 12, 20),
     rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
-    """Update the cleaned table for just the series that have rows fetched since a given day.
+    """Update the cleaned table for just the series that have rows in files it has not seen.
 
-    If there is no cleaned table yet, the older rows are cleaned first. Returns the whole table,
-    with ``refreshed`` set on the series that were cleaned anew.
+    One new value moves the mean of its series, so a series is always cleaned as a whole. The
+    first run cleans the rows fetched before ``loaded_since`` and takes the others as the first
+    load; so does a run that finds an applied file changed or gone. Returns the whole table, with
+    ``refreshed`` set on the series of the last load.
     """
-    raw = Inputs(spark, data_dir).raw
-    folder = output_folder(spark, output_dir)
-    path = f"{folder}/cleaned"
-    table = SnapshotTable(spark, path, CLEANED_OBSERVATIONS, series_buckets(spark), cluster_by=())
-    is_new = F.col("fetched_at") >= utc_midnight(loaded_since)
-    if not table.exists():
-        table.overwrite(clean(raw.where(~is_new), rules=rules))
-    touched = store(raw.where(is_new).select("series_id").distinct(), f"{folder}/recleaned_series")
-    reclean(table, raw, touched, rules)
-    marked = table.read().join(touched.withColumn("refreshed", F.lit(True)), "series_id", "left")
-    return marked.fillna({"refreshed": False})
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    table = cleaned_table(spark, f"{folder}/cleaned")
+    applied = VersionedTable(spark, f"{folder}/applied_files", APPLIED_FILES, ["file_path"])
+    listing = spark.read.format("binaryFile").load(inputs.path("raw_observations"))
+    files = listing.select(*(f"_metadata.{name}" for name in APPLIED_FILES.names))
+    raw = inputs.raw
+
+    if table.exists() and applied.exists() and applied.read().subtract(files).isEmpty():
+        files, enter = checkpointed(files.subtract(applied.read())), applied.upsert
+        # Spark skips the files that are older than all new ones without opening them.
+        (first,) = files.agg(F.min(F.unix_micros("file_modification_time"))).first()
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(first))
+        sources = raw.where(recent).select("_metadata.file_path", "series_id").distinct()
+        load = sources.join(files, "file_path")
+    else:
+        is_new = F.col("fetched_at") >= utc_midnight(loaded_since)
+        table.replace(clean(raw.where(~is_new), rules=rules))
+        load, enter = raw.where(is_new), applied.replace
+    with cached(load.select("series_id").distinct()) as touched:
+        if n_touched := touched.count():
+            table.upsert(clean(raw, touched, rules))
+    logger.info("Cleaned %d series anew", n_touched)
+    enter(files)
+    last_load = F.col(LOAD) == max(table.n_loads - 1, 1)
+    return table.current(table.history().withColumn("refreshed", last_load))

@@ -150,10 +150,9 @@ def build_mart(
 
 def mart_from_archive(inputs: Inputs, fetched_before: date | None = None) -> DataFrame:
     """Plan staging, indicators and mart in order, optionally from earlier loads alone."""
-    if fetched_before is None:
-        raw = inputs.current
-    else:
-        raw = inputs.raw.where(F.col("fetched_at") < utc_midnight(fetched_before))
+    raw = inputs.raw
+    if fetched_before is not None:
+        raw = raw.where(F.col("fetched_at") < utc_midnight(fetched_before))
     return build_mart(indicators_from_archive(raw, inputs.registry), inputs.recessions)
 
 
@@ -162,17 +161,22 @@ def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     return warehouse.replace_table(MART_TABLE, mart.withColumn("loaded_at", F.current_timestamp()))
 
 
+def stored_mart(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Read the mart of a warehouse, building it first if there is none."""
+    if warehouse.storage(MART_TABLE).exists():
+        return warehouse.table(MART_TABLE)
+    return publish_mart(warehouse, mart_from_archive(inputs))
+
+
 def current_mart(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     """Return the mart for a report: the one stored in ``output_dir``, built first if absent.
 
     Without an output folder nothing is stored, and only the columns in use get computed.
     """
+    inputs = Inputs(spark, data_dir)
     if output_dir is None:
-        return mart_from_archive(Inputs(spark, data_dir))
-    warehouse = Warehouse.in_output(spark, output_dir)
-    if warehouse.storage(MART_TABLE).exists():
-        return warehouse.table(MART_TABLE)
-    return publish_mart(warehouse, mart_from_archive(Inputs(spark, data_dir)))
+        return mart_from_archive(inputs)
+    return stored_mart(Warehouse.in_output(spark, output_dir), inputs)
 
 
 def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -214,7 +218,7 @@ def economic_dashboard(
     ``keep_anomalies`` lets flagged values in.
     """
     inputs = Inputs(spark, data_dir)
-    indicators = align_indicators(stage(clean(inputs.current)), inputs.registry, keep_anomalies)
+    indicators = align_indicators(stage(clean(inputs.raw)), inputs.registry, keep_anomalies)
     mart = build_mart(indicators, inputs.recessions, by_calendar)
     return publish_mart(Warehouse.in_output(spark, output_dir), mart).drop("loaded_at")
 

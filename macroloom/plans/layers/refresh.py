@@ -12,8 +12,7 @@ from macroloom.plans.ingestion.provider import ingest_observations
 from macroloom.plans.layers.cleaning import USUAL_RULES, CleaningRules, clean_raw_folder
 from macroloom.plans.layers.dashboard import MART_TABLE, build_mart, publish_mart
 from macroloom.plans.layers.indicators import align_indicators
-from macroloom.plans.layers.staging import load_cleaned_folder, publish_staging
-from macroloom.session import output_folder
+from macroloom.plans.layers.staging import load_cleaned, publish_staging
 from macroloom.sources.files import Files
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.responses import DEFAULT_START
@@ -34,17 +33,17 @@ class Refresh:
     def __init__(
         self,
         inputs: Inputs,
-        folder: str,
+        folder: str | None,
         start: date = DEFAULT_START,
         rules: CleaningRules = USUAL_RULES,
     ):
         self.inputs = inputs
         self.spark = inputs.spark
-        self.folder = folder
         self.start = start
         self.rules = rules
         self.warehouse = Warehouse.in_output(self.spark, folder)
-        self._files = Files(self.spark, folder)
+        self.folder = self.warehouse.output_dir
+        self._files = Files(self.spark, self.folder)
 
     def ingest(self) -> DataFrame:
         return ingest_observations(self.spark, self.inputs.folder, self.folder, self.start)
@@ -53,7 +52,7 @@ class Refresh:
         return clean_raw_folder(self.spark, f"{self.folder}/raw", self.folder, self.rules)
 
     def load(self) -> DataFrame:
-        return load_cleaned_folder(self.spark, f"{self.folder}/cleaned", self.warehouse.root)
+        return load_cleaned(self.warehouse, f"{self.folder}/cleaned")
 
     def stage(self) -> DataFrame:
         return publish_staging(self.warehouse)
@@ -108,6 +107,6 @@ def refresh_all_layers(
     rules: CleaningRules = USUAL_RULES,
 ) -> DataFrame:
     """Go from landed responses to the dashboard mart in one command, resuming after a stop."""
-    refresh = Refresh(Inputs(spark, data_dir), output_folder(spark, output_dir), start, rules)
+    refresh = Refresh(Inputs(spark, data_dir), output_dir, start, rules)
     refresh.run()
     return refresh.warehouse.table(MART_TABLE).drop("loaded_at")

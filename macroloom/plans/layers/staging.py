@@ -9,11 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.plans.layers.cleaning import HAS_KEY, clean, clean_observations
-from macroloom.schemas import CLEANED_OBSERVATIONS
-from macroloom.session import output_folder
+from macroloom.plans.layers.cleaning import HAS_KEY, clean, clean_observations, cleaned_table
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.snapshots import SnapshotTable
 from macroloom.sources.warehouse import Warehouse, export_to_database
 
 logger = logging.getLogger(__name__)
@@ -51,9 +48,9 @@ def stage(cleaned: DataFrame) -> DataFrame:
 
 def publish_staging(warehouse: Warehouse, source: str = SOURCE_TABLE) -> DataFrame:
     """Publish ``stage`` as a view, which always shows what the source table holds at present."""
-    warehouse.table(source)
-    query = f"SELECT {', '.join(STAGED_COLUMNS)} FROM {source} WHERE {HAS_KEY}"
-    return warehouse.publish_view(STAGING_VIEW, query)
+    warehouse.publish_table(source)
+    rows = f"{warehouse.catalog_name(source)} WHERE {HAS_KEY}"
+    return warehouse.publish_view(STAGING_VIEW, f"SELECT {', '.join(STAGED_COLUMNS)} FROM {rows}")
 
 
 def table_contents(cleaned: DataFrame) -> DataFrame:
@@ -69,27 +66,31 @@ def table_contents(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def load_cleaned_folder(
-    spark: SparkSession, cleaned_dir: str, warehouse_dir: str, table: str = SOURCE_TABLE
-) -> DataFrame:
-    """Replace a warehouse table with a stored cleaned data set, creating its schema if absent."""
-    source = SnapshotTable(spark, cleaned_dir, CLEANED_OBSERVATIONS)
+def load_cleaned(warehouse: Warehouse, cleaned_dir: str, table: str = SOURCE_TABLE) -> DataFrame:
+    """Copy the cleaned data set of a folder into a table of ``warehouse``."""
+    source = cleaned_table(warehouse.spark, cleaned_dir)
     if not source.exists():
         raise FileNotFoundError(f"There is no cleaned data set in {cleaned_dir}; clean first.")
     cleaned = source.read()
-    loaded = Warehouse(spark, warehouse_dir).replace_table(table, cleaned)
+    loaded = warehouse.replace_table(table, cleaned)
     logger.info("Read %d cleaned rows and wrote %d to %s", cleaned.count(), loaded.count(), table)
     return loaded
 
 
+def load_cleaned_folder(
+    spark: SparkSession, cleaned_dir: str, warehouse_dir: str, table: str = SOURCE_TABLE
+) -> DataFrame:
+    """Replace a warehouse table with a stored cleaned data set, creating its schema if absent."""
+    return load_cleaned(Warehouse(spark, warehouse_dir), cleaned_dir, table)
+
+
 def load_warehouse_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = SOURCE_TABLE
 ) -> DataFrame:
     """Clean the archive, load it into the warehouse and summarise what the table then holds."""
-    folder = output_folder(spark, output_dir)
-    clean_observations(spark, data_dir, folder)
-    loaded = load_cleaned_folder(spark, f"{folder}/cleaned", f"{folder}/warehouse", table)
-    return table_contents(loaded)
+    warehouse = Warehouse.in_output(spark, output_dir)
+    clean_observations(spark, data_dir, warehouse.output_dir)
+    return table_contents(load_cleaned(warehouse, f"{warehouse.output_dir}/cleaned", table))
 
 
 def stage_observations(
@@ -97,7 +98,7 @@ def stage_observations(
 ) -> DataFrame:
     """Clean the archive straight into the warehouse and publish the staging view over it."""
     warehouse = Warehouse.in_output(spark, output_dir)
-    warehouse.replace_table(SOURCE_TABLE, clean(Inputs(spark, data_dir).current))
+    warehouse.replace_table(SOURCE_TABLE, clean(Inputs(spark, data_dir).raw))
     return publish_staging(warehouse).drop("loaded_at")
 
 

@@ -143,24 +143,24 @@ def fit_policy_rules(raw: DataFrame, registry: DataFrame) -> DataFrame:
 def smoothing_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Forecast every monthly series by exponential smoothing of its level and slope."""
     inputs = Inputs(spark, data_dir)
-    monthly = monthly_values(inputs.current, with_frequencies(inputs.registry, "m"))
+    monthly = monthly_values(inputs.raw, with_frequencies(inputs.registry, "m"))
     return extrapolate(monthly, horizon)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """Show for which series the smoothing forecast would have beaten a forecast of no change."""
     inputs = Inputs(spark, data_dir)
-    return backtest(monthly_values(inputs.current, with_frequencies(inputs.registry, "m")), horizon)
+    return backtest(monthly_values(inputs.raw, with_frequencies(inputs.registry, "m")), horizon)
 
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast unemployment, payrolls and prices a year ahead from their own recent changes."""
     inputs = Inputs(spark, data_dir)
     series = with_indicators(inputs.registry, *AUTOREGRESSIVE_INDICATORS)
-    return fit_autoregressions(monthly_values(inputs.current, series))
+    return fit_autoregressions(monthly_values(inputs.raw, series))
 
 
 def policy_rule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rule by which each economy sets its policy rate, and its latest deviation."""
     inputs = Inputs(spark, data_dir)
-    return fit_policy_rules(inputs.current, inputs.registry)
+    return fit_policy_rules(inputs.raw, inputs.registry)

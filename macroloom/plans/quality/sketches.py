@@ -10,7 +10,7 @@ from macroloom.functions.numbers import finite
 from macroloom.operators.joins import skew_safe_join
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.snapshots import store
+from macroloom.sources.tables import store
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import to_decimal
 from macroloom.operators.runs import number_close_runs
-from macroloom.plans.layers.dashboard import MART_KEY, SPREAD_DECIMALS, current_mart
+from macroloom.plans.layers.dashboard import MART_KEY, SPREAD_DECIMALS, current_mart, stored_mart
 from macroloom.plans.layers.indicators import indicators_from_archive
-from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
+from macroloom.sources.warehouse import Warehouse
 
 # Rows further apart than this many days belong to different bands, so a missing month splits one.
 MAX_BAND_STEP = 50
@@ -96,7 +96,8 @@ def bands_inverted(indicators: DataFrame) -> DataFrame:
 
 def report_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the series to be plotted from the stored mart, which is built first if it is absent."""
-    return chart_series(current_mart(spark, data_dir, output_folder(spark, output_dir)))
+    warehouse = Warehouse.in_output(spark, output_dir)
+    return chart_series(stored_mart(warehouse, Inputs(spark, data_dir)))
 
 
 def report_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,5 +113,5 @@ def recession_bands(spark: SparkSession, data_dir: str, output_dir: str | None =
 def inversion_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each economy's stretches of an inverted yield curve, with length and lowest point."""
     inputs = Inputs(spark, data_dir)
-    spreads = indicators_from_archive(inputs.current, inputs.registry, "yield_spread_10y2y")
+    spreads = indicators_from_archive(inputs.raw, inputs.registry, "yield_spread_10y2y")
     return bands_inverted(spreads)

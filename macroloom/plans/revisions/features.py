@@ -15,7 +15,7 @@ from macroloom.operators.registry import for_series, of_indicator, owners
 from macroloom.operators.vintages import last_valid_day, vintages
 from macroloom.session import output_folder
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.snapshots import SnapshotTable, store
+from macroloom.sources.tables import VersionedTable
 
 MONTH_END_FEATURES = (
     "unemployment_rate",
@@ -102,10 +102,16 @@ def with_loan_features(
     return known.selectExpr(*loans.columns, *figures)
 
 
+def feature_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    by_year = {"year": "year(as_of)"}
+    return VersionedTable(spark, f"{output_dir}/{FEATURE_FOLDER}", partitions=by_year)
+
+
 def read_features(spark: SparkSession, output_dir: str, as_of: date) -> DataFrame:
     """Read the stored features of one month end, touching only the files of its year."""
-    table = SnapshotTable(spark, f"{output_dir}/{FEATURE_FOLDER}")
-    return table.read([as_of.year]).where(F.col("as_of") == as_of)
+    table = feature_table(spark, output_dir)
+    that_year = table.history().where(F.col("year") == as_of.year)
+    return table.current(that_year).where(F.col("as_of") == as_of)
 
 
 def feature_store_monthly(
@@ -117,8 +123,9 @@ def feature_store_monthly(
 ) -> DataFrame:
     """Store for every economy and month end the figures that were public on that day."""
     inputs = Inputs(spark, data_dir)
-    features = month_end_features(inputs.raw, inputs.registry, first, last)
-    return store(features, f"{output_folder(spark, output_dir)}/{FEATURE_FOLDER}", "year(as_of)")
+    table = feature_table(spark, output_folder(spark, output_dir))
+    table.replace(month_end_features(inputs.raw, inputs.registry, first, last))
+    return table.read()
 
 
 def loan_macro_features(spark: SparkSession, data_dir: str) -> DataFrame:

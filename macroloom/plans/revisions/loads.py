@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import utc_midnight
 from macroloom.functions.evaluation import computed_once
 from macroloom.functions.numbers import finite
+from macroloom.operators.joins import possibly_listed
 from macroloom.operators.vintages import (
     OBSERVATION_KEY,
     VINTAGE_ORDER,
     latest_observations,
     present_values,
 )
-from macroloom.schemas import DATE, DOUBLE, LONG, STRING, struct_of
+from macroloom.schemas import DATE, DOUBLE, STRING, struct_of
 from macroloom.session import cached, checkpointed, output_folder
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.responses import (
@@ -25,14 +26,11 @@ from macroloom.sources.responses import (
     landed_observations,
     with_earlier_response,
 )
-from macroloom.sources.snapshots import SnapshotTable, series_buckets
+from macroloom.sources.tables import VersionedTable
 
 N_DETAILS = 10
 
-# ``action`` says what the merge that wrote version ``merged_in`` of the table did to the row.
-MERGED_VALUES = struct_of(
-    series_id=STRING, date=DATE, value=DOUBLE, realtime_start=DATE, action=STRING, merged_in=LONG
-)
+MERGED_VALUES = struct_of(series_id=STRING, date=DATE, value=DOUBLE, realtime_start=DATE)
 
 
 def compare_loads(prior: DataFrame, current: DataFrame, n_details: int = N_DETAILS) -> DataFrame:
@@ -95,51 +93,30 @@ def revised_values(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def merge_observations(table: SnapshotTable, source: DataFrame) -> DataFrame:
-    """Merge raw observations into a table of ``MERGED_VALUES`` and return the whole table.
+def merged_values(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/merged_values", MERGED_VALUES, OBSERVATION_KEY)
+
+
+def merge_observations(table: VersionedTable, source: DataFrame) -> DataFrame:
+    """Merge raw observations into ``merged_values``; return the whole table with each ``action``.
 
     A source row wins unless its vintage is older than the stored one, and nothing is deleted.
-    Only the buckets that the source touches are rewritten. Both sides meet in one shuffle by
-    series, which also groups the result into those buckets.
+    Only the rows that differ from the stored ones are written.
     """
-    action = F.expr(
-        """CASE WHEN NOT is_stored THEN 'inserted'
-                WHEN NOT is_offered THEN 'untouched'
-                WHEN struct(new_start) < struct(old_start) THEN 'outdated'
-                WHEN new_value <=> old_value THEN 'confirmed'
-                ELSE 'revised' END"""
-    )
-    sides = (
-        "bool_or(NOT is_new) AS is_stored",
-        "bool_or(is_new) AS is_offered",
-        "max(if(is_new, NULL, value)) AS old_value",
-        "max(if(is_new, value, NULL)) AS new_value",
-        "max(if(is_new, NULL, realtime_start)) AS old_start",
-        "max(if(is_new, realtime_start, NULL)) AS new_start",
-    )
-    columns, stays = (*OBSERVATION_KEY, "value", "realtime_start"), "('untouched', 'outdated')"
-    version = table.version + 1
+    action = """CASE WHEN old IS NULL THEN 'inserted'
+                     WHEN struct(realtime_start) < struct(old.realtime_start) THEN 'outdated'
+                     WHEN value <=> old.value THEN 'confirmed'
+                     ELSE 'revised' END AS action"""
+    differs = "NOT struct(value, realtime_start) <=> old AS differs"
+    key = list(OBSERVATION_KEY)
     with cached(latest_observations(source, "value")) as offered:
-        touched = table.partitions_of(offered)
-        merged = (
-            table.read(touched)
-            .selectExpr(*columns, "false AS is_new")
-            .unionByName(offered.selectExpr(*columns, "true AS is_new"))
-            .repartition("series_id")
-            .groupBy(*OBSERVATION_KEY)
-            .agg(*map(F.expr, sides))
-            .withColumn("action", action)
-            .selectExpr(
-                *OBSERVATION_KEY,
-                f"if(action IN {stays}, old_value, new_value) AS value",
-                f"if(action IN {stays}, old_start, new_start) AS realtime_start",
-                "action",
-                f"{version} AS merged_in",
-            )
-        )
-        table.replace_partitions(merged, touched)
-    this_time = F.when(F.col("merged_in") == version, F.col("action")).otherwise("untouched")
-    return table.read().withColumn("action", this_time).drop("merged_in")
+        stored = table.current(possibly_listed(table.history(), offered, "series_id"))
+        old = stored.select(*key, F.struct("value", "realtime_start").alias("old"))
+        compared = offered.join(old, key, "left").selectExpr(*MERGED_VALUES.names, action, differs)
+        actions = checkpointed(compared)
+    table.upsert(actions.where("differs AND action != 'outdated'"))
+    merged = table.read().join(actions.select(*key, "action"), key, "left")
+    return merged.fillna({"action": "untouched"})
 
 
 def classify_changes(checked: DataFrame) -> DataFrame:
@@ -198,7 +175,7 @@ def revision_summary(
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which archived values the landed responses would change, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return revised_values(inputs.current, landed_observations(inputs.responses, inputs.registry))
+    return revised_values(inputs.raw, landed_observations(inputs.responses, inputs.registry))
 
 
 def merge_new_observations(
@@ -209,12 +186,9 @@ def merge_new_observations(
     If the table does not exist yet, it starts from the archive.
     """
     inputs = Inputs(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/merged_values"
-    table = SnapshotTable(spark, path, MERGED_VALUES, series_buckets(spark), cluster_by=())
+    table = merged_values(spark, output_folder(spark, output_dir))
     if not table.exists():
-        never_merged = {"action": F.lit(None), "merged_in": F.lit(None)}
-        archived = latest_observations(inputs.current, "value").withColumns(never_merged)
-        table.overwrite(archived.repartition("series_id"))
+        table.replace(latest_observations(inputs.raw, "value"))
     return merge_observations(table, landed_observations(inputs.responses, inputs.registry))
 
 

@@ -87,6 +87,8 @@ LOANS = struct_of(
     defaulted=INT,
 )
 
+AGENCY_FILES = struct_of(file_id=LONG, file_name=STRING, dropped_at=TIMESTAMP, content=STRING)
+
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise a ``ValueError`` that lists the ``names`` which ``frame`` lacks."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Access to the Hadoop file system that holds ``root``. It never removes anything."""
+    """Access to the Hadoop file system that holds ``root``. It removes only its own drafts."""
 
     def __init__(self, spark: SparkSession, root: str):
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -25,13 +27,6 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size_and_time(self, path: str) -> tuple[int, int]:
-        """The total bytes at ``path``, and its time if it is a file. Folders may have none."""
-        target = self._path(path)
-        status = self._system.getFileStatus(target)
-        modified = status.getModificationTime() if status.isFile() else 0
-        return self._system.getContentSummary(target).getLength(), modified
-
     def names(self, folder: str) -> list[str]:
         """List what lies directly in ``folder``; nothing if the folder is absent."""
         if not self.exists(folder):
@@ -45,13 +40,27 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    @contextmanager
+    def draft(self, folder: str) -> Iterator[str]:
+        """Lend a new hidden path in ``folder``, and remove what the block leaves there."""
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         try:
-            stream.write(text.encode())
+            yield draft
         finally:
-            stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"{path} was written by another job in the meantime")
+            self._system.delete(self._path(draft), True)
+
+    def put_in_place(self, source: str, target: str) -> None:
+        """Rename a file or folder, so that it appears whole. Nothing is ever replaced."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was written by another job in the meantime")
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        with self.draft(path.rpartition("/")[0]) as draft:
+            stream = self._system.create(self._path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.put_in_place(draft, path)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from macroloom import schemas
 from macroloom.session import spread_over_cores
-from macroloom.sources.condensed import CondensedArchive
 from macroloom.sources.files import Files
 
 TABLES = {
@@ -21,6 +20,7 @@ TABLES = {
     "release_calendar": schemas.RELEASE_CALENDAR,
     "yield_quotes": schemas.YIELD_QUOTES,
     "loans": schemas.LOANS,
+    "agency_files": schemas.AGENCY_FILES,
 }
 
 
@@ -50,17 +50,6 @@ class Inputs:
         """The archive: one row per series, date, vintage and fetch."""
         return self.table("raw_observations")
 
-    @property
-    def condensed(self) -> CondensedArchive:
-        archive = self.path("raw_observations")
-        return CondensedArchive(self.spark, archive, f"{self.folder}/condensed")
-
-    @property
-    def current(self) -> DataFrame:
-        """The archive for jobs that need only the rows in force: condensed, if it has been."""
-        condensed = self.condensed.read()
-        return self.raw if condensed is None else condensed
-
     @property
     def responses(self) -> DataFrame:
         """The provider's landed answers. Their JSON bodies compress about thirty to one."""

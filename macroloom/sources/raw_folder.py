@@ -1,53 +1,117 @@
-"""Read raw observations from a folder, whoever wrote it."""
+"""Read raw observations from a folder, whoever wrote it.
+
+Names that start with an underscore are left out, and an empty folder gives no rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from urllib.parse import urlparse
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from macroloom.schemas import RAW_OBSERVATIONS, empty_frame
-from macroloom.sources.snapshots import SnapshotTable
+from macroloom.schemas import RAW_OBSERVATIONS, STRING, TIMESTAMP, conform, struct_of
+from macroloom.sources.responses import has_bad_day, typed_fields, typed_observation
+from macroloom.sources.tables import LOAD, VersionedTable
 
+# A file is of no use without these columns. Any other that it lacks is null.
+NEEDED_COLUMNS = ("series_id", "date", "value")
 
-def read_raw_folder(spark: SparkSession, path: str, skip: Collection[str] = ()) -> DataFrame:
-    """Read the output of ingestion, or any folder of Parquet files with the raw columns.
+_AS_TEXT = struct_of(
+    **dict.fromkeys(RAW_OBSERVATIONS.names, STRING) | {"fetched_at": TIMESTAMP},
+    file=STRING,
+    error=STRING,
+)
+_READ_ERRORS = (pa.ArrowException, OSError, ValueError)
+
+
+def raw_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The raw folder that ingestion keeps, in which a load replaces just its own series."""
+    return VersionedTable(spark, path, RAW_OBSERVATIONS, ["series_id"])
 
-    Names that start with an underscore are left out, as are the files in ``skip``. An empty
-    folder gives no rows.
-    """
-    rows = _scan(spark, path, {})
-    if not skip:
-        return rows
-    wanted = sorted(set(rows.inputFiles()) - set(skip))
-    if not wanted:
-        raise FileNotFoundError(f"No readable file is left in {path}")
-    return spark.read.schema(RAW_OBSERVATIONS).parquet(*wanted)
 
+def as_raw_observations(rows: DataFrame) -> DataFrame:
+    """Give ``rows`` the raw types. Texts are read as ingestion reads them, so junk is null."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    typed = {name: F.expr(sql) for name, sql in typed_fields().items() if name in texts}
+    return conform(rows.withColumns(typed), RAW_OBSERVATIONS, "raw observations")
 
-def unreadable_files(spark: SparkSession, path: str) -> list[str]:
-    """List the files of a raw folder that give no rows, or fewer than they claim to hold.
 
-    This takes a full scan, so it is meant for finding the culprit after a failure.
+def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read sound files with the declared types. Any other file fails the job that reads it."""
+    table = raw_table(spark, path)
+    if table.exists():
+        return table.read()
+    return spark.read.schema(RAW_OBSERVATIONS).parquet(path, pathGlobFilter="*.parquet")
+
+
+def read_leniently(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of any column types, and survive damaged ones. A task holds one whole file.
+
+    The raw columns come with ``is_bad``, set where a dated row's date or vintage is no real day.
+    A file that cannot be read adds rows with its ``file`` and ``error``: one for each of its
+    series if those can still be made out, or else one without a series.
     """
-    rows = _scan(spark, path, {"ignoreCorruptFiles": "true"})
-    files = rows.inputFiles()
-    if not files:
-        return []
-    per_file = rows.groupBy(F.col("_metadata.file_path").alias("file"))
-    # A bare count is answered from the footers; this one must decode every column.
-    decoded = F.count_if(F.hash(*RAW_OBSERVATIONS.names) % 2 < 2).alias("count")
-    whole = per_file.count().intersect(per_file.agg(decoded))
-    sound = {urlparse(row.file).path for row in whole.collect()}
-    return sorted(name for name in files if urlparse(name).path not in sound)
-
-
-def _scan(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-    table = SnapshotTable(spark, path, RAW_OBSERVATIONS)
-    folders = table.folders() if table.exists() else [path]
-    if not folders:
-        return empty_frame(spark, RAW_OBSERVATIONS)
-    reader = spark.read.schema(RAW_OBSERVATIONS).options(pathGlobFilter="*.parquet", **options)
-    return reader.parquet(*folders)
+    table = raw_table(spark, path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+    contents = files.load(table.folder if table.exists() else path).select("path", "content")
+    texts = contents.mapInArrow(_rows_as_text, _AS_TEXT)
+    if table.exists():
+        number = F.regexp_extract("file", rf"/{LOAD}=(\d+)/", 1).cast("int")
+        sound = table.current(texts.where("error IS NULL").withColumn(LOAD, number))
+        texts = sound.unionByName(texts.where("error IS NOT NULL"))
+    return (
+        texts.withColumn("text", F.struct(*typed_fields()))
+        .withColumn("typed", F.expr(typed_observation("text")))
+        .withColumn("text", F.col("text").withField("realtime_end", F.lit(None).cast("string")))
+        .selectExpr(
+            *(name for name in RAW_OBSERVATIONS.names if name not in typed_fields()),
+            "typed.*",
+            f"date IS NOT NULL AND {has_bad_day('text', 'typed')} AS is_bad",
+            "if(error IS NULL, NULL, file) AS file",
+            "error",
+        )
+    )
+
+
+def _rows_as_text(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in files:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            try:
+                file = _opened(content)
+                if missing := set(NEEDED_COLUMNS).difference(file.schema_arrow.names):
+                    raise ValueError(f"Missing columns: {', '.join(sorted(missing))}")
+                present = sorted(set(RAW_OBSERVATIONS.names).intersection(file.schema_arrow.names))
+                for rows in file.iter_batches(columns=present, use_threads=False):
+                    yield _coerced(rows, file=path)
+            except _READ_ERRORS as error:
+                named = pa.record_batch({"series_id": _series_in(content)})
+                yield _coerced(named, file=path, error=str(error) or "unreadable")
+
+
+def _opened(content: pa.Scalar) -> pq.ParquetFile:
+    return pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+
+
+def _series_in(content: pa.Scalar) -> list[str | None]:
+    try:
+        ids = _opened(content).read(["series_id"])["series_id"]
+        return ids.cast(pa.string()).unique().drop_null().to_pylist() or [None]
+    except (*_READ_ERRORS, KeyError):
+        return [None]
+
+
+def _coerced(rows: pa.RecordBatch, **constants: str) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        if field.name not in rows.schema.names:
+            return pa.repeat(pa.scalar(constants.get(field.name), field.type), len(rows))
+        values = rows[field.name]
+        if pa.types.is_timestamp(values.type) and not pa.types.is_timestamp(field.type):
+            values = values.cast(pa.date32())
+        return values.cast(field.type, safe=False)
+
+    schema = to_arrow_schema(_AS_TEXT)
+    return pa.record_batch(list(map(column, schema)), schema=schema)

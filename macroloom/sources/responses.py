@@ -52,21 +52,26 @@ METADATA_ENTRY = struct_of(_DESCRIPTION, last_updated=STRING)
 METADATA = struct_of(_DESCRIPTION, last_updated=TIMESTAMP)
 
 
-def typed_observation(text: str) -> str:
-    """SQL that types a struct of observation texts. Junk and an open end become null."""
+def typed_fields(prefix: str = "") -> dict[str, str]:
+    """SQL that types each of an observation's texts. Junk and an open end become null."""
 
     def day(name: str, condition: str = "true") -> str:
-        readable = f"{condition} AND {text}.{name} RLIKE r'{DAY_TEXT}'"
-        return f"if({readable}, try_cast({text}.{name} AS DATE), NULL) AS {name}"
-
-    number = f"try_cast({text}.value AS DOUBLE)"
-    is_number = f"{text}.value RLIKE r'{DECIMAL_TEXT}' AND abs({number}) < double('inf')"
-    fields = (
-        day("date"),
-        f"if({is_number}, {number}, NULL) AS value",
-        day("realtime_start"),
-        day("realtime_end", f"{text}.realtime_end != '{OPEN_END}'"),
-    )
+        readable = f"{condition} AND {prefix}{name} RLIKE r'{DAY_TEXT}'"
+        return f"if({readable}, try_cast({prefix}{name} AS DATE), NULL)"
+
+    number = f"try_cast({prefix}value AS DOUBLE)"
+    is_number = f"{prefix}value RLIKE r'{DECIMAL_TEXT}' AND abs({number}) < double('inf')"
+    return {
+        "date": day("date"),
+        "value": f"if({is_number}, {number}, NULL)",
+        "realtime_start": day("realtime_start"),
+        "realtime_end": day("realtime_end", f"{prefix}realtime_end != '{OPEN_END}'"),
+    }
+
+
+def typed_observation(text: str) -> str:
+    """SQL that types a struct of observation texts."""
+    fields = (f"{sql} AS {name}" for name, sql in typed_fields(f"{text}.").items())
     return f"struct({', '.join(fields)})"
 
 
@@ -153,15 +158,17 @@ def parse_responses(responses: DataFrame, start: date = DEFAULT_START) -> DataFr
 def check_responses(
     responses: DataFrame, registry: DataFrame, start: date = DEFAULT_START
 ) -> DataFrame:
-    """Parse responses and hold them against the registry. Only the rejected keep their body."""
+    """Parse responses where they are read, and hold what is left of them against the registry.
+
+    The bodies are dropped before that join, so they are never shuffled.
+    """
     content = {
-        "body": F.expr("if(reason IS NULL, NULL, body)"),
         "observations": F.expr("if(reason IS NULL, observations, NULL)"),
         "n_rows": F.expr("if(reason IS NULL, n_rows, NULL)"),
     }
-    known = registrations(registry)
-    labelled = skew_safe_join(responses, known, "series_id", ["response_id"], "left")
-    return reject_unregistered(parse_responses(labelled, start)).withColumns(content)
+    parsed, known = parse_responses(responses, start).drop("body"), registrations(registry)
+    labelled = skew_safe_join(parsed, known, "series_id", ["response_id"], "left", responses)
+    return reject_unregistered(labelled).withColumns(content)
 
 
 def newest_with_rows(checked: DataFrame, *columns: str) -> DataFrame:

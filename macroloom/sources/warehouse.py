@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.session import output_folder
 from macroloom.sources.files import Files
-from macroloom.sources.snapshots import SnapshotTable
+from macroloom.sources.tables import LOAD, VersionedTable, folder_name, sql_literal
 
 JDBC_BATCH_ROWS = 1000
 
@@ -19,59 +19,83 @@ _QUALIFIED_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 class Warehouse:
     """Keeps the table ``schema.name`` under ``<root>/schema/name``.
 
-    A table is replaced by writing a new snapshot and then pointing the catalog at it, so its
-    readers see the old rows or the new ones, never a mixture.
+    A table is replaced by writing a new version and then pointing the catalog at it, so its
+    readers see the old rows or the new ones, never a mixture. Reading never alters the catalog.
+    In the catalog, ``prefix`` stands before the name of each schema.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = Files(spark, root).qualified(root)
+        self.prefix = prefix
 
     @classmethod
     def in_output(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
-        """The warehouse inside a job's output folder."""
-        return cls(spark, f"{output_folder(spark, output_dir)}/warehouse")
+        """The warehouse inside a job's output folder.
 
-    def storage(self, name: str) -> SnapshotTable:
+        Without a folder the run is a trial. It gets schemas of its own, so that it cannot take
+        the place of a published table.
+        """
+        folder = output_folder(spark, output_dir)
+        prefix = f"{folder_name(folder)}_" if output_dir is None else ""
+        return cls(spark, f"{folder}/warehouse", prefix)
+
+    @property
+    def output_dir(self) -> str:
+        """The folder in which the warehouse lies."""
+        return self.root.rpartition("/")[0]
+
+    def catalog_name(self, name: str) -> str:
+        return self.prefix + ".".join(_split(name))
+
+    def storage(self, name: str) -> VersionedTable:
         """The files behind a table."""
-        return SnapshotTable(self.spark, "/".join([self.root, *_split(name)]))
+        return VersionedTable(self.spark, "/".join([self.root, *_split(name)]))
+
+    def table(self, name: str) -> DataFrame:
+        """Read a table from its files, so a new session needs no lasting catalog to find it."""
+        return self.storage(name).read()
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, creating it and its schema if absent."""
-        self.storage(name).overwrite(rows)
-        return self.table(name)
+        self._refuse_if_foreign(name)
+        storage = self.storage(name)
+        storage.replace(rows, publish=False)
+        return self._point_at(name, storage)
 
-    def table(self, name: str) -> DataFrame:
-        """Read a table by name, first bringing its catalog entry up to date with its files.
+    def publish_table(self, name: str) -> DataFrame:
+        """Enter a table that an earlier session stored into the catalog."""
+        self._refuse_if_foreign(name)
+        return self._point_at(name, self.storage(name))
 
-        So a new session finds what an earlier one stored, even without a lasting catalog.
-        """
-        storage = self.storage(name)
-        columns = storage.read().schema
-        (folder,) = storage.folders()
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view, creating its schema if absent."""
         self._create_schema(name)
-        catalog = self.spark.catalog
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+        return self.spark.table(self.catalog_name(name))
+
+    def _refuse_if_foreign(self, name: str) -> None:
+        catalog, name = self.spark.catalog, self.catalog_name(name)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a view or owns its files; drop or rename it.")
+
+    def _point_at(self, name: str, storage: VersionedTable) -> DataFrame:
+        columns, folder = storage.read().schema, f"{storage.folder}/{LOAD}=0"
+        self._create_schema(name)
+        catalog, name = self.spark.catalog, self.catalog_name(name)
         if not catalog.tableExists(name):
             catalog.createTable(name, folder, "parquet", columns)
         elif self.spark.table(name).schema == columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
-        elif catalog.getTable(name).tableType == "EXTERNAL":
+        else:
             self.spark.sql(f"DROP TABLE {name}")
             catalog.createTable(name, folder, "parquet", columns)
-        else:
-            raise ValueError(f"{name} has other columns and owns its files; drop or rename it.")
-        return self.spark.table(name)
-
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view, creating its schema if absent."""
-        self._create_schema(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
     def _create_schema(self, name: str) -> None:
         schema, _ = _split(name)
         location = sql_literal(f"{self.root}/{schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {location}")
 
 
 def export_to_database(
@@ -86,12 +110,6 @@ def export_to_database(
     rows.write.jdbc(url, table, mode="overwrite", properties=properties)
 
 
-def sql_literal(text: str) -> str:
-    """Quote a text for the places in SQL, such as a location, that take no parameter."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def _split(name: str) -> tuple[str, str]:
     match = _QUALIFIED_NAME.fullmatch(name)
     if match is None:

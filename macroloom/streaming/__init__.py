@@ -1,7 +1,7 @@
 """Jobs that follow the input folders with Structured Streaming and keep result tables current.
 
 Files may land in any order, as they do in a backfill, and a watermark would silently drop
-whatever lies behind it. So these jobs keep their state in tables that are partitioned by time.
-Each batch recomputes only the partitions that it can affect, and applying a batch twice changes
+whatever lies behind it. So these jobs keep their state in tables. A batch looks up the stored
+rows that it can affect and writes only those that it changes. Applying a batch twice changes
 nothing, which together with Spark's checkpoint makes a restart exact.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD
 from macroloom.operators.runs import number_runs
 from macroloom.operators.vintages import present_values
-from macroloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
+from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from macroloom.session import cached, side_by_side
+from macroloom.streaming.changes import Batch
 from macroloom.streaming.quotes import (
     delay_seconds,
+    follow_unseen_quotes,
     follow_usable_quotes,
     is_broken,
     is_late,
-    widened,
 )
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
@@ -43,15 +45,11 @@ SESSIONS = struct_of(
     low_value=DOUBLE,
     high_value=DOUBLE,
 )
-DELIVERIES = struct_of(
-    batch=LONG,
-    event_id=LONG,
-    received_at=TIMESTAMP,
-    is_broken=BOOLEAN,
-    is_late=BOOLEAN,
-    delay=DOUBLE,
-    n_copies=LONG,
+HEALTH_COUNTS = ("n_deliveries", "n_duplicates", "n_broken", "n_late")
+HEALTH = struct_of(
+    window_start=TIMESTAMP, **dict.fromkeys(HEALTH_COUNTS, LONG), max_delay_seconds=DOUBLE
 )
+SEEN_DELIVERIES = struct_of(event_id=LONG, received_at=TIMESTAMP)
 
 
 def archive_baselines(raw: DataFrame) -> DataFrame:
@@ -92,13 +90,19 @@ def session_pieces(quotes: DataFrame) -> DataFrame:
     )
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Chain ``session_pieces`` into sessions. A series has few pieces, however busy it is."""
-    order = Window.partitionBy("series_id").orderBy("session_start")
-    chained = pieces.withColumn("previous_end", F.lag("session_end").over(order))
-    silence = seconds_between("previous_end", "session_start")
-    return (
-        number_runs(chained, order, silence <= MAX_SILENCE_SECONDS)
+def changed_sessions(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """Chain new ``session_pieces`` with ``stored`` sessions, and return those that change.
+
+    A stored session that gets an earlier start is returned too, as ``retracted``. A series has
+    few pieces and sessions, however busy it is.
+    """
+    order = Window.partitionBy("series_id").orderBy("session_start", "is_new")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = pieces.withColumn("is_new", F.lit(True))
+    parts = parts.unionByName(stored.withColumn("is_new", F.lit(False)))
+    continues = seconds_between("reached", "session_start") <= MAX_SILENCE_SECONDS
+    merged = (
+        number_runs(parts.withColumn("reached", reached), order, continues)
         .groupBy("series_id", "run")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -106,37 +110,41 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
             F.sum("n_quotes").alias("n_quotes"),
             F.min("low_value").alias("low_value"),
             F.max("high_value").alias("high_value"),
+            F.bool_or("is_new").alias("has_changed"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("session_start"))).alias("old_starts"),
         )
-        .drop("run")
     )
-
-
-def hourly_health(deliveries: DataFrame) -> DataFrame:
-    """Count ``DELIVERIES`` in sliding hours, by adding up the quarter hours that they share."""
-    events = deliveries.groupBy(
-        block_start("received_at", HEALTH_STEP_SECONDS).alias("quarter"),
-        "event_id",
-        "is_broken",
-        "is_late",
-        "delay",
-    ).agg(F.sum("n_copies").alias("n_copies"))
-    counts = {
-        "n_deliveries": F.sum("n_copies"),
-        "n_duplicates": F.sum("n_copies") - F.count("*"),
-        "n_broken": F.count_if("is_broken"),
-        "n_late": F.count_if("is_late"),
-    }
-    hour = F.window("quarter", f"{HEALTH_WINDOW_SECONDS} seconds", f"{HEALTH_STEP_SECONDS} seconds")
     return (
-        events.groupBy("quarter")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.max("delay").alias("delay"))
-        .groupBy(hour["start"].alias("window_start"))
-        .agg(
-            *(F.sum(name).alias(name) for name in counts), F.max("delay").alias("max_delay_seconds")
-        )
+        merged.where("has_changed")
+        .selectExpr("*", "explode(array_union(old_starts, array(session_start))) AS start")
+        .withColumn("retracted", F.col("start") != F.col("session_start"))
+        .withColumn("session_start", F.col("start"))
+        .select(*SESSIONS.names, "retracted")
     )
 
 
+def added_up(health: DataFrame) -> DataFrame:
+    """Combine the rows of ``HEALTH`` that have the same ``window_start``."""
+    sums = (F.sum(name).alias(name) for name in HEALTH_COUNTS)
+    longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+    return health.groupBy("window_start").agg(*sums, longest)
+
+
+def health_gains(deliveries: DataFrame, firsts: DataFrame) -> DataFrame:
+    """What ``deliveries`` add to each sliding hour, given which are the ``firsts`` of their quote.
+
+    Every delivery counts as a duplicate, and each first one takes that back. Quarter hours are
+    counted once and then shared by the hours that cover them.
+    """
+    quarter = block_start("received_at", HEALTH_STEP_SECONDS)
+    findings = (F.when(found, 1).otherwise(0) for found in (is_broken(), is_late()))
+    counted = deliveries.select(quarter, *map(F.lit, (1, 1, 0, 0)), delay_seconds())
+    judged = firsts.select(quarter, F.lit(0), F.lit(-1), *findings, delay_seconds())
+    quarters = added_up(counted.union(judged).toDF(*HEALTH.names))
+    spans = f"{HEALTH_WINDOW_SECONDS} seconds", f"{HEALTH_STEP_SECONDS} seconds"
+    return added_up(quarters.withColumn("window_start", F.window("window_start", *spans)["start"]))
+
+
 def stream_quote_anomalies(
     spark: SparkSession,
     data_dir: str,
@@ -149,14 +157,14 @@ def stream_quote_anomalies(
     quote gets the same verdict whenever it is delivered.
     """
     run = StreamRun(spark, data_dir, output_dir, "quote_anomalies", options)
-    baselines = run.table("baselines", BASELINES, None)
-    passed = run.sliced_table("passed", PASSED_QUOTES, "event_time")
-    held = run.sliced_table("held", HELD_QUOTES, "event_time")
+    baselines = run.table("baselines", BASELINES)
+    passed = run.appended_table("passed", PASSED_QUOTES, "event_time")
+    held = run.appended_table("held", HELD_QUOTES, "event_time")
     if not baselines.exists():
-        baselines.overwrite(archive_baselines(run.inputs.current))
+        baselines.replace(archive_baselines(run.inputs.raw))
 
-    def apply(batch: DataFrame) -> None:
-        with cached(score_quotes(batch, baselines.read())) as scored:
+    def apply(batch: Batch) -> None:
+        with cached(score_quotes(batch.rows, baselines.read())) as scored:
             logger.info("Scored %d quotes", scored.count())
             side_by_side(
                 spark,
@@ -176,28 +184,18 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Maintain each series' sessions: runs of quotes that are never over half an hour apart.
 
-    Sessions are stored by their end. A batch reopens those that end in or just before its
-    earliest slice, or later, and builds them anew from the stored pieces.
+    Sessions are stored by their end, so a batch reads only those that it could still reach.
     """
     run = StreamRun(spark, data_dir, output_dir, "feed_sessions", options)
-    quotes = run.sliced_table("quotes", YIELD_QUOTES, "event_time")
-    pieces = run.sliced_table("pieces", SESSIONS, "session_start")
-    sessions = run.sliced_table("sessions", SESSIONS, "session_end")
-
-    def apply(batch: DataFrame) -> None:
-        touched = quotes.append_new(batch, ["event_id"])
-        if not touched:
-            return
-        pieces.replace_partitions(session_pieces(quotes.read(touched)), touched)
-        first_open = touched[0] - 1
-        reopened = [number for number in sessions.partitions() if number >= first_open]
-        first_needed = min([first_open, *pieces.partitions_of(sessions.read(reopened))])
-        needed = pieces.read(number for number in pieces.partitions() if number >= first_needed)
-        rebuilt = join_pieces(needed).where(sessions.partition >= first_open)
-        sessions.replace_partitions(rebuilt, reopened)
+    sessions = run.change_log("sessions", SESSIONS, ["series_id", "session_start"], "session_end")
 
-    follow_usable_quotes(run, apply)
-    return sessions.read()
+    def apply(fresh: DataFrame, batch: Batch) -> None:
+        near = sessions.around(batch, back=MAX_SILENCE_SECONDS, ahead=math.inf)
+        stored = sessions.current(near.join(fresh.select("series_id").distinct(), "series_id"))
+        sessions.record(changed_sessions(session_pieces(fresh), stored), batch)
+
+    follow_unseen_quotes(run, apply)
+    return sessions.current()
 
 
 def stream_feed_health(
@@ -206,28 +204,22 @@ def stream_feed_health(
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Maintain hourly counts of deliveries, repeats, broken and late quotes, every 15 minutes.
-
-    Deliveries are stored with the number of their batch, which tells a quote that the feed sent
-    again from a batch that Spark is running again.
-    """
+    """Maintain hourly counts of deliveries, repeats, broken and late quotes, every 15 minutes."""
     run = StreamRun(spark, data_dir, output_dir, "feed_health", options)
-    deliveries = run.sliced_table("deliveries", DELIVERIES, "received_at")
-    health = run.sliced_table("health", hourly_health(deliveries.read()).schema, "window_start")
-    judged = run.source("yield_quotes").select(
-        "event_id",
-        "received_at",
-        is_broken().alias("is_broken"),
-        is_late().alias("is_late"),
-        delay_seconds().alias("delay"),
-    )
-
-    def apply(batch: DataFrame, number: int) -> None:
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_copies"))
-        numbered = counted.withColumn("batch", F.lit(number).cast("long"))
-        affected = widened(deliveries.append_new(numbered, ["batch", "event_id"]), -1)
-        figures = hourly_health(deliveries.read(widened(affected, 1)))
-        health.replace_partitions(figures.where(health.partition.isin(affected)), affected)
+    seen = run.change_log("seen", SEEN_DELIVERIES, ["event_id"], "received_at")
+    health = run.change_log("health", HEALTH, ["window_start"], "window_start")
+
+    def apply(deliveries: DataFrame, number: int) -> None:
+        batch = Batch(deliveries.distinct(), number, "received_at")
+        firsts = seen.unseen(batch)
+        gains = health_gains(deliveries, firsts)
+        near = health.around(batch, back=HEALTH_WINDOW_SECONDS)
+        stored = health.current(near.join(gains, "window_start", "left_semi"))
+        side_by_side(
+            spark,
+            lambda: seen.record(firsts, batch),
+            lambda: health.record(added_up(gains.unionByName(stored)), batch),
+        )
 
-    run.follow(judged, apply)
-    return health.read()
+    run.follow(run.source("yield_quotes"), apply)
+    return health.current()

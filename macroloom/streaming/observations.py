@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import denoised
 from macroloom.operators.registry import for_series, of_indicator, owners
-from macroloom.operators.vintages import latest_observations
+from macroloom.operators.vintages import OBSERVATION_KEY, VINTAGE_ORDER, latest_observations
 from macroloom.plans.ingestion.provider import IngestStore
 from macroloom.schemas import DATE, DOUBLE, LONG, RAW_OBSERVATIONS, STRING, TIMESTAMP, struct_of
 from macroloom.session import cached, spread_over_cores
-from macroloom.sources.snapshots import SnapshotTable
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
 YIELD_INDICATORS = ("treasury_10y", "treasury_2y", "yield_spread_10y2y")
@@ -27,28 +26,15 @@ LATEST_YIELDS = struct_of(
 )
 
 
-def upsert_latest(table: SnapshotTable, offered: DataFrame) -> list[int]:
-    """Merge one row per series and date into a table, and return the partitions rewritten.
+def monthly_yields(latest: DataFrame) -> DataFrame:
+    """Average the latest yields, labelled with economy and indicator, by month.
 
-    Stored and new rows compete under the same rule, so an old vintage that arrives late loses.
+    A month whose values have all been withdrawn keeps a row, with ``n_values`` 0.
     """
-    if not table.exists():
-        table.overwrite(offered)
-        return table.partitions()
-    with cached(offered):
-        touched = table.partitions_of(offered)
-        winners = latest_observations(table.read(touched).unionByName(offered))
-        table.replace_partitions(winners, touched)
-    return touched
-
-
-def monthly_yields(latest: DataFrame) -> DataFrame:
-    """Average the latest yields, labelled with economy and indicator, by month."""
     means = (denoised(F.avg(of_indicator(name))).alias(f"{name}_avg") for name in YIELD_INDICATORS)
     return (
-        latest.where("value IS NOT NULL")
-        .groupBy("economy_id", F.trunc("date", "month").alias("month"))
-        .agg(F.count("*").alias("n_values"), *means)
+        latest.groupBy("economy_id", F.trunc("date", "month").alias("month"))
+        .agg(F.count("value").alias("n_values"), *means)
         .withColumn("yield_curve_inverted", F.expr("(yield_spread_10y2y_avg < 0) IS TRUE"))
     )
 
@@ -95,12 +81,12 @@ def stream_current_values(
 ) -> DataFrame:
     """Maintain a table with the latest vintage of every observation.
 
-    It is partitioned by the year of the observation, as most releases concern recent dates.
+    Stored and new rows compete under the same rule, so an old vintage that arrives late loses.
     """
     run = StreamRun(spark, data_dir, output_dir, "current_values", options)
-    table = run.table("observations", RAW_OBSERVATIONS, "year(date)")
+    table = run.table("observations", RAW_OBSERVATIONS, key=OBSERVATION_KEY, order=VINTAGE_ORDER)
     releases = run.source("raw_observations")
-    run.follow(releases, lambda batch, _: upsert_latest(table, latest_observations(batch)))
+    run.follow(releases, lambda batch, _: table.upsert(latest_observations(batch)))
     return table.read()
 
 
@@ -112,17 +98,24 @@ def stream_monthly_yields(
 ) -> DataFrame:
     """Maintain each economy's monthly mean yields, letting a revision replace the old figure."""
     run = StreamRun(spark, data_dir, output_dir, "monthly_yields", options)
-    latest = run.table("latest", LATEST_YIELDS, "year(date)")
-    months = run.table("months", monthly_yields(latest.read()).schema, "year(month)")
+    by_year = {"year": "year(date)"}
+    latest = run.table(
+        "latest", LATEST_YIELDS, key=OBSERVATION_KEY, order=VINTAGE_ORDER, partitions=by_year
+    )
+    months = run.table("months", monthly_yields(latest.read()).schema, key=["economy_id", "month"])
 
     def latest_values(rows: DataFrame) -> DataFrame:
         return latest_observations(rows, "value")
 
     def apply(batch: DataFrame, _: int) -> None:
         series = owners(run.inputs.registry, *YIELD_INDICATORS)
-        yields = for_series(latest_values, batch, series, "economy_id", "indicator")
-        years = upsert_latest(latest, yields)
-        months.replace_partitions(monthly_yields(latest.read(years)), years)
+        month = F.trunc("date", "month").alias("month")
+        with cached(for_series(latest_values, batch, series, "economy_id", "indicator")) as yields:
+            years = yields.agg(F.collect_set(F.year("date"))).first()[0]
+            latest.upsert(yields)
+            stored = latest.history().where(F.col("year").isin(years)).select("*", month)
+            affected = stored.join(yields.select("economy_id", month).distinct(), months.key)
+            months.upsert(monthly_yields(latest.current(affected)))
 
     run.follow(run.source("raw_observations").drop("realtime_end", "category", "frequency"), apply)
-    return months.read()
+    return months.read().where("n_values > 0")

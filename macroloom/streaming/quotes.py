@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import HOUR, seconds_between
 from macroloom.functions.numbers import finite
-from macroloom.schemas import STRING, YIELD_QUOTES, struct_of
+from macroloom.operators.joins import skew_safe_join
+from macroloom.operators.registry import owners
+from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
 from macroloom.session import side_by_side
+from macroloom.streaming.changes import Batch
 from macroloom.streaming.runner import StreamRun
 
 MAX_DELAY_SECONDS = HOUR
@@ -19,6 +22,8 @@ MAX_DELAY_SECONDS = HOUR
 QUOTE_ORDER = ("event_time", "event_id")
 
 SET_ASIDE = struct_of(YIELD_QUOTES, reason=STRING)
+SEEN_QUOTES = struct_of(event_id=LONG, event_time=TIMESTAMP)
+OWNED_QUOTES = struct_of(SEEN_QUOTES, economy_id=LONG, indicator=STRING, value=DOUBLE)
 
 
 def delay_seconds() -> Column:
@@ -36,26 +41,37 @@ def is_late() -> Column:
     return delay_seconds() > MAX_DELAY_SECONDS
 
 
-def follow_usable_quotes(run: StreamRun, apply: Callable[[DataFrame], None]) -> None:
+def quotes_of(quotes: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
+    """Keep the quotes of some indicators, with their ``economy_id`` and ``indicator``."""
+    return skew_safe_join(quotes, owners(registry, *indicators), "series_id", ["event_id"])
+
+
+def follow_usable_quotes(run: StreamRun, apply: Callable[[Batch], None]) -> None:
     """Call ``apply`` with each batch's sound and timely quotes, without their redeliveries.
 
     All other quotes go to the table ``set_aside`` with the reason. A quote can come again in a
-    later batch, so ``apply`` should store quotes by their ``event_id``.
+    later batch, so ``apply`` should remember quotes by their ``event_id``.
     """
-    set_aside = run.sliced_table("set_aside", SET_ASIDE, "received_at")
+    set_aside = run.appended_table("set_aside", SET_ASIDE, "received_at")
     reason = F.when(is_broken(), "broken").when(is_late(), "late")
 
-    def screen(batch: DataFrame, _: int) -> None:
-        unusable = batch.where("reason IS NOT NULL").distinct()
+    def screen(rows: DataFrame, number: int) -> None:
+        unusable = rows.where("reason IS NOT NULL").distinct()
         side_by_side(
             run.spark,
             lambda: set_aside.append_new(unusable, ["event_id"]),
-            lambda: apply(batch.where("reason IS NULL").drop("reason").distinct()),
+            lambda: apply(Batch(rows.where("reason IS NULL").drop("reason").distinct(), number)),
         )
 
     run.follow(run.source("yield_quotes").withColumn("reason", reason), screen)
 
 
-def widened(slices: Iterable[int], step: int) -> list[int]:
-    """Add to each slice the next one (``step`` 1) or the one before (``step`` -1)."""
-    return sorted({number + shift for number in slices for shift in (0, step)})
+def follow_unseen_quotes(run: StreamRun, apply: Callable[[DataFrame, Batch], None]) -> None:
+    """Call ``apply`` with the usable quotes that no earlier batch held, and with their batch."""
+    seen = run.change_log("seen", SEEN_QUOTES, ["event_id"], "event_time")
+
+    def admit(batch: Batch) -> None:
+        fresh = seen.unseen(batch)
+        side_by_side(run.spark, lambda: seen.record(fresh, batch), lambda: apply(fresh, batch))
+
+    follow_usable_quotes(run, admit)

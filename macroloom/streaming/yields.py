@@ -1,33 +1,44 @@
-"""Live figures from yield quotes: bars, the spread, and alerts when the curve inverts."""
+"""Live figures from yield quotes: a board, bars and the spread."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import MINUTE, block_start, seconds_between, time_block
 from macroloom.functions.numbers import denoised
-from macroloom.operators.joins import skew_safe_join
-from macroloom.operators.registry import of_indicator, owners
+from macroloom.operators.registry import of_indicator
 from macroloom.operators.runs import with_previous
 from macroloom.operators.vintages import latest_per_key
-from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YIELD_QUOTES, struct_of
+from macroloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from macroloom.session import cached
+from macroloom.streaming.changes import Batch
 from macroloom.streaming.quotes import (
+    OWNED_QUOTES,
     QUOTE_ORDER,
+    follow_unseen_quotes,
     follow_usable_quotes,
     is_broken,
     is_late,
-    widened,
+    quotes_of,
 )
 from macroloom.streaming.runner import StreamOptions, StreamRun
 
 BAR_SECONDS = 15 * MINUTE
 MAX_PARTNER_AGE_SECONDS = 5 * MINUTE
 
-OWNED_QUOTES = struct_of(
-    event_id=LONG, economy_id=LONG, indicator=STRING, event_time=TIMESTAMP, value=DOUBLE
+BAR_KEY = ["series_id", "window_start"]
+BAR_VALUES = ("open_value", "high_value", "low_value", "close_value", "mean_value")
+BARS = struct_of(
+    series_id=STRING, window_start=TIMESTAMP, **dict.fromkeys(BAR_VALUES, DOUBLE), n_quotes=LONG
 )
+
+# To take in further quotes, a bar also keeps its sum and which quotes opened and closed it.
+_QUOTE_POSITION = struct_of(event_time=TIMESTAMP, event_id=LONG)
+OPEN_BARS = struct_of(BARS, total=DOUBLE, opened_by=_QUOTE_POSITION, closed_by=_QUOTE_POSITION)
+
 SPREADS = struct_of(
     event_id=LONG,
     economy_id=LONG,
@@ -37,53 +48,59 @@ SPREADS = struct_of(
     treasury_2y=DOUBLE,
     spread=DOUBLE,
 )
-ALERTS = struct_of(
-    event_id=LONG,
-    economy_id=LONG,
-    event_time=TIMESTAMP,
-    value=DOUBLE,
-    alert=STRING,
-    seconds_since_last=LONG,
-)
 
 
-def quotes_of(quotes: DataFrame, registry: DataFrame, *indicators: str) -> DataFrame:
-    """Keep the quotes of some indicators, with their ``economy_id`` and ``indicator``."""
-    return skew_safe_join(quotes, owners(registry, *indicators), "series_id", ["event_id"])
+def single_quote_bars(quotes: DataFrame) -> DataFrame:
+    """Make each quote a bar of its quarter of an hour, ready for ``merge_bars``."""
+    return quotes.select(
+        "series_id",
+        block_start("event_time", BAR_SECONDS).alias("window_start"),
+        *(F.col("value").alias(name) for name in (*BAR_VALUES, "total")),
+        F.lit(1).alias("n_quotes"),
+        *(F.struct(*QUOTE_ORDER).alias(name) for name in ("opened_by", "closed_by")),
+    )
 
 
-def build_bars(quotes: DataFrame) -> DataFrame:
-    """Summarise each series' quotes per quarter of an hour."""
-    order = F.struct(*QUOTE_ORDER)
-    window_start = block_start("event_time", BAR_SECONDS).alias("window_start")
-    return quotes.groupBy("series_id", window_start).agg(
-        F.min_by("value", order).alias("open_value"),
-        F.max("value").alias("high_value"),
-        F.min("value").alias("low_value"),
-        F.max_by("value", order).alias("close_value"),
-        denoised(F.avg("value")).alias("mean_value"),
-        F.count("*").alias("n_quotes"),
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """Combine the ``OPEN_BARS`` of each series and window, which must share no quote."""
+    return bars.groupBy(*BAR_KEY).agg(
+        F.min_by("open_value", "opened_by").alias("open_value"),
+        F.max("high_value").alias("high_value"),
+        F.min("low_value").alias("low_value"),
+        F.max_by("close_value", "closed_by").alias("close_value"),
+        denoised(F.sum("total") / F.sum("n_quotes")).alias("mean_value"),
+        F.sum("n_quotes").alias("n_quotes"),
+        F.sum("total").alias("total"),
+        F.min("opened_by").alias("opened_by"),
+        F.max("closed_by").alias("closed_by"),
     )
 
 
-def pair_yields(quotes: DataFrame) -> DataFrame:
-    """Give each ten-year quote the economy's last two-year quote, if it is recent enough.
+def changed_spreads(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return the ``SPREADS`` of the ten-year quotes that are ``fresh`` or get a fresh partner.
 
-    Two-year quotes of the same second count. Both kinds are put in one order and the two-year
-    quote is carried forward, so the quotes of a time range are never joined pair by pair.
+    A partner is the economy's last two-year quote, if it is recent enough; those of the same
+    second count. Both kinds are put in one order and the two-year quote is carried forward, so
+    quotes are never joined pair by pair. Of the ``stored`` ones, only close neighbours take part.
     """
+    block = time_block("event_time", MAX_PARTNER_AGE_SECONDS)
+    touched = fresh.select("economy_id", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+    near = stored.withColumn("block", block).join(touched.distinct(), ["economy_id", "block"])
+    quotes = fresh.selectExpr(*OWNED_QUOTES.names, "true AS is_fresh").union(
+        near.selectExpr(*OWNED_QUOTES.names, "false").distinct()
+    )
     carried = with_previous(
         quotes.withColumn("is_long", F.col("indicator") == "treasury_10y"),
         ["economy_id"],
         ["event_time", "is_long", "event_id"],
         [time_block("event_time", MINUTE)],
-        of_indicator("treasury_2y", F.struct(*QUOTE_ORDER, "value")),
+        of_indicator("treasury_2y", F.struct(*QUOTE_ORDER, "value", "is_fresh")),
         "partner",
     )
     recent = seconds_between("partner.event_time", "event_time") <= MAX_PARTNER_AGE_SECONDS
     return (
-        carried.where("is_long")
-        .withColumn("partner", F.when(recent, F.col("partner")))
+        carried.withColumn("partner", F.when(recent, F.col("partner")))
+        .where("is_long AND (is_fresh OR partner.is_fresh)")
         .selectExpr(
             "event_id",
             "economy_id",
@@ -96,24 +113,6 @@ def pair_yields(quotes: DataFrame) -> DataFrame:
     )
 
 
-def zero_crossings(spreads: DataFrame) -> DataFrame:
-    """Keep the quotes at which an economy's spread turns negative or stops being so."""
-    minute = [time_block("event_time", MINUTE)]
-    chained = with_previous(spreads, ["economy_id"], QUOTE_ORDER, minute, F.col("value"), "before")
-    return chained.where("(value < 0) != ((before < 0) IS TRUE)").drop("before")
-
-
-def describe_crossings(crossings: DataFrame) -> DataFrame:
-    """Name the direction of each crossing and give the whole seconds since the one before."""
-    minute, time = [time_block("event_time", MINUTE)], F.col("event_time")
-    chained = with_previous(crossings, ["economy_id"], QUOTE_ORDER, minute, time, "before")
-    return chained.select(
-        *crossings.columns,
-        F.when(F.col("value") < 0, "inverted").otherwise("normalized").alias("alert"),
-        F.floor(seconds_between("before", "event_time")).alias("seconds_since_last"),
-    )
-
-
 def stream_quote_board(
     spark: SparkSession,
     data_dir: str,
@@ -134,8 +133,8 @@ def stream_quote_board(
         low_value=F.min("value"),
         high_value=F.max("value"),
     )
-    board = run.table("board", latest.schema, None)
-    run.follow(latest, lambda rows, _: board.overwrite(rows), mode="complete")
+    board = run.table("board", latest.schema, key=["series_id"])
+    run.follow(latest, lambda rows, _: board.upsert(rows), mode="update")
     return board.read()
 
 
@@ -147,15 +146,16 @@ def stream_yield_bars(
 ) -> DataFrame:
     """Maintain quarter-hour bars (open, high, low, close and mean) of every quoted series."""
     run = StreamRun(spark, data_dir, output_dir, "yield_bars", options)
-    quotes = run.sliced_table("quotes", YIELD_QUOTES, "event_time")
-    bars = run.sliced_table("bars", build_bars(quotes.read()).schema, "window_start")
+    bars = run.change_log("bars", OPEN_BARS, BAR_KEY, "window_start")
 
-    def apply(batch: DataFrame) -> None:
-        slices = quotes.append_new(batch, ["event_id"])
-        bars.replace_partitions(build_bars(quotes.read(slices)), slices)
+    def apply(fresh: DataFrame, batch: Batch) -> None:
+        new = single_quote_bars(fresh)
+        touched = new.select(*BAR_KEY).distinct()
+        stored = bars.current(bars.around(batch, back=BAR_SECONDS).join(touched, BAR_KEY))
+        bars.record(merge_bars(new.unionByName(stored)), batch)
 
-    follow_usable_quotes(run, apply)
-    return bars.read()
+    follow_unseen_quotes(run, apply)
+    return bars.current().select(*BARS.names)
 
 
 def stream_live_spread(
@@ -166,47 +166,16 @@ def stream_live_spread(
 ) -> DataFrame:
     """Maintain the spread at every ten-year quote, correcting it if a better partner turns up."""
     run = StreamRun(spark, data_dir, output_dir, "live_spread", options)
-    quotes = run.sliced_table("quotes", OWNED_QUOTES, "event_time")
-    spreads = run.sliced_table("spreads", SPREADS, "event_time")
+    quotes = run.change_log("quotes", OWNED_QUOTES, ["event_id"], "event_time")
+    spreads = run.change_log("spreads", SPREADS, ["event_id"], "event_time")
 
-    def apply(batch: DataFrame) -> None:
-        yields = quotes_of(batch, run.inputs.registry, "treasury_10y", "treasury_2y")
-        affected = widened(quotes.append_new(yields, ["event_id"]), 1)
-        paired = pair_yields(quotes.read(widened(affected, -1)))
-        spreads.replace_partitions(paired.where(spreads.partition.isin(affected)), affected)
-
-    follow_usable_quotes(run, apply)
-    return spreads.read()
-
-
-def stream_inversion_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    options: StreamOptions = StreamOptions(),
-) -> DataFrame:
-    """Record an alert each time an economy's quoted spread turns negative or recovers.
-
-    An economy's state is its last stored alert. Each batch replays the quotes from its earliest
-    slice on, starting from that state, so a quote that arrives out of order corrects the alerts.
-    """
-    run = StreamRun(spark, data_dir, output_dir, "inversion_alerts", options)
-    quotes = run.sliced_table("quotes", OWNED_QUOTES, "event_time")
-    alerts = run.sliced_table("alerts", ALERTS, "event_time")
-    columns = ["economy_id", *QUOTE_ORDER, "value"]
-
-    def apply(batch: DataFrame) -> None:
-        quoted = quotes_of(batch, run.inputs.registry, "yield_spread_10y2y")
-        touched = quotes.append_new(quoted, ["event_id"])
-        if not touched:
-            return
-        replayed = [number for number in quotes.partitions() if number >= touched[0]]
-        settled = alerts.read(number for number in alerts.partitions() if number < touched[0])
-        states = latest_per_key(settled.select(*columns), ["economy_id"], QUOTE_ORDER)
-        spreads = states.unionByName(quotes.read(replayed).select(*columns))
-        with cached(zero_crossings(spreads)) as crossings:
-            found = describe_crossings(crossings).where(alerts.partition >= touched[0])
-            alerts.replace_partitions(found, replayed)
+    def apply(batch: Batch) -> None:
+        yields = quotes_of(batch.rows, run.inputs.registry, "treasury_10y", "treasury_2y")
+        batch = replace(batch, rows=yields)
+        stored = quotes.around(batch, MAX_PARTNER_AGE_SECONDS, MAX_PARTNER_AGE_SECONDS)
+        with cached(quotes.unseen(batch)) as fresh:
+            quotes.record(fresh, batch)
+            spreads.record(changed_spreads(fresh, stored), batch)
 
     follow_usable_quotes(run, apply)
-    return alerts.read()
+    return spreads.current()

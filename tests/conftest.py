@@ -35,10 +35,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """The sample tables in two sizes, a set full of awkward rows, and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     samples, built = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("tables")
     awkward = awkward_tables()
     for name in TABLES:
-        write_table(built / "awkward", name, awkward[name])
+        write_table(built / "awkward", name, awkward.get(name, []))
         write_table(built / "empty", name, [])
     return {
         "small": str(samples / "sf0.001"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import inspect
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -98,6 +100,18 @@ def columns_of(result: DataFrame, *order: str) -> dict[str, list]:
     return _ordered(result, order).to_pydict()
 
 
+@contextmanager
+def rows_written(folder: Path) -> Iterator[Counter]:
+    """Count by table, once the block is over, the rows of the Parquet files that it added."""
+    before, counts = set(folder.rglob("*.parquet")), Counter()
+    yield counts
+    after = set(folder.rglob("*.parquet"))
+    assert before <= after, "stored files are gone"
+    for path in after - before:
+        table = next(parent.name for parent in path.parents if "=" not in parent.name)
+        counts[table] += pq.read_metadata(path).num_rows
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -8,6 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from macroloom.operators.changes import add_changes
@@ -19,9 +20,9 @@ from macroloom.plans.layers.cleaning import (
     incremental_clean,
 )
 from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS
-from macroloom.sources.snapshots import SnapshotTable
+from macroloom.sources.tables import VersionedTable
 from tests.comparison import assert_same_rows
-from tests.helpers import NOON, columns_of, frame, month, rows_of, series, write_table
+from tests.helpers import NOON, columns_of, frame, month, rows_of, rows_written, series, write_table
 
 JANUARY = [month(0)]
 WEEK = [date(2024, 1, day) for day in (1, 2, 4, 5, 8)]
@@ -44,6 +45,7 @@ CASES = {
     "annual": series([2, 3, 4], [month(0), month(12), month(36)], frequency="a"),
     "from zero": series(FROM_ZERO),
     "huge start": series([3e20] + [0.1, 0.2] * 7),
+    "huge filler": series([1e30] + [2e13] * 20),
 }
 
 
@@ -97,6 +99,7 @@ def test_cleaned_column(cleaned, case, column, expected):
 
 def test_an_outlier_leaves_no_trace_in_later_rolling_means(cleaned):
     assert cleaned["huge start"]["value_rolling_12m"][12:] == pytest.approx([0.15] * 3, abs=1e-14)
+    assert cleaned["huge filler"]["value_rolling_12m"][12:] == [2e13] * 9
 
 
 def test_a_long_daily_series_agrees_with_pandas(spark):
@@ -160,25 +163,92 @@ def test_bad_files_and_rows_are_reported_and_stop_nothing(spark, tmp_path, caplo
     (raw_dir / "broken.parquet").write_text("no Parquet")
     (raw_dir / "bad pages.parquet").write_bytes(content[:4] + bytes(60) + content[64:])
     assert clean_raw_folder(spark, str(raw_dir), str(tmp_path / "out")).count() == 5
-    assert "Left out 2 unreadable files" in caplog.text
-    assert "broken.parquet" in caplog.text
-    report = SnapshotTable(spark, str(tmp_path / "out/cleaning_report")).read()
-    assert columns_of(report, "series_id") == {
+    assert "2 files are unreadable" in caplog.text
+    report = columns_of(report_in(spark, tmp_path), "series_id", "file")
+    assert [name and name.rpartition("/")[2] for name in report.pop("file")] == [
+        *[None, None],
+        *["bad pages.parquet", "broken.parquet"],
+    ]
+    assert all(report.pop("error")[2:])
+    assert {name: column[:2] for name, column in report.items()} == {
         "series_id": ["JOBLESS", "UNDATED"],
+        "status": ["cleaned", "cleaned"],
+        "n_bad": [0, 0],
         "n_rows": [5, 0],
+        "n_values": [4, 0],
         "n_anomalies": [0, 0],
         "n_gaps": [1, 0],
         "n_unusable": [0, 1],
     }
 
 
+def report_in(spark, folder):
+    return VersionedTable(spark, str(folder / "out/cleaning_report")).read()
+
+
+def clean_folder(spark, folder):
+    """Clean the folder's archive, and return each series' status and values."""
+    raw_dir = str(folder / "raw_observations.parquet")
+    rows = rows_of(clean_raw_folder(spark, raw_dir, str(folder / "out")), "date")
+    report = report_in(spark, folder).where("series_id IS NOT NULL").select("series_id", "status")
+    return {
+        name: (status, [row["value"] for row in rows if row["series_id"] == name])
+        for name, status in report.collect()
+    }
+
+
+@pytest.mark.parametrize(
+    ("damaged_column", "bystander"), [("value", ("cleaned", [5, 6])), ("series_id", ("held", [5]))]
+)
+def test_a_damaged_file_brings_back_no_old_vintage_and_no_false_gap(
+    spark, tmp_path, damaged_column, bystander
+):
+    newer = series([9, 2, 3], realtime_start=month(8)) + series([7], series_id="ONLY HERE")
+    write_table(tmp_path, "raw_observations", newer)
+    (path,) = (tmp_path / "raw_observations.parquet").iterdir()
+    older = series([1, 4], [month(0), month(3)]) + series([5], series_id="OTHER")
+    write_table(tmp_path, "raw_observations", older)
+    clean_folder(spark, tmp_path)
+
+    # One column of the file is corrupted on purpose.
+    chunk = pq.read_metadata(path).row_group(0).column(RAW_OBSERVATIONS.names.index(damaged_column))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(bytes(chunk.total_compressed_size))
+    later = series([6], [month(1)], series_id="OTHER") + series([8], series_id="NEW")
+    write_table(tmp_path, "raw_observations", later)
+    assert clean_folder(spark, tmp_path) == {
+        "JOBLESS": ("failed", [9, 2, 3, 4]),
+        "ONLY HERE": ("failed", [7]),
+        "OTHER": bystander,
+        "NEW": ("cleaned", [8]),
+    }
+
+
+def test_files_of_other_tools_are_coerced_and_a_bad_day_fails_only_its_series(spark, tmp_path):
+    write_table(tmp_path, "raw_observations", series([1]) + series([1], series_id="BAD"))
+    raw_dir = tmp_path / "raw_observations.parquet"
+    clean_folder(spark, tmp_path)
+    from_pandas = pd.DataFrame(series([2], [pd.Timestamp("2020-02-01")], realtime_end=pd.NaT))
+    from_pandas.to_parquet(raw_dir / "pandas.parquet")
+    texts = series([" 3e0 ", "n/a", "5"], ["2020-03-01", "2020-04-01", None], realtime_end="soon")
+    texts += series(["2", "3"], ["2020-02-01", "2020-02-30"], series_id="BAD")
+    pd.DataFrame(texts).to_parquet(raw_dir / "texts.parquet")
+    assert clean_folder(spark, tmp_path) == {
+        "JOBLESS": ("cleaned", [1, 2, 3, None]),
+        "BAD": ("failed", [1]),
+    }
+    directly = clean(spark.createDataFrame(pd.DataFrame(texts[:2])))
+    assert columns_of(directly, "date")["value"] == [3, None]
+
+
 def test_a_folder_of_only_broken_files_replaces_nothing(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     # The file is corrupted on purpose.
     (tmp_path / "raw/broken.parquet").write_text("no Parquet")
     with pytest.raises(FileNotFoundError, match="No readable file"):
         clean_raw_folder(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
-    assert not SnapshotTable(spark, str(tmp_path / "out/cleaned")).exists()
+    assert not VersionedTable(spark, str(tmp_path / "out/cleaned")).exists()
 
 
 def test_a_new_load_recleans_only_its_series(spark, tmp_path):
@@ -186,15 +256,18 @@ def test_a_new_load_recleans_only_its_series(spark, tmp_path):
         return incremental_clean(spark, str(tmp_path), str(tmp_path / "out"))
 
     long_ago = {"fetched_at": datetime(2021, 1, 1, tzinfo=UTC)}
-    first_load = CASES["no march"] + series([5], series_id="QUIET")
+    quiet = [row for n in range(98) for row in series([5] * 5, series_id=f"QUIET {n}")]
+    first_load = CASES["no march"] + series([5], series_id="LATE") + quiet
     write_table(tmp_path, "raw_observations", [row | long_ago for row in first_load])
     assert update().where("is_gap AND NOT refreshed").count() == 1
 
-    # Were the quiet series cleaned again, this backdated row would show up.
-    backdated = series([6], [month(1)], series_id="QUIET", **long_ago)
+    backdated = series([6], [month(1)], series_id="LATE", **long_ago)
     write_table(tmp_path, "raw_observations", series([4], [month(2)]) + backdated)
-    updated = update()
-    result = columns_of(updated, "series_id", "date")
-    assert result["value"] == [1, 2, 4, 6, 7, 5]
-    assert result["refreshed"] == [True] * 5 + [False]
-    assert_same_rows(update(), updated)
+    with rows_written(tmp_path / "out") as written:
+        updated, again = update(), update()
+    assert written == {"cleaned": 7, "applied_files": 1}
+    result = columns_of(updated.where("refreshed"), "series_id", "date")
+    assert result["value"] == [1, 2, 4, 6, 7, 5, 6]
+    assert_same_rows(again, updated)
+    everything = spark.read.parquet(str(tmp_path / "raw_observations.parquet"))
+    assert_same_rows(updated.drop("refreshed"), clean(everything))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
-from contextlib import nullcontext
-from threading import Lock
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from macroloom.definitions import defined_names
 from macroloom.jobs import JOBS
@@ -22,32 +23,43 @@ def n_required(job):
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 # The other jobs that need nothing but a session and a data folder, and do not write to it.
-WRITERS = ["start_data_folder", "archive_responses", "condense_archive"]
+WRITERS = ["start_data_folder", "archive_responses"]
 UNDEFINED = [name for name in JOBS if name not in DEFINED + WRITERS and n_required(JOBS[name]) == 2]
 
-# These publish under fixed names in the session's catalog, so they must take turns.
-PUBLISHERS = {
-    "audience_views",
-    "economic_dashboard",
-    "load_warehouse_table",
-    "monthly_panel",
-    "refresh_all_layers",
-    "report_extract",
-    "stage_observations",
-    "vintage_history",
-}
+
+@pytest.fixture(scope="module")
+def stored_plans():
+    """The plan of every frame that is written or checkpointed, by the session's ``test.job``."""
+    plans = defaultdict(list)
+
+    def recording(method, frame_of):
+        def record(self, *arguments, **options):
+            frame = frame_of(self)
+            if job := frame.sparkSession.conf.get("test.job", None):
+                plans[job].append(plan_of(frame))
+            return method(self, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        write = recording(DataFrameWriter.parquet, lambda writer: writer._df)
+        patch.setattr(DataFrameWriter, "parquet", write)
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda frame: frame))
+        yield plans
 
 
 @pytest.fixture(scope="module")
-def outcome(request, spark, folders):
+def outcome(request, spark, folders, stored_plans):
     """The sample tables are run without broadcasts, to take the paths meant for large inputs."""
-    catalog, at_scale = Lock(), spark.newSession()
-    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(job, tables):
-        with catalog if job in PUBLISHERS else nullcontext():
-            result = JOBS[job](at_scale if tables == "small" else spark, folders[tables])
-        return plan_of(result), result.toArrow()
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set("test.job", job)
+        if tables == "small":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = JOBS[job](session, folders[tables])
+        return "".join([*stored_plans[job], plan_of(result)]), result.toArrow()
 
     yield from for_all_cases(request, run)
 
@@ -62,7 +74,7 @@ def test_job_matches_its_definition(outcome, folders, job, tables):
 
 @pytest.mark.parametrize("job", DEFINED)
 @pytest.mark.parametrize("tables", ["awkward"])
-def test_result_is_planned_without_all_pairs_or_row_by_row_python(outcome, job, tables):
+def test_every_step_is_planned_without_all_pairs_or_row_by_row_python(outcome, job, tables):
     plan, _ = outcome(job, tables)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan

@@ -1,71 +1,14 @@
-"""Fetching, against stand-ins for the provider. The key and the answers are made up."""
+"""The starter tables, and the plan of what to fetch again."""
 
 from __future__ import annotations
 
-import io
-from datetime import date
-from urllib.error import HTTPError, URLError
-
-import pytest
-
-from macroloom.plans.ingestion.fetching import fetch_responses, start_data_folder
+from macroloom.plans.ingestion.fetching import refetch_plan, start_data_folder
 from macroloom.plans.layers.indicators import COLUMNS
-from macroloom.schemas import API_RESPONSES, SERIES_REGISTRY
-from macroloom.sources import fetcher
-from macroloom.sources.fetcher import FetchLimits, Provider, http_get, request_series
 from macroloom.sources.inputs import Inputs
-from tests.helpers import body, entry, frame, registered, response, rows_of, write_table
-
-NO_WAITING = FetchLimits(connections=2, pause_seconds=0, backoff_seconds=0)
-
-
-@pytest.mark.parametrize(
-    ("statuses", "waits"),
-    [([200], []), ([400], []), ([500], []), ([429, None, 200], [2, 4]), ([429, 429, 429], [2, 4])],
-)
-def test_only_throttling_and_silence_are_retried(monkeypatch, statuses, waits):
-    slept, script = [], iter(statuses)
-    monkeypatch.setattr(fetcher.time, "sleep", slept.append)
-    provider = Provider("stub:", "made-up-key", get=lambda url, timeout: (next(script), None))
-    assert [status for status, _ in provider.attempts("series")] == statuses
-    assert [seconds for seconds in slept if seconds >= 2] == waits
-    assert "made-up-key" not in repr(provider)
-
+from tests.helpers import body, entry, registered, response, rows_of, write_table
 
-@pytest.mark.parametrize(
-    ("failure", "answer"),
-    [
-        (HTTPError("stub:", 429, "Slow down", {}, io.BytesIO(b"later")), (429, "later")),
-        (URLError("unreachable"), (None, None)),
-        (TimeoutError(), (None, None)),
-    ],
-)
-def test_a_failed_request_is_an_answer(monkeypatch, failure, answer):
-    def fail(url, timeout):
-        raise failure
 
-    monkeypatch.setattr(fetcher, "urlopen", fail)
-    assert http_get("stub:", 1) == answer
-
-
-def test_every_attempt_lands_as_a_response(spark):
-    def echo(url, timeout):
-        return (None, None) if "SILENT" in url else (200, url)
-
-    registry = frame(spark, SERIES_REGISTRY, [registered("A&B"), registered("SILENT")])
-    provider = Provider("stub:/", "made-up-key", NO_WAITING, echo)
-    responses = request_series(registry, provider, date(2025, 1, 6), start=date(2010, 1, 1))
-    assert responses.schema.simpleString() == API_RESPONSES.simpleString()
-    answered, *silent = rows_of(responses, "series_id")
-    assert answered["body"].startswith(
-        "stub:/series/observations?series_id=A%26B&observation_start=2010-01-01&units=lin"
-    )
-    assert answered["metadata_body"].startswith("stub:/series?series_id=A%26B")
-    assert [row["http_status"] for row in silent] == [None] * 3
-    assert len({row["response_id"] for row in silent}) == 3
-
-
-def test_a_second_try_asks_only_for_what_may_work(spark, tmp_path):
+def test_a_second_try_is_worth_it_only_for_what_may_work(spark, tmp_path):
     statuses = {"FINE": 200, "REFUSED": 400, "THROTTLED": 429}
     landed = [
         response(n, body(entry()), series_id=name, http_status=status)
@@ -73,12 +16,11 @@ def test_a_second_try_asks_only_for_what_may_work(spark, tmp_path):
     ]
     write_table(tmp_path, "api_responses", landed)
     write_table(tmp_path, "series_registry", [registered(name) for name in [*statuses, "SKIPPED"]])
-    key_file = tmp_path / "key"
-    key_file.write_text("made-up-key\n")
-    fetch_responses(spark, str(tmp_path), "stub:", key_file, only_failed=True, limits=NO_WAITING)
-    added = rows_of(Inputs(spark, tmp_path).responses.where("http_status IS NULL"))
-    assert {row["series_id"] for row in added} == {"THROTTLED", "SKIPPED"}
-    assert {row["run_date"] for row in added} == {landed[0]["run_date"]}
+    assert sorted(row[:3] for row in refetch_plan(spark, str(tmp_path)).collect()) == [
+        ("REFUSED", "refused", False),
+        ("SKIPPED", "not_requested", True),
+        ("THROTTLED", "throttled", True),
+    ]
 
 
 def test_the_starter_tables_feed_the_whole_mart(spark, tmp_path):

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from macroloom.plans.ingestion import provider
 from macroloom.plans.ingestion.archive import archive_responses
 from macroloom.plans.ingestion.hashes import hash_store, rebuild_hash_store, revision_state_upsert
 from macroloom.plans.ingestion.provider import IngestStore, ingest_json_folder, ingest_revision_log
@@ -15,6 +16,7 @@ from macroloom.schemas import API_RESPONSES, SERIES_REGISTRY
 from macroloom.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, defined
 from tests.helpers import (
+    NOON,
     body,
     columns_of,
     entry,
@@ -22,6 +24,7 @@ from tests.helpers import (
     frame,
     registered,
     response,
+    rows_written,
     series,
     write_table,
 )
@@ -58,7 +61,8 @@ def resumed(request, spark, tmp_path_factory):
         folder = str(root / failing_table)
         store = IngestStore(spark, folder)
         ingest(spark, store, FIRST_RUN)
-        getattr(store, failing_table).replace_partitions = stop
+        table = getattr(store, failing_table)
+        table.upsert = table.append = stop
         with pytest.raises(Stopped):
             ingest(spark, store, SECOND_RUN)
         store = IngestStore(spark, folder)
@@ -68,7 +72,7 @@ def resumed(request, spark, tmp_path_factory):
     yield from for_all_cases(request, run)
 
 
-@pytest.mark.parametrize("failing_table", ["quarantine", "log", "raw", "hashes"])
+@pytest.mark.parametrize("failing_table", ["quarantine", "log", "raw", "hashes", "ingested"])
 def test_a_rerun_completes_a_stopped_run(resumed, failing_table):
     store = resumed(failing_table)
     assert columns_of(store.raw.read(), "series_id")["value"] == [2, 1, 1]
@@ -80,11 +84,82 @@ def test_a_rerun_completes_a_stopped_run(resumed, failing_table):
     assert log["current_hash"][-1] == ""
 
 
-def test_an_older_response_never_replaces_a_newer_one(spark, tmp_path):
-    store = IngestStore(spark, str(tmp_path))
-    ingest(spark, store, SECOND_RUN)
-    ingest(spark, store, FIRST_RUN)
-    assert columns_of(store.raw.read(), "series_id")["value"] == [2, 1, 1]
+# Response 2 revises response 1, response 3 goes back to it, and response 4 is empty.
+BACK_AND_FORTH = {
+    str(n): response(n, body(*(entry(value=value) for value in values)), series_id="A")
+    for n, values in enumerate(["1", "2", "1", ""], 1)
+}
+
+
+@pytest.fixture(scope="module")
+def in_steps(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("in_steps")
+
+    def run(steps):
+        store = IngestStore(spark, str(root / steps))
+        for step in steps.split("-"):
+            ingest(spark, store, [BACK_AND_FORTH[number] for number in step])
+        return store
+
+    yield from for_all_cases(request, run)
+
+
+@pytest.mark.parametrize("steps", ["1234", "134-2", "14-23", "4-3-12", "24-1234"])
+def test_any_split_and_order_leaves_the_same_rows_hashes_and_log(in_steps, steps):
+    store = in_steps(steps)
+    log = columns_of(store.log.read(), "response_id")
+    assert log["revision_detected"] == [False, True, True, True]
+    assert log["prior_hash"] == [None, *log["current_hash"][:3]]
+    assert columns_of(store.hashes.read())["response_id"] == [3]
+    assert columns_of(store.raw.read())["fetched_at"] == [BACK_AND_FORTH["3"]["fetched_at"]]
+
+
+def test_a_run_costs_what_is_new_in_it(spark, tmp_path, monkeypatch):
+    names = [f"S{n}" for n in range(100)]
+    content = body(entry("2024-01-01"), entry("2024-02-01"))
+    write_table(tmp_path, "series_registry", [registered(name) for name in names])
+    landed = [response(n, content, series_id=name) for n, name in enumerate(names)]
+    write_table(tmp_path, "api_responses", landed)
+    folders = str(tmp_path), str(tmp_path / "out")
+    provider.ingest_observations(spark, *folders)
+
+    write_table(tmp_path, "api_responses", [response(100, content, series_id="S7")])
+    with rows_written(tmp_path / "out") as written:
+        provider.ingest_observations(spark, *folders)
+    assert written == {"raw": 2, "hashes": 1, "ingest_log": 1, "ingested": 1}
+
+    monkeypatch.setattr(provider, "check_responses", stop)
+    with rows_written(tmp_path / "out") as written:
+        provider.ingest_observations(spark, *folders)
+    assert not written
+    assert spark.table(IngestStore(spark, folders[1]).raw.catalog_name).count() == 200
+
+
+def test_rows_and_hash_follow_the_response_whatever_the_hash_store_held(spark, tmp_path):
+    archive = series([9], series_id="A", fetched_at=NOON + timedelta(9))
+    write_table(tmp_path, "raw_observations", archive)
+    rebuild_hash_store(spark, str(tmp_path), str(tmp_path / "out"))
+    store = IngestStore(spark, str(tmp_path / "out"))
+    answer = response(1, body(entry("2010-01-01"), entry("2020-01-01")), series_id="A")
+    tables = frame(spark, API_RESPONSES, [answer]), frame(spark, SERIES_REGISTRY, REGISTRY)
+    for first_year, n_rows in [(2000, 2), (2015, 1), (2000, 2)]:
+        store.ingest(*tables, date(first_year, 1, 1))
+        stored, log = columns_of(store.hashes.read()), columns_of(store.log.read())
+        assert [store.raw.read().count()] == stored["n_rows"] == [n_rows]
+        assert (log["prior_hash"], log["current_hash"]) == ([None], stored["content_hash"])
+
+
+def test_an_upsert_first_catches_up_with_the_runs_it_missed(spark, tmp_path):
+    write_table(tmp_path, "series_registry", REGISTRY)
+    runs = [
+        response(n, body(entry(value=str(n))), series_id="A", run_date=date(2025, 1, n))
+        for n in (1, 2, 3)
+    ]
+    for landed in (runs[:1], runs[1:]):
+        write_table(tmp_path, "api_responses", landed)
+        caught_up = revision_state_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    hashes = columns_of(ingest_revision_log(spark, str(tmp_path)), "response_id")["current_hash"]
+    assert list(map(tuple, caught_up.collect())) == [("A", *hashes[1:], "updated")]
 
 
 def test_an_upsert_can_be_repeated_and_is_no_predecessor_of_itself(spark, tmp_path):
@@ -120,10 +195,11 @@ def test_a_rebuilt_hash_store_recognises_unchanged_content(spark, tmp_path, capl
     for name in "AB":
         (landing / f"{name}.json").write_text(body(entry("2020-01-01", "3.70")))
     # The store's latest version is damaged on purpose.
-    (tmp_path / "out/hashes/_manifests").mkdir(parents=True)
-    (tmp_path / "out/hashes/_manifests/0000000001.json").write_text('{"version": 1,')
-    with pytest.raises(ValueError, match="damaged"):
-        hash_store(spark, out).read()
+    damaged = tmp_path / "out/hashes/version=1/load_number=0"
+    damaged.mkdir(parents=True)
+    (damaged / "part.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        hash_store(spark, out).read().collect()
 
     rebuild_hash_store(spark, str(tmp_path), out)
     with caplog.at_level(logging.INFO, "macroloom"):

@@ -7,17 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom.operators.joins import skew_safe_join
+from macroloom.operators.joins import possibly_listed, skew_safe_join
 from macroloom.operators.monthly import indicator_panel
 from macroloom.operators.vintages import present_values
-from macroloom.plans.ingestion.archive import condense_archive
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.dashboard import mart_from_archive
 from macroloom.plans.reports.regions import economy_rankings
 from macroloom.plans.revisions.history import snapshot_as_of
 from macroloom.sources.inputs import Inputs
+from macroloom.sources.responses import check_responses
 from tests.comparison import assert_same_rows
-from tests.helpers import columns_of, month, plan_of, series, write_table
+from tests.helpers import columns_of, plan_of
 
 
 @pytest.fixture
@@ -37,26 +37,21 @@ def at_scale(spark):
 
 def below_first_shuffle(plan):
     """The operators between the scan of the archive and the first shuffle above it."""
-    return plan.split("FileScan parquet [series_id")[0].rpartition("Exchange hashpartitioning")[2]
+    above = re.split(r"FileScan parquet \[series_id|\+- Subquery", plan)[0]
+    return above.rpartition("Exchange hashpartitioning")[2]
 
 
-def test_cleaning_takes_one_scan_two_shuffles_and_two_window_passes(inputs):
+def test_cleaning_takes_one_scan_two_shuffles_and_three_window_passes(inputs):
     plan = plan_of(clean(inputs.raw))
-    assert [plan.count(step) for step in ("FileScan", "Exchange", "Window [")] == [1, 2, 2]
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Window [")] == [1, 2, 3]
 
 
-def test_a_condensed_archive_is_cleaned_without_a_shuffle_until_it_is_outdated(spark, tmp_path):
-    inputs = Inputs(spark, str(tmp_path))
-    revised = series([1, 2, 3]) + series([9], realtime_start=month(5))
-    write_table(tmp_path, "raw_observations", revised + series([4, 5], series_id="OTHER"))
-    condense_archive(spark, inputs.folder, buckets=3)
-    # A later session does not know the table.
-    spark.sql(f"DROP TABLE {next(tmp_path.glob('condensed/condensed_*')).name}")
-    assert "Exchange" not in plan_of(clean(inputs.current))
-    assert_same_rows(clean(inputs.current), clean(inputs.raw))
-
-    write_table(tmp_path, "raw_observations", series([7], series_id="NEW"))
-    assert present_values(inputs.current).count() == 6
+def test_bodies_are_parsed_where_they_are_read_and_never_shuffled(at_scale, inputs):
+    strict = Inputs(at_scale, inputs.folder)
+    checked = check_responses(strict.table("api_responses"), strict.registry)
+    steps = at_scale._jvm.PythonSQLUtils.explainString(checked._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", steps)
+    assert shuffled and not any(re.search(r"\bbody#", columns) for columns in shuffled)
 
 
 def test_raw_rows_are_combined_per_date_before_they_are_shuffled(inputs):
@@ -85,16 +80,24 @@ def test_a_ranking_is_cut_before_the_shuffle(spark, inputs):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(economy_rankings(spark, inputs.folder)))
 
 
-def test_a_registry_is_joined_to_raw_rows_only_if_it_can_be_broadcast(at_scale, inputs):
+def test_series_are_filtered_before_the_first_shuffle_at_any_size(at_scale, inputs):
     strict = Inputs(at_scale, inputs.folder)
     small, large = (indicator_panel(one.raw, one.registry, "cpi") for one in (inputs, strict))
     assert "LeftSemi" in below_first_shuffle(plan_of(small))
     assert "Join" not in below_first_shuffle(plan_of(large))
+    assert re.search(r"Filter .*Subquery.*xxhash64", below_first_shuffle(plan_of(large)))
     assert "partial_max" in below_first_shuffle(plan_of(large))
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(small, large)
 
 
+@pytest.mark.parametrize("n_listed", [0, 1, 50_000])
+def test_a_bloom_filter_keeps_all_listed_keys_and_few_others(at_scale, n_listed):
+    rows, listed = at_scale.range(200_000), at_scale.range(n_listed)
+    kept = columns_of(possibly_listed(rows, listed, "id"), "id")
+    assert kept["id"][:n_listed] == list(range(n_listed)) and len(kept["id"]) < n_listed + 50
+
+
 def test_the_events_of_a_hot_series_are_joined_in_many_tasks(at_scale):
     events = at_scale.range(1000).selectExpr("id", "greatest(id, 990) AS series_id")
     per_series = at_scale.range(995).selectExpr("id AS series_id", "true AS is_known")

@@ -28,6 +28,8 @@ VERDICTS = {
     "no body": ({}, "malformed", None, None),
     "cut off": ({"body": body(entry(), entry())[:-30]}, "malformed", None, None),
     "trailing junk": ({"body": body(entry()) + "}"}, "malformed", None, None),
+    "junk that reopens": ({"body": body(entry()) + '],"x":[1'}, "malformed", None, None),
+    "two objects": ({"body": body(entry()) + ",{}"}, "malformed", None, None),
     "number among entries": ({"body": body(entry(), 1)}, "malformed", None, None),
     "two fields absent": (
         {"body": body({"value": "1", "realtime_start": "never"})},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -12,10 +13,19 @@ from macroloom.plans.revisions.features import (
     read_features,
     with_loan_features,
 )
-from macroloom.plans.revisions.loads import MERGED_VALUES, compare_loads, merge_observations
+from macroloom.plans.revisions.loads import compare_loads, merge_observations, merged_values
 from macroloom.schemas import LOANS, RAW_OBSERVATIONS, SERIES_REGISTRY
-from macroloom.sources.snapshots import SnapshotTable, series_buckets
-from tests.helpers import columns_of, frame, month, registered, rows_of, series, write_table
+from tests.helpers import (
+    columns_of,
+    frame,
+    month,
+    plan_of,
+    registered,
+    rows_of,
+    rows_written,
+    series,
+    write_table,
+)
 
 # January is revised in April. February appears in March and is withdrawn in May.
 RELEASES = [
@@ -56,14 +66,15 @@ def test_a_reprint_is_no_new_version_but_a_return_is(spark):
 
 
 def test_merging_ignores_older_vintages_and_can_be_repeated(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), MERGED_VALUES, series_buckets(spark))
+    table = merged_values(spark, str(tmp_path))
     merge_observations(table, load(spark, JOBLESS=[1, 2, 3, 4]))
     offered = series([2, None, 5], [month(1), month(2), month(4)])
     source = frame(spark, RAW_OBSERVATIONS, series([9], realtime_start=None) + offered)
-    first = columns_of(merge_observations(table, source), "date")
+    with rows_written(tmp_path) as written:
+        first, again = (columns_of(merge_observations(table, source), "date") for _ in "12")
+    assert written == {"merged_values": 2}
     assert first["action"] == ["outdated", "confirmed", "revised", "untouched", "inserted"]
     assert first["value"] == [1, 2, None, 4, 5]
-    again = columns_of(merge_observations(table, source), "date")
     assert (again["value"], again["realtime_start"]) == (first["value"], first["realtime_start"])
 
 
@@ -89,4 +100,4 @@ def test_stored_features_are_read_by_day(spark, tmp_path):
     features = read_features(spark, str(tmp_path / "out"), date(2020, 5, 31))
     (row,) = rows_of(features)
     assert (row["unemployment_rate"], row["unemployment_date"]) == (5.5, month(0))
-    assert all("=2020/" in path for path in features.inputFiles())
+    assert re.search(r"PartitionFilters: [^]]*year#\d+ = 2020", plan_of(features))

@@ -3,80 +3,103 @@
 from __future__ import annotations
 
 import json
-from threading import Barrier
+from datetime import timedelta
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from macroloom.jobs import JOBS
 from macroloom.plans.layers.staging import export_table, load_cleaned_folder, publish_staging
-from macroloom.schemas import CLEANED_OBSERVATIONS, LONG, struct_of
+from macroloom.schemas import CLEANED_OBSERVATIONS, LONG, TIMESTAMP, struct_of
 from macroloom.session import shared_folder, side_by_side
-from macroloom.sources import snapshots
+from macroloom.sources import tables
 from macroloom.sources.files import Files
-from macroloom.sources.snapshots import SnapshotTable, store
+from macroloom.sources.tables import AppendedTable, VersionedTable, store
 from macroloom.sources.warehouse import Warehouse
-from tests.helpers import columns_of, frame, series
+from tests.helpers import NOON, columns_of, frame, registered, rows_written, series, write_table
+
+PAIRS = struct_of(id=LONG, value=LONG)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return SnapshotTable(spark, str(tmp_path / "a table"), struct_of(id=LONG), "id % 2")
+    return VersionedTable(spark, str(tmp_path / "a table"), PAIRS, ["id"])
 
 
-def ids(table):
-    return columns_of(table.read(), "id")["id"]
+def pairs(rows):
+    return sorted(map(tuple, rows.collect()))
 
 
 def test_a_table_that_was_never_written_is_empty(table):
     assert not table.exists()
-    assert ids(table) == []
+    assert pairs(table.read()) == []
 
 
-def test_a_failed_write_leaves_the_old_version(spark, table):
-    table.overwrite(spark.range(3))
-    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id")
+@pytest.mark.parametrize("write", [VersionedTable.replace, VersionedTable.upsert])
+def test_a_failed_write_leaves_the_old_rows(spark, table, write):
+    table.replace(frame(spark, PAIRS, [(1, 1)]))
+    failing = spark.range(9).selectExpr("id", "if(id < 8, 0, raise_error('stopped')) AS value")
     with pytest.raises(Exception, match="stopped"):
-        table.overwrite(failing)
-    assert ids(SnapshotTable(spark, table.path)) == [0, 1, 2]
+        write(table, failing)
+    assert pairs(VersionedTable(spark, table.path).read()) == [(1, 1)]
 
 
-def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, table):
-    table.overwrite(spark.range(2))
+def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, table, tmp_path):
+    table.replace(frame(spark, PAIRS, [(1, 1)]))
     reader = table.read()
-    table.overwrite(reader.selectExpr("id + 10 AS id"))
-    assert ids(table) == [10, 11]
-    assert columns_of(reader, "id")["id"] == [0, 1]
-    (old_write,) = table.superseded_writes()
-    assert not any(folder.startswith(old_write) for folder in table.folders())
-
-
-def test_replacing_keys_leaves_other_partitions_unwritten(spark, table):
-    table.overwrite(spark.range(4))
-    even = table.folders([0])
-    table.replace_keys(spark.range(5, 6), spark.range(1, 2))
-    assert ids(table) == [0, 2, 3, 5]
-    assert table.folders([0]) == even
-
-
-def test_appending_skips_known_keys_and_compacts(spark, table, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_PARTITION", 2)
-    for end in (2, 4, 6):
-        table.append_new(spark.range(end), ["id"])
-    assert ids(table) == list(range(6))
-    assert len(table.folders()) == 2
-
-
-def test_threads_that_notice_a_new_version_together_agree_on_it(spark, table, monkeypatch):
-    SnapshotTable(spark, table.path).overwrite(spark.range(1))
-    both_have_seen_it, exists, seen = Barrier(2, timeout=60), Files.exists, []
-
-    def exists_for_both(files, path):
-        return exists(files, path) and both_have_seen_it.wait() >= 0
-
-    monkeypatch.setattr(Files, "exists", exists_for_both)
-    side_by_side(spark, *[lambda: seen.append(table.manifest.version)] * 2)
-    assert seen == [1, 1]
+    table.replace(reader.selectExpr("id + 10 AS id", "value"))
+    assert pairs(table.read()) == pairs(spark.table(table.catalog_name)) == [(11, 1)]
+    assert pairs(reader) == [(1, 1)]
+    assert pq.read_table(tmp_path / "a table/version=2")["id"].to_pylist() == [11]
+
+
+def test_an_upsert_writes_only_its_rows_and_the_catalog_follows(spark, table, tmp_path):
+    table.upsert(frame(spark, PAIRS, [(1, 1), (1, 2), (2, 3)]))
+    with rows_written(tmp_path) as written:
+        table.upsert(frame(spark, PAIRS, [(1, 7)]))
+        table.upsert(frame(spark, PAIRS, []))
+    assert written == {"a table": 1} and table.n_loads == 2
+    assert pairs(table.read()) == pairs(spark.table(table.catalog_name)) == [(1, 7), (2, 3)]
+
+
+def test_many_loads_are_folded_into_a_new_version(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 2)
+    for value in range(3):
+        table.upsert(frame(spark, PAIRS, [(value % 2, value)]))
+    assert (table.version, table.n_loads) == (2, 2)
+    assert pairs(spark.table(table.catalog_name)) == [(0, 2), (1, 1)]
+
+
+def test_appending_skips_known_keys_and_a_period_can_be_read_alone(spark, tmp_path):
+    schema = struct_of(id=LONG, seen_at=TIMESTAMP)
+    log = AppendedTable(spark, str(tmp_path / "log"), schema, "seen_at")
+    with rows_written(tmp_path) as written:
+        for n in (0, 3, 4, 4):
+            rows = [(key, NOON + timedelta(key // 2)) for key in range(n)]
+            log.append_new(frame(spark, schema, rows), ["id"])
+    assert written == {"log": 4}
+    assert columns_of(spark.table(log.catalog_name), "id")["id"] == [0, 1, 2, 3]
+    assert columns_of(log.read(log.periods()[1:]), "id")["id"] == [2, 3]
+
+
+def test_trials_and_reports_leave_the_published_mart_alone(spark, tmp_path):
+    for name, values in {"real": [4, 5, 6], "other": [9]}.items():
+        write_table(tmp_path / name, "raw_observations", series(values))
+        write_table(tmp_path / name, "series_registry", [registered()])
+        write_table(tmp_path / name, "recession_periods", [])
+        write_table(tmp_path / name, "api_responses", [])
+    other = str(tmp_path / "other"), str(tmp_path / "other/out")
+    JOBS["economic_dashboard"](spark, *other)
+    JOBS["economic_dashboard"](spark, str(tmp_path / "real"), str(tmp_path / "real/out"))
+    files = spark.table("marts.economic_dashboard").inputFiles()
+
+    for job in ("report_extract", "economic_dashboard", "refresh_all_layers"):
+        JOBS[job](spark, other[0])
+    assert JOBS["report_extract"](spark, *other).count() == 1
+    published = spark.table("marts.economic_dashboard")
+    assert (published.inputFiles(), published.count()) == (files, 3)
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

@@ -5,22 +5,34 @@ from __future__ import annotations
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from macroloom.jobs import JOBS
-from macroloom.plans.ingestion.provider import IngestStore
-from macroloom.plans.layers.cleaning import clean
-from macroloom.sources.raw_folder import read_raw_folder
-from macroloom.sources.snapshots import SnapshotTable
-from macroloom.streaming.agencies import AgencyStore, ingest_agency_files
+from macroloom.plans.ingestion.provider import IngestStore, ingest_revision_log
+from macroloom.plans.layers.cleaning import clean_observations
+from macroloom.streaming.agencies import ingest_agency_files
 from macroloom.streaming.runner import StreamOptions, StreamRun
 from macroloom.streaming.yields import stream_quote_board
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_rows, defined, run_sql
-from tests.helpers import NOON, columns_of, for_all_cases, registered, rows_of, write_table
+from tests.helpers import (
+    NOON,
+    body,
+    columns_of,
+    entry,
+    for_all_cases,
+    month,
+    registered,
+    response,
+    rows_of,
+    rows_written,
+    series,
+    write_table,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -89,17 +101,89 @@ def test_streamed_responses_leave_the_same_raw_rows_as_a_batch(spark, restarted,
 def test_every_quote_ends_in_exactly_one_table(spark, restarted, folders, job):
     _, out = restarted(job)
     held, passed, set_aside = (
-        SnapshotTable(spark, f"{out}/quote_anomalies/{name}").read().select("event_id")
+        spark.read.parquet(f"{out}/quote_anomalies/{name}").select("event_id")
         for name in ("held", "passed", "set_aside")
     )
     events = run_sql("SELECT DISTINCT event_id FROM yield_quotes", folders["awkward"])
     assert_same_rows(held.union(passed).union(set_aside), events)
 
 
+def quote(event_id, minute, value, series_id="SPREAD"):
+    instant = NOON + timedelta(minutes=minute)
+    times = {"event_time": instant, "received_at": instant}
+    return {"event_id": event_id, "series_id": series_id, "value": value} | times
+
+
+YIELDS = [
+    registered("SPREAD", indicator="yield_spread_10y2y"),
+    registered("LONG", indicator="treasury_10y"),
+    registered("SHORT", indicator="treasury_2y"),
+]
+REVISION = series([9], series_id="LONG", realtime_start=month(99))[0]
+
+# One more input row for each job, and the rows that it then writes to each table.
+ONE_ROW_BATCHES = {
+    "stream_current_values": (REVISION, {"observations": 1}),
+    "stream_monthly_yields": (REVISION, {"latest": 1, "months": 1}),
+    "stream_quote_board": (quote(999, 99, 1), {"board": 1}),
+    "stream_yield_bars": (quote(999, 20, 1), {"seen": 1, "bars": 1}),
+    "stream_feed_sessions": (quote(999, 99, 1), {"seen": 1, "sessions": 1}),
+    "stream_feed_health": (quote(999, 20, 1), {"seen": 1, "health": 4}),
+    "stream_live_spread": (quote(999, 21, 1, "SHORT"), {"quotes": 1, "spreads": 1}),
+    "stream_inversion_alerts": (
+        quote(999, 99, -1),
+        {"quotes": 1, "alerts": 1, "sent_alerts": 1, "states": 1},
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def one_more_row(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("one_more_row")
+    quotes = [quote(n, n, n % 2 - 0.5, YIELDS[n % 3]["series_id"]) for n in range(90)]
+
+    def run(job):
+        data = root / job
+        write_table(data, "series_registry", YIELDS)
+        write_table(data, "yield_quotes", quotes)
+        write_table(data, "raw_observations", series(range(30), series_id="LONG"))
+        JOBS[job](spark, str(data), str(data / "out"))
+        write_table(data, SOURCES.get(job, QUOTES)[0], [ONE_ROW_BATCHES[job][0]])
+        with rows_written(data / "out") as written:
+            JOBS[job](spark, str(data), str(data / "out"))
+        return written
+
+    yield from for_all_cases(request, run)
+
+
+@pytest.mark.parametrize("job", ONE_ROW_BATCHES)
+def test_a_batch_of_one_row_writes_only_its_own_keys(one_more_row, job):
+    assert one_more_row(job) == ONE_ROW_BATCHES[job][1]
+
+
+def test_an_alert_is_sent_once_and_afterwards_only_corrected(spark, tmp_path):
+    write_table(tmp_path, "series_registry", YIELDS)
+    # Quote 1 is redelivered, then overtaken by the earlier quote 3, then made a crossing again.
+    batches = [[quote(1, 30, -1)], [quote(1, 30, -1), quote(3, 10, -1)], [quote(4, 20, 0)]]
+    for batch in batches:
+        write_table(tmp_path, "yield_quotes", batch)
+        with rows_written(tmp_path / "out"):
+            alerts = JOBS["stream_inversion_alerts"](spark, str(tmp_path), str(tmp_path / "out"))
+    sent = spark.read.parquet(str(tmp_path / "out/inversion_alerts/sent_alerts"))
+    assert sorted(map(tuple, sent.select("batch", "event_id", "notice").collect())) == [
+        (0, 1, "alert"),
+        (1, 1, "retraction"),
+        (1, 3, "alert"),
+        (2, 1, "correction"),
+        (2, 4, "alert"),
+    ]
+    in_force = columns_of(alerts, "event_time")
+    assert (in_force["event_id"], in_force["seconds_since_last"]) == ([3, 4, 1], [None, 600, 600])
+
+
 def test_a_polling_stream_picks_up_files_that_land_later(spark, tmp_path):
     def land(number):
-        quote = {"event_id": number, "series_id": "A", "value": number}
-        write_table(tmp_path, "yield_quotes", [quote | {"event_time": NOON, "received_at": NOON}])
+        write_table(tmp_path, "yield_quotes", [quote(number, 0, number)])
 
     def wait_for_batch(number):
         commit = tmp_path / f"out/quote_board/_checkpoint/commits/{number}"
@@ -121,24 +205,34 @@ def test_a_polling_stream_picks_up_files_that_land_later(spark, tmp_path):
 
 
 def test_agency_files_are_validated_archived_and_tracked(spark, tmp_path):
-    drop, out = tmp_path / "drop", str(tmp_path / "out")
+    drop, folders = tmp_path / "drop", (str(tmp_path), str(tmp_path / "out"))
     drop.mkdir()
-    write_table(tmp_path, "series_registry", [registered(name) for name in "ABCDE"])
+    write_table(tmp_path, "series_registry", [registered(name) for name in "ABCDEF"])
+    archived = series([1], [date(2024, 1, 1)], series_id="F", fetched_at=NOON - timedelta(9))
+    write_table(tmp_path, "raw_observations", archived)
 
-    def deliver(name, day, *lines):
-        (drop / name).write_text("\n".join(lines), "utf-8")
-        os.utime(drop / name, (1_700_000_000 + day * 86_400,) * 2)
+    def deliver(name, days_ago, *lines):
+        (drop / name).write_text("\r\n".join(lines), "utf-8")
+        os.utime(drop / name, ((NOON - timedelta(days_ago)).timestamp(),) * 2)
 
     # The files are made up, and some of their lines are corrupted on purpose.
     header, vintage = "series_id,date,value,realtime_start,realtime_end", "2024-02-02,9999-12-31"
     first = [f"{name},2024-01-01,1.0,{vintage}" for name in "ABCDZ"]
     broken = ["", f"C,2024-02-30,1,{vintage}", "D,1"]
-    deliver("1.csv", 1, f"\N{BYTE ORDER MARK}{header}", *first, *broken)
-    ingest_agency_files(spark, str(tmp_path), str(drop), out)
-    second = ["A,2024-01-01,1.5,2024-03-01,9999-12-31", f"B,2024-01-01,1,{vintage}"]
-    deliver("2.csv", 2, header, *second)
-    deliver("3.csv", 3, f"E,2024-01-01,1,{vintage}")
-    log = rows_of(ingest_agency_files(spark, str(tmp_path), str(drop), out), "file", "series_id")
+    deliver("1.csv", 3, f"\N{BYTE ORDER MARK}{header}", *first, *broken)
+    ingest_agency_files(spark, *folders, str(drop))
+    deliver(
+        "2.csv",
+        2,
+        '"footnote","VALUE","series_id","date","realtime_start","realtime_end"',
+        '"new, ""final"" \\","1.5","A","2024-01-01","2024-03-01","9999-12-31"',
+        f",1,B,2024-01-01,{vintage}",
+        f'"unclosed,1,E,2024-01-01,{vintage}',
+        f",7,F,2024-01-01,{vintage}",
+    )
+    deliver("3.csv", 1, f"E,2024-01-01,1,{vintage}")
+    deliver("4.csv", 1, "series_id,date,value", "E,2024-01-01,1")
+    log = rows_of(ingest_agency_files(spark, *folders, str(drop)), "file", "series_id")
 
     assert [(row["series_id"], row["reason"], row["revision_detected"]) for row in log] == [
         ("A", None, False),
@@ -149,8 +243,15 @@ def test_agency_files_are_validated_archived_and_tracked(spark, tmp_path):
         ("A", None, True),
         ("B", None, False),
         ("E", "malformed", False),
+        ("F", None, True),
+        (None, "malformed", False),
+        ("E", "missing_field", False),
     ]
-    assert AgencyStore(spark, f"{out}/agencies").quarantine.read().count() == 6
-    archive = read_raw_folder(spark, f"{out}/agencies/raw")
-    assert archive.count() == 4
-    assert columns_of(clean(archive), "series_id")["value"] == [1.5, 1.0]
+    assert spark.read.parquet(f"{folders[1]}/agencies/quarantine").count() == 8
+    assert columns_of(clean_observations(spark, *folders), "series_id")["value"] == [1.5, 1, 7]
+
+    # The provider's answers are held against what the agencies delivered.
+    answers = [response(n, body(entry(value="7")), series_id=name) for n, name in enumerate("AF")]
+    write_table(tmp_path, "api_responses", answers)
+    revised = columns_of(ingest_revision_log(spark, *folders), "series_id")["revision_detected"]
+    assert revised == [True, False]
