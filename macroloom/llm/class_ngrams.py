@@ -121,7 +121,7 @@ def fit_class_bigrams(
 def score_texts(
     docs: DataFrame, model: ClassBigramModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return per row its id, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
+    """Return per row its id, ``n_tokens``, ``n_known``, two scores and its ``perplexity``.
 
     ``score`` is the log10 probability of the whole text, and ``unigram_score`` the same under
     add-one word frequencies, as a baseline. Known tokens are those seen in training. A null or

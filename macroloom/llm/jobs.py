@@ -120,7 +120,7 @@ def token_round_trip(
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document from junk (0) to clean (2); ``keep`` those likelier readable than not."""
+    """Grade every document from junk (0) to clean (2), and ``keep`` those unlikely to be junk."""
     docs = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
     readable = F.when(labels.toxic == 1, READABLE_BUT_TOXIC).otherwise(CLEAN)

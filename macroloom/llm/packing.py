@@ -123,7 +123,7 @@ def hilbert_keys(cells: np.ndarray, bits: int = GRID_BITS) -> np.ndarray:
 
 
 def _grid_cells(words: Words) -> np.ndarray:
-    """Project the unit vector of each text's root word counts, with signs from the words' hashes."""
+    """Project each text's unit vector of root word counts, with signs from the words' hashes."""
     owners, codes, counts = tallies(words.owners, words.codes)
     weights, own = np.sqrt(counts), hashes(words.vocabulary)
     signs = [1 - 2.0 * (own >> dimension & 1) for dimension in range(N_DIMENSIONS)]

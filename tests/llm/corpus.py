@@ -41,7 +41,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple], extra: str = "") -> Da
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*stored.to_pydict().values()))
 
 
 def tokenizer_file(name: str) -> str:

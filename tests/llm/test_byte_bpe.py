@@ -30,7 +30,7 @@ def packed(ids):
 
 def library_encoder(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: packed(library.encode_ordinary(text or ""))
 
 

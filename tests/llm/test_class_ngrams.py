@@ -37,7 +37,8 @@ def test_counts_and_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
     training = [row for row in rows if row[0] != 5]
     scores = []
     for limit in (10**6, 40, 0):
-        model = fit_class_bigrams(documents(spark, training), n_word_units=0, max_common_words=limit)
+        sizes = {"n_word_units": 0, "max_common_words": limit}
+        model = fit_class_bigrams(documents(spark, training), **sizes)
         assert len(model.common.hashes) <= limit
         scored = score_texts(documents(spark, rows, "row score word id"), model)
         plain = scored.select("doc_id", "n_tokens", "n_known", "unigram_score")
@@ -65,7 +66,7 @@ def test_no_single_exchange_improves_the_final_classes(monkeypatch):
         members = np.eye(5)[classes]
         table = members.T @ bigrams @ members
         sizes = table.sum(axis=1)
-        return sum(n * math.log(n / sizes[a] / sizes[b]) for (a, b), n in np.ndenumerate(table) if n)
+        return (table * np.log(np.maximum(table, 1) / np.outer(sizes, sizes).clip(1))).sum()
 
     classes = exchange_clustering(bigrams, 4)
     moved = (np.where(np.arange(25) == u, to, classes) for u in range(1, 25) for to in range(1, 5))

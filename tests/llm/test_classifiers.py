@@ -43,7 +43,8 @@ def test_document_labels_teach_which_sentence_offends(spark, insults):
         assert (row.toxicity >= 0.5) == (row.doc_id in planted)
         named = [found.sentence.strip() for found in row.offending]
         assert named == ([planted[row.doc_id]] if row.doc_id in planted else [])
-        assert all(row.text.encode()[s.start :].decode().startswith(s.sentence) for s in row.offending)
+        for found in row.offending:
+            assert row.text.encode().startswith(found.sentence.encode(), found.start)
 
 
 def test_sentences_combine_by_noisy_or(spark, insults):
@@ -109,7 +110,7 @@ def test_held_out_grades_are_recovered_in_order(spark, graded):
 def test_the_expected_grade_is_the_sum_of_its_tails_for_odd_rows_too(spark, graded):
     rows = with_odd_rows(["ba de$$", prose(random.Random(3), 400_000), "fi"])
     docs = documents(spark, rows, "expected_grade other")
-    by_limit = [score_quality(docs, graded[2], limit).drop("text").toPandas() for limit in range(1, 7)]
+    by_limit = [score_quality(docs, graded[2], limit).toPandas() for limit in range(1, 7)]
     tails, first = np.array([scored.tail_probability for scored in by_limit]), by_limit[0]
     assert (tails[0] == 1).all() and (tails[-1] == 0).all() and (np.diff(tails, axis=0) <= 0).all()
     assert list(first.expected_grade) == pytest.approx(tails.sum(axis=0))

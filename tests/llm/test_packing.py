@@ -38,7 +38,7 @@ def assert_packs_exactly(pieces, rows, path, sequence_length):
         assert (piece.doc_id, piece.start) == (unpacked[-1][0], len(unpacked[-1][2]))
         unpacked[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(path)
-    whole = [(key, tokenizer.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
+    whole = [(k, tokenizer.encode(text or "", add_special_tokens=False).ids) for k, text in rows]
     assert in_any_order(unpacked) == in_any_order((k, len(ids) + 1, [*ids, 1]) for k, ids in whole)
 
 

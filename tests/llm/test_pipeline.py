@@ -16,7 +16,8 @@ def write_corpus(spark, folder, rows, toxic):
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(key in toxic)) for key, _ in rows if key is not None and key < 200]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return docs.dtypes
 
 

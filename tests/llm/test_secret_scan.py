@@ -18,11 +18,16 @@ from macroloom.llm.secret_scan import (
 from tests.llm.corpus import documents, in_any_order, prose, stored_rows, with_odd_rows
 
 NAME_PARTS = "default session timeout request handler manager connection provider refresh".split()
-CODE = "def connect(host, port):\n    client = Client(host=host, port=port)\n    {}\n    return client\n"
+CODE = """def connect(host, port):
+    client = Client(host=host, port=port)
+    {}
+    return client
+"""
 
 
 def plain_matches(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assignment = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
         "assign": (m for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8),
         "access": (m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
@@ -34,7 +39,8 @@ def plain_matches(text):
 
 def test_patterns_on_random_fragments_and_odd_rows(spark):
     rng = random.Random(0)
-    parts = ["Token", "API_KEY", "passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "é🙂", "\n", "AKIA"]
+    parts = ["Token", "API_KEY", "passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "é🙂"]
+    parts += ["\n", "AKIA"]
     parts += ["ABCDEF", "0123456789abcdef", "0123456789abcde", "short", "x.y"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(400)]
     rows = with_odd_rows([*texts, prose(rng, 400_000) + " secret=12345678"])
@@ -70,7 +76,8 @@ def test_the_dictionary_and_the_context_each_explain_a_name_but_a_repeat_does_no
 
 
 def test_masking_covers_overlaps_and_leaves_other_texts_alone(spark):
-    rows = [(1, f"é token = {'0a' * 20} then AKIA{'Q' * 16}."), (2, "token ring"), (3, None), (4, "")]
+    leak = f"é token = {'0a' * 20} then AKIA{'Q' * 16}."
+    rows = [(1, leak), (2, "token ring"), (3, None), (4, "")]
     masked = redact_secrets(documents(spark, rows, "masked")).collect()
     expected = [(1, "é [SECRET] then [SECRET]."), *rows[1:]]
     assert in_any_order(masked) == [(*row, "mine") for row in expected]

@@ -35,7 +35,7 @@ def assert_like_brute_force(spark, rows, n):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text("ab\0", min_size=20, max_size=90), min_size=1, max_size=5), st.integers(5, 20))
+@given(st.lists(st.text("ab\0", min_size=20, max_size=90), min_size=1), st.integers(5, 20))
 def test_a_pointer_counts_the_suffixes_that_sort_before_its_bucket(texts, depth):
     pieces = [text.encode() for text in texts]
     pointers, shared = refine_buckets(pieces, depth)
@@ -62,10 +62,12 @@ def test_passages_copies_and_periodic_text(spark, n):
 
 def test_a_passage_in_most_documents_is_dealt_again(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_SEGMENTS", 3)
+    monkeypatch.setattr(suffix_dedup, "SORT_BYTES", 300)
     rng = random.Random(1)
     passage, ends = prose(rng, 40), [prose(rng, 12) for _ in range(90)]
     texts = [rng.choice(ends) + passage[: rng.randint(60, 280)] + rng.choice(ends) for _ in ends]
-    assert_like_brute_force(spark, list(enumerate([*texts, *("y" * n for n in range(98, 110))])), 100)
+    texts += ["y" * n for n in range(98, 110)]
+    assert_like_brute_force(spark, list(enumerate(texts)), 100)
 
 
 def test_the_length_is_a_sharp_limit_and_matches_stay_within_documents(spark):

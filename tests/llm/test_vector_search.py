@@ -62,7 +62,7 @@ def test_the_forest_offers_few_candidates_and_more_as_it_ascends():
     points = np.repeat(rng.normal(size=(200, 32)), 10, axis=0) + rng.normal(0, 0.05, (2000, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     forest = plant_forest(points, n_trees=16, seed=0)
-    few, many, everything = (set(next(candidates(forest, points[:1], n))) for n in (160, 999, 10**6))
+    few, many, everything = (set(*candidates(forest, points[:1], n)) for n in (160, 999, 10**6))
     assert set(range(10)) <= few < many < everything and len(few) < 200 and len(everything) == 2000
 
 
@@ -78,7 +78,8 @@ def test_ties_repeats_short_vectors_and_unusable_rows(spark, search):
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_an_empty_side_and_a_single_row(spark, search):
     nothing, one = frame(spark, []), frame(spark, [(1, [1.0])])
-    assert [search(*sides).count() for sides in [(nothing, one), (one, nothing), (one, one)]] == [0] * 3
+    for sides in [(nothing, one), (one, nothing), (one, one)]:
+        assert search(*sides).count() == 0
 
 
 @pytest.mark.parametrize(("n_dimensions", "scale"), [(2, 3), (16, 256), (4, 5e7)])
@@ -87,7 +88,8 @@ def test_cover_trees_are_exact(spark, n_dimensions, scale):
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = frame(spark, rows)
-    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, scale=scale, shard_rows=200)
+    queries = vectors.where("vec_id % 2 = 0")
+    found = top_inner_products(queries, vectors, scale=scale, shard_rows=200)
     assert sorted(map(tuple, found.collect())) == brute_force(floored(rows, scale), 5, 2)
 
 
