@@ -4,9 +4,9 @@ A document's set holds its distinct shingles of ``n_words`` words, with A-Z lowe
 text is a single shingle. A text without words, or a null one, is empty and links with nothing.
 
 1. All shingles get one order, rare ones first, and equal sets are represented by one of them.
-2. Similar sets share tokens in a short prefix of that order. A token that several prefixes hold
-   has a *leader*, the first of those sets by hash, and a set joins the group of each leader
-   it meets. It thus travels once per group, not once per token, and most sets never travel.
+2. Similar sets share tokens in a short prefix of that order. Among the sets of about one size
+   that hold such a token, the smallest id is the *leader*, and a set joins the group of each
+   leader it meets. It thus travels once per group, not per token, and most sets never travel.
 3. Each group is joined in a trie (see ``set_trie``), a large one in tiles of two blocks.
 
 Shingles are compared by length and 54 bits of hash, and whole sets by a 128-bit hash.
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import GOLDEN, cut_bytes, mixed, offsets_of, opens_run, ranges
-from macroloom.llm.batches import count_cells, map_chunks, map_groups, text_bytes
+from macroloom.llm.batches import count_cells, map_chunks, map_groups, splittable, text_bytes
 from macroloom.llm.scratch import Scratch
 from macroloom.llm.set_trie import similar_sets
 from macroloom.llm.words import byte_lengths, hashes, split_words
@@ -38,9 +38,11 @@ SKETCH_CELLS = 2**20
 # A token is, from its top bits down: 4 bits of frequency tier, 6 of shortness and 54 of hash.
 HASH_BITS = 54
 
-# Prefixes are made so long that similar sets share this many tokens of them. A set with fewer
-# shared tokens, such as a text that only quotes a stock phrase, has no partner.
-WITNESSES = 8
+# Prefixes are made so long that similar sets share this many tokens of them, and one more for so
+# many of their tokens. A set with fewer, such as a text that only quotes a passage, has no partner.
+WITNESSES, TOKENS_PER_WITNESS = 4, 40
+
+BANDS_PER_DOUBLING = 2
 
 # In a block, a set counts as this many tokens more than it has, which bounds their number too.
 SET_WEIGHT = 512
@@ -145,7 +147,8 @@ class _Join:
         schema = "id long, size long, high long, low long, prefix array<long>"
         self.signatures = scratch.table(map_chunks(texts, sign, schema))
         self._linkable = self.signatures.where("id IS NOT NULL AND size > 0")
-        members = scratch.table(_group_members(self._linkable, rule.ratio))
+        postings = scratch.table(_shared_postings(self._linkable))
+        members = scratch.table(_group_members(postings, rule.ratio))
         self.blocks = scratch.table(_in_blocks(members.withColumn("settled", F.lit(False)), rule))
 
         def whole_sets(chunk: pa.Array, ids: pa.Array) -> tuple:
@@ -159,7 +162,8 @@ class _Join:
     def membership(self) -> DataFrame:
         """Map each linkable ``id`` to the ``representative`` of its set."""
         smallest = self._linkable.groupBy("high", "low").agg(F.min("id").alias("representative"))
-        return self._linkable.join(smallest, ["high", "low"]).select("id", "representative")
+        named = self._linkable.join(splittable(smallest, "high"), ["high", "low"])
+        return named.select("id", "representative")
 
     def run(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
         """Join the sets of each tile, and let ``report`` turn the matches into rows."""
@@ -237,33 +241,48 @@ def _signatures(texts: pa.Array, ids: pa.Array, tokens_of: Callable, threshold:
     digests = b"".join(xxhash.xxh3_128_digest(own) for own in np.split(tokens, offsets[1:-1]))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     needed = -(-sizes * threshold.numerator // threshold.denominator)
-    lengths = np.minimum(sizes, sizes - needed + WITNESSES)
+    lengths = np.minimum(sizes, sizes - needed + WITNESSES + sizes // TOKENS_PER_WITNESS)
     prefixes = tokens[ranges(offsets[:-1], lengths)].view(np.int64)
     return ids, sizes, high, low, pa.LargeListArray.from_arrays(offsets_of(lengths), prefixes)
 
 
-def _group_members(signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return (``leader``, ``id``, ``size``) such that any two similar sets share a leader."""
+def _shared_postings(signatures: DataFrame) -> DataFrame:
+    """Return the ``position`` of every prefix ``token`` that two different sets hold."""
     distinct = signatures.groupBy("high", "low").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
     postings = distinct.select("id", "size", F.posexplode("prefix").alias("position", "token"))
-    leaders = (
-        signatures.select("high", F.explode("prefix").alias("token"))
-        .groupBy("token")
-        .agg(F.min("high").alias("leader"), F.max("high").alias("last"))
-        .where("leader != last")
-    )
+    holders = signatures.select("high", F.explode("prefix").alias("token")).groupBy("token")
+    shared = holders.agg((F.min("high") != F.max("high")).alias("shared")).where("shared")
+    return postings.join(splittable(shared, "token"), "token", "left_semi")
+
+
+def _group_members(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return (``leader``, ``id``, ``size``) such that any two similar sets share a leader.
+
+    They meet at their first common token, in the size band of the smaller one.
+    """
     above, below = threshold.as_integer_ratio()
     needed = F.expr(f"(size * {above} + {below - 1}) DIV {below}")
+    enough = F.min(F.least(needed, WITNESSES + F.floor(needed / TOKENS_PER_WITNESS)))
+    witnessed = postings.groupBy("id").agg((F.count("*") >= enough).alias("ok")).where("ok")
     could_be_first = F.col("position") <= F.col("size") - needed
-    candidates = postings.join(leaders, "token").groupBy("id")
-    candidates = candidates.agg(
-        (F.count("*") >= F.least(F.lit(WITNESSES), F.min(needed))).alias("witnessed"),
-        F.collect_set(F.when(could_be_first, F.col("leader"))).alias("leaders"),
-        F.max("size").alias("size"),
+
+    def band(size: Column) -> Column:
+        return F.floor(BANDS_PER_DOUBLING * F.log2(size))
+
+    visits = (
+        postings.where(could_be_first)
+        .join(witnessed, "id", "left_semi")
+        .withColumn("band", F.explode(F.sequence(band(needed), band(F.col("size")))))
+    )
+    at_home = F.when(F.col("band") == band(F.col("size")), F.col("id"))
+    meetings = visits.groupBy("token", "band").agg(
+        F.min(at_home).alias("leader"), F.count("*").alias("n_sets")
     )
-    return candidates.where("witnessed").select(F.explode("leaders").alias("leader"), "id", "size")
+    meetings = meetings.where("n_sets > 1 AND leader IS NOT NULL")
+    led = visits.join(splittable(meetings, "token"), ["token", "band"])
+    return led.groupBy("leader", "id").agg(F.max("size").alias("size"))
 
 
 def _in_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -281,7 +300,8 @@ def _in_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
     )
     draw = F.xxhash64("leader", "id")
     block = F.when(F.col("settled"), F.col("n_open") + F.pmod(draw, "n_settled"))
-    dealt = members.join(groups.where("n_members > 1 AND n_open > 0"), "leader")
+    groups = groups.where("n_members > 1 AND n_open > 0")
+    dealt = members.join(splittable(groups, "leader"), "leader")
     return dealt.withColumn("block", block.otherwise(F.pmod(draw, "n_open")))
 
 
@@ -291,7 +311,8 @@ def _with_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
     placed = placed.select("leader", "id", "size", F.coalesce("root", "id").alias("root"))
     sizes = placed.groupBy("leader", "root").count()
     main = sizes.groupBy("leader").agg(F.max(F.struct("count", "root")).root.alias("main"))
-    return placed.join(main, "leader").withColumn("settled", F.col("root") == F.col("main"))
+    compared = placed.join(splittable(main, "leader"), "leader")
+    return compared.withColumn("settled", F.col("root") == F.col("main"))
 
 
 def _own_block_tiles(blocks: DataFrame) -> DataFrame:
