@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.operators.joins import splittable
 from macroloom.session import checkpointed
 
 
@@ -42,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node it sees."""
     both = _both_ways(edges)
     smallest = both.groupBy("node").agg(F.least("node", F.min("peer")).alias("smallest"))
-    larger = both.where("peer > node").join(smallest, "node")
+    larger = both.where("peer > node").join(splittable(smallest, "node"), "node")
     return larger.selectExpr("peer AS node", "smallest AS peer")
 
 
@@ -50,7 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("peer").alias("smallest"))
     return (
-        edges.join(smallest, "node")
+        edges.join(splittable(smallest, "node"), "node")
         .selectExpr("if(peer = smallest, node, peer) AS node", "smallest AS peer")
         .distinct()
     )

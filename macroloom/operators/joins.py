@@ -37,6 +37,15 @@ def skew_safe_join(
     return rows.select("*", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate by an integer ``key`` for a join with rows in which a key may be hot.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle. Computing the
+    key anew hides that the aggregate is partitioned by it already, and so gives it one.
+    """
+    return totals.withColumn(key, F.col(key).bitwiseOR(0))
+
+
 def possibly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, nearly all ``rows`` whose ``key`` is not ``listed``, and no others.
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from macroloom.operators.joins import possibly_listed, skew_safe_join
+from macroloom.operators.joins import possibly_listed, skew_safe_join, splittable
 from macroloom.operators.monthly import indicator_panel
 from macroloom.operators.vintages import present_values
 from macroloom.plans.layers.cleaning import clean
@@ -98,6 +98,16 @@ def test_a_bloom_filter_keeps_all_listed_keys_and_few_others(at_scale, n_listed)
     assert kept["id"][:n_listed] == list(range(n_listed)) and len(kept["id"]) < n_listed + 50
 
 
+def test_spark_splits_a_hot_key_only_after_the_aggregate_is_made_splittable(at_scale):
+    at_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = at_scale.range(20_000, numPartitions=4).selectExpr("id", "greatest(id, 19900) AS key")
+    totals = rows.groupBy("key").count()
+    for side, is_split in [(totals, False), (splittable(totals, "key"), True)]:
+        joined = rows.join(side, "key")
+        assert len(joined.collect()) == 20_000 and ("skew=true" in plan_of(joined)) == is_split
+
+
 def test_the_events_of_a_hot_series_are_joined_in_many_tasks(at_scale):
     events = at_scale.range(1000).selectExpr("id", "greatest(id, 990) AS series_id")
     per_series = at_scale.range(995).selectExpr("id AS series_id", "true AS is_known")
