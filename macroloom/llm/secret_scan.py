@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -68,6 +69,16 @@ class NoveltyRule:
     min_novelty: float = 0.8
 
 
+class Finding(NamedTuple):
+    """A span of a text. The secret itself, whose ``novelty`` is given, is its last part."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    novelty: float
+
+
 def identifier_dictionary(docs: DataFrame, n_words: int = 4096, text_col: str = "text") -> bytes:
     """The ``n_words`` words that are most frequent over all texts, as a zstandard dictionary.
 
@@ -91,7 +102,7 @@ def identifier_dictionary(docs: DataFrame, n_words: int = 4096, text_col: str =
 def scan_secrets(
     docs: DataFrame, rule: NoveltyRule = NoveltyRule(), text_col: str = "text"
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``novelty`` of every finding.
+    """Add ``secrets``, an array with every ``Finding`` in a text, by start.
 
     Offsets count code points and exclude the end. Each kind's matches are leftmost and do not
     overlap, but different kinds may; ties in start go by the order of ``PATTERNS``. An assignment
@@ -100,7 +111,8 @@ def scan_secrets(
     Each row is scanned on its own and whole. Null and empty texts have no findings. Other columns
     pass through, unless named ``secrets``.
     """
-    schema = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
+    finding = "struct<kind: string, start: int, end: int, value_start: int, novelty: double>"
+    schema = f"secrets array<{finding}>"
     return with_results(docs, [text_bytes(text_col)], lambda texts: [_scan(texts, rule)], schema)
 
 
@@ -110,9 +122,9 @@ def redact_secrets(
     mask: str = "[SECRET]",
     text_col: str = "text",
 ) -> DataFrame:
-    """Return all rows and columns, with one ``mask`` for each run of overlapping findings.
+    """Return all rows and columns, with one ``mask`` for each run of overlapping secrets.
 
-    A text without findings, null ones included, stays as it is.
+    An assignment keeps its name. A text without findings, null ones included, stays as it is.
     """
     masked = unused_name("masked")
     redact = partial(_redact, rule=rule, mask=mask)
@@ -148,7 +160,7 @@ class NoveltyMeter:
         return len(frame) - zstandard.frame_header_size(frame)
 
 
-def _scan(texts: pa.Array, rule: NoveltyRule) -> list[list[tuple]]:
+def _scan(texts: pa.Array, rule: NoveltyRule) -> list[list[Finding]]:
     meter = NoveltyMeter(rule.dictionary)
     worth_reading = pc.match_substring_regex(texts, _WORTH_READING).to_pylist()
     return [
@@ -157,19 +169,20 @@ def _scan(texts: pa.Array, rule: NoveltyRule) -> list[list[tuple]]:
     ]
 
 
-def _findings(text: str, rule: NoveltyRule, meter: NoveltyMeter) -> list[tuple]:
+def _findings(text: str, rule: NoveltyRule, meter: NoveltyMeter) -> list[Finding]:
     found, covered = [], bytearray(len(text))
     for kind, (pattern, shortest) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= shortest:
-                found.append((kind, *match.span(), meter.novelty(text, *match.span(1))))
+                novelty = meter.novelty(text, *match.span(1))
+                found.append(Finding(kind, *match.span(), match.start(1), novelty))
                 covered[match.start() : match.end()] = b"\1" * len(match[0])
     for start, end in _candidates(text):
         if end - start >= rule.min_length and not all(covered[start:end]):
             novelty = meter.novelty(text, start, end)
             if novelty >= rule.min_novelty:
-                found.append((NOVEL, start, end, novelty))
-    return sorted(found, key=lambda finding: finding[1])
+                found.append(Finding(NOVEL, start, end, start, novelty))
+    return sorted(found, key=lambda finding: finding.start)
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -185,9 +198,9 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _redact(texts: pa.Array, rule: NoveltyRule, mask: str) -> tuple:
-    def masked(text: str, findings: list[tuple]) -> str:
+    def masked(text: str, findings: list[Finding]) -> str:
         parts, position = [], 0
-        for _, start, end, _ in findings:
+        for start, end in sorted((found.value_start, found.end) for found in findings):
             if start >= position:
                 parts += [text[position:start], mask]
             position = max(position, end)

@@ -46,7 +46,7 @@ def test_each_stage_removes_its_fault_and_a_stopped_run_resumes(spark, tmp_path,
     expected = [{key: text for key, text in given.items() if key not in toxic}]
     expected += [{key: text for key, text in expected[-1].items() if key not in (202, 203)}]
     expected += [expected[-1] | {204: f"{texts[204]}<>", 205: f"{texts[205]}[]"}]
-    expected += [expected[-1] | {206: f"{texts[206]} [SECRET]"}]
+    expected += [expected[-1] | {206: f"{texts[206]} token: [SECRET]"}]
     for number, ((name, _), wanted) in enumerate(zip(stages, expected), 1):
         stored = spark.read.parquet(f"{out}/{number}-{name}/attempt-1")
         assert stored.dtypes == columns and stored.where("n_chars != length(text)").isEmpty()

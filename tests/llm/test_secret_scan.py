@@ -79,7 +79,7 @@ def test_masking_covers_overlaps_and_leaves_other_texts_alone(spark):
     leak = f"é token = {'0a' * 20} then AKIA{'Q' * 16}."
     rows = [(1, leak), (2, "token ring"), (3, None), (4, "")]
     masked = redact_secrets(documents(spark, rows, "masked")).collect()
-    expected = [(1, "é [SECRET] then [SECRET]."), *rows[1:]]
+    expected = [(1, "é token = [SECRET] then [SECRET]."), *rows[1:]]
     assert in_any_order(masked) == [(*row, "mine") for row in expected]
 
 
