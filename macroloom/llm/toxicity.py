@@ -1,10 +1,10 @@
 """Toxicity by multiple-instance learning: labels name documents, the model finds the sentences.
 
 A sentence offends with a probability that is logistic in the weights of its terms. A document is
-toxic if any of its sentences offends (noisy-or), so one insult counts as much in a long text as
-in a short one. Terms are words and word stems. Weights are sparse and never negative: polite
-words cannot excuse an insult, and a sentence without a weighted term scores exactly zero, so no
-text becomes toxic by its length alone.
+toxic if any of its sentences offends (noisy-or). Terms are words and word stems. Weights are
+sparse and never negative: polite words cannot excuse an insult, and a sentence without a weighted
+term scores exactly zero, so no text becomes toxic by its length alone. A long text does meet more
+ambiguous words by chance; how much less each of its sentences is suspected for that is learned.
 """
 
 from __future__ import annotations
@@ -31,25 +31,31 @@ STEM_BYTES = (4, 5, 6, 8)
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 MARKS = "¡¿«»‘’‚“”„…–—"
 
-# Only terms whose link with toxic labels reaches this likelihood-ratio statistic get a weight.
-MIN_EVIDENCE = 8.0
+# Documents with a term must have at least this many times the usual odds of being toxic.
+MIN_ODDS_RATIO = 2
+
+# Likelihood-ratio statistics for a term's link with toxic labels: from the first it is considered,
+# and from the second it is no accident even among a million terms.
+MIN_EVIDENCE, SURE_EVIDENCE = 8.0, 28.0
 
 # The log-odds that a sentence offends before its terms are seen, and the share of wrong labels.
 PRIOR, LABEL_NOISE = -6.0, 0.005
 
-# The cost of a unit of weight, against the log-likelihood of the labels.
-SPARSITY = 0.7
-
-# A term stays only if it adds this much log-likelihood, which a single wrong label cannot give.
-MIN_GAIN = 8.0
+# The terms in between compete at this cost per unit of weight, and stay only if they add this much
+# log-likelihood, which a single wrong label cannot give.
+SPARSITY, MIN_GAIN = 0.7, 8.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that count, and their weights."""
+    """The sorted hashes of the terms that count, and their weights.
+
+    A sentence's prior odds fall with the number of sentences to the power ``dilution``.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
+    dilution: float = 0.0
 
 
 def fit_toxicity(
@@ -68,13 +74,13 @@ def fit_toxicity(
     of both kinds, as for empty tables, the model finds nothing toxic.
     """
     with cached(labelled_sample(docs, labels, label_col, bound, id_col, text_col)) as sample:
-        terms = _suspect_terms(sample, max_terms)
+        terms, evidence = _suspect_terms(sample, max_terms)
         if not len(terms):
             return ToxicityModel(terms, np.zeros(0))
-        schema = "toxic boolean, sentences array<int>, terms array<int>"
+        schema = "toxic boolean, n_sentences long, sentences array<int>, terms array<int>"
         bags = map_chunks(sample, partial(_bags, terms=terms), schema).toArrow()
-    weights = _fit_weights(bags, len(terms))
-    return ToxicityModel(terms[weights > 0], weights[weights > 0])
+    weights, dilution = _fit_weights(_Bags(bags), evidence >= SURE_EVIDENCE)
+    return ToxicityModel(terms[weights > 0], weights[weights > 0], dilution)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -139,11 +145,11 @@ def _term_counts(texts: pa.Array, labels: pa.Array) -> tuple:
     return terms.view(np.int64), *counts
 
 
-def _suspect_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly more common in toxic documents than in the others."""
+def _suspect_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms that are most clearly common in toxic documents, and the evidence for it."""
     (share,) = sample.agg(F.avg((F.col("label") > 0).cast("double"))).first()
     if not share or share == 1:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     counts = map_chunks(sample, _term_counts, "term long, toxic double, clean double")
     counts = counts.groupBy("term").sum("toxic", "clean").toDF("term", "toxic", "clean")
     total = counts.toxic + counts.clean
@@ -152,9 +158,12 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         return F.when(seen > 0, 2 * seen * F.log(seen / (total * expected_share))).otherwise(0)
 
     evidence = surprise(counts.toxic, share) + surprise(counts.clean, 1 - share)
-    suspects = counts.where((counts.toxic > total * share) & (evidence >= MIN_EVIDENCE))
-    best = suspects.orderBy(evidence.desc(), "term").limit(max_terms).select("term").toArrow()
-    return np.sort(best["term"].to_numpy().view(np.uint64))
+    raises_odds = counts.toxic * (1 - share) >= MIN_ODDS_RATIO * counts.clean * share
+    suspects = counts.where(raises_odds & (evidence >= MIN_EVIDENCE))
+    best = suspects.orderBy(evidence.desc(), "term").limit(max_terms)
+    terms, found = (column.to_numpy() for column in best.select("term", evidence).toArrow())
+    order = np.argsort(terms.view(np.uint64))
+    return terms.view(np.uint64)[order], found[order]
 
 
 def _bags(texts: pa.Array, labels: pa.Array, terms: np.ndarray) -> tuple:
@@ -162,54 +171,70 @@ def _bags(texts: pa.Array, labels: pa.Array, terms: np.ndarray) -> tuple:
     hit, found = _hits(sentences, terms)
     offsets = np.searchsorted(owners[hit], np.arange(len(texts) + 1))
     lists = [pa.LargeListArray.from_arrays(offsets, values) for values in (starts[hit], found)]
-    return labels.to_numpy() > 0, *lists
+    return labels.to_numpy() > 0, np.bincount(owners, minlength=len(texts)), *lists
 
 
-def _hazards(evidence: np.ndarray) -> np.ndarray:
+def _hazards(priors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Minus the log of the chance that each sentence is harmless. Noisy-or adds these up."""
-    return np.logaddexp(0, PRIOR + evidence) - np.logaddexp(0, PRIOR)
+    return np.logaddexp(0, priors + weights) - np.logaddexp(0, priors)
 
 
-def _fit_weights(bags: pa.Table, n_terms: int) -> np.ndarray:
-    """Fit weights to the documents' labels, drop the terms that gain too little, and fit again."""
-    toxic = bags["toxic"].to_numpy()
-    terms = pc.list_flatten(bags["terms"]).to_numpy()
-    holders = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["terms"]).to_numpy())
-    places = holders << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
-    places, sentences = np.unique(places, return_inverse=True)
-    owners = places >> 32
+class _Bags:
+    """Labelled documents, reduced to the sentences with suspect terms.
 
-    def outcome(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each sentence's evidence, and each document's chance of being labelled clean."""
-        evidence = sums_by(sentences, weights[terms], len(owners))
-        harmless = np.exp(-sums_by(owners, _hazards(evidence), len(toxic)))
-        return evidence, LABEL_NOISE + (1 - 2 * LABEL_NOISE) * harmless
-
-    def likelihood(weights: np.ndarray) -> float:
-        clean = outcome(weights)[1]
-        return np.log(np.where(toxic, 1 - clean, clean)).sum()
-
-    def fitted(allowed: np.ndarray) -> np.ndarray:
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            evidence, clean = outcome(weights)
-            by_document = (clean - LABEL_NOISE) / np.where(toxic, clean - 1, clean)
-            by_sentence = by_document[owners] * sigmoid(PRIOR + evidence)
-            return allowed * sums_by(terms, by_sentence[sentences], n_terms) + SPARSITY
-
-        return descend(gradient, np.zeros(n_terms), steps=250, rate=0.4, lowest=0)
+    The parameters of their likelihood are a weight for each term and, last, the dilution.
+    """
 
-    weights = fitted(np.ones(n_terms, bool))
-    for term in sorted(np.flatnonzero(weights), key=weights.__getitem__):
-        without = np.where(np.arange(n_terms) == term, 0, weights)
-        if likelihood(weights) - likelihood(without) < MIN_GAIN:
-            weights = without
-    return fitted(weights > 0)
+    def __init__(self, bags: pa.Table):
+        self._toxic = bags["toxic"].to_numpy()
+        self._terms = pc.list_flatten(bags["terms"]).to_numpy()
+        holders = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["terms"]).to_numpy())
+        places = holders << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
+        places, self._sentences = np.unique(places, return_inverse=True)
+        self._owners = places >> 32
+        self._log_sizes = np.log(bags["n_sentences"].to_numpy()[self._owners])
+
+    def log_likelihood(self, parameters: np.ndarray) -> float:
+        clean = self._forward(parameters)[2]
+        return np.log(np.where(self._toxic, 1 - clean, clean)).sum()
+
+    def fit(self, free: np.ndarray, cost: float) -> np.ndarray:
+        """Maximise the likelihood over the ``free`` parameters, less ``cost`` for each unit."""
+
+        def gradient(parameters: np.ndarray) -> np.ndarray:
+            priors, weights, clean = self._forward(parameters)
+            pull = ((clean - LABEL_NOISE) / np.where(self._toxic, clean - 1, clean))[self._owners]
+            by_sentence = pull * sigmoid(priors + weights)
+            slopes = sums_by(self._terms, by_sentence[self._sentences], len(free))
+            slopes[-1] = (pull * sigmoid(priors) - by_sentence) @ self._log_sizes
+            return free * slopes + cost
+
+        return descend(gradient, np.zeros(len(free)), steps=250, rate=0.4, lowest=0)
+
+    def _forward(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each sentence's prior and weight, and each document's chance of being labelled clean."""
+        priors = PRIOR - parameters[-1] * self._log_sizes
+        weights = sums_by(self._sentences, parameters[self._terms], len(priors))
+        harmless = np.exp(-sums_by(self._owners, _hazards(priors, weights), len(self._toxic)))
+        return priors, weights, LABEL_NOISE + (1 - 2 * LABEL_NOISE) * harmless
+
+
+def _fit_weights(bags: _Bags, sure: np.ndarray) -> tuple[np.ndarray, float]:
+    """Select terms by a sparse fit, add the ``sure`` ones, and fit those without a cost."""
+    sparse = bags.fit(np.append(np.ones_like(sure), False), SPARSITY)
+    for term in sorted(np.flatnonzero(sparse), key=sparse.__getitem__):
+        without = np.where(np.arange(len(sparse)) == term, 0, sparse)
+        if bags.log_likelihood(sparse) - bags.log_likelihood(without) < MIN_GAIN:
+            sparse = without
+    parameters = bags.fit((sparse > 0) | np.append(sure, True), cost=0)
+    return parameters[:-1], float(parameters[-1])
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> tuple:
     sentences, owners, starts = _sentences(texts)
     hit, found = _hits(sentences, model.terms)
-    hazards = _hazards(sums_by(hit, model.weights[found], len(sentences)))
+    priors = PRIOR - model.dilution * np.log(np.bincount(owners)[owners])
+    hazards = _hazards(priors, sums_by(hit, model.weights[found], len(sentences)))
     scores, toxicity = -np.expm1(-hazards), 0 - np.expm1(-sums_by(owners, hazards, len(texts)))
 
     worst = np.zeros(len(texts))

@@ -65,6 +65,20 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, insults):
     assert [(row.toxicity, row.offending) for row in blank.collect()] == [(0, [])] * 3
 
 
+def test_a_word_with_an_innocent_use_offends_only_where_it_is_dense(spark):
+    rng = random.Random(4)
+
+    def text(n_sentences, n_uses):
+        return " ".join(sentences(rng, n_sentences) + ["Ba yaxjolt de."] * n_uses)
+
+    sizes = [rng.choice([5, 20, 80, 320]) for _ in range(400)]
+    uses = [n // 4 if key % 8 == 0 else (key % 8 == 1) * n // 80 for key, n in enumerate(sizes)]
+    docs = documents(spark, list(enumerate(map(text, sizes, uses))))
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 8 == 0)) for n in range(400)], "toxic"))
+    kept = drop_toxic(documents(spark, [(1, text(8, 3)), (2, text(300, 3))]), model)
+    assert model.dilution > 0 and [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_without_examples_nothing_is_toxic_and_no_grade_is_known(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "zorquat")])
     model = fit_toxicity(nothing, labels(spark, [], "toxic"))
