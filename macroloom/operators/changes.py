@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import lookup
-from macroloom.functions.windows import SERIES, history_so_far
+from macroloom.functions.windows import SERIES, history_so_far, whole_history
 
 # The rows that make a year for each frequency code, and for any other code.
 ROWS_PER_YEAR = {"d": 252, "m": 12, "q": 4, "a": 1}
@@ -26,14 +26,24 @@ MIN_ROLLING_VALUES = 3
 BLOCK_ROWS = 36
 
 
+def rows_per_year(keys: Sequence[str] = SERIES) -> Column:
+    """Window expression: how many rows make a year of the series."""
+    year = lookup("frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR)
+    return F.first(year).over(whole_history(keys))
+
+
 def add_changes(
-    rows: DataFrame, keys: Sequence[str] = SERIES, infinite_growth: bool = True
+    rows: DataFrame,
+    keys: Sequence[str] = SERIES,
+    infinite_growth: bool = True,
+    year: str | None = None,
 ) -> DataFrame:
     """Add ``value_mom_change``, ``value_yoy_change`` and ``value_rolling_12m``.
 
     The changes are fractions against one row and one year of rows earlier. Growth from zero is a
     signed infinity, or null without ``infinite_growth``. The rolling mean covers a year of rows
-    and needs ``MIN_ROLLING_VALUES`` values.
+    and needs ``MIN_ROLLING_VALUES`` values. A column ``year`` that holds ``rows_per_year`` spares
+    a window pass for readers who want only the changes.
     """
     order = f"PARTITION BY {', '.join(keys)} ORDER BY date"
     lengths = ROWS_PER_YEAR.values()
@@ -55,11 +65,10 @@ def add_changes(
         from_zero = "nullif(sign(value), 0) * double('inf')" if infinite_growth else "NULL"
         return f"if({base} = 0, {from_zero}, value / {base} - 1)"
 
-    year = F.first(lookup("frequency", ROWS_PER_YEAR, DEFAULT_ROWS_PER_YEAR))
     return (
         rows.select(
             "*",
-            year.over(history_so_far(keys)).alias("_year"),
+            (F.col(year) if year else rows_per_year(keys)).alias("_year"),
             F.count("value").over(history_so_far(keys)).alias("_count"),
             *(F.expr(f"{block_sum(n)} AS _block_{n}") for n in lengths),
         )

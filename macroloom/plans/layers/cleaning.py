@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_midnight
-from macroloom.operators.changes import add_changes
+from macroloom.operators.changes import add_changes, rows_per_year
 from macroloom.operators.gaps import fill_gaps
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD, anomaly_zscore, is_anomaly
 from macroloom.operators.registry import for_series
@@ -74,10 +74,10 @@ def clean(
         for_series(latest_observations, as_raw_observations(raw).where(HAS_KEY), series),
         inherit=["category", "frequency", "fetched_at"],
         holidays=rules.holidays,
-        carried={"score": anomaly_zscore(min_values=rules.min_values)},
+        carried={"score": anomaly_zscore(min_values=rules.min_values), "year": rows_per_year()},
     )
     return (
-        add_changes(complete, infinite_growth=rules.infinite_growth)
+        add_changes(complete, infinite_growth=rules.infinite_growth, year="year")
         .selectExpr("*", "if(is_gap, NULL, score) AS anomaly_zscore")
         .withColumn("is_anomaly", is_anomaly(rules.threshold))
         .selectExpr(*CLEANED_OBSERVATIONS.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import to_decimal
@@ -49,13 +49,14 @@ def mart_totals(mart: DataFrame, n_latest: int = N_LATEST_ROWS) -> DataFrame:
         "fed_funds_rate",
         F.col("yield_spread_10y2y").cast("double").alias("yield_spread_10y2y"),
     )
-    newest_first = F.sort_array(F.collect_list(shown), asc=False)
-    return mart.groupBy("economy_id").agg(
+    newest_first = Window.partitionBy("economy_id").orderBy(F.desc("observation_date"))
+    marked = mart.withColumn("shown", F.when(F.row_number().over(newest_first) <= n_latest, shown))
+    return marked.groupBy("economy_id").agg(
         F.count("*").alias("n_rows"),
         F.min("observation_date").alias("first_date"),
         F.max("observation_date").alias("last_date"),
         F.count_if("in_recession").alias("recession_rows"),
-        F.reverse(F.slice(newest_first, 1, n_latest)).alias("latest"),
+        F.sort_array(F.collect_list("shown")).alias("latest"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_midnight
@@ -68,11 +68,14 @@ def summarize_revisions(
     )
     # The many unrevised dates of a series collapse into a few rows before anything is collected.
     findings = compared.drop("date").distinct()
+    earliest_first = Window.partitionBy("series_id").orderBy(F.asc_nulls_last("detail.date"))
+    is_shown = F.row_number().over(earliest_first) <= n_details
+    findings = findings.withColumn("shown", F.when(is_shown, F.col("detail")))
     largest = F.zeroifnull(F.max("detail.absolute_change"))
     summaries = findings.groupBy("series_id").agg(
         F.count("detail").alias("revision_count"),
         F.when(F.bool_or("was_loaded"), largest).alias("max_absolute_change"),
-        F.slice(F.sort_array(F.collect_list("detail")), 1, n_details).alias("details"),
+        F.sort_array(F.collect_list("shown")).alias("details"),
         F.bool_or("is_loaded").alias("is_loaded"),
     )
     return summaries.where("is_loaded").drop("is_loaded")

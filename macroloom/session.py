@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -76,7 +77,12 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Return the folder that the caller chose, or else a new one inside the shared folder."""
     if chosen is not None:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/trial-{uuid.uuid4().hex}"
+
+
+def belongs_to_trial(path: str) -> bool:
+    """Tell whether ``path`` lies in a folder that ``output_folder`` made up for a single run."""
+    return re.search(r"/trial-[0-9a-f]{32}(/|$)", path) is not None
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark's own overwrite deletes the old files before the new ones exist, and cannot read a folder
 while replacing it. So Spark always writes a hidden draft, which one rename then puts in place.
 Nothing stored is changed or deleted, so running readers are never disturbed. A table has one
-writer at a time, and writing it publishes a view of its current rows under its ``catalog_name``.
+writer at a time. Unless the run is a trial, writing a table also publishes a view of its current
+rows under its ``catalog_name``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from macroloom.functions.calendar import DAY, time_block
 from macroloom.operators.joins import without_keys_of
 from macroloom.schemas import INT, conform, empty_frame, struct_of
+from macroloom.session import belongs_to_trial
 from macroloom.sources.files import Files
 
 LOAD = "load_number"
@@ -63,6 +65,8 @@ class _Table:
 
     def _publish(self, folder: str, condition: str = "true") -> None:
         """Show in the catalog the rows of ``folder`` that meet ``condition``, now and later."""
+        if belongs_to_trial(self.path):
+            return
         home = sql_literal(f"{self.path.rpartition('/')[0]}/_catalog")
         schema = self.catalog_name.partition(".")[0]
         files = folder.replace("`", "``")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.session import output_folder
+from macroloom.session import belongs_to_trial, output_folder
 from macroloom.sources.files import Files
 from macroloom.sources.tables import LOAD, VersionedTable, folder_name, sql_literal
 
@@ -37,7 +37,7 @@ class Warehouse:
         the place of a published table.
         """
         folder = output_folder(spark, output_dir)
-        prefix = f"{folder_name(folder)}_" if output_dir is None else ""
+        prefix = f"{folder_name(folder)}_" if belongs_to_trial(folder) else ""
         return cls(spark, f"{folder}/warehouse", prefix)
 
     @property

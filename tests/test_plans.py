@@ -44,6 +44,7 @@ def below_first_shuffle(plan):
 def test_cleaning_takes_one_scan_two_shuffles_and_three_window_passes(inputs):
     plan = plan_of(clean(inputs.raw))
     assert [plan.count(step) for step in ("FileScan", "Exchange", "Window [")] == [1, 2, 3]
+    assert plan_of(clean(inputs.raw).drop("value_rolling_12m")).count("Window [") == 2
 
 
 def test_bodies_are_parsed_where_they_are_read_and_never_shuffled(at_scale, inputs):
