@@ -28,7 +28,7 @@ from tokenizers.pre_tokenizers import Split
 
 from macroloom.llm.arrays import cut_bytes, flat_bytes
 from macroloom.llm.batches import per_worker, text_bytes, with_results
-from macroloom.llm.words import Memo
+from macroloom.llm.words import Memo, Words, joined_encodings
 
 # Pre-tokens: contractions; letters, digits or signs with one leading space; and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,8 +123,10 @@ class Encoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = list(map(self._pre_tokens, texts))
-        known = self._memo.covering(chain.from_iterable(split))
-        return [b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
+        coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        owners = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        pre_tokens = Words(coded.dictionary, coded.indices.to_numpy(), owners, len(texts))
+        return joined_encodings(pre_tokens, self._memo).to_pylist()
 
     def _pre_tokens(self, text: str) -> list[str]:
         # Engines differ on which of the newest characters are letters. For those, the slower

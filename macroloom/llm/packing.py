@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, sums_by
 from macroloom.llm.batches import map_chunks, per_worker, text_bytes
-from macroloom.llm.words import Memo, Words, hashes, split_words, tallies
+from macroloom.llm.words import Memo, Words, hashes, joined_encodings, split_words, tallies
 from macroloom.session import checkpointed, shuffle_partitions
 
 # The curve runs through a grid of this many dimensions, with 2**GRID_BITS cells along each.
@@ -201,10 +201,7 @@ class _Encoder:
     def encode(self, texts: pa.Array, words: Words) -> tuple[pa.Array, pa.Array]:
         """Return each text's ids and their number."""
         if self._memo:
-            distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-            encoded = list(map(self._memo.covering(distinct).__getitem__, distinct))
-            data, offsets = flat_bytes(pa.array(encoded, pa.binary()).take(words.codes))
-            ids = cut_bytes(data, offsets[offsets_of(words.per_text())])
+            ids = joined_encodings(words, self._memo)
         else:
             ids = pa.array(self._packed_ids(texts.view(pa.string()).to_pylist()), pa.binary())
         ids = pc.binary_join_element_wise(ids, self._separator, b"")

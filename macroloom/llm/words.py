@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from macroloom.llm.arrays import cut_bytes, eight_bytes, flat_bytes
+from macroloom.llm.arrays import cut_bytes, eight_bytes, flat_bytes, offsets_of
 
-# A memo starts afresh beyond this size. Python needs about ENTRY_BYTES extra for each entry.
-MEMO_BYTES = 128 * 2**20
-ENTRY_BYTES = 130
+# A memo starts afresh beyond this size, which is that of about two million words.
+MEMO_BYTES = 56 * 2**20
 
 
 @dataclass(frozen=True)
@@ -75,19 +74,34 @@ def tallies(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Memo:
-    """Remembers the encodings of words within a fixed amount of memory."""
+    """Remembers the encodings of words, in Arrow arrays of bounded size."""
 
     def __init__(self, encode: Callable[[list[str]], Sequence[bytes]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def covering(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Return encodings of at least these words; they hold until the next call."""
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        missing = list(set(words).difference(self._known))
-        encoded = self._encode(missing) if missing else []
-        self._known.update(zip(missing, encoded, strict=True))
-        self._size += ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, encoded))
-        return self._known
+        self._known: list[pa.Table] = [self._encoded(pa.array([], pa.string()))]
+
+    def encodings(self, distinct: pa.Array) -> pa.Array:
+        """The encoding of each of some ``distinct`` words."""
+        if sum(part.nbytes for part in self._known) > MEMO_BYTES:
+            del self._known[1:]
+        known = pa.concat_tables(self._known)
+        places = pc.index_in(known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = self._encoded(distinct.take(missing))
+        if len(new):
+            self._known.append(new)
+        parts = [*known["encoding"].filter(places.is_valid()).chunks, *new["encoding"].chunks]
+        order = np.empty(len(distinct), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(distinct))
+        return pa.concat_arrays(parts).take(order)
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        encoded = self._encode(words.to_numpy(zero_copy_only=False).tolist()) if len(words) else []
+        return pa.table({"word": words, "encoding": pa.array(encoded, pa.binary())})
+
+
+def joined_encodings(words: Words, memo: Memo) -> pa.Array:
+    """For each text, the encodings of its words one after the other."""
+    data, offsets = flat_bytes(memo.encodings(words.vocabulary).take(words.codes))
+    return cut_bytes(data, offsets[offsets_of(words.per_text())])

@@ -24,10 +24,14 @@ def test_words_are_split_at_ascii_white_space_alone(texts):
     assert found.vocabulary.take(found.codes).cast(pa.binary()).to_pylist() == sum(expected, [])
 
 
-def test_a_full_memo_starts_afresh_but_always_covers_what_is_asked(monkeypatch):
-    monkeypatch.setattr(words, "MEMO_BYTES", 200)
-    memo = Memo(lambda missing: [word.encode() for word in missing])
-    assert [sorted(memo.covering(asked)) for asked in ("a", "bc", "d")] == [["a"], [*"abc"], ["d"]]
+def test_a_memo_encodes_each_word_once_until_it_is_full(monkeypatch):
+    monkeypatch.setattr(words, "MEMO_BYTES", 25)
+    asked = []
+    memo = Memo(lambda missing: asked.extend(missing) or [word.upper() for word in missing])
+    for distinct in ("ab", "", "cba", "a"):
+        encoded = memo.encodings(pa.array(list(distinct), pa.string()))
+        assert b"".join(encoded.to_pylist()) == distinct.upper().encode()
+    assert asked == list("abca")
 
 
 def test_results_do_not_depend_on_where_chunks_and_slices_end(spark, monkeypatch):
