@@ -138,15 +138,6 @@ def count_cells(
     return totals
 
 
-def splittable(totals: DataFrame, key: str) -> DataFrame:
-    """Prepare an aggregate by an integer ``key`` for a join with rows in which a key may be hot.
-
-    Spark splits a skewed partition only if both sides come straight from a shuffle. Computing the
-    key anew hides that the aggregate is partitioned by it already, and so gives it one.
-    """
-    return totals.withColumn(key, F.col(key) + 0)
-
-
 def per_worker(
     spark: SparkSession, build: Callable[..., Built], *arguments: object
 ) -> Callable[[], Built]:
