@@ -70,8 +70,14 @@ def clean(
     get a gap row, and changes and a rolling mean are added. Dates and values may come as text. One
     shuffle by series and date thins out hot series, and one by series serves all windows.
     """
+    keyed = as_raw_observations(raw).where(HAS_KEY)
+    return clean_latest(for_series(latest_observations, keyed, series), rules)
+
+
+def clean_latest(latest: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataFrame:
+    """The steps of ``clean`` that follow the choice of one row per series and date."""
     complete = fill_gaps(
-        for_series(latest_observations, as_raw_observations(raw).where(HAS_KEY), series),
+        latest,
         inherit=["category", "frequency", "fetched_at"],
         holidays=rules.holidays,
         carried={"score": anomaly_zscore(min_values=rules.min_values), "year": rows_per_year()},

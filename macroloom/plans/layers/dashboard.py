@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import month_number, utc_midnight
-from macroloom.functions.numbers import to_decimal
+from macroloom.functions.numbers import finite, to_decimal
 from macroloom.operators.periods import tag_recessions
-from macroloom.plans.layers.cleaning import clean
+from macroloom.operators.vintages import OBSERVATION_KEY, VINTAGE_ORDER
+from macroloom.plans.layers.cleaning import clean, clean_latest
 from macroloom.plans.layers.indicators import align_indicators, indicators_from_archive
 from macroloom.plans.layers.staging import stage
 from macroloom.sources.inputs import Inputs
@@ -148,12 +149,35 @@ def build_mart(
     )
 
 
-def mart_from_archive(inputs: Inputs, fetched_before: date | None = None) -> DataFrame:
-    """Plan staging, indicators and mart in order, optionally from earlier loads alone."""
-    raw = inputs.raw
-    if fetched_before is not None:
-        raw = raw.where(F.col("fetched_at") < utc_midnight(fetched_before))
-    return build_mart(indicators_from_archive(raw, inputs.registry), inputs.recessions)
+def mart_from_archive(inputs: Inputs) -> DataFrame:
+    """Plan staging, indicators and mart in order."""
+    return build_mart(indicators_from_archive(inputs.raw, inputs.registry), inputs.recessions)
+
+
+def marts_before_and_after(inputs: Inputs, since: date) -> DataFrame:
+    """Build the mart of the loads before a day, marked ``is_old``, and that of all loads.
+
+    One aggregate finds each date's row for both. From there on, the old series and economies are
+    simply further ones, so the two marts share a single plan.
+    """
+    row = F.struct(*VINTAGE_ORDER, "realtime_end", "category", "frequency")
+    old_row = F.when(F.col("fetched_at") < utc_midnight(since), row)
+    by_date = inputs.raw.withColumn("value", finite("value")).groupBy(*OBSERVATION_KEY)
+    latest = by_date.agg(F.max(old_row).alias("old"), F.max(row).alias("new"))
+    marked = {
+        "series_id": F.concat(F.col("is_old").cast("int"), "series_id"),
+        "economy_id": F.struct("economy_id", "is_old"),
+    }
+
+    def doubled(rows: DataFrame) -> DataFrame:
+        both = rows.selectExpr("*", "explode(array(true, false)) AS is_old")
+        return both.withColumns({key: marked[key] for key in marked if key in rows.columns})
+
+    chosen = doubled(latest).withColumn("row", F.expr("if(is_old, old, new)")).dropna(subset="row")
+    cleaned = clean_latest(chosen.select(*OBSERVATION_KEY, "row.*"))
+    indicators = align_indicators(stage(cleaned), doubled(inputs.registry))
+    marts = build_mart(indicators, doubled(inputs.recessions))
+    return marts.selectExpr("economy_id.*", "* EXCEPT (economy_id)")
 
 
 def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
@@ -179,11 +203,11 @@ def current_mart(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return stored_mart(Warehouse.in_output(spark, output_dir), inputs)
 
 
-def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_marts(marts: DataFrame) -> DataFrame:
     """List the rows that were inserted, deleted or changed in one of the ``WATCHED_COLUMNS``."""
 
-    def side(mart: DataFrame, name: str) -> DataFrame:
-        return mart.select(*MART_KEY, F.struct(*WATCHED_COLUMNS).alias(name))
+    def side(belongs: Column) -> Column:
+        return F.max(F.when(belongs, F.struct(*WATCHED_COLUMNS)))
 
     change_type = _first_match({"inserted": "old IS NULL", "deleted": "new IS NULL"}, "updated")
     changed = ", ".join(
@@ -191,8 +215,8 @@ def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
         for name in WATCHED_COLUMNS
     )
     return (
-        side(old, "old")
-        .join(side(new, "new"), MART_KEY, "full")
+        marts.groupBy(*MART_KEY)
+        .agg(side(marts.is_old).alias("old"), side(~marts.is_old).alias("new"))
         .where("NOT old <=> new")
         .withColumn("change_type", F.expr(change_type))
         .selectExpr(
@@ -227,8 +251,7 @@ def dashboard_changes(
     spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Show how the loads since a given day have changed the dashboard mart."""
-    inputs = Inputs(spark, data_dir)
-    return compare_marts(mart_from_archive(inputs, since), mart_from_archive(inputs))
+    return compare_marts(marts_before_and_after(Inputs(spark, data_dir), since))
 
 
 def _by_row() -> WindowSpec:

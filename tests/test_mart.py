@@ -132,7 +132,8 @@ def test_chart_rows_come_in_date_order(spark):
 def test_changes_between_two_builds(spark):
     old = mart(spark, months(3), fed_funds_rate=[1, 1, None])
     new = mart(spark, months(4)[1:], fed_funds_rate=[1, 2, 2])
-    changes = columns_of(compare_marts(old, new), "observation_date")
+    both = old.selectExpr("*", "true AS is_old").union(new.selectExpr("*", "false"))
+    changes = columns_of(compare_marts(both), "observation_date")
     assert changes["change_type"] == ["deleted", "updated", "inserted"]
     assert changes["changed_columns"] == [[], ["fed_funds_rate"], []]
 
