@@ -11,13 +11,15 @@ One suffix array of a whole corpus would shuffle many times its size, so it is b
    Consecutive suffixes mostly share theirs and travel together as a *segment*.
 2. A segment whose anchor occurs nowhere else is unique, and its bytes never move.
 3. Equal segments are sorted once, however many documents hold them.
-4. The segments of an anchor too common for one task are dealt again, by longer anchors.
+4. An anchor too common for one task is sorted in blocks. Only what a block cannot settle, and one
+   witness of what it can, is dealt again, by longer anchors.
 
 Texts and segments are taken to be equal when their two 64-bit keys are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -27,9 +29,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import GOLDEN, eight_bytes, flat_bytes, offsets_of, opens_run
+from macroloom.llm.arrays import GOLDEN, eight_bytes, flat_bytes, opens_run
 from macroloom.llm.batches import map_chunks, map_groups, text_bytes, unused_name, with_results
 from macroloom.llm.scratch import Scratch
+from macroloom.operators.joins import splittable
 
 # The first buckets hold the suffixes with the same Q leading bytes.
 Q = 5
@@ -37,8 +40,8 @@ Q = 5
 # Two bucket pointers and a position, of this many bits each, are sorted as one number.
 POSITION_BITS = 21
 
-# An anchor with more segments than this is dealt again.
-MAX_SEGMENTS = 400
+# An anchor with more segments is sorted in blocks of about this many, and then dealt again.
+MAX_SEGMENTS = 256
 
 # Anchors are gathered into one suffix array until it has this many bytes, which suits CPU caches.
 SORT_BYTES = 2**15
@@ -49,8 +52,12 @@ PERIODIC_STRIDE = 1024
 # The supported values of min_bytes. Within them, a suffix array fits in POSITION_BITS.
 SHORTEST, LONGEST = 8, 2000
 
+_MARKED = re.compile(b"\1+")
 _SEGMENTS = "k1 long, k2 long, start int, n int, anchor long, content long, periodic boolean"
-_RUNS = "anchor long, content long, skipped int, n_repeated int"
+_SORTED = (
+    "anchor long, content long, runs array<struct<first: int, beyond: int>>, "
+    "settled int, unsettled binary"
+)
 
 
 def remove_repeats(
@@ -116,28 +123,48 @@ def _repeated_runs(texts: DataFrame, anchors: Sequence[int], scratch: Scratch) -
         F.count("*").alias("n_segments"),
         F.expr("min(content) != max(content) OR bool_or(periodic)").alias("varied"),
     )
-    shared = scratch.table(segments.join(by_anchor.where("n_segments > 1 OR varied"), "anchor"))
+    by_anchor = splittable(by_anchor.where("n_segments > 1 OR varied"), "anchor")
+    shared = scratch.table(segments.join(by_anchor, "anchor"))
     uniform, varied = shared.where("NOT varied"), shared.where("varied")
     pieces = scratch.table(_distinct_pieces(texts, varied, depth))
 
     crowded = (F.col("n_segments") > MAX_SEGMENTS) & F.lit(len(anchors) > 1)
-    sortable = pieces.where(~crowded).select("anchor", "content", "data")
-    found = map_groups(sortable, ["anchor"], partial(_sorted_runs, depth=depth), _RUNS)
-    found = found.union(pieces.where("copied").select("anchor", "content", F.lit(0), "n"))
-    again = pieces.where(crowded).selectExpr("data", "anchor AS k1", "content AS k2")
+    block = F.when(crowded, F.pmod("content", F.ceil(F.col("n_segments") / MAX_SEGMENTS)))
+    blocks = pieces.select("anchor", block.alias("block"), "content", "copied", "data")
+    sort = partial(_sorted_pieces, depth=depth)
+    found = scratch.table(map_groups(blocks, ["anchor", "block"], sort, _SORTED))
+    again = found.where("unsettled IS NOT NULL")
     if not again.isEmpty():
-        found = found.union(_repeated_runs(again, anchors[1:], scratch))
+        stretches = again.selectExpr("unsettled AS data", "anchor AS k1", "content AS k2")
+        found = _with_further_runs(found, _repeated_runs(stretches, anchors[1:], scratch))
 
-    placed = varied.join(found, ["anchor", "content"])
-    runs = placed.selectExpr("k1", "k2", "start + skipped AS start", "n_repeated AS n")
+    per_piece = splittable(found.select("anchor", "content", "runs"), "anchor")
+    placed = varied.join(per_piece, ["anchor", "content"]).select("*", F.inline("runs"))
+    runs = placed.selectExpr("k1", "k2", "start + first AS start", "beyond - first AS n")
     return runs.union(uniform.select("k1", "k2", "start", "n"))
 
 
+def _with_further_runs(found: DataFrame, further: DataFrame) -> DataFrame:
+    """Add the runs of the unsettled stretches to those of their pieces, joined where they touch."""
+    gathered = further.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "n")))
+    both = found.join(gathered.toDF("anchor", "content", "more"), ["anchor", "content"], "left")
+    shifted = """transform(coalesce(more, array()), run -> struct(
+        settled + run.start AS first, settled + run.start + run.n AS beyond))"""
+    joined = f"""aggregate(sort_array(runs || {shifted}), slice(runs, 1, 0), (done, run) -> if(
+        run.first <= get(done, 0).beyond,
+        array(struct(done[0].first, greatest(done[0].beyond, run.beyond) AS beyond))
+            || slice(done, 2, size(done)),
+        array(run) || done))"""
+    return both.withColumn("runs", F.expr(joined))
+
+
 def _distinct_pieces(texts: DataFrame, segments: DataFrame, depth: int) -> DataFrame:
-    """Fetch the bytes of each different segment from any one text that holds it."""
-    any_one = [F.first(name).alias(name) for name in ("k1", "k2", "start", "n", "n_segments")]
-    distinct = segments.groupBy("anchor", "content").agg(
-        (F.count("*") > 1).alias("copied"), *any_one
+    """Fetch the bytes of each different segment from the first text, by key, that holds it."""
+    place = F.min(F.struct("k1", "k2", "start", "n", "n_segments"))
+    distinct = (
+        segments.groupBy("anchor", "content")
+        .agg((F.count("*") > 1).alias("copied"), place.alias("place"))
+        .select("*", "place.*")
     )
     piece = F.struct("start", "n", "anchor", "content", "n_segments", "copied")
     wanted = distinct.groupBy("k1", "k2").agg(F.collect_list(piece).alias("pieces"))
@@ -239,22 +266,34 @@ def refine_buckets(pieces: Sequence[bytes], depth: int) -> tuple[np.ndarray, np.
         keys = pointers[suffixes] << POSITION_BITS | pointers[suffixes + offset]
 
 
-def _sorted_runs(anchors: Iterator[list[dict]], depth: int) -> Iterator[tuple]:
-    """Sort the pieces of a few anchors at a time, and yield their runs of repeated suffixes."""
-    for pieces in _gathered(anchors):
-        data = [piece["data"] for piece in pieces]
-        offsets = offsets_of([len(piece) for piece in data])
-        repeated = np.zeros(offsets[-1] + 1, bool)
-        repeated[refine_buckets(data, depth)[1]] = True
-        starts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        keys = np.array([(piece["anchor"], piece["content"]) for piece in pieces])[owners]
-        yield keys[:, 0], keys[:, 1], starts - offsets[owners], ends - starts
+def _sorted_pieces(groups: Iterator[list[dict]], depth: int) -> Iterator[tuple]:
+    """Sort a few groups of pieces at a time, and give each piece its runs of repeated suffixes.
 
-
-def _gathered(anchors: Iterator[list[dict]]) -> Iterator[list[dict]]:
+    If its group is just one block of an anchor, the piece also gets its ``unsettled`` stretch,
+    which starts after ``settled`` bytes: the suffixes in it that are the first of their bucket.
+    """
+    for pieces in _gathered(groups):
+        pointers, shared = refine_buckets([piece["data"] for piece in pieces], depth)
+        repeated, leading = np.zeros(len(pointers), bool), np.ones(len(pointers), bool)
+        repeated[shared], leading[shared] = True, opens_run(pointers[shared])
+        repeated, leading, rows, start = repeated.tobytes(), leading.tobytes(), [], 0
+        for piece in pieces:
+            data, n = piece["data"], len(piece["data"]) - depth + 1
+            marks = b"\1" * n if piece["copied"] else repeated[start : start + n]
+            runs = [run.span() for run in _MARKED.finditer(marks)]
+            leads = leading[start : start + n] if piece["block"] is not None else b""
+            first = leads.find(1)
+            stretch = data[first : leads.rfind(1) + depth] if first >= 0 else None
+            if runs or stretch:
+                rows.append((piece["anchor"], piece["content"], runs, first, stretch))
+            start += len(data)
+        if rows:
+            yield tuple(zip(*rows))
+
+
+def _gathered(groups: Iterator[list[dict]]) -> Iterator[list[dict]]:
     pieces, size = [], 0
-    for group in anchors:
+    for group in groups:
         pieces += group
         size += sum(len(piece["data"]) for piece in group)
         if size >= SORT_BYTES:
