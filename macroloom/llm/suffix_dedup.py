@@ -50,7 +50,7 @@ SORT_BYTES = 2**15
 PERIODIC_STRIDE = 1024
 
 # The supported values of min_bytes. Within them, a suffix array fits in POSITION_BITS.
-SHORTEST, LONGEST = 8, 2000
+SHORTEST, LONGEST = 8, 1024
 
 _MARKED = re.compile(b"\1+")
 _SEGMENTS = "k1 long, k2 long, start int, n int, anchor long, content long, periodic boolean"
