@@ -1,4 +1,8 @@
-"""Running NumPy steps inside tasks, on a bounded number of bytes at a time."""
+"""Running NumPy steps inside tasks, on a bounded number of bytes at a time.
+
+Spark's default Arrow batches hold ten thousand documents, which every Python worker would keep in
+memory several times over. Planning a step here therefore lowers the session's limit on their size.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +25,8 @@ from macroloom.session import shuffle_partitions
 # A step sees about this much text at once. A longer text makes a chunk of its own.
 CHUNK_BYTES = 2 * 2**20
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 # Arrays of counts cross the shuffle in slices of this many cells.
 SLICE_CELLS = 2**15
 
@@ -45,6 +51,7 @@ def with_results(
     ``compute`` gets a chunk of each of ``inputs``, of which the first is binary, and returns one
     array per result column. The other columns never leave the JVM.
     """
+    _limit_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -64,6 +71,7 @@ def with_results(
 
 def map_chunks(frame: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
     """Turn each chunk of rows, whose first column is binary, into any number of new rows."""
+    _limit_batches(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +92,7 @@ def map_groups(
 
     Unlike ``applyInArrow``, this costs next to nothing per group. The caller bounds their size.
     """
+    _limit_batches(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +118,7 @@ def count_cells(
     Every task adds up its own texts first, so a frequent cell costs no more than a rare one, and
     only ``n_cells`` numbers are collected.
     """
+    _limit_batches(texts.sparkSession)
     schema = "first_cell long, counts binary"
 
     def packed(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +163,11 @@ def per_worker(
     return built
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _unpacked(blob: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(blob), np.int64)
 

@@ -43,3 +43,12 @@ def test_results_do_not_depend_on_where_chunks_and_slices_end(spark, monkeypatch
     assert all(row.doc_id == row.n for row in measured.collect())
     counts = count_cells(docs.select(text_bytes("text")), byte_lengths, 11)
     assert counts.tolist() == [Counter(lengths)[n] for n in range(11)]
+
+
+def test_workers_get_batches_of_bounded_size(spark):
+    texts = spark.newSession().range(400, numPartitions=1).selectExpr("repeat(id, 50000) AS text")
+    with_results(texts, [text_bytes("text")], lambda chunk: [byte_lengths(chunk)], "n long")
+    sizes = texts.mapInArrow(
+        lambda given: (pa.record_batch({"n": [batch.nbytes]}) for batch in given), "n long"
+    )
+    assert max(row.n for row in sizes.collect()) < 1.1 * batches.BATCH_BYTES
