@@ -38,10 +38,13 @@ MIN_ODDS_RATIO = 2
 # and from the second it is no accident even among a million terms.
 MIN_EVIDENCE, SURE_EVIDENCE = 8.0, 28.0
 
+# Such a term is sure to offend if at least this share of the documents that hold it are toxic.
+SURE_SHARE = 0.9
+
 # The log-odds that a sentence offends before its terms are seen, and the share of wrong labels.
 PRIOR, LABEL_NOISE = -6.0, 0.005
 
-# The terms in between compete at this cost per unit of weight, and stay only if they add this much
+# The other terms compete at this cost per unit of weight, and stay only if they add this much
 # log-likelihood, which a single wrong label cannot give.
 SPARSITY, MIN_GAIN = 0.7, 8.0
 
@@ -74,12 +77,12 @@ def fit_toxicity(
     of both kinds, as for empty tables, the model finds nothing toxic.
     """
     with cached(labelled_sample(docs, labels, label_col, bound, id_col, text_col)) as sample:
-        terms, evidence = _suspect_terms(sample, max_terms)
+        terms, sure = _suspect_terms(sample, max_terms)
         if not len(terms):
             return ToxicityModel(terms, np.zeros(0))
         schema = "toxic boolean, n_sentences long, sentences array<int>, terms array<int>"
         bags = map_chunks(sample, partial(_bags, terms=terms), schema).toArrow()
-    weights, dilution = _fit_weights(_Bags(bags), evidence >= SURE_EVIDENCE)
+    weights, dilution = _fit_weights(_Bags(bags), sure)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], dilution)
 
 
@@ -146,7 +149,7 @@ def _term_counts(texts: pa.Array, labels: pa.Array) -> tuple:
 
 
 def _suspect_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that are most clearly common in toxic documents, and the evidence for it."""
+    """The sorted terms that are most clearly common in toxic documents, and which are sure."""
     (share,) = sample.agg(F.avg((F.col("label") > 0).cast("double"))).first()
     if not share or share == 1:
         return np.zeros(0, np.uint64), np.zeros(0)
@@ -161,9 +164,10 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     raises_odds = counts.toxic * (1 - share) >= MIN_ODDS_RATIO * counts.clean * share
     suspects = counts.where(raises_odds & (evidence >= MIN_EVIDENCE))
     best = suspects.orderBy(evidence.desc(), "term").limit(max_terms)
-    terms, found = (column.to_numpy() for column in best.select("term", evidence).toArrow())
+    is_sure = (evidence >= SURE_EVIDENCE) & (counts.toxic >= SURE_SHARE * total)
+    terms, sure = (column.to_numpy() for column in best.select("term", is_sure).toArrow())
     order = np.argsort(terms.view(np.uint64))
-    return terms.view(np.uint64)[order], found[order]
+    return terms.view(np.uint64)[order], sure[order]
 
 
 def _bags(texts: pa.Array, labels: pa.Array, terms: np.ndarray) -> tuple:
