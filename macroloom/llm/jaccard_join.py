@@ -22,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import GOLDEN, cut_bytes, mixed, offsets_of, opens_run, ranges
@@ -31,7 +31,7 @@ from macroloom.llm.scratch import Scratch
 from macroloom.llm.set_trie import similar_sets
 from macroloom.llm.words import byte_lengths, hashes, split_words
 from macroloom.operators.components import component_roots
-from macroloom.operators.joins import splittable
+from macroloom.operators.joins import possibly_listed, splittable
 
 # Shingle frequencies are estimated in this many hashed counters. They only shape the order.
 SKETCH_CELLS = 2**20
@@ -156,7 +156,8 @@ class _Join:
             tokens, offsets = tokens_of(chunk)
             return ids, cut_bytes(tokens, 8 * offsets)
 
-        wanted = texts.join(self.blocks, "id", "left_semi").distinct().select("data", "id")
+        wanted = possibly_listed(texts, self.blocks, "id").join(self.blocks, "id", "left_semi")
+        wanted = wanted.distinct().select("data", "id")
         sets = map_chunks(wanted, whole_sets, "id long, tokens binary")
         self._sets = scratch.table(sets.where(F.length("tokens") > 0))
 
@@ -248,11 +249,11 @@ def _signatures(texts: pa.Array, ids: pa.Array, tokens_of: Callable, threshold:
 
 
 def _shared_postings(signatures: DataFrame) -> DataFrame:
-    """Return the ``position`` of every prefix ``token`` that two different sets hold."""
+    """Return (``id``, ``size``, ``token``) for the prefix tokens that different sets share."""
     distinct = signatures.groupBy("high", "low").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
-    postings = distinct.select("id", "size", F.posexplode("prefix").alias("position", "token"))
+    postings = distinct.select("id", "size", F.explode("prefix").alias("token"))
     holders = signatures.select("high", F.explode("prefix").alias("token")).groupBy("token")
     shared = holders.agg((F.min("high") != F.max("high")).alias("shared")).where("shared")
     return postings.join(splittable(shared, "token"), "token", "left_semi")
@@ -261,29 +262,32 @@ def _shared_postings(signatures: DataFrame) -> DataFrame:
 def _group_members(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Return (``leader``, ``id``, ``size``) such that any two similar sets share a leader.
 
-    They meet at their first common token, in the size band of the smaller one.
+    They can meet at any of their witnesses, in the size band of the smaller one. So each may stay
+    away from the groups that it is least tied to, while that gives up under half its witnesses.
     """
     above, below = threshold.as_integer_ratio()
     needed = F.expr(f"(size * {above} + {below - 1}) DIV {below}")
     enough = F.min(F.least(needed, WITNESSES + F.floor(needed / TOKENS_PER_WITNESS)))
     witnessed = postings.groupBy("id").agg((F.count("*") >= enough).alias("ok")).where("ok")
-    could_be_first = F.col("position") <= F.col("size") - needed
 
     def band(size: Column) -> Column:
         return F.floor(BANDS_PER_DOUBLING * F.log2(size))
 
-    visits = (
-        postings.where(could_be_first)
-        .join(witnessed, "id", "left_semi")
-        .withColumn("band", F.explode(F.sequence(band(needed), band(F.col("size")))))
-    )
+    bands = F.explode(F.sequence(band(needed), band(F.col("size"))))
+    visits = postings.join(witnessed, "id", "left_semi").withColumn("band", bands)
     at_home = F.when(F.col("band") == band(F.col("size")), F.col("id"))
     meetings = visits.groupBy("token", "band").agg(
         F.min(at_home).alias("leader"), F.count("*").alias("n_sets")
     )
     meetings = meetings.where("n_sets > 1 AND leader IS NOT NULL")
     led = visits.join(splittable(meetings, "token"), ["token", "band"])
-    return led.groupBy("leader", "id").agg(F.max("size").alias("size"))
+    ties = led.groupBy("leader", "id").agg(
+        F.max("size").alias("size"), F.count("*").alias("n_tokens"), enough.alias("witnesses")
+    )
+    own = Window.partitionBy("id")
+    given_up = F.sum("n_tokens").over(own.orderBy("n_tokens", "leader"))
+    joins = ties.withColumn("joins", 2 * given_up >= F.min("witnesses").over(own))
+    return joins.where("joins").select("leader", "id", "size")
 
 
 def _in_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
