@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import GOLDEN, cut_bytes, mixed, offsets_of, opens_run, ranges
+from macroloom.llm.arrays import GOLDEN, mixed, offsets_of, opens_run, ranges
 from macroloom.llm.batches import count_cells, map_chunks, map_groups, text_bytes
 from macroloom.llm.scratch import Scratch
 from macroloom.llm.set_trie import similar_sets
@@ -134,7 +134,7 @@ def drop_near_duplicates(
 
 
 class _Join:
-    """The tables of one join: signatures of all rows, blocks of candidates, and their sets."""
+    """The tables of one join: the signatures of all rows, and the blocks of candidates."""
 
     def __init__(
         self, docs: DataFrame, rule: Similarity, id_col: str, text_col: str, scratch: Scratch
@@ -151,15 +151,7 @@ class _Join:
         postings = scratch.table(_shared_postings(self._linkable))
         members = scratch.table(_group_members(postings, rule.ratio))
         self.blocks = scratch.table(_in_blocks(members.withColumn("settled", F.lit(False)), rule))
-
-        def whole_sets(chunk: pa.Array, ids: pa.Array) -> tuple:
-            tokens, offsets = tokens_of(chunk)
-            return ids, cut_bytes(tokens, 8 * offsets)
-
-        wanted = possibly_listed(texts, self.blocks, "id").join(self.blocks, "id", "left_semi")
-        wanted = wanted.distinct().select("data", "id")
-        sets = map_chunks(wanted, whole_sets, "id long, tokens binary")
-        self._sets = scratch.table(sets.where(F.length("tokens") > 0))
+        self._texts, self._tokens_of = texts, tokens_of
 
     def membership(self) -> DataFrame:
         """Map each linkable ``id`` to the ``representative`` of its set."""
@@ -168,19 +160,25 @@ class _Join:
         return named.select("id", "representative")
 
     def run(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
-        """Join the sets of each tile, and let ``report`` turn the matches into rows."""
-        threshold = self._rule.ratio
+        """Join the sets of each tile, and let ``report`` turn the matches into rows.
+
+        Texts travel to the tiles, as they are about half the size of their sets.
+        """
+        threshold, tokens_of = self._rule.ratio, self._tokens_of
 
         def join_tiles(groups: Iterator[list[dict]]) -> Iterator[tuple]:
             for rows in groups:
-                sets = [np.frombuffer(row["tokens"], np.uint64) for row in rows]
+                tokens, offsets = tokens_of(pa.array([row["data"] for row in rows], pa.binary()))
+                rows = [row for row, size in zip(rows, np.diff(offsets)) if size]
+                sets = [own for own in np.split(tokens, offsets[1:-1]) if len(own)]
                 two_blocks = rows[0]["stored_block"] != rows[0]["probing_block"]
                 probing = np.array([row["probing"] for row in rows]) if two_blocks else None
                 ids = np.array([row["id"] for row in rows])
                 yield from report(ids, sets, similar_sets(sets, threshold, probing))
 
         keys = ["leader", "stored_block", "probing_block"]
-        return map_groups(tiles.join(self._sets, "id"), keys, join_tiles, schema)
+        wanted = possibly_listed(self._texts, tiles, "id").repartition("id").distinct()
+        return map_groups(tiles.join(wanted, "id"), keys, join_tiles, schema)
 
 
 def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
