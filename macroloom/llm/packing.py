@@ -11,8 +11,10 @@ range is sorted and summed on its own, and only the ranges' totals are added up
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,10 @@ SALT_BITS = 16
 
 RANGES_PER_PARTITION = 8
 
+# A plain word has ASCII letters and then perhaps some of these signs.
+_SIGNS = ".,;:!?)*%$#&"
+_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_SIGNS}]*)")
+
 
 def pack_documents(
     docs: DataFrame,
@@ -196,7 +202,14 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._separator = array(id_type, [separator_id]).tobytes()
-        self._memo = Memo(self._packed_ids) if by_word else None
+        self._packed_signs = lru_cache(4096)(lambda signs: self._packed_ids([signs])[0])
+        self._memo = None
+        if by_word:
+            # The shortcut suits tokenizers that lower-case, and split signs from letters.
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            probes = [*added, *(string.ascii_letters + signs for signs in (*_SIGNS, _SIGNS, ""))]
+            has_shortcut = self._packed_words(probes) == self._packed_ids(probes)
+            self._memo = Memo(self._packed_words if has_shortcut else self._packed_ids)
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[pa.Array, pa.Array]:
         """Return each text's ids and their number."""
@@ -207,6 +220,17 @@ class _Encoder:
         ids = pc.binary_join_element_wise(ids, self._separator, b"")
         return ids, pc.divide(pc.binary_length(ids), len(self._separator))
 
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """Take plain words straight to the tokenizer's model, past its costly preparation."""
+
+        def shortcut(letters: str, signs: str) -> bytes:
+            ids = [token.id for token in tokenize(letters.lower())]
+            return array(self._id_type, ids).tobytes() + self._packed_signs(signs)
+
+        tokenize, plain = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._packed_ids([word for word, match in zip(words, plain) if not match]))
+        return [shortcut(*match.groups()) if match else next(others) for match in plain]
+
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return [
