@@ -1,10 +1,11 @@
 """A class-based bigram language model (Brown and others, 1992) for scoring text by perplexity.
 
 P(word | previous word) = P(class | previous class) * P(word | class). Classes come from exchange
-clustering (Kneser and Ney, 1993), which moves one *unit* at a time to the class that makes the
-corpus likeliest. Each frequent word is a unit, and the other words form units by their last two
-bytes, so even an unseen word has a class. The bigram table of units has a fixed size, but is
-counted over all texts.
+clustering (Kneser and Ney, 1993), which moves each word to the class that makes the corpus
+likeliest. Every training word has its own move, by its own contexts; see ``word_exchange``.
+
+The classes to start from come from clustering a small table of *units*. Each frequent word is a
+unit, and the other words form units by their last two bytes, which gives unseen words a class too.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text.
 A word is known by its 64-bit hash. The counts of all words stay in a DataFrame: tasks get a
@@ -13,6 +14,7 @@ bounded table of the common ones, and the rest are looked up by a join, which th
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from macroloom.llm.arrays import mixed, positions_in, sums_by
 from macroloom.llm.batches import count_cells, map_chunks, text_bytes
 from macroloom.llm.scratch import Scratch
+from macroloom.llm.word_exchange import count_bigrams, exchange_words, packed, unpacked
 from macroloom.llm.words import Words, edge_bytes, hashes, split_words
 from macroloom.session import checkpointed
 
@@ -42,21 +45,20 @@ TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class CommonWords:
-    """The sorted hashes of the words seen ``min_count`` times or more, their counts and units."""
+    """The words seen ``min_count`` times or more, in the order of their hashes."""
 
     min_count: int
     hashes: np.ndarray
     counts: np.ndarray
     units: np.ndarray
+    numbers: np.ndarray
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hash, count and unit of each distinct word. The count is 0 unless it is common."""
-        own = hashes(words.vocabulary).view(np.int64)
-        places = positions_in(self.hashes, own)
-        counts, units = np.zeros(len(own), np.int64), _ending_units(words)
-        common = places >= 0
-        counts[common], units[common] = self.counts[places[common]], self.units[places[common]]
-        return own, counts, units
+    def units_of(self, words: Words) -> np.ndarray:
+        """The unit of each distinct word, common or not."""
+        places = positions_in(self.hashes, hashes(words.vocabulary).view(np.int64))
+        units = _ending_units(words)
+        units[places >= 0] = self.units[places[places >= 0]]
+        return units
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,13 @@ class ClassBigramModel:
     """A fitted model. ``n_tokens`` and ``n_distinct`` include the end mark.
 
     ``steps[a, b]`` is the log10 chance of class b after class a, over the smoothed number of
-    tokens in b. A word's own smoothed count completes its probability.
+    tokens in b. A word's own smoothed count completes its probability. ``word_classes`` goes by
+    the ``number`` in ``word_counts``; ``unit_classes`` serves only the unseen words.
     """
 
     word_counts: DataFrame
     common: CommonWords
+    word_classes: np.ndarray
     unit_classes: np.ndarray
     steps: np.ndarray
     n_texts: int
@@ -89,33 +93,42 @@ def fit_class_bigrams(
     Null texts are empty, and repeated rows count each time. Ties in frequency go to the smaller
     hash, and ties between classes to the present one. With no rows, all classes are equally likely.
     ``max_common_words`` bounds memory; word counts are exact whatever its value.
+    ``n_word_units`` words are units of their own in the table that gives the starting classes.
     """
     texts = docs.select(text_bytes(text_col).alias("data"))
     counted = map_chunks(texts, _count_words, "word long, ending int, n long")
     with Scratch(docs.sparkSession) as scratch:
-        word_counts = scratch.result(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    common, unit_sizes = _common_words(word_counts, n_word_units, max_common_words)
-
-    n_units = len(unit_sizes)
-
-    def cells(chunk: pa.Array) -> np.ndarray:
-        words = split_words(chunk, lower=True)
-        units = _with_ends(words, common.look_up(words)[2])
-        return units[:-1] * n_units + units[1:]
-
-    bigrams = count_cells(texts, cells, n_units**2).reshape(n_units, n_units)
-    classes = exchange_clustering(bigrams.astype(float), n_classes)
-
-    members = np.eye(n_classes + 1)[classes]
-    transitions = members.T @ bigrams @ members
-    smoothed = transitions + SMOOTHING * members.any(axis=0)
+        totals = counted.groupBy("word", "ending").agg(F.sum("n").alias("n"))
+        word_counts = _numbered(totals, scratch)
+        common, n_words = _common_words(word_counts, n_word_units, max_common_words)
+        n_units = 1 + N_ENDINGS + n_word_units
+
+        def cells(chunk: pa.Array) -> np.ndarray:
+            words = split_words(chunk, lower=True)
+            units = _with_ends(words, common.units_of(words))
+            return units[:-1] * n_units + units[1:]
+
+        def numbers(path: pa.Scalar, endings: pa.Scalar, found: pa.Scalar) -> np.ndarray:
+            return _along(path, endings, found, number=np.append(END, common.numbers))[0]
+
+        by_unit = count_cells(texts, cells, n_units**2).reshape(n_units, n_units)
+        n_texts, n_tokens = int(by_unit[:, END].sum()), int(by_unit.sum())
+        unit_classes = exchange_clustering(by_unit.astype(float), n_classes)
+        unit_classes = unit_classes.astype(np.min_scalar_type(n_classes))
+        start = _starting_classes(word_counts, common, unit_classes, n_words)
+        paths = _paths(texts, word_counts, common)
+        bigrams = count_bigrams(paths, numbers, 1 + n_words, n_tokens, scratch)
+        classes, transitions = exchange_words(bigrams, start, n_classes, TOLERANCE)
+
+    class_sizes = np.bincount(classes[1:], minlength=n_classes + 1)
+    in_use = (class_sizes > 0) | np.isin(np.arange(n_classes + 1), unit_classes)
+    smoothed = transitions + SMOOTHING * in_use
     # Every class reserves one share: for all its unseen words or, in class 0, for the end mark.
-    emitted = transitions.sum(axis=0) + SMOOTHING * (unit_sizes @ members + 1)
+    emitted = transitions.sum(axis=0) + SMOOTHING * (class_sizes + 1)
     chances = smoothed / smoothed.sum(axis=1, keepdims=True) / emitted
     steps = np.log10(chances, out=np.full_like(chances, -np.inf), where=chances > 0)
-    n_texts, n_tokens = int(bigrams[:, END].sum()), int(bigrams.sum())
-    n_distinct = int(unit_sizes.sum()) + (n_texts > 0)
-    return ClassBigramModel(word_counts, common, classes, steps, n_texts, n_tokens, n_distinct)
+    sizes = n_texts, n_tokens, n_words + (n_texts > 0)
+    return ClassBigramModel(word_counts, common, classes, unit_classes, steps, *sizes)
 
 
 def score_texts(
@@ -128,38 +141,27 @@ def score_texts(
     empty text is just its end mark. Ids may be null or repeated, and other columns are ignored.
     """
     score = partial(
-        _score_common,
-        common=model.common,
-        classes=model.unit_classes,
+        _score_paths,
+        numbers=np.append(END, model.common.numbers),
+        counts=np.append(model.n_texts, model.common.counts),
+        word_classes=model.word_classes,
+        unit_classes=model.unit_classes,
         steps=model.steps,
-        n_ends=model.n_texts,
     )
     texts = docs.select(text_bytes(text_col), docs[id_col]).toDF("data", "id")
     schema = (
         f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, "
-        "unigram double, score double, rare array<long>"
-    )
-    rows = map_chunks(texts, score, schema).withColumn("row", F.monotonically_increasing_id())
-    rows = checkpointed(rows)
-
-    # So far the rare words were scored as unseen; this adds what their counts are worth.
-    rare_counts = model.word_counts.where(F.col("n") < model.common.min_count)
-    rare = rows.select("row", F.explode("rare").alias("word")).join(rare_counts, "word")
-    gains = rare.groupBy("row").agg(
-        F.count("*").alias("more_known"),
-        F.sum(F.log10(F.col("n") + 1)).alias("more_unigram"),
-        F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("more_score"),
+        "unigram double, score double"
     )
-    whole = rows.join(gains, "row", "left").fillna(0, gains.columns[1:])
+    rows = map_chunks(_paths(texts, model.word_counts, model.common), score, schema)
     per_token = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    total = whole.score + whole.more_score
-    return whole.select(
-        whole.id.alias(id_col),
+    return rows.select(
+        rows.id.alias(id_col),
         "n_tokens",
-        (whole.n_known + whole.more_known).alias("n_known"),
-        (whole.unigram + whole.more_unigram - whole.n_tokens * per_token).alias("unigram_score"),
-        total.alias("score"),
-        F.pow(10, -total / whole.n_tokens).alias("perplexity"),
+        "n_known",
+        (rows.unigram - rows.n_tokens * per_token).alias("unigram_score"),
+        "score",
+        F.pow(10, -rows.score / rows.n_tokens).alias("perplexity"),
     )
 
 
@@ -229,24 +231,48 @@ def _count_words(texts: pa.Array) -> tuple:
     return hashes(words.vocabulary).view(np.int64)[seen], _ending_units(words)[seen], counts[seen]
 
 
-def _common_words(
-    word_counts: DataFrame, n_word_units: int, limit: int
-) -> tuple[CommonWords, np.ndarray]:
-    """Collect at most ``limit`` of the most frequent words, and count the words of each unit."""
-    bit_length = F.length(F.bin("n")).alias("bits")
-    census = word_counts.groupBy("ending", bit_length).count().toArrow()
-    endings, bits, n_words = (column.to_numpy() for column in census.columns)
+def _numbered(word_counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the words, and add their ``number``, from 1 in the order of their hashes."""
+    ordered = word_counts.orderBy("word").withColumn("serial", F.monotonically_increasing_id())
+    stored = scratch.result(ordered)
+    # A serial holds its partition above the lowest 33 bits.
+    part, place = F.shiftright("serial", 33).cast("int"), F.col("serial") % 2**33
+    sizes = dict(stored.groupBy(part).count().collect())
+    firsts = np.cumsum([1, *(sizes.get(n, 0) for n in range(max(sizes, default=0)))])
+    return stored.withColumn("number", F.lit(firsts)[part] + place).drop("serial")
+
+
+def _common_words(word_counts: DataFrame, n_word_units: int, limit: int) -> tuple[CommonWords, int]:
+    """Collect at most ``limit`` of the most frequent words, and count all words."""
+    census = word_counts.groupBy(F.length(F.bin("n"))).count().toArrow()
+    bits, n_words = (column.to_numpy() for column in census.columns)
     with_more_bits = n_words.sum() - np.cumsum(sums_by(bits, n_words, 64))
     min_count = 2 ** int(np.argmax(with_more_bits <= limit))
 
     table = word_counts.where(F.col("n") >= min_count).toArrow().sort_by("word")
-    words, units, counts = (column.to_numpy().astype(np.int64) for column in table.columns)
-    unit_sizes = sums_by(endings, n_words, 1 + N_ENDINGS + n_word_units)
+    words, units, counts, numbers = (column.to_numpy().astype(np.int64) for column in table.columns)
     promoted = np.argsort(-counts, kind="stable")[:n_word_units]
-    np.subtract.at(unit_sizes, units[promoted], 1)
     units[promoted] = 1 + N_ENDINGS + np.arange(len(promoted))
-    unit_sizes[units[promoted]] = 1
-    return CommonWords(min_count, words, counts, units), unit_sizes
+    return CommonWords(min_count, words, counts, units, numbers), int(n_words.sum())
+
+
+def _starting_classes(
+    word_counts: DataFrame, common: CommonWords, unit_classes: np.ndarray, n_words: int
+) -> np.ndarray:
+    """The class of each word's unit, by word number."""
+
+    def by_ending(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, endings = (column.to_numpy() for column in batch.sort_by("number").columns)
+            steps, own = np.diff(numbers, prepend=0), unit_classes[endings]
+            yield pa.record_batch({"steps": [packed(steps)], "classes": [packed(own)]})
+
+    classes = np.zeros(1 + n_words, unit_classes.dtype)
+    endings = word_counts.select("number", "ending")
+    for steps, own in endings.mapInArrow(by_ending, "steps binary, classes binary").collect():
+        classes[np.cumsum(unpacked(steps))] = unpacked(own)
+    classes[common.numbers] = unit_classes[common.units]
+    return classes
 
 
 def _with_ends(words: Words, values: np.ndarray) -> np.ndarray:
@@ -256,29 +282,67 @@ def _with_ends(words: Words, values: np.ndarray) -> np.ndarray:
     return sequence
 
 
-def _score_common(
-    texts: pa.Array,
-    ids: pa.Array,
-    common: CommonWords,
-    classes: np.ndarray,
+def _paths(texts: DataFrame, word_counts: DataFrame, common: CommonWords) -> DataFrame:
+    """Return a row for each chunk of ``texts``; their other columns become arrays.
+
+    The ``path`` gives each token as its place in a list: the end mark, the common words, and the
+    chunk's other words. These have ``endings``, and are ``found`` if they were seen in training.
+    """
+    known, others = common.hashes, texts.schema.fields[1:]
+
+    def encode(chunk: pa.Array, *columns: pa.Array) -> tuple:
+        words = split_words(chunk, lower=True)
+        own = hashes(words.vocabulary).view(np.int64)
+        places = positions_in(known, own)
+        rare = places < 0
+        places[rare] = len(known) + np.arange(rare.sum())
+        path, endings = _with_ends(words, 1 + places), _ending_units(words)[rare]
+        lists = (pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.array(own[rare]), *columns))
+        return [packed(path)], [packed(endings)], *lists
+
+    schema = "path binary, endings binary, rare array<long>"
+    schema += "".join(f", {field.name} array<{field.dataType.simpleString()}>" for field in others)
+    rows = map_chunks(texts, encode, schema).withColumn("row", F.monotonically_increasing_id())
+    rows = checkpointed(rows)
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    seen = rare.join(word_counts.where(F.col("n") < common.min_count), "word")
+    found = seen.groupBy("row").agg(F.collect_list(F.struct("place", "number", "n")).alias("found"))
+    whole = rows.join(found, "row", "left")
+    return whole.select("path", "endings", "found", *(field.name for field in others))
+
+
+def _along(
+    path: pa.Scalar, endings: pa.Scalar, found: pa.Scalar, **common: np.ndarray
+) -> list[np.ndarray]:
+    """Each token's value of some fields, which is 0 for unseen words, and its unit if it is rare.
+
+    ``common`` gives the values of each field for the end mark and the common words.
+    """
+    places, units = unpacked(path.as_py()), unpacked(endings.as_py())
+    results = []
+    for name, values in common.items():
+        rare = np.zeros(len(units), np.int64)
+        if found.is_valid:
+            rare[found.values.field("place").to_numpy()] = found.values.field(name).to_numpy()
+        results.append(np.append(values, rare)[places])
+    return [*results, np.append(np.zeros_like(values), units)[places]]
+
+
+def _score_paths(
+    *columns: pa.Array,
+    numbers: np.ndarray,
+    counts: np.ndarray,
+    word_classes: np.ndarray,
+    unit_classes: np.ndarray,
     steps: np.ndarray,
-    n_ends: int,
 ) -> tuple:
-    words = split_words(texts, lower=True)
-    own, counts, units = common.look_up(words)
-    n_tokens = words.per_text() + 1
-
-    def over_tokens(worth: np.ndarray) -> np.ndarray:
-        return sums_by(words.owners, worth[words.codes], len(texts)) + worth[-1]
-
-    path = _with_ends(words, classes[units])
-    owners = np.repeat(np.arange(len(texts)), n_tokens)
-    counts = np.append(counts, n_ends)
-    score = sums_by(owners, steps[path[:-1], path[1:]], len(texts))
-    score += over_tokens(np.log10(counts + SMOOTHING))
-    n_known = over_tokens(counts > 0).astype(np.int64)
-
-    is_rare = counts[words.codes] == 0
-    offsets = np.searchsorted(words.owners[is_rare], np.arange(len(texts) + 1))
-    rare = pa.LargeListArray.from_arrays(offsets, own[words.codes[is_rare]])
-    return ids, n_tokens, n_known, over_tokens(np.log10(counts + 1)), score, rare
+    *paths, ids = columns
+    parts = []
+    for row in zip(*paths):
+        words, n, units = _along(*row, number=numbers, n=counts)
+        classes = np.where(n > 0, word_classes[words], unit_classes[units])
+        firsts, n = np.flatnonzero(classes[:-1] == END), n[1:]
+        score = steps[classes[:-1], classes[1:]] + np.log10(n + SMOOTHING)
+        worths = np.ones_like(n), np.sign(n), np.log10(n + 1), score
+        parts.append([np.add.reduceat(worth, firsts) for worth in worths])
+    return ids.flatten(), *map(np.concatenate, zip(*parts))

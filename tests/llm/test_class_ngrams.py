@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from macroloom.llm import class_ngrams, jobs
+from macroloom.llm import class_ngrams, jobs, word_exchange
 from macroloom.llm.class_ngrams import exchange_clustering, fit_class_bigrams, score_texts
+from macroloom.llm.words import hashes
 from tests.llm.corpus import documents, in_any_order, prose, stored_rows, with_odd_rows
 
 
@@ -84,6 +86,47 @@ def test_word_classes_generalise_to_new_sentences_and_notice_word_order(spark):
     assert backwards.score < fluent.unigram_score < fluent.score and fluent.perplexity < 33
 
 
+def test_words_beyond_the_most_frequent_are_classed_by_their_own_contexts(spark, monkeypatch):
+    # All 3000 words share their ending, so only their neighbours tell the two kinds apart.
+    lines = [f"{n}zz likes {n + 1}zz" for n in range(0, 3000, 2)]
+    training = documents(spark, list(enumerate(lines * 8)))
+    words = hashes(pa.array([f"{n}zz" for n in range(3000)])).view(np.int64)
+    in_one_block = fit_class_bigrams(training, n_classes=12)
+    monkeypatch.setattr(word_exchange, "BLOCK_TOKENS", 2000)
+    model = fit_class_bigrams(training, n_classes=12)
+    numbers = dict(model.word_counts.select("word", "number").collect())
+    classes = [model.word_classes[numbers[word]] for word in words]
+    assert set(classes[::2]).isdisjoint(classes[1::2])
+    assert np.array_equal(model.word_classes, in_one_block.word_classes)
+    scored = score_texts(documents(spark, list(enumerate(lines))), model).collect()
+    assert np.mean([row.score for row in scored]) == pytest.approx(-2 * math.log10(1500), abs=0.05)
+
+
+@pytest.mark.parametrize("n_tokens", [60, 20_000])
+def test_each_word_is_offered_the_move_that_a_recount_finds_best(n_tokens):
+    rng = np.random.default_rng(3)
+    walk = rng.zipf(1.6, n_tokens) % 200
+    bigrams = np.zeros((200, 200))
+    np.add.at(bigrams, (walk, np.roll(walk, 1)), 1)
+    classes, prior = np.append(0, rng.integers(1, 4, 199)), rng.random((200, 5))
+
+    def merit(word, to):
+        members = np.eye(5)[np.where(np.arange(200) == word, to, classes)]
+        table = members.T @ bigrams @ members
+        expected = np.outer(table.sum(axis=1), table.sum(axis=1)).clip(1)
+        return (table * np.log(table.clip(1) / expected)).sum() + prior[word, to]
+
+    members, doubled = np.eye(5)[classes], bigrams.diagonal()
+    others = bigrams - np.diag(doubled)
+    table, around = members.T @ bigrams @ members, np.hstack([others @ members, others.T @ members])
+    best, gains = word_exchange.best_moves(table, around, doubled, classes, prior)
+    assert (best[0], gains[0]) == (0, 0)
+    for word in range(1, 200):
+        merits = [merit(word, to) for to in range(1, 5)]
+        assert best[word] == 1 + np.argmax(merits)
+        assert gains[word] == pytest.approx(max(merits) - merits[classes[word] - 1], abs=1e-6)
+
+
 def test_empty_tables(spark):
     model = fit_class_bigrams(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
