@@ -4,12 +4,15 @@ A name such as ``default_session_timeout`` is made of words that the corpus or t
 also uses, so it costs a compressor that has seen those only a few bytes. A generated key has
 nothing in common with either. A string near a sensitive word is therefore reported when its
 *novelty* is high: the bytes it adds, per character, to the compressed text around it, with
-zstandard primed by a dictionary of the corpus' identifiers.
+zstandard primed by a dictionary of the corpus' identifiers. A long key costs no more than its
+alphabet allows, so novelty also counts as high if it nears that of a random string of its kind.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -51,6 +54,17 @@ REACH, CONTEXT = 40, 400
 SHORTEST_WORD, LONGEST_WORD = 3, 14
 LETTERS = bytes(byte if byte < 128 and chr(byte).isalnum() else 32 for byte in range(256))
 
+# A string's alphabet has, of each of these families, the first member that holds all it uses.
+ALPHABETS = (
+    ("234567", string.digits),
+    ("abcdef", string.ascii_lowercase),
+    ("ABCDEF", string.ascii_uppercase),
+    ("+/",),
+)
+
+# The cost of a random string is the mean over this many.
+N_RANDOM = 4
+
 _SENSITIVE = re.compile(
     rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){SENSITIVE_WORDS}[sS]?(?![a-z])[A-Za-z0-9_]*+"
     rf"|{URL_USER}(?=[^\s/@]{{1,256}}@)",
@@ -62,11 +76,16 @@ _WORTH_READING = "|".join([SENSITIVE_WORDS, URL_USER, *(p for p, _ in PATTERNS.v
 
 @dataclass(frozen=True)
 class NoveltyRule:
-    """Report strings of ``min_length`` that add ``min_novelty`` bytes for each character."""
+    """Report strings of ``min_length`` that add ``min_novelty`` bytes for each character.
+
+    So are those that add ``min_randomness`` times what a random string of their alphabet and
+    length would.
+    """
 
     dictionary: bytes = b""
     min_length: int = 12
     min_novelty: float = 0.8
+    min_randomness: float = 0.9
 
 
 class Finding(NamedTuple):
@@ -148,12 +167,27 @@ class NoveltyMeter:
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The marginal bytes per character. A value stated twice does not vouch for itself."""
+        return self._cost(text, start, end, [text[start:end]])
+
+    def random_novelty(self, text: str, start: int, end: int) -> float:
+        """The novelty, in the same place, of random strings of the same alphabet and layout."""
+        candidate, alphabet, rng = text[start:end], "", random.Random(0)
+        for family in ALPHABETS:
+            if used := set(candidate).intersection(family[-1]):
+                alphabet += next(member for member in family if used.issubset(member))
+        drawn = [
+            "".join(rng.choice(alphabet) if own in alphabet else own for own in candidate)
+            for _ in range(N_RANDOM)
+        ]
+        return self._cost(text, start, end, drawn)
+
+    def _cost(self, text: str, start: int, end: int, values: list[str]) -> float:
         candidate = text[start:end]
         reach = CONTEXT + len(candidate)
         after = text[end : end + reach].replace(candidate, "")[:CONTEXT]
         before = text[max(start - reach, 0) : start].replace(candidate, "")[-CONTEXT:]
-        added = self._size(after + before + candidate) - self._size(after + before)
-        return added / len(candidate)
+        size = sum(self._size(after + before + value) for value in values) / len(values)
+        return (size - self._size(after + before)) / len(candidate)
 
     def _size(self, text: str) -> int:
         frame = self._compressor.compress(text.encode())
@@ -180,7 +214,9 @@ def _findings(text: str, rule: NoveltyRule, meter: NoveltyMeter) -> list[Finding
     for start, end in _candidates(text):
         if end - start >= rule.min_length and not all(covered[start:end]):
             novelty = meter.novelty(text, start, end)
-            if novelty >= rule.min_novelty:
+            if novelty >= rule.min_novelty or (
+                novelty >= rule.min_randomness * meter.random_novelty(text, start, end) > 0
+            ):
                 found.append(Finding(NOVEL, start, end, start, novelty))
     return sorted(found, key=lambda finding: finding.start)
 

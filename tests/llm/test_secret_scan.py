@@ -65,6 +65,21 @@ def test_generated_keys_are_novel_and_identifiers_are_not(spark):
     assert found == dict(enumerate(keys))
 
 
+def test_long_keys_of_small_alphabets_are_novel_and_long_names_are_not(spark):
+    rng = random.Random(2)
+    alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.digits]
+    alphabets += [string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"]
+    keys = ["".join(rng.choices(own, k=n)) for own in alphabets for n in (64, 128, 512, 4096)]
+    names = ["_".join(rng.choices(NAME_PARTS, k=n)) for n in (8, 16, 64)] + ["AB12" * 40]
+    frames = [CODE, f"{prose(rng, 150)} {{}} {prose(rng, 150)}"]
+    values = [value for value in keys + names for _ in frames]
+    texts = [frames[n % 2].format(f"Authorization: Bearer {v}") for n, v in enumerate(values)]
+    docs = documents(spark, list(enumerate(texts)))
+    scanned = scan_secrets(docs, NoveltyRule(identifier_dictionary(docs))).collect()
+    found = {row.doc_id: row.text[s.start : s.end] for row in scanned for s in row.secrets}
+    assert found == dict(enumerate(values[: 2 * len(keys)]))
+
+
 def test_the_dictionary_and_the_context_each_explain_a_name_but_a_repeat_does_not():
     name = "quixoticZephyrJumble"
     text = CODE.format(f"key({name})")
