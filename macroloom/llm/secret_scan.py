@@ -38,7 +38,7 @@ PATTERNS = {
 }
 NOVEL = "novel"
 
-# Words that make the rest of their line sensitive, alone or as part of an identifier.
+# Words that make their line and its continuation sensitive, alone or as part of an identifier.
 SENSITIVE_WORDS = (
     "(?i:password|passwd|passphrase|pwd|secret|token|(?:api)?key|credential"
     "|authorization|auth|bearer|signature|cookie)"
@@ -47,8 +47,8 @@ SENSITIVE_WORDS = (
 # The start of a URL that holds a user name and goes on with a password.
 URL_USER = r"://[A-Za-z0-9_.-]{1,64}:"
 
-# How far after a sensitive word a candidate may start, and the context taken from either side.
-REACH, CONTEXT = 40, 400
+# The context that is taken from either side of a candidate.
+CONTEXT = 400
 
 # The dictionary holds lower-case words of these lengths, so it cannot learn a whole key.
 SHORTEST_WORD, LONGEST_WORD = 3, 14
@@ -71,6 +71,9 @@ _SENSITIVE = re.compile(
     re.ASCII,
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_.~!#$%^&*-]*+=*")
+_WRAPPED = re.compile(r"(?:[A-Za-z0-9+/]{40,}+\r?\n[ \t]*+)+[A-Za-z0-9+/]++=*(?=\r?\n|\Z)")
+_LINE = re.compile(r"^([^\S\n]*+)(\S[^\n]*)", re.MULTILINE)
+_BLOCK_MARK = re.compile(r"""-----BEGIN |"{3}|'{3}|`{3}|`|<<[-~]?["']?([A-Za-z_]\w*)""")
 _WORTH_READING = "|".join([SENSITIVE_WORDS, URL_USER, *(p for p, _ in PATTERNS.values())])
 
 
@@ -218,19 +221,60 @@ def _findings(text: str, rule: NoveltyRule, meter: NoveltyMeter) -> list[Finding
                 novelty >= rule.min_randomness * meter.random_novelty(text, start, end) > 0
             ):
                 found.append(Finding(NOVEL, start, end, start, novelty))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda finding: finding.start)
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of the strings that start within reach of a sensitive word, on its line."""
+    """The spans of all strings in sensitive stretches. Wrapped base64 comes whole, then by line."""
+    wrapped_until = 0
+    for start, end in _sensitive_stretches(text):
+        for found in _CANDIDATE.finditer(text, start, end):
+            if found.start() >= wrapped_until and (wrapped := _WRAPPED.match(text, found.start())):
+                wrapped_until = wrapped.end()
+                yield wrapped.span()
+            if not re.fullmatch(SENSITIVE_WORDS, value := found[0].rstrip(".")):
+                yield found.start(), found.start() + len(value)
+
+
+def _sensitive_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The lines with a sensitive word, less the name that holds it, and those that continue them.
+
+    A line is continued by lines indented deeper or listed below it, up to the end of any bracket,
+    long quote, here-document or PEM block that it opens, and across a break at a name or operator.
+    """
+    indent, depth, closer, unfinished = None, 0, "", False
+    for line in _LINE.finditer(text):
+        own_indent, content = len(line[1]), line[2].rstrip()
+        start, end = line.start(2), line.start(2) + len(content)
+        words = list(_SENSITIVE.finditer(text, start, end))
+        joined = depth or closer or unfinished or content.startswith(("- ", *":=+{["))
+        if indent is not None and (joined or own_indent > indent):
+            indent = min(indent, own_indent) if words else indent
+            yield start, end
+        elif words:
+            indent, name = own_indent, words[0]
+            earlier = _CANDIDATE.finditer(text, start, name.end())
+            yield start, next((s.start() for s in earlier if s.end() > name.start()), name.start())
+            yield name.end(), end
+        else:
+            indent = None
+            continue
+        depth = max(0, depth + sum(map(content.count, "([{")) - sum(map(content.count, ")]}")))
+        closer = _awaited_mark(content, closer)
+        ends_in_name = bool(words) and not text[words[-1].end() : end].strip("\"']")
+        unfinished = ends_in_name or content.endswith((*":=+|>\\", "|-", ">-"))
+
+
+def _awaited_mark(line: str, closer: str) -> str:
+    """What would end the block that is open after ``line``, given the ``closer`` before it."""
     position = 0
-    for word in _SENSITIVE.finditer(text):
-        limit = word.end() + len(text[word.end() : word.end() + REACH].partition("\n")[0])
-        position = max(position, word.end())
-        while begun := _CANDIDATE.search(text, position, limit):
-            whole = _CANDIDATE.match(text, begun.start())
-            position = whole.end()
-            yield whole.start(), whole.start() + len(whole[0].rstrip("."))
+    while (closed := line.find(closer, position)) >= 0:
+        mark = _BLOCK_MARK.search(line, closed + len(closer))
+        if not mark:
+            return ""
+        closer, position = mark[1] or mark[0].replace("BEGIN", "END"), mark.end()
+    return closer
 
 
 def _redact(texts: pa.Array, rule: NoveltyRule, mask: str) -> tuple:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -90,6 +91,31 @@ def test_the_dictionary_and_the_context_each_explain_a_name_but_a_repeat_does_no
     assert NoveltyMeter(b"").novelty(text + "quixoticZephyr, Jumble", *span) < unexplained / 2
 
 
+def test_keys_anywhere_on_a_sensitive_line_or_its_continuation_are_masked(spark):
+    rng = random.Random(3)
+    # Random bytes made up for the test, laid out like real keys.
+    key, build = (base64.b64encode(rng.randbytes(24)).decode() for _ in range(2))
+    body = base64.encodebytes(rng.randbytes(57 * 20 + 4)).decode().strip()
+    layouts = [
+        "password: |\n  first line\n\n  @\nother: 1",
+        '{"api_key":\r\n"@"}',
+        'secret = (\n"",\n"@"\n)',
+        "token = \\\n@",
+        "tokens:\n- none\n- @",
+        'secret = """\nfirst line\n@\n"""',
+        "cat > key <<EOF\nfirst line\n@\nEOF",
+        "the token " + "that we use for it " * 20 + "is @",
+        'use("@")  # the key we use',
+        "API key\n@",
+    ]
+    pem = "-----BEGIN RSA PRIVATE KEY-----\nNote: none\n\n@\n-----END RSA PRIVATE KEY-----"
+    cases = [*((layout, key) for layout in layouts), (pem, body)]
+    beyond = f"\nbuild = '{build}'"
+    texts = [layout.replace("@", value) + beyond for layout, value in cases]
+    masked = redact_secrets(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == [c.replace("@", "[SECRET]") + beyond for c, _ in cases]
+
+
 def test_masking_covers_overlaps_and_leaves_other_texts_alone(spark):
     leak = f"é token = {'0a' * 20} then AKIA{'Q' * 16}."
     rows = [(1, leak), (2, "token ring"), (3, None), (4, "")]
