@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.batches import text_bytes
 
-# Texts that agree in so many bytes at either end are taken for copies of each other.
-EDGE_BYTES = 128
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -33,9 +30,9 @@ def labelled_sample(
 ) -> DataFrame:
     """Return (``data``, ``label``) of whole texts, drawn by the hash of their id within ``bound``.
 
-    Null ids and labels are left out, and an id with several labels has the highest. A text that
-    begins or ends like one already drawn with its label is passed over, as thousands of copies
-    of one page would otherwise pass for thousands of witnesses.
+    Null ids and labels are left out, and an id with several labels has the highest. Ids with the
+    same label and the same whole texts count once, before any is drawn, as thousands of copies of
+    one page would otherwise pass for thousands of witnesses.
     """
     texts = docs.select(text_bytes(text_col), docs[id_col]).toDF("data", "id")
     given = labels.select(labels[id_col], labels[label_col].cast("double")).toDF("id", "label")
@@ -43,20 +40,18 @@ def labelled_sample(
     outlines = texts.groupBy("id").agg(
         F.count("*").alias("n"),
         F.sum(F.length("data")).alias("size"),
-        F.min(F.xxhash64(F.substring("data", 1, EDGE_BYTES))).alias("head"),
-        F.min(F.xxhash64(F.substring("data", -EDGE_BYTES, EDGE_BYTES))).alias("tail"),
+        F.sum(F.xxhash64("data").cast("decimal(20, 0)")).alias("content"),
     )
-    drawn = highest.join(outlines, "id").orderBy(F.xxhash64("id"), "id").limit(bound.max_rows)
+    first = F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("id")
+    distinct = highest.join(outlines, "id").groupBy("label", "content", "n", "size").agg(first)
+    drawn = distinct.drop("content").orderBy(F.xxhash64("id"), "id").limit(bound.max_rows)
     candidates = drawn.toArrow()
 
-    fitting, seen, n_rows, n_bytes = np.zeros(len(candidates), bool), set(), 0, 0
+    fitting, n_rows, n_bytes = np.zeros(len(candidates), bool), 0, 0
     for place, row in enumerate(candidates.to_pylist()):
-        edges = {(row["label"], row["head"]), (row["label"], row["tail"])}
-        room = n_rows + row["n"] <= bound.max_rows and n_bytes + row["size"] <= bound.max_bytes
-        if room and seen.isdisjoint(edges):
+        if n_rows + row["n"] <= bound.max_rows and n_bytes + row["size"] <= bound.max_bytes:
             fitting[place] = True
             n_rows, n_bytes = n_rows + row["n"], n_bytes + row["size"]
-        seen |= edges
     sample = docs.sparkSession.createDataFrame(candidates.filter(fitting), drawn.schema)
     return texts.join(F.broadcast(sample), "id").select("data", "label")
 

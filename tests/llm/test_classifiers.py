@@ -99,6 +99,16 @@ def test_the_training_sample_keeps_to_its_bounds_and_takes_copies_once(spark):
         assert [row.label for row in sample] == [1] * n
 
 
+def test_pages_that_share_header_and_footer_are_drawn_and_copies_take_no_room(spark):
+    rng = random.Random(5)
+    header, footer = prose(rng, 60), prose(rng, 60)
+    pages = [f"{header} {prose(rng, 20)} {footer}" for _ in range(30)]
+    docs = documents(spark, list(enumerate(pages + pages[:1] * 300)))
+    given = labels(spark, [(key, 1) for key in range(330)], "grade")
+    sample = labelled_sample(docs, given, "grade", SampleBound(max_rows=30), "doc_id", "text")
+    assert sorted(row.data.decode() for row in sample.collect()) == sorted(pages)
+
+
 @pytest.fixture(scope="module")
 def graded(spark):
     """Texts that are deliberately spoilt the more, the lower their grade, and a model of 600."""
