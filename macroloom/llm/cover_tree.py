@@ -14,7 +14,7 @@ from functools import partial
 from math import ceil, log
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import offsets_of, ranges
@@ -26,6 +26,9 @@ BASE = 1.3
 # Below these squared lengths, scores and squared distances are exact as doubles and as longs.
 DOUBLE_LIMIT, LONG_LIMIT = 2.0**50, 2.0**60
 
+# A score that a long cannot hold is ranked as this, or as its negative.
+OVERFLOW = 2**63 - 1
+
 # Bounds are widened by this share of their terms, so that rounding never prunes a result.
 SLACK = 1e-12
 
@@ -47,22 +50,61 @@ def top_inner_products(
     than ``k``.
 
     Rows without id, and vectors that are null or hold a null or non-finite component, take no
-    part; nor do those of length 2**30 or more after scaling, whose distances could overflow. Zero
-    and empty vectors do. Rows that share an id count once, with their smallest vector. Short
-    vectors are padded with zeros, other columns are ignored, and an empty side gives no rows.
+    part. Zero and empty vectors do. Rows that share an id count once, with their smallest vector.
+    Short vectors are padded with zeros, other columns are ignored, and an empty side gives no rows.
+
+    Vectors of length 2**30 or more after scaling, whose distances could overflow, are scored
+    exactly outside the trees. The job fails if a score to be returned reaches ``OVERFLOW`` in
+    size, or if scaling takes a component beyond the range of doubles.
     """
     if k < 1:
         raise ValueError("k must be positive")
 
+    def floored(x: Column) -> Column:
+        # Larger doubles are whole already, and may not fit the long that floor returns.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
     def on_grid(frame: DataFrame) -> DataFrame:
-        floors = F.transform("vector", lambda x: F.floor(x * float(scale)).cast("double"))
-        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-        floored = finite_vectors(frame, id_col, vector_col).withColumn("vector", floors)
-        return floored.where(square < LONG_LIMIT)
-
-    shards = in_shards(on_grid(vectors), shard_rows, grow_cover_tree, copies=k + 1)
-    blocks = in_shards(on_grid(queries), shard_rows, grow_cover_tree)
-    return best_matches(blocks, shards, partial(dual_tree_search, wanted=k + 1), k, "long")
+        floors = F.transform("vector", lambda x: floored(x * float(scale)))
+        return finite_vectors(frame, id_col, vector_col).withColumn("vector", floors)
+
+    shards = in_shards(on_grid(vectors), shard_rows, _tree_and_outliers, copies=k + 1)
+    blocks = in_shards(on_grid(queries), shard_rows, _tree_and_outliers)
+    best = best_matches(blocks, shards, partial(_search_all, wanted=k + 1), k, "long")
+    message = F.format_string("The score of %d and %d overflows a long", "query_id", "vec_id")
+    fits = best.score.between(1 - OVERFLOW, OVERFLOW - 1)
+    return best.withColumn("score", F.when(fits, best.score).otherwise(F.raise_error(message)))
+
+
+def _tree_and_outliers(points: np.ndarray) -> Arrays:
+    """Index what a tree can hold. Outliers are kept apart, and zero in ``points``."""
+    if not np.isfinite(points).all():
+        raise OverflowError("A component overflows a double when it is scaled")
+    far = np.square(points.clip(-LONG_LIMIT, LONG_LIMIT)).sum(axis=1) >= LONG_LIMIT
+    near = np.flatnonzero(~far)
+    arrays = {"points": np.where(far[:, None], 0, points)}
+    if len(near):
+        tree = grow_cover_tree(points[near])
+        typed = arrays["points"].astype(tree["points"].dtype)
+        arrays = tree | {"points": typed, "centres": near[tree["centres"]]}
+    return arrays | {"near": near, "far": np.flatnonzero(far), "outliers": points[far]}
+
+
+def _search_all(queries: Arrays, data: Arrays, wanted: int) -> Iterator[tuple]:
+    """Search the trees, and score each pair with an outlier in integers of any size."""
+    if len(queries["near"]) and len(data["near"]):
+        yield from dual_tree_search(queries, data, wanted)
+
+    def exact(side: Arrays, kind: str) -> np.ndarray:
+        points = side["outliers"] if kind == "far" else side["points"][side["near"]]
+        return np.frompyfunc(int, 1, 1)(points)
+
+    for asking, asked in (("near", "far"), ("far", "near"), ("far", "far")):
+        if len(queries[asking]) and len(data[asked]):
+            points = exact(data, asked)
+            for place, query in zip(queries[asking], exact(queries, asking)):
+                scores = points[:, : len(query)] @ query[: points.shape[1]]
+                yield place, data[asked], scores.clip(-OVERFLOW, OVERFLOW).astype(np.int64)
 
 
 def grow_cover_tree(points: np.ndarray) -> Arrays:

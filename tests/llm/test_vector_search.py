@@ -93,6 +93,23 @@ def test_cover_trees_are_exact(spark, n_dimensions, scale):
     assert sorted(map(tuple, found.collect())) == brute_force(floored(rows, scale), 5, 2)
 
 
+@pytest.mark.parametrize("shard_rows", [2, 100])
+def test_very_long_vectors_are_scored_exactly(spark, shard_rows):
+    points = np.random.default_rng(5).integers(-99, 99, (12, 3)).astype(float).tolist()
+    points += [[2.0**52 + 1, 3.0, 0.0], [-7.0, 2.0**30, 1.0], [5.0, -(2.0**31), 2.0**40]]
+    rows = list(enumerate(points))
+    found = top_inner_products(frame(spark, rows), frame(spark, rows), shard_rows=shard_rows)
+    assert sorted(map(tuple, found.collect())) == brute_force(floored(rows, 1), 5, 1)
+
+
+def test_only_an_overflowing_score_among_the_results_fails_the_search(spark):
+    vectors = frame(spark, [(1, [1e30, -1e30, 7.0]), (2, [-1e30])])
+    query = frame(spark, [(0, [1.0, 1.0, 1.0])])
+    assert [tuple(row) for row in top_inner_products(query, vectors, 1).collect()] == [(0, 1, 1, 7)]
+    with pytest.raises(Exception, match="score of 0 and 2 overflows"):
+        top_inner_products(query, vectors, 2).collect()
+
+
 def test_a_cover_tree_nests_covers_and_separates():
     points = np.random.default_rng(3).integers(-99, 99, (300, 3)).astype(float)
     tree = grow_cover_tree(points)
