@@ -34,6 +34,14 @@ def test_a_memo_encodes_each_word_once_until_it_is_full(monkeypatch):
     assert asked == list("abca")
 
 
+def test_words_that_share_a_slot_of_the_memo_keep_their_own_encodings(monkeypatch):
+    monkeypatch.setattr(words, "MEMO_SLOTS", 2)
+    memo = Memo(lambda missing: [word.upper() for word in missing])
+    for distinct in ("abcde", "edcba", "fa"):
+        encoded = memo.encodings(pa.array(list(distinct), pa.string()))
+        assert b"".join(encoded.to_pylist()) == distinct.upper().encode()
+
+
 def test_results_do_not_depend_on_where_chunks_and_slices_end(spark, monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 7)
     monkeypatch.setattr(batches, "SLICE_CELLS", 4)

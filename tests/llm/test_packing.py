@@ -7,11 +7,13 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from macroloom.llm import jobs
-from macroloom.llm.packing import assemble_sequences, hilbert_keys, pack_documents
+from macroloom.llm.packing import _Encoder, assemble_sequences, hilbert_keys, pack_documents
+from macroloom.llm.words import split_words
 from tests.llm.corpus import (
     WORDS,
     documents,
@@ -90,3 +92,22 @@ def test_the_job_on_sample_documents(spark, folders):
     assert_packs_exactly(pieces, rows, tokenizer_file(jobs.PACKING_TOKENIZER), 2048)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     assert in_order(jobs.packing_layout(spark, folders["small"])) == [row[:-1] for row in pieces]
+
+
+def test_plain_words_of_any_alphabet_are_merged_at_once_as_the_tokenizer_would(monkeypatch):
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER)), random.Random(3)
+    plain = [
+        "".join(rng.choices(letters, k=rng.randint(1, 30))) + rng.choice(["", ".", "?!"])
+        for letters in ("a", "ha", "etaoinSHR", "enäÖßé", "аеНОст", "ασςΣΟ")
+        for _ in range(500)
+    ]
+    others = ["it's", "İz", "e\N{COMBINING ACUTE ACCENT}", "x" * 65, "...", "a1", "<|endoftext|>"]
+    encoder, asked = _Encoder(tokenizer.to_str(), "H", 1, by_word=True), set()
+    slow = encoder._packed_ids
+    monkeypatch.setattr(encoder, "_packed_ids", lambda texts: asked.update(texts) or slow(texts))
+    for words in (plain[::2], others[::2], plain + others):
+        texts = pa.array(words, pa.binary())
+        packed, _ = encoder.encode(texts, split_words(texts))
+        found = [np.frombuffer(ids, "H").tolist() for ids in packed.to_pylist()]
+        assert found == [[*tokenizer.encode(word).ids, 1] for word in words]
+    assert asked == {*others, "", ".", "?!"}
