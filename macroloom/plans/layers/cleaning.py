@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import utc_midnight
 from macroloom.operators.changes import add_changes, rows_per_year
 from macroloom.operators.gaps import fill_gaps
+from macroloom.operators.joins import possibly_listed
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD, anomaly_zscore, is_anomaly
 from macroloom.operators.registry import for_series
 from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
@@ -28,6 +29,7 @@ from macroloom.schemas import (
     struct_of,
 )
 from macroloom.session import cached, checkpointed, output_folder
+from macroloom.sources.files import Files
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.raw_folder import as_raw_observations, read_leniently, read_raw_folder
 from macroloom.sources.tables import LOAD, VersionedTable, store
@@ -154,19 +156,23 @@ def clean_raw_folder(
     no other; see ``find_failures``. ``cleaning_report`` says what became of each.
     """
     table = cleaned_table(spark, f"{output_dir}/cleaned")
+
+    def reported(raw: DataFrame, failures: DataFrame) -> DataFrame:
+        cleaned = table.read()
+        store(cleaning_report(raw, cleaned, failures), f"{output_dir}/cleaning_report")
+        return cleaned
+
     if lenient:
-        raw, failures = _clean_leniently(table, raw_dir, rules)
-    else:
-        raw, failures = read_raw_folder(spark, raw_dir), empty_frame(spark, FAILURES)
-        try:
-            table.replace(clean(raw, rules=rules))
-        except (Py4JJavaError, PySparkException) as error:
-            if UNREADABLE_FILE not in str(error):
-                raise
-            return clean_raw_folder(spark, raw_dir, output_dir, rules, lenient=True)
-    cleaned = table.read()
-    store(cleaning_report(raw, cleaned, failures), f"{output_dir}/cleaning_report")
-    return cleaned
+        with Files(spark, output_dir).draft(output_dir) as draft:
+            return reported(*_clean_leniently(table, raw_dir, f"{draft}/coerced", rules))
+    raw = read_raw_folder(spark, raw_dir)
+    try:
+        table.replace(clean(raw, rules=rules))
+    except (Py4JJavaError, PySparkException) as error:
+        if UNREADABLE_FILE not in str(error):
+            raise
+        return clean_raw_folder(spark, raw_dir, output_dir, rules, lenient=True)
+    return reported(raw, empty_frame(spark, FAILURES))
 
 
 def import_raw_files(
@@ -178,10 +184,16 @@ def import_raw_files(
 
 
 def _clean_leniently(
-    table: VersionedTable, raw_dir: str, rules: CleaningRules
+    table: VersionedTable, raw_dir: str, scratch: str, rules: CleaningRules
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the sound series of ``table``, and return the usable raw rows and the failures."""
-    rows, last_good = checkpointed(read_leniently(table.spark, raw_dir)), table.read()
+    """Replace the sound series of ``table``, and return the usable raw rows and the failures.
+
+    The coerced rows are read several times, so they are kept in the new folder ``scratch``. As
+    Parquet they take about as much disk as the raw files; a checkpoint would not be compressed.
+    """
+    coerced = read_leniently(table.spark, raw_dir)
+    coerced.write.parquet(scratch, compression="zstd")
+    rows, last_good = table.spark.read.schema(coerced.schema).parquet(scratch), table.read()
     if not table.exists() and rows.agg(F.bool_and(F.col("error").isNotNull())).first()[0]:
         raise FileNotFoundError(f"No readable file is left in {raw_dir}")
     failures = checkpointed(find_failures(rows, last_good))
@@ -191,7 +203,8 @@ def _clean_leniently(
 
     raw, failed = rows.where("error IS NULL AND NOT is_bad"), failures.select("series_id")
     sound = clean(raw, rules=rules).join(failed, "series_id", "left_anti")
-    table.replace(sound.unionByName(last_good.join(failed, "series_id", "left_semi")))
+    kept = possibly_listed(last_good, failed, "series_id").join(failed, "series_id", "left_semi")
+    table.replace(sound.unionByName(kept))
     return raw, failures
 
 
