@@ -8,7 +8,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from macroloom.plans.layers import cleaning
 from macroloom.sources.inputs import TABLES
-from tests.helpers import plan_of, registered, series, write_table
+from macroloom.streaming import agencies
+from tests.helpers import NOON, plan_of, registered, series, write_table
 
 
 @pytest.fixture
@@ -48,3 +49,21 @@ def test_an_import_keeps_no_copy_of_the_raw_rows(large, data_dir, tmp_path, monk
     assert report.select("status", "n_rows").collect() == [("cleaned", 40)]
     assert not any("value" in rows.columns for rows in kept)
     assert not list(out.glob("_draft*"))
+
+
+def stored_bytes(folder):
+    return sum(path.stat().st_size for path in folder.iterdir())
+
+
+def test_more_agency_files_are_parsed_in_more_tasks(spark, data_dir, tmp_path, monkeypatch):
+    file = {"file_name": "labor.csv", "dropped_at": NOON, "content": "series_id,date,value"}
+    write_table(data_dir, "agency_files", [file | {"file_id": n} for n in range(50)])
+    n_tasks, share = [], stored_bytes(data_dir / "agency_files.parquet") // 20
+
+    def count_tasks(store, lines, *others):
+        n_tasks.append(lines.rdd.getNumPartitions())
+
+    monkeypatch.setattr(agencies, "FILE_BYTES_PER_TASK", share)
+    monkeypatch.setattr(agencies.AgencyStore, "ingest", count_tasks)
+    agencies.ingest_agency_files(spark, str(data_dir), str(tmp_path / "out"))
+    assert n_tasks == [22]
