@@ -14,6 +14,7 @@ from macroloom.functions.numbers import positive
 from macroloom.operators.outliers import flag_anomalies
 from macroloom.operators.registry import for_series, indicator_values, of_indicator
 from macroloom.operators.vintages import present_values
+from macroloom.session import in_bounded_tasks
 
 
 def monthly_values(raw: DataFrame, series: DataFrame | None = None, *columns: str) -> DataFrame:
@@ -22,8 +23,12 @@ def monthly_values(raw: DataFrame, series: DataFrame | None = None, *columns: st
     ``series`` restricts the result to those registry rows, and ``columns`` are taken from them.
     The result is partitioned by series, so windows over a series need no further shuffle.
     """
+
+    def by_series(rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(present_values(rows), "series_id")
+
     return (
-        flag_anomalies(for_series(present_values, raw, series, *columns))
+        flag_anomalies(for_series(by_series, raw, series, *columns))
         .where("NOT is_anomaly")
         .groupBy("series_id", *columns, F.trunc("date", "month").alias("month"))
         .agg(F.avg("value").alias("value"))
@@ -37,7 +42,7 @@ def indicator_panel(raw: DataFrame, registry: DataFrame, *indicators: str) -> Da
     The result is partitioned by economy. That is safe for an economy of any size, because it
     has at most one series for each of the few ``indicators``.
     """
-    values = indicator_values(raw, registry, *indicators).repartition("economy_id")
+    values = in_bounded_tasks(indicator_values(raw, registry, *indicators), "economy_id")
     return (
         flag_anomalies(values, ["economy_id", "indicator"])
         .where("NOT is_anomaly")

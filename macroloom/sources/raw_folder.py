@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from macroloom.schemas import RAW_OBSERVATIONS, STRING, TIMESTAMP, conform, struct_of
+from macroloom.session import limit_splits
 from macroloom.sources.responses import has_bad_day, typed_fields, typed_observation
 from macroloom.sources.tables import LOAD, VersionedTable
 
@@ -42,6 +43,7 @@ def as_raw_observations(rows: DataFrame) -> DataFrame:
 
 def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read sound files with the declared types. Any other file fails the job that reads it."""
+    limit_splits(spark)
     table = raw_table(spark, path)
     if table.exists():
         return table.read()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from macroloom import session
+from macroloom.jobs import JOBS
 from macroloom.plans.layers import cleaning
 from macroloom.sources.inputs import TABLES
 from macroloom.streaming import agencies
@@ -67,3 +71,17 @@ def test_more_agency_files_are_parsed_in_more_tasks(spark, data_dir, tmp_path, m
     monkeypatch.setattr(agencies.AgencyStore, "ingest", count_tasks)
     agencies.ingest_agency_files(spark, str(data_dir), str(tmp_path / "out"))
     assert n_tasks == [22]
+
+
+SORTING_JOBS = [
+    "seasonal_adjustment",
+]
+
+
+@pytest.mark.parametrize("job", SORTING_JOBS)
+def test_a_task_gets_a_bounded_share_of_the_archive(large, data_dir, written, monkeypatch, job):
+    share = stored_bytes(data_dir / "raw_observations.parquet") // 4
+    monkeypatch.setattr(session, "TASK_BYTES", share)
+    plans = plan_of(JOBS[job](large, str(data_dir))) + "".join(written)
+    assert re.search(r"hashpartitioning\(series_id#\d+, 6\), REPARTITION_BY_NUM", plans)
+    assert int(large.conf.get(session.SPLIT_SETTING)) == session.LARGEST_SPLIT
