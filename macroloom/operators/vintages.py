@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macroloom.functions.numbers import finite
+from macroloom.session import fits_in_broadcast, in_bounded_tasks
 
 OBSERVATION_KEY = ("series_id", "date")
 
@@ -18,6 +19,9 @@ OBSERVATION_KEY = ("series_id", "date")
 # a single response.
 VINTAGE_ORDER = ("realtime_start", "fetched_at", "value")
 
+# A series with more rows than this is hot, and is never sent to one task as it is.
+HOT_ROWS = 200_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -46,6 +50,34 @@ def latest_observations(raw: DataFrame, *columns: str, **totals: Column) -> Data
     return latest_per_key(usable, OBSERVATION_KEY, VINTAGE_ORDER, **totals)
 
 
+def with_hot_series_thinned(raw: DataFrame, *apart: str) -> DataFrame:
+    """Keep of hot series only the row in force for each date and value of the columns ``apart``.
+
+    Most series have few rows per date, which are not worth a shuffle of their own. The hot ones
+    are found right away, by a count that reads little but the ids.
+    """
+    sizes = raw.groupBy("series_id").count()
+    hot = [row.series_id for row in sizes.where(F.col("count") > HOT_ROWS).collect()]
+    if not hot:
+        return raw
+    is_named = F.col("series_id").isin([name for name in hot if name is not None])
+    is_hot = F.when(F.isnull("series_id"), None in hot).otherwise(is_named)
+    usable = raw.where(is_hot).withColumn("value", finite("value"))
+    thinned = latest_per_key(usable, [*OBSERVATION_KEY, *apart], VINTAGE_ORDER)
+    return raw.where(~is_hot).unionByName(thinned)
+
+
+def gathered_by_series(raw: DataFrame, *apart: str) -> DataFrame:
+    """Shuffle a large archive once, both to choose the rows in force and for windows over them.
+
+    Superseded rows may be dropped on the way; see ``with_hot_series_thinned``. A small archive is
+    returned as it is, because a second shuffle costs it less than the search for hot series.
+    """
+    if fits_in_broadcast(raw):
+        return raw
+    return in_bounded_tasks(with_hot_series_thinned(raw, *apart), "series_id")
+
+
 def current_values(raw: DataFrame) -> DataFrame:
     """Return ``series_id``, ``date`` and the ``value`` in force, which may be null."""
     return latest_observations(raw, "value").select(*OBSERVATION_KEY, "value")

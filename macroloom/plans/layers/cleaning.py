@@ -18,7 +18,7 @@ from macroloom.operators.gaps import fill_gaps
 from macroloom.operators.joins import possibly_listed
 from macroloom.operators.outliers import MIN_VALUES, THRESHOLD, anomaly_zscore, is_anomaly
 from macroloom.operators.registry import for_series
-from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
+from macroloom.operators.vintages import OBSERVATION_KEY, gathered_by_series, latest_observations
 from macroloom.schemas import (
     CLEANED_OBSERVATIONS,
     LONG,
@@ -32,7 +32,7 @@ from macroloom.session import cached, checkpointed, output_folder
 from macroloom.sources.files import Files
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.raw_folder import as_raw_observations, read_leniently, read_raw_folder
-from macroloom.sources.tables import LOAD, VersionedTable, store
+from macroloom.sources.tables import LOAD, GroupedTable, VersionedTable, store
 
 logger = logging.getLogger(__name__)
 
@@ -69,11 +69,15 @@ def clean(
     """Clean all series of ``raw``, or only those listed in ``series``.
 
     The latest vintage of each date is kept, anomalies are flagged, expected dates without a row
-    get a gap row, and changes and a rolling mean are added. Dates and values may come as text. One
-    shuffle by series and date thins out hot series, and one by series serves all windows.
+    get a gap row, and changes and a rolling mean are added. Dates and values may come as text. In
+    a large archive, only hot series are shuffled twice; one shuffle by series serves all the rest.
     """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_observations(gathered_by_series(rows))
+
     keyed = as_raw_observations(raw).where(HAS_KEY)
-    return clean_latest(for_series(latest_observations, keyed, series), rules)
+    return clean_latest(for_series(latest, keyed, series), rules)
 
 
 def clean_latest(latest: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataFrame:
@@ -94,7 +98,7 @@ def clean_latest(latest: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataF
 
 def cleaned_table(spark: SparkSession, path: str) -> VersionedTable:
     """A cleaned data set, in which a load replaces just its own series."""
-    return VersionedTable(spark, path, CLEANED_OBSERVATIONS, ["series_id"])
+    return GroupedTable(spark, path, CLEANED_OBSERVATIONS, ["series_id"])
 
 
 def cleaning_report(raw: DataFrame, cleaned: DataFrame, failures: DataFrame) -> DataFrame:

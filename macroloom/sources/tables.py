@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macroloom.functions.calendar import DAY, time_block
-from macroloom.operators.joins import without_keys_of
+from macroloom.operators.joins import possibly_listed, without_keys_of
 from macroloom.schemas import INT, conform, empty_frame, struct_of
-from macroloom.session import belongs_to_trial
+from macroloom.session import belongs_to_trial, fits_in_broadcast
 from macroloom.sources.files import Files
 
 LOAD = "load_number"
@@ -177,6 +177,20 @@ class VersionedTable(_Table):
             self._publish(self.folder, self._is_current)
 
 
+class GroupedTable(VersionedTable):
+    """A table without ``order`` that has many rows for each value of its one, non-null ``key``."""
+
+    def current(self, history: DataFrame) -> DataFrame:
+        """In a large table, neither the last load nor the rows that it supersedes are shuffled."""
+        if self.n_loads <= 1 or fits_in_broadcast(history):
+            return super().current(history)
+        is_last = F.col(LOAD) == self.n_loads - 1
+        untouched = history.groupBy(*self.key).agg(F.max(LOAD).alias(LOAD)).where(~is_last)
+        earlier = possibly_listed(history.where(~is_last), untouched, *self.key)
+        earlier = earlier.join(untouched, [*self.key, LOAD], "left_semi")
+        return history.where(is_last).unionByName(earlier).drop(LOAD, *self._partitions)
+
+
 class AppendedTable(_Table):
     """A table that only grows, in one folder for each span of ``seconds`` of ``instant``."""
 

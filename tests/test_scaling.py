@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,10 +11,13 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from macroloom import session
 from macroloom.jobs import JOBS
+from macroloom.operators import vintages
 from macroloom.plans.layers import cleaning
+from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS
 from macroloom.sources.inputs import TABLES
 from macroloom.streaming import agencies
-from tests.helpers import NOON, plan_of, registered, series, write_table
+from tests.comparison import assert_same_rows, defined
+from tests.helpers import NOON, frame, month, plan_of, registered, series, write_table
 
 
 @pytest.fixture
@@ -85,3 +89,43 @@ def test_a_task_gets_a_bounded_share_of_the_archive(large, data_dir, written, mo
     plans = plan_of(JOBS[job](large, str(data_dir))) + "".join(written)
     assert re.search(r"hashpartitioning\(series_id#\d+, 6\), REPARTITION_BY_NUM", plans)
     assert int(large.conf.get(session.SPLIT_SETTING)) == session.LARGEST_SPLIT
+
+
+def polled(**columns):
+    """Three dates that were fetched thirty times over two years, the last time without figures."""
+    return [
+        row | {"fetched_at": NOON - timedelta(days=25 * n)}
+        for n in range(30)
+        for row in series([n or float("nan"), n + 1, n + 2], **columns)
+    ]
+
+
+def test_only_hot_series_are_thinned_before_they_are_gathered(large, monkeypatch):
+    monkeypatch.setattr(vintages, "HOT_ROWS", 50)
+    rows = polled(series_id="HOT") + polled(series_id=None) + polled()[:12]
+    gathered = vintages.gathered_by_series(frame(large, RAW_OBSERVATIONS, rows))
+    sizes = dict(gathered.groupBy("series_id").count().collect())
+    assert sizes == {"HOT": 3, None: 3, "JOBLESS": 12}
+
+
+def test_the_current_cleaned_rows_are_found_without_ranking_all_loads(large, tmp_path):
+    table = cleaning.cleaned_table(large, str(tmp_path / "cleaned"))
+    for number, names in enumerate(["ABC", "BC", "CD"]):
+        rows = [row for name in names for row in series([number], series_id=name)]
+        table.upsert(frame(large, CLEANED_OBSERVATIONS, rows))
+    current = table.read().select("series_id", "value")
+    assert sorted(current.collect()) == [("A", 0), ("B", 1), ("C", 2), ("D", 2)]
+    assert "Window" not in plan_of(current)
+
+
+HOT_SERIES_JOBS = [
+    "incremental_clean",
+]
+
+
+@pytest.mark.parametrize("job", HOT_SERIES_JOBS)
+def test_thinning_a_hot_series_changes_no_result(large, data_dir, monkeypatch, job):
+    monkeypatch.setattr(vintages, "HOT_ROWS", 50)
+    write_table(data_dir, "raw_observations", polled(series_id="HOT"))
+    write_table(data_dir, "series_registry", [registered("HOT", economy_id=2)])
+    assert_same_rows(JOBS[job](large, str(data_dir)), defined(job, str(data_dir)))
