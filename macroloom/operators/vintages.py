@@ -39,15 +39,19 @@ def latest_per_key(
     return grouped.selectExpr(*keys, "_winner.*", *totals).selectExpr(*rows.columns, *totals)
 
 
-def latest_observations(raw: DataFrame, *columns: str, **totals: Column) -> DataFrame:
+def latest_observations(
+    raw: DataFrame, *columns: str, within: Sequence[str] = (), **totals: Column
+) -> DataFrame:
     """Return the row in force for each series and date; non-finite values become null.
 
-    Naming ``columns`` limits what is read and shuffled to those and the deciding ones.
+    Naming ``columns`` limits what is read and shuffled to those and the deciding ones. The
+    columns ``within`` are further keys.
     """
+    keys = [*within, *OBSERVATION_KEY]
     if columns:
-        raw = raw.select(*dict.fromkeys([*OBSERVATION_KEY, *VINTAGE_ORDER, *columns]))
+        raw = raw.select(*dict.fromkeys([*keys, *VINTAGE_ORDER, *columns]))
     usable = raw.withColumn("value", finite("value"))
-    return latest_per_key(usable, OBSERVATION_KEY, VINTAGE_ORDER, **totals)
+    return latest_per_key(usable, keys, VINTAGE_ORDER, **totals)
 
 
 def with_hot_series_thinned(raw: DataFrame, *apart: str) -> DataFrame:
@@ -62,9 +66,7 @@ def with_hot_series_thinned(raw: DataFrame, *apart: str) -> DataFrame:
         return raw
     is_named = F.col("series_id").isin([name for name in hot if name is not None])
     is_hot = F.when(F.isnull("series_id"), None in hot).otherwise(is_named)
-    usable = raw.where(is_hot).withColumn("value", finite("value"))
-    thinned = latest_per_key(usable, [*OBSERVATION_KEY, *apart], VINTAGE_ORDER)
-    return raw.where(~is_hot).unionByName(thinned)
+    return raw.where(~is_hot).unionByName(latest_observations(raw.where(is_hot), within=apart))
 
 
 def gathered_by_series(raw: DataFrame, *apart: str) -> DataFrame:

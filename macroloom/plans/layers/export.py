@@ -14,21 +14,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.calendar import utc_midnight
-from macroloom.operators.vintages import latest_observations
+from macroloom.operators.joins import possibly_listed
+from macroloom.operators.vintages import latest_observations, with_hot_series_thinned
 from macroloom.schemas import RAW_OBSERVATIONS, empty_frame
-from macroloom.session import cached, checkpointed, output_folder
+from macroloom.session import checkpointed, output_folder
 from macroloom.sources.files import Files
 from macroloom.sources.inputs import Inputs
-from macroloom.sources.tables import gathered_by
+
+# One task chooses and writes the current rows among about this many archived rows of one year.
+ROWS_PER_WRITER = 1_000_000
 
 
 def section_changes(wanted: DataFrame, held: DataFrame) -> DataFrame:
-    """List the sections in which the sides differ; ``n_changed`` counts the rows not yet held."""
+    """List the sections in which the sides differ; ``n_changed`` counts the rows not yet held.
+
+    ``wanted`` has no row twice. The rows of one series in one section are a *part*. Parts are
+    compared by their sizes and 128 bits of hash, and rows are shuffled only where both sides have
+    a part and it differs.
+    """
     both = wanted.selectExpr("*", "1 AS wanted", "0 AS held").union(held.selectExpr("*", "0", "1"))
-    copies = (F.sum(side).alias(side) for side in ("wanted", "held"))
-    rows = both.groupBy(*wanted.columns).agg(*copies)
-    differing = rows.where("wanted != held").groupBy(_section())
-    return differing.agg(F.count_if(F.col("held") == 0).alias("n_changed"))
+    both = both.withColumn("part", F.struct("series_id", "category", F.trunc("date", "year")))
+    copies = [F.sum(side).alias(side) for side in ("wanted", "held")]
+    cells = [*wanted.columns, *map(F.isnull, wanted.columns)]
+    unpaired = (F.bit_xor(F.xxhash64(F.lit(seed), *cells)) != 0 for seed in (0, 1))
+    parts = (
+        both.groupBy("part")
+        .agg(*copies, F.min("date").alias("date"), F.greatest(*unpaired).alias("differs"))
+        .where("differs OR wanted != held")
+        .withColumn("category", F.col("part.category"))
+    )
+    shared = F.expr("if(wanted > 0 AND held > 0, part, NULL) AS part")
+    changes = checkpointed(parts.groupBy(_section(), shared).agg(F.sum("wanted").alias("wanted")))
+    listed = changes.select("part").dropna()
+    suspects = possibly_listed(both, listed, "part").join(listed, "part", "left_semi")
+    new_rows = suspects.groupBy("part", *wanted.columns).agg(*copies).where("held = 0")
+    counts = changes.selectExpr("section", "if(part IS NULL, wanted, 0) AS n_changed")
+    if not listed.isEmpty():
+        counts = counts.union(new_rows.select(_section(), "wanted"))
+    return counts.groupBy("section").agg(F.sum("n_changed").alias("n_changed"))
 
 
 def export_current(raw: DataFrame, folder: str) -> DataFrame:
@@ -39,11 +62,14 @@ def export_current(raw: DataFrame, folder: str) -> DataFrame:
     """
     spark, files = raw.sparkSession, Files(raw.sparkSession, folder)
     earlier = f"{folder}.earlier"
-    with cached(latest_observations(raw)) as wanted, files.draft(earlier) as draft:
+    with files.draft(earlier) as scratch:
+        draft = f"{scratch}/current"
+        current = latest_observations(_with_writers(raw), within=["writer"]).drop("writer")
+        writer = current.select("*", _section()).write.partitionBy("section")
+        writer.parquet(draft, compression="zstd")
+        wanted = _read_export(spark, draft)
         changes = checkpointed(section_changes(wanted, _read_export(spark, folder)))
         sections = [row.section for row in changes.collect()]
-        rewritten = wanted.select("*", _section()).where(F.col("section").isin(sections))
-        gathered_by(rewritten, "section").write.partitionBy("section").parquet(draft)
         kept = f"{earlier}/{uuid.uuid4().hex}"
         for name in (f"section={section}" for section in sections):
             for source, target in ((folder, kept), (draft, folder)):
@@ -88,6 +114,25 @@ def _section() -> Column:
     return F.concat_ws("-", F.year("date"), legible, F.hex(F.xxhash64("category"))).alias("section")
 
 
+def _with_writers(raw: DataFrame) -> DataFrame:
+    """Deal each year's rows to as many ``writer`` tasks as they need, by series.
+
+    All rows of an observation meet in one task, which has few sections to write.
+    """
+    sizes = raw.groupBy(F.year("date")).count().collect()
+    n_writers, spans, writer = 0, {}, F.lit(0)
+    for year, n_rows in sizes:
+        if year is not None:
+            spans[year] = (n_writers, n_rows // ROWS_PER_WRITER + 1)
+            n_writers = sum(spans[year])
+    if spans:
+        entries = ", ".join(f"{year}, array{span}" for year, span in spans.items())
+        span = F.expr(f"map({entries})[year(date)]")
+        writer = F.zeroifnull(span[0] + F.pmod(F.hash("series_id"), span[1]))
+    rows = with_hot_series_thinned(raw).withColumn("writer", writer)
+    return rows.repartitionById(max(n_writers, 1), "writer")
+
+
 def _read_export(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):
         return empty_frame(spark, RAW_OBSERVATIONS)

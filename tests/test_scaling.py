@@ -12,9 +12,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 from macroloom import session
 from macroloom.jobs import JOBS
 from macroloom.operators import vintages
-from macroloom.plans.layers import cleaning
+from macroloom.plans.layers import cleaning, export
 from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS
-from macroloom.sources.inputs import TABLES
+from macroloom.sources.inputs import TABLES, Inputs
 from macroloom.streaming import agencies
 from tests.comparison import assert_same_rows, defined
 from tests.helpers import NOON, frame, month, plan_of, registered, series, write_table
@@ -120,6 +120,7 @@ def test_the_current_cleaned_rows_are_found_without_ranking_all_loads(large, tmp
 
 HOT_SERIES_JOBS = [
     "incremental_clean",
+    "export_plain_dataset",
 ]
 
 
@@ -129,3 +130,19 @@ def test_thinning_a_hot_series_changes_no_result(large, data_dir, monkeypatch, j
     write_table(data_dir, "raw_observations", polled(series_id="HOT"))
     write_table(data_dir, "series_registry", [registered("HOT", economy_id=2)])
     assert_same_rows(JOBS[job](large, str(data_dir)), defined(job, str(data_dir)))
+
+
+def test_an_export_shuffles_the_archive_once(large, data_dir, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_WRITER", 10)
+    changes = export.export_current(Inputs(large, str(data_dir)).raw, str(tmp_path / "export"))
+    assert sorted(row.n_changed for row in changes.collect()) == [4, 12, 12, 12]
+    assert [plan.count("Exchange") for plan in written] == [1]
+
+
+def test_an_export_notices_moved_nulls_and_doubled_and_lost_rows(large):
+    rows = series(range(6), [month(n) for n in (0, 1, 12, 24, 25, 36)])
+    moved = rows[0] | {"realtime_start": None, "realtime_end": rows[0]["realtime_start"]}
+    held = [moved, rows[1], *[rows[2]] * 3, rows[3], rows[5]]
+    sides = (frame(large, RAW_OBSERVATIONS, side) for side in (rows, held))
+    changes = {section[:4]: n for section, n in export.section_changes(*sides).collect()}
+    assert changes == {"2020": 1, "2021": 0, "2022": 1}
