@@ -9,6 +9,7 @@ from macroloom.functions.calendar import MONTHS_PER_PERIOD, lookup, month_number
 from macroloom.functions.numbers import denoised, positive
 from macroloom.operators.monthly import indicator_panel
 from macroloom.operators.vintages import present_values
+from macroloom.session import in_bounded_tasks
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.warehouse import Warehouse
 
@@ -57,7 +58,7 @@ def roll_up_periods(values: DataFrame) -> DataFrame:
     and a year's mean is still that of its values, not of its months.
     """
     months = (
-        values.repartition("series_id")
+        in_bounded_tasks(values, "series_id")
         .groupBy("series_id", F.trunc("date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_values"),
