@@ -80,6 +80,7 @@ def test_more_agency_files_are_parsed_in_more_tasks(spark, data_dir, tmp_path, m
 SORTING_JOBS = [
     "seasonal_adjustment",
     "frequency_rollup",
+    "forecast_backtest",
 ]
 
 
