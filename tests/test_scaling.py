@@ -81,6 +81,7 @@ SORTING_JOBS = [
     "seasonal_adjustment",
     "frequency_rollup",
     "forecast_backtest",
+    "smoothing_forecast",
 ]
 
 
