@@ -82,6 +82,7 @@ SORTING_JOBS = [
     "frequency_rollup",
     "forecast_backtest",
     "smoothing_forecast",
+    "diffusion_index",
 ]
 
 
