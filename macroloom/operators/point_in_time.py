@@ -17,6 +17,7 @@ from macroloom.functions.calendar import month_number
 from macroloom.operators.joins import skew_safe_join
 from macroloom.operators.registry import of_indicator
 from macroloom.operators.vintages import in_publication_order, last_valid_day
+from macroloom.session import in_bounded_tasks
 
 
 def headline_spans(published: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def headline_spans(published: DataFrame) -> DataFrame:
     )
     superseded_on = F.min(lasting_from).over(later_dates)
     return (
-        published.repartition("series_id")
+        in_bounded_tasks(published, "series_id")
         .withColumns(validity)
         .where("value IS NOT NULL")
         .withColumn("valid_to", F.least("valid_to", F.date_sub(superseded_on, 1)))

@@ -83,6 +83,7 @@ SORTING_JOBS = [
     "forecast_backtest",
     "smoothing_forecast",
     "diffusion_index",
+    "feature_store_monthly",
 ]
 
 
