@@ -32,6 +32,9 @@ MAX_LOADS = 100
 # The new rows of a period are shared among this many writers, and among more if they are many.
 MIN_WRITERS = 4
 
+# Versions are kept for good, so they are worth a stronger codec than Spark's default.
+COMPRESSION = "zstd"
+
 
 def sql_literal(text: str) -> str:
     """Quote a text for the places in SQL, such as a location, that take no parameter."""
@@ -143,7 +146,8 @@ class VersionedTable(_Table):
         """Make ``rows`` the whole table, without reading the last version."""
         self.schema = self.schema or rows.schema
         with self._files.draft(self.path) as draft:
-            self._laid_out(rows).write.partitionBy(*self._partitions).parquet(f"{draft}/{LOAD}=0")
+            writer = self._laid_out(rows).write.partitionBy(*self._partitions)
+            writer.parquet(f"{draft}/{LOAD}=0", compression=COMPRESSION)
             self._files.put_in_place(draft, f"{self.path}/version={self.version + 1}")
         if publish:
             self._publish_if_written()
@@ -158,7 +162,8 @@ class VersionedTable(_Table):
         number = self.n_loads
         numbered = self._laid_out(rows).withColumn(LOAD, F.lit(number))
         with self._files.draft(self.path) as draft:
-            numbered.write.partitionBy(LOAD, *self._partitions).parquet(draft)
+            writer = numbered.write.partitionBy(LOAD, *self._partitions)
+            writer.parquet(draft, compression=COMPRESSION)
             if self._numbers(draft, LOAD):
                 load = f"{LOAD}={number}"
                 self._files.put_in_place(f"{draft}/{load}", f"{self.folder}/{load}")

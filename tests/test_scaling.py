@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
@@ -151,3 +153,16 @@ def test_an_export_notices_moved_nulls_and_doubled_and_lost_rows(large):
     sides = (frame(large, RAW_OBSERVATIONS, side) for side in (rows, held))
     changes = {section[:4]: n for section, n in export.section_changes(*sides).collect()}
     assert changes == {"2020": 1, "2021": 0, "2022": 1}
+
+
+STORING_JOBS = [
+    "clean_observations",
+]
+
+
+@pytest.mark.parametrize("job", STORING_JOBS)
+def test_cleaned_rows_are_shuffled_once_and_stored_small(large, data_dir, tmp_path, written, job):
+    JOBS[job](large, str(data_dir), str(out := tmp_path / f"trial-{uuid.uuid4().hex}"))
+    assert written[0].count("Exchange") == 1
+    files = [pq.read_metadata(path) for path in out.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
