@@ -80,19 +80,26 @@ def clean(
     return clean_latest(for_series(latest, keyed, series), rules)
 
 
-def clean_latest(latest: DataFrame, rules: CleaningRules = USUAL_RULES) -> DataFrame:
-    """The steps of ``clean`` that follow the choice of one row per series and date."""
+def clean_latest(
+    latest: DataFrame, rules: CleaningRules = USUAL_RULES, apart: Sequence[str] = ()
+) -> DataFrame:
+    """The steps of ``clean`` that follow the choice of one row per series and date.
+
+    The columns ``apart`` tell editions of a series, each of which is cleaned on its own.
+    """
+    keys = ["series_id", *apart]
     complete = fill_gaps(
         latest,
+        keys,
         inherit=["category", "frequency", "fetched_at"],
         holidays=rules.holidays,
-        carried={"score": anomaly_zscore(min_values=rules.min_values), "year": rows_per_year()},
+        carried={"score": anomaly_zscore(keys, rules.min_values), "year": rows_per_year(keys)},
     )
     return (
-        add_changes(complete, infinite_growth=rules.infinite_growth, year="year")
+        add_changes(complete, keys, infinite_growth=rules.infinite_growth, year="year")
         .selectExpr("*", "if(is_gap, NULL, score) AS anomaly_zscore")
         .withColumn("is_anomaly", is_anomaly(rules.threshold))
-        .selectExpr(*CLEANED_OBSERVATIONS.names)
+        .selectExpr(*CLEANED_OBSERVATIONS.names, *apart)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macroloom.functions.calendar import month_number, utc_midnight
 from macroloom.functions.numbers import finite, to_decimal
 from macroloom.operators.periods import tag_recessions
-from macroloom.operators.vintages import OBSERVATION_KEY, VINTAGE_ORDER
+from macroloom.operators.vintages import OBSERVATION_KEY, VINTAGE_ORDER, gathered_by_series
 from macroloom.plans.layers.cleaning import clean, clean_latest
 from macroloom.plans.layers.indicators import align_indicators, indicators_from_archive
 from macroloom.plans.layers.staging import stage
@@ -157,26 +157,26 @@ def mart_from_archive(inputs: Inputs) -> DataFrame:
 def marts_before_and_after(inputs: Inputs, since: date) -> DataFrame:
     """Build the mart of the loads before a day, marked ``is_old``, and that of all loads.
 
-    One aggregate finds each date's row for both. From there on, the old series and economies are
-    simply further ones, so the two marts share a single plan.
+    One aggregate finds each date's row for both, and both editions of a series are cleaned in the
+    task that holds it. The old economies are simply further ones, so the marts share one plan.
     """
+    raw = inputs.raw.withColumn("was_loaded", F.col("fetched_at") < utc_midnight(since))
+    raw = gathered_by_series(raw, "was_loaded")
     row = F.struct(*VINTAGE_ORDER, "realtime_end", "category", "frequency")
-    old_row = F.when(F.col("fetched_at") < utc_midnight(since), row)
-    by_date = inputs.raw.withColumn("value", finite("value")).groupBy(*OBSERVATION_KEY)
+    old_row = F.when(F.col("was_loaded"), row)
+    by_date = raw.withColumn("value", finite("value")).groupBy(*OBSERVATION_KEY)
     latest = by_date.agg(F.max(old_row).alias("old"), F.max(row).alias("new"))
-    marked = {
-        "series_id": F.concat(F.col("is_old").cast("int"), "series_id"),
-        "economy_id": F.struct("economy_id", "is_old"),
-    }
 
     def doubled(rows: DataFrame) -> DataFrame:
-        both = rows.selectExpr("*", "explode(array(true, false)) AS is_old")
-        return both.withColumns({key: marked[key] for key in marked if key in rows.columns})
+        return rows.selectExpr("*", "explode(array(true, false)) AS is_old")
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("economy_id", F.struct("economy_id", "is_old")).drop("is_old")
 
     chosen = doubled(latest).withColumn("row", F.expr("if(is_old, old, new)")).dropna(subset="row")
-    cleaned = clean_latest(chosen.select(*OBSERVATION_KEY, "row.*"))
-    indicators = align_indicators(stage(cleaned), doubled(inputs.registry))
-    marts = build_mart(indicators, doubled(inputs.recessions))
+    cleaned = clean_latest(chosen.select(*OBSERVATION_KEY, "is_old", "row.*"), apart=["is_old"])
+    indicators = align_indicators(stage(cleaned, "is_old"), inputs.registry, apart=["is_old"])
+    marts = build_mart(marked(indicators), marked(doubled(inputs.recessions)))
     return marts.selectExpr("economy_id.*", "* EXCEPT (economy_id)")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,14 @@ CATEGORIES = tuple(dict.fromkeys(category for category, _, _ in COLUMNS.values()
 
 
 def align_indicators(
-    staged: DataFrame, registry: DataFrame, keep_anomalies: bool = False
+    staged: DataFrame, registry: DataFrame, keep_anomalies: bool = False, apart: Sequence[str] = ()
 ) -> DataFrame:
     """Return one row per economy and date with the ``COLUMNS``, the real rate and inversion flag.
 
     Yields are averaged by month; all other figures keep their date. Gap rows are left out, and
     so are anomalies, real shocks included, unless ``keep_anomalies`` is set. A single conditional
-    aggregate serves all four categories, so nothing is joined on dates.
+    aggregate serves all four categories, so nothing is joined on dates. The columns ``apart`` are
+    further keys.
     """
     usable = staged.where(f"NOT is_gap AND category IN {CATEGORIES}")
     if not keep_anomalies:
@@ -51,7 +54,7 @@ def align_indicators(
     row_date = f"if(category = '{YIELD}', trunc(observation_date, 'month'), observation_date)"
     return (
         usable.join(registry.select("series_id", "economy_id", "indicator"), "series_id")
-        .groupBy("economy_id", F.expr(f"{row_date} AS observation_date"))
+        .groupBy("economy_id", *apart, F.expr(f"{row_date} AS observation_date"))
         .agg(*(_figure(name, *source) for name, source in COLUMNS.items()))
         .selectExpr(
             "*",

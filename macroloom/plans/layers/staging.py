@@ -38,12 +38,13 @@ STAGED_COLUMNS = (
 )
 
 
-def stage(cleaned: DataFrame) -> DataFrame:
+def stage(cleaned: DataFrame, *kept: str) -> DataFrame:
     """Give cleaned rows their published names and types, flags without nulls and a load time.
 
     Despite their names, the two ``pct_change`` columns are fractions: 0.02 is two percent.
+    Further columns are dropped unless they are named as ``kept``.
     """
-    return cleaned.where(HAS_KEY).selectExpr(*STAGED_COLUMNS)
+    return cleaned.where(HAS_KEY).selectExpr(*STAGED_COLUMNS, *kept)
 
 
 def publish_staging(warehouse: Warehouse, source: str = SOURCE_TABLE) -> DataFrame:

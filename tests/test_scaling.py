@@ -128,6 +128,7 @@ def test_the_current_cleaned_rows_are_found_without_ranking_all_loads(large, tmp
 HOT_SERIES_JOBS = [
     "incremental_clean",
     "export_plain_dataset",
+    "dashboard_changes",
 ]
 
 
@@ -168,3 +169,9 @@ def test_cleaned_rows_are_shuffled_once_and_stored_small(large, data_dir, tmp_pa
     assert written[0].count("Exchange") == 1
     files = [pq.read_metadata(path) for path in out.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_both_marts_share_one_shuffle_of_the_archive(large, data_dir):
+    plan = plan_of(JOBS["dashboard_changes"](large, str(data_dir)))
+    below_registry_join = plan.partition("FileScan")[0].rpartition("Join [series_id")[2]
+    assert below_registry_join.count("Exchange") == 1
