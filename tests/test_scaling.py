@@ -86,6 +86,7 @@ SORTING_JOBS = [
     "smoothing_forecast",
     "diffusion_index",
     "feature_store_monthly",
+    "macro_indicators",
 ]
 
 
