@@ -88,6 +88,7 @@ SORTING_JOBS = [
     "feature_store_monthly",
     "macro_indicators",
     "economic_dashboard",
+    "report_extract",
 ]
 
 
