@@ -26,11 +26,10 @@ def on_monthly_calendar(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """
     month = month_number("date")
     periods = (
-        present_values(raw)
+        in_bounded_tasks(present_values(raw), "series_id")
         .join(registry, "series_id")
         .withColumn("length", lookup("frequency", MONTHS_PER_PERIOD, 1))
         .withColumn("first", month - F.pmod(month, F.col("length")))
-        .repartition("series_id")
         .groupBy("series_id", "economy_id", "indicator", "first", "length")
         .agg(denoised(F.avg("value")).alias("value"), F.count("*").alias("n_values"))
     )

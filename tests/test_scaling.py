@@ -89,6 +89,7 @@ SORTING_JOBS = [
     "macro_indicators",
     "economic_dashboard",
     "report_extract",
+    "monthly_panel",
 ]
 
 
