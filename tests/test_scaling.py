@@ -90,6 +90,7 @@ SORTING_JOBS = [
     "economic_dashboard",
     "report_extract",
     "monthly_panel",
+    "mart_data_checks",
 ]
 
 
