@@ -91,6 +91,7 @@ SORTING_JOBS = [
     "report_extract",
     "monthly_panel",
     "mart_data_checks",
+    "report_totals",
 ]
 
 
