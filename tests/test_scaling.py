@@ -181,3 +181,10 @@ def test_both_marts_share_one_shuffle_of_the_archive(large, data_dir):
     plan = plan_of(JOBS["dashboard_changes"](large, str(data_dir)))
     below_registry_join = plan.partition("FileScan")[0].rpartition("Join [series_id")[2]
     assert below_registry_join.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("given", [2**20, 2**30])
+def test_repeats_are_searched_in_small_splits_and_a_lower_limit_stays(large, data_dir, given):
+    large.conf.set(session.SPLIT_SETTING, given)
+    JOBS["raw_data_checks"](large, str(data_dir))
+    assert int(large.conf.get(session.SPLIT_SETTING)) == min(given, session.LARGEST_SPLIT)
