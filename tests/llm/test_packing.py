@@ -111,3 +111,10 @@ def test_plain_words_of_any_alphabet_are_merged_at_once_as_the_tokenizer_would(m
         found = [np.frombuffer(ids, "H").tolist() for ids in packed.to_pylist()]
         assert found == [[*tokenizer.encode(word).ids, 1] for word in words]
     assert asked == {*others, "", ".", "?!"}
+
+
+def test_only_tasks_build_the_tokenizer(spark, monkeypatch):
+    path, rows = tokenizer_file("word_bpe_49k.json"), [(1, "ba de fi"), (2, None)]
+    monkeypatch.delattr("tokenizers.Tokenizer")
+    pieces = pack_documents(documents(spark, rows), path, 1, 4)
+    assert_packs_exactly(in_order(pieces), rows, path, 4)
