@@ -127,6 +127,35 @@ def test_each_word_is_offered_the_move_that_a_recount_finds_best(n_tokens):
         assert gains[word] == pytest.approx(max(merits) - merits[classes[word] - 1], abs=1e-6)
 
 
+@pytest.mark.parametrize(("n_tokens", "share"), [(300, 1), (200_000, 0.25)])
+def test_settled_rare_words_are_not_weighed_and_no_move_is_lost(monkeypatch, n_tokens, share):
+    rng, cost = np.random.default_rng(4), math.log(4)
+    walk = rng.zipf(1.5, n_tokens) % 1500
+    bigrams = np.zeros((1500, 1500))
+    np.add.at(bigrams, (walk, np.roll(walk, 1)), 1)
+    start = np.append(0, rng.integers(1, 5, 1499))
+    classes = np.where(np.arange(1500) % 20 == 1, 1, start)
+    members, doubled = np.eye(5)[classes], bigrams.diagonal()
+    apart = bigrams - np.diag(doubled)
+    table, around = members.T @ bigrams @ members, np.hstack([apart @ members, apart.T @ members])
+    best_moves, weighed = word_exchange.best_moves, []
+    best, gains = best_moves(table, around, doubled, classes, cost * np.eye(5)[start])
+    moving = np.flatnonzero(gains > word_exchange.ROUNDING)
+
+    def counted(table, around, *others):
+        weighed.append(len(around))
+        return best_moves(table, around, *others)
+
+    monkeypatch.setattr(word_exchange, "best_moves", counted)
+    by_slot = np.hstack([bigrams, bigrams.T]).reshape(3000, 1500)
+    slots, others = by_slot.nonzero()
+    block = np.arange(1500), np.searchsorted(slots, np.arange(3001)), others, by_slot[slots, others]
+    found = word_exchange._proposals([block], classes, start, table, cost)
+    moves = np.frombuffer(found, word_exchange._MOVE)
+    assert moves[["word", "to"]].tolist() == list(zip(moving, best[moving]))
+    assert 0 < len(moving) <= sum(weighed) <= share * 1500
+
+
 def test_empty_tables(spark):
     model = fit_class_bigrams(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
