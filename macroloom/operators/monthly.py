@@ -13,19 +13,28 @@ from macroloom.functions.calendar import month_number
 from macroloom.functions.numbers import positive
 from macroloom.operators.outliers import flag_anomalies
 from macroloom.operators.registry import for_series, indicator_values, of_indicator
-from macroloom.operators.vintages import present_values
-from macroloom.session import in_bounded_tasks
+from macroloom.operators.vintages import (
+    OBSERVATION_KEY,
+    VINTAGE_ORDER,
+    present_values,
+    with_hot_series_thinned,
+)
+from macroloom.session import fits_in_broadcast, in_bounded_tasks
 
 
 def monthly_values(raw: DataFrame, series: DataFrame | None = None, *columns: str) -> DataFrame:
     """Return ``series_id``, ``month``, ``month_number`` and the monthly ``value``.
 
     ``series`` restricts the result to those registry rows, and ``columns`` are taken from them.
-    The result is partitioned by series, so windows over a series need no further shuffle.
+    The result is partitioned by series, so windows over a series need no further shuffle. The rows
+    in force of a large archive are chosen after that shuffle, in tasks of bounded size.
     """
 
     def by_series(rows: DataFrame) -> DataFrame:
-        return in_bounded_tasks(present_values(rows), "series_id")
+        if fits_in_broadcast(raw):
+            return in_bounded_tasks(present_values(rows), "series_id")
+        deciding = with_hot_series_thinned(rows.select(*OBSERVATION_KEY, *VINTAGE_ORDER))
+        return present_values(in_bounded_tasks(deciding, "series_id"))
 
     return (
         flag_anomalies(for_series(by_series, raw, series, *columns))

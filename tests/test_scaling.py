@@ -14,6 +14,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from macroloom import session
 from macroloom.jobs import JOBS
 from macroloom.operators import vintages
+from macroloom.operators.monthly import monthly_values
 from macroloom.plans.layers import cleaning, export
 from macroloom.schemas import CLEANED_OBSERVATIONS, RAW_OBSERVATIONS
 from macroloom.sources.inputs import TABLES, Inputs
@@ -188,3 +189,22 @@ def test_repeats_are_searched_in_small_splits_and_a_lower_limit_stays(large, dat
     large.conf.set(session.SPLIT_SETTING, given)
     JOBS["raw_data_checks"](large, str(data_dir))
     assert int(large.conf.get(session.SPLIT_SETTING)) == min(given, session.LARGEST_SPLIT)
+
+
+MONTHLY_JOBS = [
+    "forecast_backtest",
+]
+
+
+@pytest.mark.parametrize("job", MONTHLY_JOBS)
+def test_monthly_values_are_chosen_in_bounded_tasks(large, data_dir, job):
+    plan = plan_of(JOBS[job](large, str(data_dir)))
+    assert not re.search(r"hashpartitioning\(series_id#\d+, date#", plan)
+    assert "partial_max" not in plan.partition("REPARTITION_BY_NUM")[2]
+
+
+def test_a_hot_series_keeps_its_monthly_values(large, monkeypatch):
+    monkeypatch.setattr(vintages, "HOT_ROWS", 50)
+    raw = frame(large, RAW_OBSERVATIONS, polled(series_id="HOT") + polled()[:12])
+    values = monthly_values(raw).select("series_id", "month", "value").collect()
+    assert sorted(values) == [(name, month(n), n) for name in ("HOT", "JOBLESS") for n in (1, 2)]
