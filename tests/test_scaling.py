@@ -194,6 +194,7 @@ def test_repeats_are_searched_in_small_splits_and_a_lower_limit_stays(large, dat
 MONTHLY_JOBS = [
     "forecast_backtest",
     "smoothing_forecast",
+    "diffusion_index",
 ]
 
 
