@@ -11,6 +11,7 @@ from macroloom.functions.numbers import denoised
 from macroloom.operators.registry import with_indicators
 from macroloom.plans.layers.cleaning import clean
 from macroloom.plans.layers.staging import stage
+from macroloom.session import in_bounded_tasks
 from macroloom.sources.inputs import Inputs
 
 LEVEL = "value"
@@ -46,14 +47,16 @@ def align_indicators(
     Yields are averaged by month; all other figures keep their date. Gap rows are left out, and
     so are anomalies, real shocks included, unless ``keep_anomalies`` is set. A single conditional
     aggregate serves all four categories, so nothing is joined on dates. The columns ``apart`` are
-    further keys.
+    further keys. The result is partitioned by economy, of which each has only a few series, so
+    windows over an economy need no further shuffle.
     """
     usable = staged.where(f"NOT is_gap AND category IN {CATEGORIES}")
     if not keep_anomalies:
         usable = usable.where("NOT is_anomaly")
     row_date = f"if(category = '{YIELD}', trunc(observation_date, 'month'), observation_date)"
+    owned = usable.join(registry.select("series_id", "economy_id", "indicator"), "series_id")
     return (
-        usable.join(registry.select("series_id", "economy_id", "indicator"), "series_id")
+        in_bounded_tasks(owned, "economy_id")
         .groupBy("economy_id", *apart, F.expr(f"{row_date} AS observation_date"))
         .agg(*(_figure(name, *source) for name, source in COLUMNS.items()))
         .selectExpr(

@@ -210,3 +210,23 @@ def test_a_hot_series_keeps_its_monthly_values(large, monkeypatch):
     raw = frame(large, RAW_OBSERVATIONS, polled(series_id="HOT") + polled()[:12])
     values = monthly_values(raw).select("series_id", "month", "value").collect()
     assert sorted(values) == [(name, month(n), n) for name in ("HOT", "JOBLESS") for n in (1, 2)]
+
+
+def shuffles_by_economy(plan):
+    """The further keys, the tasks and the cause of each such shuffle above the first scan."""
+    pattern = r"hashpartitioning\(economy_id#\d+L, (.*)\), (\w+)"
+    return re.findall(pattern, plan.partition("FileScan")[0])
+
+
+MART_JOBS = [
+    "macro_indicators",
+]
+
+
+@pytest.mark.parametrize("job", MART_JOBS)
+def test_economies_are_dealt_once_to_bounded_tasks(large, data_dir, written, monkeypatch, job):
+    share = stored_bytes(data_dir / "raw_observations.parquet") // 4
+    monkeypatch.setattr(session, "TASK_BYTES", share)
+    result = JOBS[job](large, str(data_dir))
+    plan = "".join(written) + plan_of(result)
+    assert shuffles_by_economy(plan) == [("6", "REPARTITION_BY_NUM")]
