@@ -9,6 +9,7 @@ from macroloom.functions.numbers import to_decimal
 from macroloom.operators.runs import number_close_runs
 from macroloom.plans.layers.dashboard import MART_KEY, SPREAD_DECIMALS, current_mart, stored_mart
 from macroloom.plans.layers.indicators import indicators_from_archive
+from macroloom.session import in_bounded_tasks
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.warehouse import Warehouse
 
@@ -21,22 +22,19 @@ N_LATEST_ROWS = 3
 def chart_series(mart: DataFrame) -> DataFrame:
     """Select the plotted columns as doubles, with each economy's rows together in date order."""
     spread = F.col("yield_spread_10y2y")
-    return (
-        mart.select(
-            *MART_KEY,
-            "in_recession",
-            "recession_name",
-            "unemployment_rate",
-            "unemployment_3m_avg",
-            F.col("cpi_yoy_pct").cast("double"),
-            "fed_funds_rate",
-            "real_fed_funds_rate",
-            spread.cast("double"),
-            F.when(spread < 0, "inverted").when(spread >= 0, "normal").alias("curve_side"),
-        )
-        .repartition("economy_id")
-        .sortWithinPartitions(*MART_KEY)
+    plotted = mart.select(
+        *MART_KEY,
+        "in_recession",
+        "recession_name",
+        "unemployment_rate",
+        "unemployment_3m_avg",
+        F.col("cpi_yoy_pct").cast("double"),
+        "fed_funds_rate",
+        "real_fed_funds_rate",
+        spread.cast("double"),
+        F.when(spread < 0, "inverted").when(spread >= 0, "normal").alias("curve_side"),
     )
+    return in_bounded_tasks(plotted, "economy_id").sortWithinPartitions(*MART_KEY)
 
 
 def mart_totals(mart: DataFrame, n_latest: int = N_LATEST_ROWS) -> DataFrame:

@@ -231,3 +231,18 @@ def test_economies_are_dealt_once_to_bounded_tasks(large, data_dir, written, mon
     result = JOBS[job](large, str(data_dir))
     plan = "".join(written) + plan_of(result)
     assert shuffles_by_economy(plan) == [("6", "REPARTITION_BY_NUM")]
+
+
+STORED_MART_READERS = [
+    "report_extract",
+]
+
+
+@pytest.mark.parametrize("job", STORED_MART_READERS)
+def test_a_larger_stored_mart_is_sorted_in_more_tasks(large, data_dir, tmp_path, monkeypatch, job):
+    out = tmp_path / f"trial-{uuid.uuid4().hex}"
+    JOBS[job](large, str(data_dir), str(out))
+    share = sum(path.stat().st_size for path in out.rglob("*.parquet")) // 4
+    monkeypatch.setattr(session, "TASK_BYTES", share)
+    plan = plan_of(JOBS[job](large, str(data_dir), str(out)))
+    assert shuffles_by_economy(plan) == [("6", "REPARTITION_BY_NUM")]
