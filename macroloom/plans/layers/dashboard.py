@@ -14,6 +14,7 @@ from macroloom.operators.vintages import OBSERVATION_KEY, VINTAGE_ORDER, gathere
 from macroloom.plans.layers.cleaning import clean, clean_latest
 from macroloom.plans.layers.indicators import align_indicators, indicators_from_archive
 from macroloom.plans.layers.staging import stage
+from macroloom.session import in_bounded_tasks
 from macroloom.sources.inputs import Inputs
 from macroloom.sources.warehouse import Warehouse
 
@@ -195,12 +196,14 @@ def stored_mart(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 def current_mart(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     """Return the mart for a report: the one stored in ``output_dir``, built first if absent.
 
-    Without an output folder nothing is stored, and only the columns in use get computed.
+    Without an output folder nothing is stored, and only the columns in use get computed. Either
+    way the rows come partitioned by economy, in tasks of bounded size.
     """
     inputs = Inputs(spark, data_dir)
     if output_dir is None:
         return mart_from_archive(inputs)
-    return stored_mart(Warehouse.in_output(spark, output_dir), inputs)
+    stored = stored_mart(Warehouse.in_output(spark, output_dir), inputs)
+    return in_bounded_tasks(stored, "economy_id")
 
 
 def compare_marts(marts: DataFrame) -> DataFrame:

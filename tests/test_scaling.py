@@ -221,6 +221,7 @@ def shuffles_by_economy(plan):
 MART_JOBS = [
     "macro_indicators",
     "economic_dashboard",
+    "mart_data_checks",
 ]
 
 
@@ -235,6 +236,7 @@ def test_economies_are_dealt_once_to_bounded_tasks(large, data_dir, written, mon
 
 STORED_MART_READERS = [
     "report_extract",
+    "mart_data_checks",
 ]
 
 
