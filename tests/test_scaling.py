@@ -222,6 +222,7 @@ MART_JOBS = [
     "macro_indicators",
     "economic_dashboard",
     "mart_data_checks",
+    "report_totals",
 ]
 
 
@@ -237,6 +238,7 @@ def test_economies_are_dealt_once_to_bounded_tasks(large, data_dir, written, mon
 STORED_MART_READERS = [
     "report_extract",
     "mart_data_checks",
+    "report_totals",
 ]
 
 
