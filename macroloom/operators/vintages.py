@@ -54,18 +54,27 @@ def latest_observations(
     return latest_per_key(usable, keys, VINTAGE_ORDER, **totals)
 
 
-def with_hot_series_thinned(raw: DataFrame, *apart: str) -> DataFrame:
-    """Keep of hot series only the row in force for each date and value of the columns ``apart``.
+def in_hot_series(raw: DataFrame) -> Column | None:
+    """The condition that a row belongs to a hot series, or None if there is no such series.
 
-    Most series have few rows per date, which are not worth a shuffle of their own. The hot ones
-    are found right away, by a count that reads little but the ids.
+    They are found right away, by a count that reads little but the ids.
     """
     sizes = raw.groupBy("series_id").count()
     hot = [row.series_id for row in sizes.where(F.col("count") > HOT_ROWS).collect()]
     if not hot:
-        return raw
+        return None
     is_named = F.col("series_id").isin([name for name in hot if name is not None])
-    is_hot = F.when(F.isnull("series_id"), None in hot).otherwise(is_named)
+    return F.when(F.isnull("series_id"), None in hot).otherwise(is_named)
+
+
+def with_hot_series_thinned(raw: DataFrame, *apart: str) -> DataFrame:
+    """Keep of hot series only the row in force for each date and value of the columns ``apart``.
+
+    Most series have few rows per date, which are not worth a shuffle of their own.
+    """
+    is_hot = in_hot_series(raw)
+    if is_hot is None:
+        return raw
     return raw.where(~is_hot).unionByName(latest_observations(raw.where(is_hot), within=apart))
 
 

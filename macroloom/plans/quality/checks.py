@@ -12,7 +12,8 @@ from macroloom.functions.numbers import difference, finite
 from macroloom.operators.gaps import with_missing_after
 from macroloom.operators.outliers import anomaly_zscore, is_anomaly
 from macroloom.operators.registry import indicator_values, of_indicator
-from macroloom.operators.vintages import OBSERVATION_KEY, latest_observations
+from macroloom.operators.vintages import OBSERVATION_KEY, in_hot_series, latest_observations
+from macroloom.session import fits_in_broadcast, in_bounded_tasks
 from macroloom.sources.inputs import Inputs
 
 # Three figures that are each printed with two decimals can disagree by this much.
@@ -33,7 +34,7 @@ def count_violations(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Return the ``check_results`` of the eleven checks on the archive.
 
     Faults of single rows are counted per series before anything is shuffled, and only those
-    counts meet the registry. The two searches for repeats each read just what they compare.
+    counts meet the registry. The two searches for repeats share one pass; see ``rows_per_date``.
     """
     expected_date = on_calendar("date", "frequency")
     row_faults = {
@@ -59,11 +60,31 @@ def count_violations(raw: DataFrame, registry: DataFrame) -> DataFrame:
         "registry_mismatch": F.expr("sum(if(registered != (category, frequency), n_rows, 0))"),
         "series_without_rows": F.expr("count_if(n_rows IS NULL)"),
     }
-    results = check_results(per_series, counts)
-    for name, keys in {"repeated_row": raw.columns, "repeated_date": OBSERVATION_KEY}.items():
-        repeats = check_results(raw.groupBy(*keys).count(), {name: F.expr("sum(count - 1)")})
-        results = results.unionByName(repeats)
-    return results
+    repeats = {
+        "repeated_row": F.expr("sum(n_rows - n_distinct)"),
+        "repeated_date": F.expr("sum(n_rows - 1)"),
+    }
+    return check_results(per_series, counts).unionByName(check_results(rows_per_date(raw), repeats))
+
+
+def rows_per_date(raw: DataFrame) -> DataFrame:
+    """Count ``n_rows`` and the ``n_distinct`` ones among them for each series and date.
+
+    A large archive is shuffled once, to tasks that can hold their rows without spilling. Only hot
+    series take a shuffle for each count, which spreads even the rows of a single date.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        by_date = rows.groupBy(*raw.columns).count().groupBy(*OBSERVATION_KEY)
+        return by_date.agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
+
+    if fits_in_broadcast(raw):
+        return counted(raw)
+    is_hot = in_hot_series(raw)
+    if is_hot is None:
+        return counted(in_bounded_tasks(raw, "series_id"))
+    usual = in_bounded_tasks(raw.where(~is_hot), "series_id")
+    return counted(usual).unionByName(counted(raw.where(is_hot)))
 
 
 def summarize_series(raw: DataFrame) -> DataFrame:

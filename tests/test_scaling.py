@@ -250,3 +250,21 @@ def test_a_larger_stored_mart_is_sorted_in_more_tasks(large, data_dir, tmp_path,
     monkeypatch.setattr(session, "TASK_BYTES", share)
     plan = plan_of(JOBS[job](large, str(data_dir), str(out)))
     assert shuffles_by_economy(plan) == [("6", "REPARTITION_BY_NUM")]
+
+
+def test_both_searches_for_repeats_share_one_bounded_shuffle(large, data_dir, monkeypatch):
+    share = stored_bytes(data_dir / "raw_observations.parquet") // 4
+    monkeypatch.setattr(session, "TASK_BYTES", share)
+    plan = plan_of(JOBS["raw_data_checks"](large, str(data_dir)))
+    assert not re.search(r"hashpartitioning\(series_id#\d+, date#", plan)
+    assert plan.count(", 6), REPARTITION_BY_NUM") == 1
+
+
+def test_repeats_are_counted_in_hot_and_other_series_alike(large, data_dir, monkeypatch):
+    monkeypatch.setattr(vintages, "HOT_ROWS", 50)
+    write_table(data_dir, "raw_observations", 2 * polled(series_id="HOT") + 3 * polled()[:12])
+    checks = JOBS["raw_data_checks"](large, str(data_dir))
+    failed = dict(checks.drop("passed").collect())
+    # The folder already held one row for each of the other series' three dates.
+    assert (failed["repeated_row"], failed["repeated_date"]) == (90 + 24, 177 + 36)
+    assert_same_rows(checks, defined("raw_data_checks", str(data_dir)))
