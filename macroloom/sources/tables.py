@@ -35,6 +35,12 @@ MIN_WRITERS = 4
 # Versions are kept for good, so they are worth a stronger codec than Spark's default.
 COMPRESSION = "zstd"
 
+# Parquet compresses each page alone, and by default ends it after 20,000 rows. With this many, a
+# page of numbers fills its 1 MB, so dates and fetch times that series share are stored less often.
+PAGE_ROWS = 2**17
+
+_FILE_OPTIONS = {"compression": COMPRESSION, "parquet.page.row.count.limit": PAGE_ROWS}
+
 
 def sql_literal(text: str) -> str:
     """Quote a text for the places in SQL, such as a location, that take no parameter."""
@@ -147,7 +153,7 @@ class VersionedTable(_Table):
         self.schema = self.schema or rows.schema
         with self._files.draft(self.path) as draft:
             writer = self._laid_out(rows).write.partitionBy(*self._partitions)
-            writer.parquet(f"{draft}/{LOAD}=0", compression=COMPRESSION)
+            writer.options(**_FILE_OPTIONS).parquet(f"{draft}/{LOAD}=0")
             self._files.put_in_place(draft, f"{self.path}/version={self.version + 1}")
         if publish:
             self._publish_if_written()
@@ -163,7 +169,7 @@ class VersionedTable(_Table):
         numbered = self._laid_out(rows).withColumn(LOAD, F.lit(number))
         with self._files.draft(self.path) as draft:
             writer = numbered.write.partitionBy(LOAD, *self._partitions)
-            writer.parquet(draft, compression=COMPRESSION)
+            writer.options(**_FILE_OPTIONS).parquet(draft)
             if self._numbers(draft, LOAD):
                 load = f"{LOAD}={number}"
                 self._files.put_in_place(f"{draft}/{load}", f"{self.folder}/{load}")

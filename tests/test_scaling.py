@@ -178,6 +178,34 @@ def test_cleaned_rows_are_shuffled_once_and_stored_small(large, data_dir, tmp_pa
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def fetched_together(spark, folder):
+    """An archive of six long series with the same 20,000 dates and irregular fetch times."""
+    rows = spark.range(120_000).selectExpr(
+        "concat('S', id div 20000) AS series_id",
+        "date_from_unix_date(int(id % 20000)) AS date",
+        "1D AS value",
+        "timestamp_micros(pmod(xxhash64(id % 20000), 1000000000000000)) AS fetched_at",
+        "'yield' AS category",
+        "'d' AS frequency",
+    )
+    rows.write.parquet(f"{folder}/raw_observations.parquet")
+    return str(folder)
+
+
+def bytes_per_fetch_time(folder):
+    column = CLEANED_OBSERVATIONS.names.index("fetched_at")
+    files = [pq.read_metadata(path) for path in folder.rglob("*.parquet")]
+    size = sum(file.row_group(0).column(column).total_compressed_size for file in files)
+    return size / sum(file.num_rows for file in files)
+
+
+def test_staged_series_share_the_bytes_of_equal_fetch_times(large, tmp_path):
+    out = tmp_path / f"trial-{uuid.uuid4().hex}"
+    staged = JOBS["stage_observations"](large, fetched_together(large, tmp_path), str(out))
+    assert staged.count() == 120_000
+    assert bytes_per_fetch_time(out / "warehouse") < 4
+
+
 def test_both_marts_share_one_shuffle_of_the_archive(large, data_dir):
     plan = plan_of(JOBS["dashboard_changes"](large, str(data_dir)))
     below_registry_join = plan.partition("FileScan")[0].rpartition("Join [series_id")[2]
