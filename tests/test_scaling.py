@@ -206,6 +206,13 @@ def test_staged_series_share_the_bytes_of_equal_fetch_times(large, tmp_path):
     assert bytes_per_fetch_time(out / "warehouse") < 4
 
 
+def test_both_copies_of_a_load_share_the_bytes_of_equal_fetch_times(large, tmp_path):
+    out = tmp_path / f"trial-{uuid.uuid4().hex}"
+    contents = JOBS["load_warehouse_table"](large, fetched_together(large, tmp_path), str(out))
+    assert contents.select("n_series", "n_rows").collect() == [(6, 120_000)]
+    assert all(bytes_per_fetch_time(out / copy) < 4 for copy in ("cleaned", "warehouse"))
+
+
 def test_both_marts_share_one_shuffle_of_the_archive(large, data_dir):
     plan = plan_of(JOBS["dashboard_changes"](large, str(data_dir)))
     below_registry_join = plan.partition("FileScan")[0].rpartition("Join [series_id")[2]
